@@ -13,6 +13,8 @@ RUNTIME = "episode_runtime_minutes"
 PLATFORM_FLAG = "episode_watch_75pct_flag"
 PLATFORM_FLAG_PERCENT = 75
 
+_SHARE = f"try_divide({MINUTES}, {RUNTIME})"
+
 
 def as_flag(condition: Column) -> Column:
     """1 where the condition holds, 0 where it is false or unknown."""
@@ -21,27 +23,27 @@ def as_flag(condition: Column) -> Column:
 
 def known_minutes() -> Column:
     """Minutes watched, with NaN as null."""
-    return F.when(~F.isnan(MINUTES), F.col(MINUTES))
+    return F.expr(f"nanvl({MINUTES}, NULL)")
 
 
 def has_runtime() -> Column:
     """Whether the runtime is a positive number; never null."""
-    return F.col(RUNTIME).isNotNull() & (F.col(RUNTIME) > 0) & ~F.isnan(RUNTIME)
+    return F.expr(f"{RUNTIME} IS NOT NULL AND {RUNTIME} > 0 AND NOT isnan({RUNTIME})")
 
 
 def has_finite_runtime() -> Column:
     """Whether the runtime is positive and finite."""
-    return (F.col(RUNTIME) > 0) & (F.col(RUNTIME) < float("inf"))
+    return F.expr(f"{RUNTIME} > 0 AND {RUNTIME} < double('inf')")
 
 
 def watch_share() -> Column:
     """Minutes over runtime. Rewatching takes it above 1."""
-    return F.try_divide(MINUTES, RUNTIME)
+    return F.expr(_SHARE)
 
 
 def is_engaged(min_minutes: int) -> Column:
     """Whether the viewer spent at least ``min_minutes`` on the episode."""
-    return (F.col(MINUTES) >= min_minutes) & ~F.isnan(MINUTES)
+    return F.expr(f"{MINUTES} >= {min_minutes:d} AND NOT isnan({MINUTES})")
 
 
 def is_finished(percent: int) -> Column:
@@ -49,6 +51,6 @@ def is_finished(percent: int) -> Column:
 
     Without a runtime the platform's own mark decides, but only for the percentage it stands for.
     """
-    share = watch_share()
-    marked = F.col(PLATFORM_FLAG) == 1 if percent == PLATFORM_FLAG_PERCENT else F.lit(False)
-    return F.when(has_runtime(), (share >= percent / 100) & ~F.isnan(share)).otherwise(marked)
+    measured = F.expr(f"{_SHARE} >= {percent:d} / 100 AND NOT isnan({_SHARE})")
+    marked = F.expr(f"{PLATFORM_FLAG} = 1") if percent == PLATFORM_FLAG_PERCENT else F.lit(False)
+    return F.when(has_runtime(), measured).otherwise(marked)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 def whole_number(name: str) -> Column:
     """The text as a 64-bit number if, outer spaces aside, it is digits with an optional sign; else null."""
-    text = F.col(name)
-    return F.when(text.rlike(r"\A *[+-]?[0-9]+ *\z"), text.try_cast("long"))
+    return F.expr(rf"CASE WHEN {name} RLIKE r'\A *[+-]?[0-9]+ *\z' THEN try_cast({name} AS BIGINT) END")
 
 
 def is_blank(name: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchthrough.operators.changes import merge_changes
-from watchthrough.operators.cleaning import dedupe_engagement, with_faults
+from watchthrough.operators.cleaning import dedupe_engagement, split_by_faults
 from watchthrough.operators.snapshots import engagement_snapshots
 from watchthrough.schema import CHANGES, ENGAGEMENT, EXPORT_LINES, PREMIERE, WINDOW_END, conform
 from watchthrough.sources.exports import LOADED, parse_export_lines
@@ -39,12 +39,8 @@ def store_deduped(engagement: DataFrame, target: str) -> StoredTable:
 
 def validate(engagement: DataFrame, folder: str) -> Screened:
     """Store every source row in either ``folder/clean`` or, with its faults, ``folder/quarantine``."""
-    checked = with_faults(conform(engagement, ENGAGEMENT, "engagement"))
-    faultless = F.size("faults") == 0
-    return Screened(
-        store(checked.where(faultless).drop("faults"), f"{folder}/clean"),
-        store(checked.where(~faultless), f"{folder}/quarantine"),
-    )
+    clean, faulty = split_by_faults(conform(engagement, ENGAGEMENT, "engagement"))
+    return Screened(store(clean, f"{folder}/clean"), store(faulty, f"{folder}/quarantine"))
 
 
 def load_exports(lines: DataFrame, folder: str) -> Screened:

@@ -12,6 +12,7 @@ shows being picked for weekly release.
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +27,10 @@ from watchthrough.sources.workspace import materialize
 MAX_GENRES = 60
 
 _NORMAL_95 = 1.96
-_RESULT = (
-    "allowing_for string, effect double, standard_error double, ci_low double, ci_high double,"
-    " weekly_seasons long, binge_seasons long, starters long"
+_RESULT = pa.schema(
+    [("allowing_for", pa.string())]
+    + [(name, pa.float64()) for name in ("effect", "standard_error", "ci_low", "ci_high")]
+    + [(name, pa.int64()) for name in ("weekly_seasons", "binge_seasons", "starters")]
 )
 
 
@@ -63,7 +65,7 @@ def release_model_effect(
     rows = [
         (controls, *_estimate(moments, kind, totals[kind], size, used), *totals[2:]) for controls, (kind, used) in fits.items()
     ]
-    return engagement.sparkSession.createDataFrame(rows, _RESULT)
+    return engagement.sparkSession.createDataFrame(pa.table(list(zip(*rows)), schema=_RESULT))
 
 
 def _comparable_seasons(window: DataFrame, params: Params) -> DataFrame:

@@ -1,29 +1,37 @@
 """Preparing source rows for the rollup: finding unusable ones and removing repeats."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchthrough.functions.measures import MINUTES, PLATFORM_FLAG, has_runtime, known_minutes
 from watchthrough.functions.release import episode, intended_total
 from watchthrough.functions.text import is_blank
 from watchthrough.schema import DAYS, ENGAGEMENT, GRAIN, PREMIERE, SEASON, VIEWER, WINDOW_END
+from watchthrough.sources.workspace import materialize
 
 FAULTS = ("missing_key", "bad_episode_number", "bad_total", "bad_minutes", "no_finish_basis")
 
 _REQUIRED = ("season_display_title", "series_display_title", PREMIERE, DAYS, WINDOW_END, "user_id")
 
 
-def with_faults(engagement: DataFrame) -> DataFrame:
-    """Add ``faults``, the names of the checks that the row fails. An unknown outcome fails."""
-    checks: dict[str, Column] = {
+def split_by_faults(engagement: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass every check, and the others with ``faults``, the names of the checks they fail.
+
+    A check whose outcome is unknown fails.
+    """
+    checks = {
         "missing_key": F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _REQUIRED)),
         "bad_episode_number": episode().isNotNull(),
         "bad_total": intended_total().isNotNull() | is_blank("episodes_intended_total"),
         "bad_minutes": known_minutes() >= 0,
         "no_finish_basis": has_runtime() | F.col(PLATFORM_FLAG).isin(0, 1),
     }
-    outcomes = F.array(*(F.when(checks[fault], "").otherwise(fault) for fault in FAULTS))
-    return engagement.withColumn("faults", F.array_remove(outcomes, ""))
+    passes = reduce(and_, checks.values())
+    faults = F.array_remove(F.array(*(F.when(checks[fault], "").otherwise(fault) for fault in FAULTS)), "")
+    return engagement.where(passes), engagement.where(~passes.eqNullSafe(True)).withColumn("faults", faults)
 
 
 def fault_report(clean: DataFrame, quarantined: DataFrame) -> DataFrame:
@@ -40,10 +48,18 @@ def dedupe_engagement(engagement: DataFrame) -> DataFrame:
     """Keep the row with the most minutes at each grain, noting ``source_rows`` and ``distinct_minutes``.
 
     Unknown minutes rank lowest. The other values break ties, so a retried task keeps the same row.
+
+    Few grains have several rows. Counting a hash of the grain finds them with a shuffle of eight
+    bytes a row, and only their rows are compared. A hash collision merely adds rows to those.
     """
+    hashed = engagement.withColumns({"grain_hash": F.xxhash64(*GRAIN), "known_minutes": known_minutes()})
+    repeated = materialize(hashed.groupBy("grain_hash").count().where("count > 1").drop("count"), "repeated-grains")
+    single = hashed.join(repeated, "grain_hash", "left_anti").selectExpr(
+        *ENGAGEMENT.names, "1L AS source_rows", "if(known_minutes IS NULL, 0L, 1L) AS distinct_minutes"
+    )
     values = [name for name in ENGAGEMENT.names if name not in GRAIN]
-    grains = (
-        engagement.withColumn("known_minutes", known_minutes())
+    contested = (
+        hashed.join(repeated, "grain_hash", "left_semi")
         .groupBy(*GRAIN)
         .agg(
             F.max(F.struct("known_minutes", *values)).alias("survivor"),
@@ -51,7 +67,7 @@ def dedupe_engagement(engagement: DataFrame) -> DataFrame:
             F.count_distinct("known_minutes").alias("distinct_minutes"),
         )
     )
-    return grains.select("*", "survivor.*").select(*ENGAGEMENT.names, "source_rows", "distinct_minutes")
+    return single.unionByName(contested.select("*", "survivor.*").select(single.columns))
 
 
 def dedupe_report(deduped: DataFrame) -> DataFrame:

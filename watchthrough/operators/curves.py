@@ -15,7 +15,13 @@ from watchthrough.functions.relational import each_number, join_null_safe, sum_i
 from watchthrough.functions.release import episode
 from watchthrough.operators import metrics
 from watchthrough.operators.availability import AVAILABLE, TOTAL, series_windows
-from watchthrough.operators.profiles import depth_patterns, finish_patterns, merge_alike, viewing_patterns
+from watchthrough.operators.profiles import (
+    ENGAGED_FIELDS,
+    FINISHED_FIELDS,
+    depth_patterns,
+    merge_alike,
+    viewing_patterns,
+)
 from watchthrough.operators.titles import episode_ranks
 from watchthrough.params import Params
 from watchthrough.schema import DAYS, POSITION, SEASON, SEGMENT
@@ -41,7 +47,7 @@ def survivorship(engagement: DataFrame, params: Params) -> DataFrame:
 
 def sequential_completion(engagement: DataFrame, params: Params) -> DataFrame:
     """Of the starters, how many engaged with all of the first x episodes, in whatever order."""
-    patterns = viewing_patterns(engagement, params, CURVE_KEY)
+    patterns = viewing_patterns(engagement, params, CURVE_KEY, ENGAGED_FIELDS)
     counts = _count(patterns, _positions(engagement, params), (metrics.STARTED, metrics.SEQUENTIAL))
     return metrics.completion_rates(counts)
 
@@ -49,13 +55,15 @@ def sequential_completion(engagement: DataFrame, params: Params) -> DataFrame:
 def intended_season_completion(engagement: DataFrame, params: Params) -> DataFrame:
     """Of those who reached each position, how many completed the planned season or all but one episode."""
     flags = (metrics.SURVIVED, metrics.SEQUENTIAL, metrics.NEARLY_COMPLETE, metrics.COMPLETE)
-    return _count(viewing_patterns(engagement, params, CURVE_KEY), _positions(engagement, params), flags, TOTAL)
+    patterns = viewing_patterns(engagement, params, CURVE_KEY, ENGAGED_FIELDS)
+    return _count(patterns, _positions(engagement, params), flags, TOTAL)
 
 
 def available_season_completion(engagement: DataFrame, params: Params) -> DataFrame:
     """Of those who reached each position, how many are caught up with the released episodes or one behind."""
     flags = (metrics.SURVIVED, metrics.SEQUENTIAL, metrics.NEARLY_CAUGHT_UP, metrics.CAUGHT_UP)
-    return _count(viewing_patterns(engagement, params, CURVE_KEY), _positions(engagement, params), flags, AVAILABLE)
+    patterns = viewing_patterns(engagement, params, CURVE_KEY, ENGAGED_FIELDS)
+    return _count(patterns, _positions(engagement, params), flags, AVAILABLE)
 
 
 def finale_conversion(
@@ -66,7 +74,8 @@ def finale_conversion(
         *SEASON, F.col("episode_seq_rank").alias(POSITION), episode().alias("episode")
     )
     positions = _positions(engagement, params).join(ranked.distinct(), [*SEASON, POSITION], "left")
-    return _count(finish_patterns(engagement, params, CURVE_KEY), positions, (metrics.FINISHED_THIS, *finales))
+    patterns = viewing_patterns(engagement, params, CURVE_KEY, FINISHED_FIELDS)
+    return _count(patterns, positions, (metrics.FINISHED_THIS, *finales))
 
 
 def episodic_completion(engagement: DataFrame, params: Params) -> DataFrame:

@@ -6,9 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchthrough.functions.measures import as_flag
-from watchthrough.functions.relational import sum_if
 from watchthrough.operators.availability import AVAILABLE, FINAL, FIRST, PENULTIMATE, TOTAL
+from watchthrough.operators.profiles import engaged_up_to_sql, finished_sql
 from watchthrough.schema import POSITION
 
 _LARGEST_NUMBER = 2**63 - 1
@@ -27,6 +26,24 @@ FINISHED_AVAILABLE_PENULTIMATE = "watched_pct_threshold_avail_penultimate"
 FINISHED_FINAL = "watched_pct_threshold_final"
 FINISHED_AVAILABLE_FINAL = "watched_pct_threshold_avail_final"
 
+# The flags as conditions on a viewer profile joined to a position, which brings the availability
+# numbers and the `episode` ranked at it. Completing takes exactly the total: a viewer who goes past
+# a binge cap, or has repeated rows, is nearly complete but not complete.
+FLAGS = {
+    FINISHED_THIS: finished_sql("episode"),
+    STARTED: "engaged_rows >= 1",
+    SURVIVED: f"engaged_rows >= {POSITION}",
+    SEQUENTIAL: f"{FIRST} IS NOT NULL AND {engaged_up_to_sql('number_at_position')} = {POSITION}",
+    NEARLY_COMPLETE: f"engaged_rows >= {TOTAL} - 1",
+    NEARLY_CAUGHT_UP: f"engaged_rows >= {AVAILABLE} - 1",
+    COMPLETE: f"engaged_rows = {TOTAL}",
+    CAUGHT_UP: f"engaged_rows = {AVAILABLE}",
+    FINISHED_PENULTIMATE: finished_sql("intended_penultimate"),
+    FINISHED_AVAILABLE_PENULTIMATE: finished_sql(PENULTIMATE),
+    FINISHED_FINAL: finished_sql("intended_final"),
+    FINISHED_AVAILABLE_FINAL: finished_sql(FINAL),
+}
+
 # Published names of the four populations.
 FINISHERS = "cnt_users_episode_pct_threshold"
 STARTERS = "cnt_users_any_ep_time_threshold"
@@ -64,47 +81,9 @@ COUNTS = {
 _RATE_NAMES = {FINISHERS: "episodic_completion_rate", SURVIVORS: "survivorship_x_of_any"}
 
 
-def flag_conditions() -> dict[str, Column]:
-    """The twelve flags as conditions on a viewer profile joined to a position.
-
-    The position brings the availability numbers and ``episode``, the number of the episode that
-    stands at it. Completing takes exactly the total: a viewer who goes past a binge cap, or has
-    repeated rows, is nearly complete but not complete.
-    """
-    depth, position, first = F.col("engaged_rows"), F.col(POSITION), F.col(FIRST)
-    total, available = F.col(TOTAL), F.col(AVAILABLE)
-
-    def number_at(place: Column) -> Column:
-        return F.try_add(first, place - 1)
-
-    def finished(number: Column) -> Column:
-        return F.array_contains("finished_episodes", number)
-
-    horizon = F.when(first.isNotNull(), F.coalesce(number_at(position), F.lit(_LARGEST_NUMBER)))
-    rows_to_horizon = F.aggregate(
-        "engaged_episodes",
-        F.lit(0).cast("long"),
-        lambda rows, entry: F.when(entry.episode <= horizon, rows + entry.rows).otherwise(rows),
-    )
-    return {
-        FINISHED_THIS: finished(F.col("episode")),
-        STARTED: depth >= 1,
-        SURVIVED: depth >= position,
-        SEQUENTIAL: rows_to_horizon == position,
-        NEARLY_COMPLETE: depth >= total - 1,
-        NEARLY_CAUGHT_UP: depth >= available - 1,
-        COMPLETE: depth == total,
-        CAUGHT_UP: depth == available,
-        FINISHED_PENULTIMATE: finished(number_at(total - 1)),
-        FINISHED_AVAILABLE_PENULTIMATE: finished(F.col(PENULTIMATE)),
-        FINISHED_FINAL: finished(number_at(total)),
-        FINISHED_AVAILABLE_FINAL: finished(F.col(FINAL)),
-    }
-
-
 def viewer_flags(grid: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``keys`` of each pair of a viewer and a position, with the twelve flags as 0 or 1."""
-    return grid.select(*keys, *(as_flag(holds).alias(name) for name, holds in flag_conditions().items()))
+    return _with_flags(grid, FLAGS).selectExpr(*keys, *(f"if({flag}, 1L, 0L) AS {flag}" for flag in FLAGS))
 
 
 def counts_of(*flags: str) -> list[str]:
@@ -115,9 +94,8 @@ def counts_of(*flags: str) -> list[str]:
 def count_viewers(grid: DataFrame, keys: Sequence[str], counts: Iterable[str], *others: Column) -> DataFrame:
     """Sum the grid's ``viewers`` into the named counts per ``keys``, after any ``others`` aggregates."""
     needs = {name: _flags_of(name) for name in counts}
-    conditions = flag_conditions()
-    flagged = grid.withColumns({flag: conditions[flag] for flags in needs.values() for flag in flags})
-    sums = [sum_if(F.expr(" AND ".join(flags)), "viewers").alias(name) for name, flags in needs.items()]
+    flagged = _with_flags(grid, sorted({flag for flags in needs.values() for flag in flags}))
+    sums = [F.expr(f"sum(if({' AND '.join(flags)}, viewers, 0)) AS {name}") for name, flags in needs.items()]
     return flagged.groupBy(*keys).agg(*others, *sums)
 
 
@@ -140,3 +118,13 @@ def completion_rates(counts: DataFrame) -> DataFrame:
 def _flags_of(name: str) -> list[str]:
     flag, among = COUNTS[name]
     return [flag] if among is None else [*_flags_of(among), flag]
+
+
+def _with_flags(grid: DataFrame, flags: Iterable[str]) -> DataFrame:
+    numbered = grid.selectExpr(
+        "*",
+        f"least({FIRST}, {_LARGEST_NUMBER} - ({POSITION} - 1)) + ({POSITION} - 1) AS number_at_position",
+        f"try_add({FIRST}, {TOTAL} - 2) AS intended_penultimate",
+        f"try_add({FIRST}, {TOTAL} - 1) AS intended_final",
+    )
+    return numbered.selectExpr("*", *(f"{FLAGS[flag]} AS {flag}" for flag in flags))

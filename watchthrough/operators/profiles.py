@@ -1,13 +1,14 @@
 """Viewer profiles: what one viewer did with one season in one window.
 
-A profile holds up to three fields, and each builder here computes only what its callers need:
+A profile covers the viewer's episodes in blocks of sixteen consecutive numbers. A block is a
+fixed-width aggregate, so Spark combines a viewer's rows in generated code before they are shuffled.
+Repeats only raise counters, so a profile stays small however many rows a viewer (such as the unknown
+user) brings. Most seasons fit into one block. The fields are:
 
-* ``engaged_rows``: engaged rows, repeats and unnumbered episodes included;
-* ``engaged_episodes``: (episode, rows) pairs for the numbered ones;
-* ``finished_episodes``: distinct numbers of the finished episodes.
-
-Repeats are counted before anything is collected, so a profile never has more entries than the
-season has episodes, however many rows a viewer (such as the unknown user) brings.
+* ``block_starts``: the first number of each block that the viewer has rows in, ascending;
+* ``engaged_rows``: all engaged rows, repeats and unnumbered episodes included;
+* ``running_rows``: for each number of those blocks, the engaged rows up to that number;
+* ``finished_bits``: for each block, one bit per finished episode.
 
 Most of an audience behaves in a few ways. The ``*_patterns`` builders merge the users of a group
 whose profiles are equal into one row, counted in ``viewers``, so that later steps work on those
@@ -19,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchthrough.functions.bitsets import episode_set_counts, episode_words
 from watchthrough.functions.measures import as_flag, is_engaged, is_finished
 from watchthrough.functions.relational import sum_if
 from watchthrough.functions.release import episode
@@ -29,34 +29,53 @@ from watchthrough.schema import PREMIERE, SEASON, VIEWER, WINDOW, WINDOW_END
 VIEWER_KEY = (*SEASON, PREMIERE, *WINDOW, WINDOW_END, *VIEWER)
 VIEWER_GROUP = tuple(name for name in VIEWER_KEY if name != "user_id")
 
-_BLOCK_EPISODES = 16
+ENGAGED_FIELDS = ("engaged_rows", "running_rows")
+FINISHED_FIELDS = ("finished_bits",)
+
+# For each field, the aggregate over the rows of a block, and how a viewer's blocks combine.
+_FIELDS = {
+    "engaged_rows": ("count_if(engaged)", "aggregate(blocks.engaged_rows, 0L, (total, rows) -> total + rows)"),
+    "running_rows": (
+        f"array({', '.join(f'count_if(engaged_slot <= {slot})' for slot in range(16))})",
+        """aggregate(slice(blocks.running_rows, 2, size(blocks)), blocks[0].running_rows,
+            (earlier, block) -> earlier || transform(block, rows -> rows + element_at(earlier, -1)))""",
+    ),
+    "finished_bits": ("bit_or(shiftleft(1, finished_slot))", "blocks.finished_bits"),
+}
+
+
+def finished_sql(number: str) -> str:
+    """SQL for whether the profile's viewer finished episode ``number``; may be null instead of false."""
+    block = f"int(array_position(block_starts, {number} & ~15)) - 1"
+    return f"bit_get(get(finished_bits, {block}), int({number} & 15)) = 1"
+
+
+def engaged_up_to_sql(number: str) -> str:
+    """SQL for the profile's engaged rows of episodes up to ``number``; may be null instead of 0."""
+    own_block = f"nullif(array_position(block_starts, {number} & ~15), 0) - 1"
+    blocks_below = f"array_position(sort_array(block_starts || array({number})), {number}) - 1"
+    return f"get(running_rows, int(coalesce(({own_block}) * 16 + ({number} & 15), ({blocks_below}) * 16 - 1)))"
 
 
 def depth_patterns(engagement: DataFrame, params: Params, group: Sequence[str]) -> DataFrame:
-    """How many users of each group have each ``engaged_rows``."""
+    """How many users of each group have each ``engaged_rows``. This field alone needs no blocks."""
     engaged_rows = F.count_if(is_engaged(params.min_threshold_mins)).alias("engaged_rows")
     return merge_alike(engagement.groupBy("user_id", *group).agg(engaged_rows))
 
 
-def finish_patterns(engagement: DataFrame, params: Params, group: Sequence[str]) -> DataFrame:
-    """How many users of each group have each set of ``finished_episodes``."""
-    # Rows that finish no numbered episode stay as an empty word, so that their viewer and group remain.
-    rows = engagement.withColumn("number", F.when(is_finished(params.finish_pct_threshold), episode()))
-    words = episode_words(
-        rows.withColumn("episode", F.zeroifnull("number")), ["user_id", *group], finished=F.col("number").isNotNull()
-    )
-    sets = episode_set_counts(words.withColumn("bits", F.col("finished")), group)
-    return sets.withColumnRenamed("episodes", "finished_episodes")
-
-
-def viewing_patterns(engagement: DataFrame, params: Params, group: Sequence[str] = VIEWER_GROUP) -> DataFrame:
-    """How many users of each group have each full profile."""
-    return _unpack(merge_alike(_episode_blocks(engagement, params, group)))
+def viewing_patterns(
+    engagement: DataFrame,
+    params: Params,
+    group: Sequence[str] = VIEWER_GROUP,
+    fields: Sequence[str] = ENGAGED_FIELDS + FINISHED_FIELDS,
+) -> DataFrame:
+    """How many users of each group have each profile. Fewer ``fields`` give fewer patterns."""
+    return _combine(merge_alike(_episode_blocks(engagement, params, group, fields)), fields)
 
 
 def viewer_profiles(engagement: DataFrame, params: Params) -> DataFrame:
     """The full profile of every single viewer."""
-    return _unpack(_episode_blocks(engagement, params, VIEWER_GROUP))
+    return _combine(_episode_blocks(engagement, params, VIEWER_GROUP, _FIELDS), _FIELDS)
 
 
 def merge_alike(profiles: DataFrame) -> DataFrame:
@@ -88,40 +107,27 @@ def viewer_episode_arrays(engagement: DataFrame, params: Params) -> DataFrame:
     return viewers.select(*VIEWER_KEY, "episode_behavior", "entries", "engaged_entries")
 
 
-def _episode_blocks(engagement: DataFrame, params: Params, group: Sequence[str]) -> DataFrame:
-    """Each viewer's rows as ``blocks`` of sixteen consecutive episode numbers.
-
-    A block has a counter of engaged rows and a finished bit per episode. That is a fixed-width
-    aggregate, so Spark combines a viewer's rows in generated code before they are shuffled, and
-    most seasons fit into one block.
-    """
+def _episode_blocks(engagement: DataFrame, params: Params, group: Sequence[str], fields: Sequence[str]) -> DataFrame:
     viewer = ["user_id", *group]
-    rows = engagement.select(
+    judged = {
+        "episode": episode(),
+        "engaged": is_engaged(params.min_threshold_mins),
+        "finished": is_finished(params.finish_pct_threshold),
+    }
+    rows = engagement.withColumns(judged).selectExpr(
         *viewer,
-        episode().alias("episode"),
-        is_engaged(params.min_threshold_mins).alias("engaged"),
-        is_finished(params.finish_pct_threshold).alias("finished"),
-    ).selectExpr("*", f"int(episode & {_BLOCK_EPISODES - 1}) AS slot", "coalesce(episode - slot, 0) AS start")
-    counters = ", ".join(f"count_if(engaged AND slot = {slot})" for slot in range(_BLOCK_EPISODES))
-    block = F.struct(
-        "start",
-        F.count_if("engaged").alias("engaged_rows"),
-        F.expr(f"array({counters})").alias("slot_rows"),
-        F.expr("bit_or(if(finished AND slot IS NOT NULL, shiftleft(1, slot), 0))").alias("finished_bits"),
+        "engaged",
+        "coalesce(episode & ~15, 0) AS start",
+        "if(engaged, int(episode & 15), NULL) AS engaged_slot",
+        "if(finished, int(episode & 15), NULL) AS finished_slot",
     )
-    blocks = rows.groupBy(*viewer, "start").agg(block.alias("block"))
+    block = ", ".join(f"{_FIELDS[field][0]} AS {field}" for field in fields)
+    blocks = rows.groupBy(*viewer, "start").agg(F.expr(f"struct(start, {block}) AS block"))
     # A window needs one sort where a collecting aggregate needs two, and has nothing left to combine.
     gathered = blocks.withColumn("blocks", F.sort_array(F.collect_list("block").over(Window.partitionBy(*viewer))))
-    return gathered.where("start = blocks[0].start").select(*viewer, "blocks")
+    return gathered.where("start = blocks[0].start").selectExpr(*viewer, "blocks")
 
 
-def _unpack(packed: DataFrame) -> DataFrame:
-    """Turn ``blocks`` into the three profile fields."""
-    slots = """flatten(transform(blocks, block -> transform(block.slot_rows, (rows, slot) -> named_struct(
-        'episode', block.start + slot, 'rows', rows, 'finished', bit_get(block.finished_bits, slot) = 1))))"""
-    fields = {
-        "engaged_rows": F.expr("aggregate(blocks, 0L, (total, block) -> total + block.engaged_rows)"),
-        "engaged_episodes": F.expr("filter(slots, slot -> slot.rows > 0)"),
-        "finished_episodes": F.expr("filter(slots, slot -> slot.finished).episode"),
-    }
-    return packed.withColumn("slots", F.expr(slots)).withColumns(fields).drop("blocks", "slots")
+def _combine(packed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    combined = (f"{_FIELDS[field][1]} AS {field}" for field in fields)
+    return packed.selectExpr("* EXCEPT (blocks)", "blocks.start AS block_starts", *combined)

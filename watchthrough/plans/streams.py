@@ -22,7 +22,7 @@ def stream_rollup_refresh(spark: SparkSession, data_dir: str, params: Params = A
 def stream_play_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play once, accepted or quarantined, with its status, date and season."""
     job = ingest_plays(*_play_inputs(spark, data_dir))
-    job.wait()
+    job.query.awaitTermination()
     accepted, quarantine = (table.read() for table in job.tables)
     return accepted.unionByName(quarantine).select("play_id", "status", "play_date", "season_id")
 

@@ -10,6 +10,10 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Snapshots compress to a few bytes per row, so splits of the usual sizes would hold too many rows.
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

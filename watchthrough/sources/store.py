@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from watchthrough.functions.relational import join_null_safe, no_rows
 from watchthrough.schema import SchemaError, conform
+from watchthrough.session import scoped_settings
 from watchthrough.sources.files import Files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -57,6 +58,11 @@ class StoredTable:
     def exists(self) -> bool:
         return self._current() is not None
 
+    def is_empty(self) -> bool:
+        """Whether the table has no data folder, which takes no Spark job to tell."""
+        version = self._current()
+        return version is None or not version.folders
+
     def create(self, schema: StructType) -> "StoredTable":
         """Make the table readable, as an empty one, unless it exists."""
         if not self.exists():
@@ -151,7 +157,10 @@ class StoredTable:
 
     def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(version.schema).option("basePath", self._data())
-        return reader.parquet(*map(self._data, folders))
+        # Spark would otherwise list each folder in a task of its own.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        with scoped_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+            return reader.parquet(*map(self._data, folders))
 
     def _folders_in(self, write: str, partition_by: str | None) -> list[str]:
         if not partition_by:

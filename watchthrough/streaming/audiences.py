@@ -15,7 +15,7 @@ from watchthrough.params import Params
 from watchthrough.schema import POSITION
 from watchthrough.sources.store import StoredTable
 from watchthrough.sources.workspace import materialize
-from watchthrough.streaming.runner import CHAINED_FACTS, StreamJob, start_job
+from watchthrough.streaming.runner import StreamJob, first_arrivals, start_job
 
 
 def keep_hourly_audience(plays: DataFrame, episodes: DataFrame, folder: str, every: str | None = None) -> StreamJob:
@@ -24,7 +24,7 @@ def keep_hourly_audience(plays: DataFrame, episodes: DataFrame, folder: str, eve
     play_and_user = F.expr("stack(2, true, play_id, watch_seconds, false, user_id, 0)").alias("is_play", "id", "seconds")
     facts = usable_plays(plays, episodes).select("season_id", hour_start("started_at").alias("hour_start"), play_and_user)
     hours = (
-        facts.dropDuplicates([*hour, "is_play", "id"])
+        first_arrivals(facts)
         .groupBy(*hour)
         .agg(
             F.count_if("is_play").alias("play_count"),
@@ -41,9 +41,9 @@ def keep_survivorship(
     plays: DataFrame, episodes: DataFrame, folder: str, params: Params, every: str | None = None
 ) -> StreamJob:
     """Keep each season's survivorship curve, over all its listed episodes, in ``folder/curves``."""
+    reports = usable_plays(plays, episodes).select("play_id", "user_id", "season_id", "episode_id", "watch_seconds")
     engaged = (
-        usable_plays(plays, episodes)
-        .dropDuplicates(["play_id"])
+        first_arrivals(reports)
         .groupBy("user_id", "season_id", "episode_id")
         .agg(F.sum("watch_seconds").alias("seconds"))
         .where(F.col("seconds") >= seconds_to_engage(params))
@@ -59,7 +59,7 @@ def keep_survivorship(
     def publish(revised: DataFrame, _: int) -> None:
         table.overwrite(_curves(revised.unionByName(table.read().select(revised.columns)).unionByName(unreached)))
 
-    return start_job(survivors, folder, [table], publish, every, CHAINED_FACTS)
+    return start_job(survivors, folder, [table], publish, every)
 
 
 def keep_next_episode(plays: DataFrame, episodes: DataFrame, folder: str, every: str | None = None) -> StreamJob:
@@ -96,7 +96,7 @@ def keep_next_episode(plays: DataFrame, episodes: DataFrame, folder: str, every:
     def publish(revised: DataFrame, _: int) -> None:
         table.replace(revised, keys=revised.select("episode_id"))
 
-    return start_job(counts, folder, [table], publish, every, CHAINED_FACTS)
+    return start_job(counts, folder, [table], publish, every)
 
 
 def _curves(readings: DataFrame) -> DataFrame:

@@ -5,18 +5,27 @@ from pyspark.sql import functions as F
 
 from watchthrough.operators.plays import UNUSABLE_STATUSES, with_play_status
 from watchthrough.sources.store import StoredTable
-from watchthrough.streaming.runner import StreamJob, append_once, start_job
+from watchthrough.streaming.runner import StreamJob, start_job
 
 
 def ingest_plays(plays: DataFrame, episodes: DataFrame, folder: str, every: str | None = None) -> StreamJob:
-    """Store each play once, with its status: in ``folder/accepted`` by play date, or in ``folder/quarantine``."""
-    classified = with_play_status(plays.dropDuplicates(["play_id"]), episodes)
+    """Store each play once, with its status: in ``folder/accepted`` by play date, or in ``folder/quarantine``.
+
+    The tables themselves tell which plays are known. A repeat has the date of its original, so a
+    batch is checked only against the dates it holds, however long ago the original arrived.
+    """
+    classified = with_play_status(plays, episodes)
     accepted = StoredTable(plays.sparkSession, f"{folder}/accepted", partition_by="play_date").create(classified.schema)
     quarantine = StoredTable(plays.sparkSession, f"{folder}/quarantine").create(classified.schema)
 
-    def land(batch: DataFrame, batch_id: int) -> None:
+    def land(batch: DataFrame, _: int) -> None:
         unusable = F.col("status").isin(*UNUSABLE_STATUSES)
-        append_once(accepted, batch.where(~unusable), batch_id)
-        append_once(quarantine, batch.where(unusable), batch_id)
+        known = quarantine.read().select("play_id")
+        if not accepted.is_empty():
+            dates = batch.agg(F.collect_set("play_date")).first()[0]
+            known = known.union(accepted.read().where(F.col("play_date").isin(dates)).select("play_id"))
+        fresh = batch.distinct().join(known, "play_id", "left_anti")
+        accepted.append(fresh.where(~unusable))
+        quarantine.append(fresh.where(unusable))
 
-    return start_job(classified, folder, [accepted, quarantine], land, every)
+    return start_job(classified, folder, [accepted, quarantine], land, every, stateful=False)

@@ -43,7 +43,7 @@ def keep_episode_milestones(
         finally:
             totals.unpersist()
 
-    return start_job(reports, folder, [milestones, decisive], advance, every)
+    return start_job(reports, folder, [milestones, decisive], advance, every, stateful=False)
 
 
 def _decisive(arrived: DataFrame, known: DataFrame, targets: DataFrame) -> DataFrame:

@@ -37,4 +37,4 @@ def keep_rollup(engagement: DataFrame, folder: str, params: Params, every: str |
         finally:
             titles.unpersist()
 
-    return start_job(recent, folder, [rollup, seen], restate, every)
+    return start_job(recent, folder, [rollup, seen], restate, every, stateful=False)

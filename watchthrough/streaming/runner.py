@@ -7,27 +7,28 @@ A job keeps its checkpoint and its tables in one folder. Started again on that f
 By default it takes what has arrived and stops; with ``every`` it keeps running at that interval.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchthrough.session import scoped_settings
 from watchthrough.sources.store import StoredTable
 
-_STATE_STORE = {
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Spark asks for this before a stateful step may read an updating aggregate, because that step
+    # sees each revision as a new row. Here aggregates only pass on facts that stay true, and each
+    # fact is either passed on once or read by a step that ignores repeats.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
-# Spark asks for this before it lets a stateful step read an updating aggregate, as that step sees
-# each revision as a new row. It is sound where the aggregate only yields facts that stay true and
-# the next step ignores repeats.
-CHAINED_FACTS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -48,29 +49,40 @@ def start_job(
     tables: Sequence[StoredTable],
     apply_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
-    settings: Mapping[str, str] | None = None,
+    stateful: bool = True,
 ) -> StreamJob:
-    """Call ``apply_batch`` with each non-empty batch of ``updates`` and its id.
+    """Call ``apply_batch`` with each batch of ``updates`` and its id.
 
     The last batch is delivered again after a stop, so ``apply_batch`` must be safe to repeat.
     """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        # Counting runs the stateful steps once and to the end, which commits their state.
-        batch.persist()
         try:
-            if batch.count():
-                with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                    apply_batch(batch, batch_id)
+            if stateful:
+                # This runs the stateful steps once and to the end, which commits their state.
+                batch.persist().count()
+            with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                apply_batch(batch, batch_id)
         finally:
             batch.unpersist()
 
     writer = updates.writeStream.outputMode("update").foreachBatch(deliver)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with scoped_settings(updates.sparkSession, {**_STATE_STORE, **(settings or {})}):
+    with scoped_settings(updates.sparkSession, _STATE_SETTINGS):
         return StreamJob(writer.start(checkpointLocation=f"{folder}/checkpoint"), tables)
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, in the batch that first brings it.
+
+    A streaming ``dropDuplicates`` shuffles every copy of a row to one task. An aggregate combines
+    copies before the shuffle. A batch has one timestamp, which a replay keeps, so a row is new
+    exactly while all its sightings have the same one.
+    """
+    sightings = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*rows.columns)
+    return sightings.agg(F.expr("min(batch_time) = max(batch_time) AS is_new")).where("is_new").drop("is_new")
+
+
 def has_batch(table: StoredTable, batch_id: int) -> bool:
     """Whether the table was already written with this batch id as its progress note."""
     return table.progress(default=-1) >= batch_id

@@ -7,7 +7,7 @@ from watchthrough.functions.relational import no_rows
 from watchthrough.functions.times import MINUTE, period, seconds, week_start
 from watchthrough.operators.plays import usable_plays
 from watchthrough.sources.store import StoredTable
-from watchthrough.streaming.runner import StreamJob, has_batch, start_job
+from watchthrough.streaming.runner import StreamJob, first_arrivals, has_batch, start_job
 
 SESSION_GAP = 30 * MINUTE
 
@@ -21,17 +21,14 @@ def keep_binge_sessions(plays: DataFrame, episodes: DataFrame, folder: str, ever
     to unite two sessions. So the stored sessions are the state: a batch takes out those that are
     near its plays, merges them with the plays, and puts the result back.
     """
-    fragments = (
-        usable_plays(plays, episodes)
-        .dropDuplicates(["play_id"])
-        .select(
-            *_OWNER,
-            F.col("started_at").alias("session_start"),
-            (F.col("started_at") + seconds(F.col("watch_seconds"))).alias("session_end"),
-            F.expr("1L AS play_count"),
-            F.col("watch_seconds").cast("long").alias("total_seconds"),
-            F.array("episode_id").alias("episode_ids"),
-        )
+    reports = usable_plays(plays, episodes).select("play_id", *_OWNER, "episode_id", "started_at", "watch_seconds")
+    fragments = first_arrivals(reports).select(
+        *_OWNER,
+        F.col("started_at").alias("session_start"),
+        (F.col("started_at") + seconds(F.col("watch_seconds"))).alias("session_end"),
+        F.expr("1L AS play_count"),
+        F.col("watch_seconds").cast("long").alias("total_seconds"),
+        F.array("episode_id").alias("episode_ids"),
     )
     layout = merge_fragments(no_rows(plays.sparkSession, fragments.schema)).schema
     table = StoredTable(plays.sparkSession, f"{folder}/sessions", partition_by="week").create(layout)
