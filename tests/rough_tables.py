@@ -11,7 +11,8 @@ LARGEST, SMALLEST = str(2**63 - 1), str(-(2**63))
 
 # Plays and billing events cluster at the night on which New York's clocks skip from 2:00 to 3:00.
 _CLOCK_CHANGE = datetime(2024, 3, 10, 2)
-_USERS = [None, -7, 0, *range(1, 12), 2**62 + 1, 2**62 + 2]
+_PANEL_USER = 14
+_USERS = [None, -7, 0, *range(1, 12), _PANEL_USER, 2**62 + 1, 2**62 + 2]
 
 _ODD_VALUES = {
     "season_display_title": [None, "", "show 1", ' A, "B" \\N\r\né星 '],
