@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.rough_tables import write_rough_tables
+from tests.support import write_tables
 from watchthrough.session import build_session
 
 
@@ -17,7 +18,11 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.buffer.pageSize": "2m",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # The inputs are so small that tasks end before the optimizing compiler pays off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+        ),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -43,3 +48,8 @@ def sample_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def rough_dir(tmp_path_factory) -> str:
     return write_rough_tables(tmp_path_factory.mktemp("rough"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))

@@ -14,6 +14,7 @@ _CLOCK_CHANGE = datetime(2024, 3, 10, 2)
 _PANEL_USER = 14
 _USERS = [None, -7, 0, *range(1, 12), _PANEL_USER, 2**62 + 1, 2**62 + 2]
 
+_HUGE_NUMBERS = [LARGEST, SMALLEST, "9" * 20]
 _ODD_VALUES = {
     "season_display_title": [None, "", "show 1", ' A, "B" \\N\r\né星 '],
     "series_display_title": [None, "", "Series 0"],
@@ -24,7 +25,7 @@ _ODD_VALUES = {
     "episodes_initial_drop": [None, "", "0", "-1", "03", "n/a"],
     "episodes_intended_total": [None, "", " \t", "\u00a0", "0", "1", "-1", " 6 ", "TBD", "+3", "4.0", "\t4"],
     "series_premiere_dt": [None, date(2023, 12, 31), date(2024, 1, 1), date(2024, 5, 1)],
-    "episode_number": [None, "", "01", " 2 ", "+3", "-1", "0", "2.0", "3\n", "1:0", "Special", LARGEST, SMALLEST, "9" * 20],
+    "episode_number": [None, "", "01", " 2 ", "+3", "-1", "0", "2.0", "3\n", "1:0", "Special", *_HUGE_NUMBERS],
     "episode_display_title": [None, "", " padded ", 'comma, "quote"\nbreak', "\U0001f600", "\uffee", "x" * 1500],
     "episode_air_dt": [None, date(2020, 1, 1), date(2025, 1, 1)],
     "episode_available_dt": [None, date(2020, 1, 1), date(2025, 1, 1)],
@@ -62,7 +63,12 @@ def write_rough_tables(folder: Path, seed: int = 1) -> str:
     episodes = [row for season in seasons for row in _episodes(rng, season)]
     rows = [_spoil(rng, row) for season in seasons for row in _snapshots(rng, season, episodes)]
     rows += [_spoil(rng, row) for row in rng.sample(rows, len(rows) // 8)]
-    unwatched = {"season_id": 50, "season_display_title": "Soon", "series_display_title": "Soon", "follows_season_id": 2}
+    unwatched = {
+        "season_id": 50,
+        "season_display_title": "Soon",
+        "series_display_title": "Soon",
+        "follows_season_id": 2,
+    }
     return write_tables(
         folder,
         episode_engagement=rows,
@@ -90,14 +96,17 @@ def _season(rng: random.Random, season_id: int) -> dict:
         "release_model": model,
         "episodes_initial_drop": drop,
         "episodes_intended_total": total,
-        "series_premiere_dt": date(2023, 12, 10) if season_id == 1 else date(2024, rng.randint(1, 3), rng.randint(1, 10)),
+        "series_premiere_dt": (
+            date(2023, 12, 10) if season_id == 1 else date(2024, rng.randint(1, 3), rng.randint(1, 10))
+        ),
         "follows_season_id": {0: None, 6: 999, 8: 9, 9: 8}.get(season_id, season_id - 1),
     }
 
 
 def _episodes(rng: random.Random, season: dict) -> list[dict]:
     def day(index: int) -> date | None:
-        return rng.choice([None, *(season["series_premiere_dt"] + timedelta(days=7 * index + late) for late in (-9, 0, 6))])
+        slot = season["series_premiere_dt"] + timedelta(weeks=index)
+        return rng.choice([None, *(slot + timedelta(days=late) for late in (-9, 0, 6))])
 
     return [
         {
@@ -149,10 +158,9 @@ def _changes(rng: random.Random, rows: list[dict]) -> list[dict]:
         for _ in range(120)
     ]
     changes += [row | {"change_type": "delete"} for row in rows if row["season_id"] == 7]
-    changes = [
-        change | {"change_id": index, "received_at": _moment(rng, 1440 * 20, 3), "episode_watch_minutes": rng.choice([1.0, 9.0])}
-        for index, change in enumerate(changes)
-    ]
+    for change_id, change in enumerate(changes):
+        received_at = _moment(rng, 1440 * 20, 3)
+        change.update(change_id=change_id, received_at=received_at, episode_watch_minutes=rng.choice([1.0, 9.0]))
     return changes + changes[::9]
 
 
@@ -161,11 +169,12 @@ def _plays(rng: random.Random, episodes: list[dict]) -> list[dict]:
     for play_id in range(2_500):
         start = _moment(rng, rng.choice([2, 30, 30, 720, 7_200]), 6)
         user = rng.choice([*_USERS, *range(20, 32)])
+        early_device = 200 + ((user or 0) + 1) // 2 if play_id < 90 else 0
         plays.append(
             {
                 "play_id": play_id,
                 "user_id": user,
-                "device_id": rng.choice([None, 0, 100 + (user or 0) // 3, 200 + ((user or 0) + 1) // 2 if play_id < 90 else 0]),
+                "device_id": rng.choice([None, 0, 100 + (user or 0) // 3, early_device]),
                 "episode_id": rng.choice([None, -1, 9_000, *(episode["episode_id"] for episode in episodes)]),
                 "platform_group": rng.choice([PARAMS.title_platform, None]),
                 "started_at": None if rng.random() < 0.02 else start,

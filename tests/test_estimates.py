@@ -58,7 +58,8 @@ def test_watch_share_quantiles(spark, data_dir):
     rows = beside_exact(spark, data_dir, "approx_watch_share_quantiles", sql, [*SEASON, "episode_number", DAYS])
     for row in rows.itertuples():
         assert row.source_rows == len(row.shares)
-        for quantile, estimate in zip((0.1, 0.25, 0.5, 0.9), (row.share_p10, row.share_p25, row.share_p50, row.share_p90)):
+        quantiles = {0.1: row.share_p10, 0.25: row.share_p25, 0.5: row.share_p50, 0.9: row.share_p90}
+        for quantile, estimate in quantiles.items():
             assert (row.shares < estimate).mean() - 0.01 <= quantile <= (row.shares <= estimate).mean() + 0.01
 
 
@@ -120,7 +121,8 @@ def test_panel_survivorship(spark, data_dir):
 def test_finale_reach_probability(spark, data_dir):
     sql = f"""SELECT season_id, finale, list(episode ORDER BY started_at, play_id) AS played
         FROM ({statement("usable_plays")})
-        JOIN (SELECT season_id, max(episode) AS finale FROM ({statement("listed_episodes")}) GROUP BY ALL) USING (season_id)
+        JOIN (SELECT season_id, max(episode) AS finale FROM ({statement("listed_episodes")}) GROUP BY ALL)
+          USING (season_id)
         WHERE episode IS NOT NULL GROUP BY season_id, finale, user_id"""
     visits, moves, finales = Counter(), defaultdict(Counter), set()
     for row in run_sql(data_dir, sql).to_pylist():

@@ -13,6 +13,7 @@ from tests.support import values
 from watchthrough.functions.bitsets import distinct_episodes, episode_set_counts, episode_words
 from watchthrough.functions.cooccurrence import co_occurrences
 from watchthrough.functions.graphs import chains_to_root, connected_components, solve_walk_equations
+from watchthrough.functions.regression import cross_products, fit_effect
 from watchthrough.functions.running import with_earlier
 from watchthrough.functions.text import whole_number
 from watchthrough.session import scoped_settings
@@ -60,7 +61,9 @@ def test_running_aggregates_carry_across_stretches(spark):
 def test_co_occurrences_across_batches_and_scopes(spark):
     rng = random.Random(2)
     items = [LARGEST - offset for offset in range(12)]
-    baskets = [(rng.choice([None, "a"]), rng.sample(items, rng.choice([0, 1, 3, 12])), rng.randint(1, 9)) for _ in range(60)]
+    baskets = [
+        (rng.choice([None, "a"]), rng.sample(items, rng.choice([0, 1, 3, 12])), rng.randint(1, 9)) for _ in range(60)
+    ]
     expected = Counter()
     for scope, basket, viewers in baskets:
         expected.update({(scope, *pair): viewers for pair in product(basket, basket)})
@@ -91,4 +94,20 @@ def test_chains_end_at_roots_and_leave_out_whatever_leads_into_a_cycle(spark):
 def test_walk_equations_by_either_method(spark, max_dense_nodes):
     terms = [(1, 1, 2, 0.1), (1, 2, 1, 0.2), (1, 2, None, 0.5), (1, 3, 3, 0.5), (2, 1, None, 3.0)]
     solution = solve_walk_equations(frame(spark, terms, "system", "node", "source", "weight"), max_dense_nodes)
-    np.testing.assert_allclose(values(solution), [(1, 1, 0.05 / 0.98), (1, 2, 0.5 / 0.98), (1, 3, 0), (2, 1, 3)], rtol=1e-9)
+    expected = [(1, 1, 0.05 / 0.98), (1, 2, 0.5 / 0.98), (1, 3, 0), (2, 1, 3)]
+    np.testing.assert_allclose(values(solution), expected, rtol=1e-9)
+
+
+def test_an_effect_and_its_influence_match_a_regression_on_all_rows(spark):
+    rng = np.random.default_rng(6)
+    treatment, control = rng.normal(size=(2, 300))
+    design = np.column_stack([treatment + control, np.ones(300), control, 1 - control])
+    outcome = 2 * design[:, 0] - control + rng.normal(size=300)
+    names = ["outcome", "treatment", "constant", "control", "redundant"]
+    rows = frame(spark, np.column_stack([outcome, design]).tolist(), *names)
+
+    effect = fit_effect(cross_products(rows, names), *names)
+    estimates, influences = zip(*values(rows.select(effect.value.alias("value"), effect.influence.alias("influence"))))
+    solver = np.linalg.pinv(design)
+    assert estimates[0] == pytest.approx(solver[0] @ outcome)
+    assert influences == pytest.approx(sorted(solver[0] * (outcome - design @ solver @ outcome)))

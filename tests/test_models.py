@@ -56,7 +56,8 @@ def test_a_stored_propensity_model_predicts_outcomes_it_never_saw(spark, sample_
     informed = predictions.completion_propensity(spark, sample_dir)
     assert_same_rows(scored.drop("completed"), informed.drop("completed"))
 
-    outcome, probability = np.array(values(informed.dropna(subset="completed"), "completed", "completion_probability")).T
+    labelled = informed.dropna(subset="completed")
+    outcome, probability = np.array(values(labelled, "completed", "completion_probability")).T
     training_rate = blind.where("NOT is_new").agg(F.avg("completed")).first()[0]
     ranked_right = (np.sign(probability[outcome == 1, None] - probability[outcome == 0]).mean() + 1) / 2
     assert len(outcome) >= 500
@@ -64,11 +65,19 @@ def test_a_stored_propensity_model_predicts_outcomes_it_never_saw(spark, sample_
     assert np.mean((probability - outcome) ** 2) < 0.8 * np.mean((training_rate - outcome) ** 2)
 
 
+def test_without_earlier_premieres_the_propensity_is_even(spark):
+    examples = propensity.propensity_examples(engagement(spark, [viewing(1, 1, days_since_premiere=7)]), PARAMS)
+    scored = propensity.score_propensity(examples, propensity.fit_propensity(examples))
+    assert values(scored, "completion_probability") == pytest.approx([0.5])
+
+
 def test_forecast_rows_and_shape(spark, data_dir):
     curves = predictions.survivorship_forecast(spark, data_dir).toArrow()
     sql = f"""SELECT season.*, threshold_episode_n, count(*) FILTER (early >= threshold_episode_n) AS day14_users,
           sum((late >= threshold_episode_n)::INTEGER)::BIGINT AS day70_users
-        FROM (SELECT *, unnest(generate_series(1, total)) AS threshold_episode_n FROM ({depths_sql(14)}) WHERE total > 1)
+        FROM (
+          SELECT *, unnest(generate_series(1, total)) AS threshold_episode_n FROM ({depths_sql(14)}) WHERE total > 1
+        )
         GROUP BY season, threshold_episode_n HAVING max(early) > 0"""
     assert_same_rows(curves.drop_columns("forecast_users"), run_sql(data_dir, sql))
     for _, curve in curves.to_pandas().sort_values(POSITION).groupby(list(SEASON), dropna=False):
@@ -88,7 +97,9 @@ def test_segments_are_compact_clusters_of_the_users_habits(spark, data_dir):
     users = predictions.viewer_segments(spark, data_dir).toArrow()
     sql = f"""SELECT user_id, count(DISTINCT season) AS seasons_started, count(*) / seasons_started AS mean_depth,
           avg(done::INTEGER) AS finish_share
-        FROM (SELECT user_id, season, episode, bool_or(finished) AS done FROM ({statement("engaged_rows")}) GROUP BY ALL)
+        FROM (
+          SELECT user_id, season, episode, bool_or(finished) AS done FROM ({statement("engaged_rows")}) GROUP BY ALL
+        )
         GROUP BY user_id"""
     assert_same_rows(users.drop_columns("segment"), run_sql(data_dir, sql))
 
@@ -101,7 +112,8 @@ def test_segments_are_compact_clusters_of_the_users_habits(spark, data_dir):
 
 
 def test_users_who_are_all_alike_form_one_segment(spark):
-    assert values(segments.viewer_segments(engagement(spark, [viewing(1, 1), viewing(2, 1)]), PARAMS), "segment") == [0, 0]
+    alike = engagement(spark, [viewing(1, 1), viewing(2, 1)])
+    assert values(segments.viewer_segments(alike, PARAMS), "segment") == [0, 0]
 
 
 def test_recommendations_are_new_ordered_and_better_than_popularity(spark, data_dir):

@@ -44,7 +44,8 @@ def test_the_rollup_scans_three_times_with_the_cutoff_and_only_the_columns_neede
 
 
 def test_a_lookback_scan_opens_no_older_partition(spark, tmp_path):
-    rows = [viewing(user, 1, series_premiere_dt=day) for user, day in enumerate([None, date(2023, 12, 31), PARAMS.cutoff])]
+    premieres = [None, date(2023, 12, 31), PARAMS.cutoff]
+    rows = [viewing(user, 1, series_premiere_dt=day) for user, day in enumerate(premieres)]
     stored = store_by_premiere(engagement(spark, rows), str(tmp_path))
     older = [path for path in tmp_path.rglob("*.parquet") if str(PARAMS.cutoff) not in str(path)]
     for path in older:
@@ -61,5 +62,6 @@ def test_a_profile_does_not_grow_with_repeated_rows(spark):
 
 
 def test_patterns_do_not_grow_with_an_audience_that_behaves_alike(spark):
-    crowd = engagement(spark, [viewing(0, 1), viewing(0, 2)]).withColumn("user_id", F.expr("explode(sequence(1L, 50000L))"))
+    one_viewer = engagement(spark, [viewing(0, 1), viewing(0, 2)])
+    crowd = one_viewer.withColumn("user_id", F.expr("explode(sequence(1L, 50000L))"))
     assert values(viewing_patterns(crowd, PARAMS), "engaged_rows", "viewers") == [(2, 50_000)]

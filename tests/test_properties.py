@@ -17,7 +17,9 @@ TOTAL = 40
 histories = st.tuples(st.integers(0, TOTAL), st.lists(st.integers(0, 60), max_size=4))
 
 
-@settings(max_examples=4, deadline=None, database=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=4, deadline=None, database=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
+)
 @given(first=st.sampled_from([1, -20, 14, 101]), users=st.lists(histories, min_size=25, max_size=40))
 def test_counts_follow_their_definitions_and_nest(spark, first, users):
     watched = [[0]] + [[*range(run), *strays] for run, strays in users]

@@ -39,7 +39,8 @@ def failing_on(rows, title: str):
 
 @pytest.fixture
 def source(spark):
-    return engagement(spark, film("old", date(2023, 12, 31)) + film("kept", date(2024, 1, 1)) + film("gone", date(2024, 2, 1)))
+    films = film("old", date(2023, 12, 31)) + film("kept", date(2024, 1, 1)) + film("gone", date(2024, 2, 1))
+    return engagement(spark, films)
 
 
 def test_a_refresh_replaces_exactly_the_lookback_range(spark, source, tmp_path):
@@ -78,7 +79,10 @@ def test_changes_restate_only_their_titles_within_the_lookback(spark, source, tm
         ("delete", film("old", date(2023, 12, 31))),
         ("upsert", film("new", date(2024, 3, 1))),
     ]
-    rows = [row | {"change_id": i, "change_type": kind, "received_at": NOON} for i, (kind, [row]) in enumerate(corrections)]
+    rows = [
+        row | {"change_id": change_id, "change_type": kind, "received_at": NOON}
+        for change_id, (kind, [row]) in enumerate(corrections)
+    ]
     for _ in range(2):
         stored = apply_changes(source, table(spark, "engagement_changes", rows), str(tmp_path), PARAMS)
         assert starters(stored) == [("kept", 1), ("new", 1), ("old", 1)]
@@ -97,7 +101,7 @@ def test_the_command_line_passes_its_parameters_on(spark, tmp_path):
     folder = write_tables(tmp_path, episode_engagement=rows, title_rules=rules)
     paths = ["--source", f"{folder}/episode_engagement.parquet", "--title-rules", f"{folder}/title_rules.parquet"]
     options = ["--run-date", "2024-01-11", "--lookback-days", "10", "--no-binge-cap-titles", "by option"]
-    cli.main(["refresh", *paths, "--target", f"{folder}/cli", *options, "--min-threshold-mins", "4"], spark)
+    cli.run_command(["refresh", *paths, "--target", f"{folder}/cli", *options, "--min-threshold-mins", "4"], spark)
 
     params = Params(date(2024, 1, 11), 10, 4, no_binge_cap_titles=("by option", "by rule"))
     stored = rollup_table(spark, f"{folder}/cli").read()
@@ -110,7 +114,7 @@ def test_the_command_line_passes_its_parameters_on(spark, tmp_path):
 )
 def test_the_command_line_rejects_bad_parameters_before_writing(spark, tmp_path, option):
     with pytest.raises(SystemExit):
-        cli.main(["rollup", "--source", "unread", "--target", str(tmp_path), option], spark)
+        cli.run_command(["rollup", "--source", "unread", "--target", str(tmp_path), option], spark)
     assert not list(tmp_path.iterdir())
 
 

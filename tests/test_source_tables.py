@@ -99,6 +99,10 @@ def parse_in_python(text: str | None) -> dict:
         "boolean": {bool: bool},
         "date": {str: as_date},
     }
+
+    def read(name: str, value):
+        return readers[ENGAGEMENT[name].dataType.simpleString()][type(value)](value)
+
     if not (text or "").strip():
         return {"status": "blank"}
     try:
@@ -109,7 +113,7 @@ def parse_in_python(text: str | None) -> dict:
         return {"status": "malformed"}
     given = {name: value for name, value in fields.items() if name in ENGAGEMENT.names and value is not None}
     try:
-        typed = {name: readers[ENGAGEMENT[name].dataType.simpleString()][type(value)](value) for name, value in given.items()}
+        typed = {name: read(name, value) for name, value in given.items()}
     except (KeyError, ValueError, OverflowError):
         return {"status": "bad_type"}
     return {"status": "loaded", **typed}
@@ -173,7 +177,8 @@ def test_rebuilt_snapshots_replace_their_windows_and_feed_the_rollup(spark, smal
 
 
 def test_csv_files_hold_the_rows_in_order_and_read_back_unchanged(spark, tmp_path):
-    titles = [None, "", " ", " padded ", "a,b", 'say "hi"', '"', '""', "\\", "\\N", "a\nb", "a\r\nb", "#1", "é星\U0001f600"]
+    titles = [None, "", " ", " padded ", "a,b", 'say "hi"', '"', '""']
+    titles += ["\\", "\\N", "a\nb", "a\r\nb", "#1", "é星\U0001f600"]
     rows = spark.createDataFrame(list(enumerate(titles))[::-1], "position long, title string")
     folder = tmp_path / "report"
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -1,5 +1,8 @@
-"""Every exactly defined query against its SQL statement."""
+"""Every exactly defined query against its SQL statement, and every other one on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, run_sql
@@ -7,10 +10,35 @@ from watchthrough.plans.catalog import QUERIES
 from watchthrough.plans.sql import stated_queries, statement
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The pending result of each selected test. Queries this small mostly wait for planning, so they overlap."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (case["tables"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", stated_queries())
 @pytest.mark.parametrize("tables", ["rough_dir", "small_dir"])
-def test_query_matches_its_statement(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(data_dir, statement(name))
+def test_query_matches_its_statement(results, request, tables, name):
+    expected = run_sql(request.getfixturevalue(tables), statement(name))
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[tables, name].result(), expected)
+
+
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(stated_queries())))
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_empty_tables_give_nothing_to_report(results, tables, name):
+    rows = results[tables, name].result()
+    if name == "release_model_effect":
+        assert rows["effect"].to_pylist() == [None] * 3
+    else:
+        assert rows.num_rows == 0

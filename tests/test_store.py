@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import values
 from watchthrough.schema import SchemaError
 from watchthrough.sources.store import StoredTable, store
-from watchthrough.sources.workspace import materialize, new_folder
+from watchthrough.sources.workspace import materialize, new_folder, working_space
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -64,6 +64,16 @@ def test_old_files_stay_readable_and_are_listed_as_superseded(spark, table):
     assert [Path(folder).name for folder in table.superseded_folders()] == [f"day={TUESDAY}"]
 
 
+def test_compaction_merges_only_scattered_partitions_and_keeps_the_progress(spark, table):
+    untouched = [path for path in table.read().inputFiles() if str(MONDAY) not in path]
+    table.append(frame(spark, (MONDAY, "d")), progress=4)
+    before = values(table.read())
+    table.compact()
+    assert (values(table.read()), table.progress()) == (before, 4)
+    assert len(set(table.read().inputFiles()) - set(untouched)) == 1
+    assert len(table.superseded_folders()) == 2
+
+
 def test_rows_with_other_columns_are_rejected(spark, table):
     with pytest.raises(SchemaError, match="has no column extra"):
         table.append(frame(spark).withColumn("extra", F.lit(1)))
@@ -87,6 +97,18 @@ def test_working_files_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_working_space_removes_its_own_files_and_no_others_even_after_a_failure(spark):
+    earlier = materialize(spark.range(3), "numbers")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with pytest.raises(ZeroDivisionError), working_space(spark):
+        assert materialize(earlier, "copy").count() == 3
+        assert len(set(shared.iterdir()) - before) == 1
+        raise ZeroDivisionError
+    assert set(shared.iterdir()) == before
+    assert earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

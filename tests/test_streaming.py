@@ -2,6 +2,7 @@
 
 import random
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -110,12 +111,34 @@ def test_a_late_play_unites_two_sessions(spark, tmp_path):
 
 def test_an_earlier_receipt_moves_a_milestone_and_rewatching_is_not_kept(spark, tmp_path):
     feed = Feed(spark, tmp_path, PLAYS)
-    start = partial(keep_episode_milestones, feed.stream, table(spark, "episodes", season_episodes(1)), feed.output, PARAMS)
+    episodes = table(spark, "episodes", season_episodes(1))
+    start = partial(keep_episode_milestones, feed.stream, episodes, feed.output, PARAMS)
 
     feed.deliver(arrow_table("plays", [play(2, 7, 1, minute=90, seconds=450), play(3, 7, 1, minute=200)]))
-    assert values(start().wait(), "milestone", "play_id", "total_seconds") == [("engaged", 2, 450), ("finished", 2, 450)]
+    job = start()
+    assert values(job.wait(), "milestone", "play_id", "total_seconds") == [("engaged", 2, 450), ("finished", 2, 450)]
 
     feed.deliver(arrow_table("plays", [play(1, 7, 1, minute=0, seconds=120)]))
     job = start()
     assert values(job.wait(), "milestone", "play_id", "total_seconds") == [("engaged", 1, 120), ("finished", 2, 570)]
     assert values(job.tables[1].read(), "play_id") == [1, 2]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_play_ingest", "stream_hourly_audience", "stream_episode_milestones", "stream_binge_sessions"]
+)
+def test_a_batch_opens_no_partition_from_before_its_plays(spark, tmp_path, name):
+    feed = Feed(spark, tmp_path, PLAYS)
+    start = partial(PLAY_JOBS[name], feed.stream, table(spark, "episodes", season_episodes(2)), feed.output)
+    feed.deliver(arrow_table("plays", [play(1, 7, 1, seconds=200)]))
+    job = start()
+    job.wait()
+    [older] = Path(job.tables[0].path).rglob("*.parquet")
+    intact = older.read_bytes()
+
+    # Deliberately corrupted for the test: opening the file would fail the batch.
+    older.write_bytes(b"not parquet")
+    feed.deliver(arrow_table("plays", [play(2, 7, 2, minute=20 * 1_440, seconds=200)]))
+    stored = start().wait()
+    older.write_bytes(intact)
+    assert stored.count() == 2

@@ -1,83 +1,86 @@
-"""Command line of the batch jobs: ``python -m watchthrough --help``."""
+"""The command line: ``python -m watchthrough --help``. What each command does is in ``commands``."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from watchthrough.jobs import refresh
-from watchthrough.operators.rollup import completion_rollup
+from watchthrough.commands import COMMANDS, INPUTS, PLAY_STREAMS, Run
 from watchthrough.params import Params
-from watchthrough.schema import CHANGES, ENGAGEMENT, TITLE_RULES
+from watchthrough.schema import TITLE_RULES, SchemaError
 from watchthrough.session import build_session
 from watchthrough.sources.tables import read_table, with_title_rules
+from watchthrough.sources.workspace import working_space
+
+log = logging.getLogger(__name__)
+
+# The arguments that a command can ask for, besides its input tables and the parameters.
+_ARGUMENTS = {
+    "--target": {"required": True, "help": "where the result goes"},
+    "--table": {"required": True, "help": "a table stored by another command"},
+    "--model": {"required": True, "help": "a model stored by train-propensity"},
+    "--data": {"required": True, "help": "folder with each input table as <name>.parquet"},
+    "--due": {"required": True, "nargs": "+", "type": date.fromisoformat, "metavar": "DATE", "help": "the run dates"},
+    "--every": {"help": "keep running at this interval, such as '5 minutes' (default: stop when caught up)"},
+    "job": {"choices": list(PLAY_STREAMS)},
+    "name": {"help": "as listed by 'python -m watchthrough.plans'"},
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command as a program: log its progress, and exit with a plain message on unusable input."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("watchthrough").setLevel(logging.INFO)
+    try:
+        run_command(argv, spark)
+    except (SchemaError, FileNotFoundError) as error:
+        raise SystemExit(f"watchthrough: error: {error}") from error
+
+
+def run_command(argv: Sequence[str] | None, spark: SparkSession | None = None) -> None:
     """Run one command. Parameters are checked before Spark starts or anything is written."""
     parser = _parser()
     options = parser.parse_args(argv)
-    given = {field.name: getattr(options, field.name) for field in fields(Params) if hasattr(options, field.name)}
+    given = {field.name: getattr(options, field.name) for field in fields(Params) if field.name in options}
     try:
         params = Params(**given)
     except (TypeError, ValueError) as error:
         parser.error(str(error))
     spark = spark or build_session()
-    if options.title_rules:
+    if "title_rules" in options:
         params = with_title_rules(params, read_table(spark, options.title_rules, TITLE_RULES))
-    options.run(read_table(spark, options.source, ENGAGEMENT), options, params)
-
-
-def _rollup(engagement: DataFrame, options: argparse.Namespace, params: Params) -> None:
-    refresh.rollup_table(engagement.sparkSession, options.target).overwrite(completion_rollup(engagement, params))
-
-
-def _refresh(engagement: DataFrame, options: argparse.Namespace, params: Params) -> None:
-    refresh.refresh_rollup(engagement, options.target, params)
-
-
-def _catch_up(engagement: DataFrame, options: argparse.Namespace, params: Params) -> None:
-    refresh.catch_up(engagement, options.target, options.due, params)
-
-
-def _apply_changes(engagement: DataFrame, options: argparse.Namespace, params: Params) -> None:
-    changes = read_table(engagement.sparkSession, options.changes, CHANGES)
-    refresh.apply_changes(engagement, changes, options.target, params)
+    command = COMMANDS[options.command]
+    log.info("starting %s with %s", options.command, params if command.takes_params else "no parameters")
+    with working_space(spark):
+        command.action(Run(spark, options, params))
+    log.info("finished %s", options.command)
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
-    shared.add_argument("--source", required=True, help="engagement table")
-    shared.add_argument("--target", required=True, help="stored rollup, created if absent")
-    shared.add_argument("--run-date", type=date.fromisoformat, help="YYYY-MM-DD (default: today in UTC)")
-    shared.add_argument("--lookback-days", type=int, help=f"days of premieres to cover (default: {Params.lookback_days})")
-    shared.add_argument(
-        "--min-threshold-mins", type=int, help=f"minutes that count as engaged (default: {Params.min_threshold_mins})"
-    )
-    shared.add_argument(
-        "--finish-pct-threshold", type=int, help=f"percent that counts as finished (default: {Params.finish_pct_threshold})"
-    )
-    shared.add_argument("--title-platform", help=f"platform that names and ranks episodes (default: {Params.title_platform})")
-    shared.add_argument("--no-binge-cap-titles", nargs="*", metavar="TITLE", help="seasons exempt from the binge cap")
-    shared.add_argument("--air-date-titles", nargs="*", metavar="TITLE", help="seasons always dated by air date")
-    shared.add_argument("--title-rules", default=None, help="table with further titles for both lists")
-
     parser = argparse.ArgumentParser(prog="watchthrough", description="Episode and season completion analytics.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, command in COMMANDS.items():
+        subparser = subparsers.add_parser(name, help=command.action.__doc__, description=command.action.__doc__)
+        for table in command.inputs:
+            subparser.add_argument(f"--{table.replace('_', '-')}", required=True, help=INPUTS[table].description)
+        for argument in command.arguments:
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
+        if command.takes_params:
+            _add_parameters(subparser)
+    return parser
 
-    def command(name: str, run, summary: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[shared], help=summary, description=summary)
-        added.set_defaults(run=run)
-        return added
 
-    command("rollup", _rollup, "compute the rollup and make it the whole target")
-    command("refresh", _refresh, "replace the lookback range of the target and keep older premieres")
-    command("catch-up", _catch_up, "do a backlog of refreshes in date order, skipping finished ones").add_argument(
-        "--due", required=True, nargs="+", type=date.fromisoformat, metavar="DATE", help="the run dates"
-    )
-    command("apply-changes", _apply_changes, "recompute the titles that corrections touch").add_argument(
-        "--changes", required=True, help="table of upserts and deletes"
-    )
-    return parser
+def _add_parameters(parser: argparse.ArgumentParser) -> None:
+    """One option per field of ``Params``. Options that aren't given stay unset, so its defaults apply."""
+    add = parser.add_argument_group("parameters", argument_default=argparse.SUPPRESS).add_argument
+    add("--run-date", type=date.fromisoformat, help="YYYY-MM-DD (default: today in UTC)")
+    add("--lookback-days", type=int, help=f"days of premieres to cover (default: {Params.lookback_days})")
+    add("--min-threshold-mins", type=int, help=f"minutes to be engaged (default: {Params.min_threshold_mins})")
+    add("--finish-pct-threshold", type=int, help=f"percent to finish (default: {Params.finish_pct_threshold})")
+    add("--title-platform", help=f"platform that names and ranks episodes (default: {Params.title_platform})")
+    add("--no-binge-cap-titles", nargs="*", metavar="TITLE", help="seasons exempt from the binge cap")
+    add("--air-date-titles", nargs="*", metavar="TITLE", help="seasons always dated by air date")
+    add("--title-rules", help="table with further titles for both lists")

@@ -12,13 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def episode_word() -> Column:
+    """The ``word`` that holds the row's ``episode``."""
+    return F.expr("shiftright(episode, 6) AS word")
+
+
+def episode_bit() -> Column:
+    """The bit of the row's ``episode`` within its word."""
+    return F.expr("shiftleft(1L, int(episode & 63))")
+
+
 def episode_words(rows: DataFrame, keys: Sequence[str], **subsets: Column) -> DataFrame:
     """Per ``keys`` and ``word``, the ``bits`` of the rows' ``episode`` numbers; null numbers are skipped.
 
     Each named condition in ``subsets`` adds a column with the bits of the rows that meet it.
     """
-    bit = F.expr("shiftleft(1L, int(episode & 63))")
-    words = rows.where("episode IS NOT NULL").groupBy(*keys, F.shiftright("episode", 6).alias("word"))
+    bit = episode_bit()
+    words = rows.where("episode IS NOT NULL").groupBy(*keys, episode_word())
     return words.agg(
         F.bit_or(bit).alias("bits"),
         *(F.bit_or(F.when(condition, bit).otherwise(0)).alias(name) for name, condition in subsets.items()),

@@ -20,26 +20,34 @@ def co_occurrences(baskets: DataFrame, items: str, scope: Sequence[str] = ()) ->
     """
     scope = list(scope)
 
+    # Nested functions travel with the task, so executors don't need the library installed.
+    def product_rows(codes: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> Iterator[np.ndarray]:
+        """One row of the product per item code. ``codes`` lists the items basket after basket."""
+        basket_starts = np.cumsum(sizes) - sizes
+        basket_of_entry = np.repeat(np.arange(len(sizes)), sizes)
+        baskets_by_item = np.split(basket_of_entry[np.argsort(codes)], np.cumsum(np.bincount(codes))[:-1])
+        for holders in baskets_by_item:
+            lengths = sizes[holders]
+            place_in_basket = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            companions = codes[np.repeat(basket_starts[holders], lengths) + place_in_basket]
+            yield np.bincount(companions, weights=np.repeat(weights[holders], lengths)).astype(np.int64)
+
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch[items].value_lengths().to_numpy()
-            starts, weights = np.cumsum(sizes) - sizes, batch["viewers"].to_numpy()
-            basket_of = np.repeat(np.arange(len(sizes)), sizes)
-            entries = pa.table({**{name: batch[name].take(basket_of) for name in scope}, "item": batch[items].flatten()})
+            basket_of_entry = np.repeat(np.arange(len(sizes)), sizes)
+            scopes = {name: batch[name].take(basket_of_entry) for name in scope}
+            entries = pa.table({**scopes, "item": batch[items].flatten()})
             codes = entries.to_pandas().groupby(entries.column_names, dropna=False, sort=False).ngroup().to_numpy()
-            places = np.split(np.argsort(codes), np.cumsum(np.bincount(codes))[:-1])
+            labels = entries.take(np.unique(codes, return_index=True)[1])
+
             others, sums = [], []
-            for place in places:
-                holders = basket_of[place]
-                lengths = sizes[holders]
-                contents = np.repeat(starts[holders] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-                row = np.bincount(codes[contents], np.repeat(weights[holders], lengths))
+            for row in product_rows(codes, sizes, batch["viewers"].to_numpy()):
                 others.append(np.flatnonzero(row))
-                sums.append(row[others[-1]].astype(np.int64))
-            names = entries.take([place[0] for place in places])
-            product = names.take(np.repeat(np.arange(len(places)), [len(row) for row in sums]))
-            product = product.append_column("other", names["item"].take(np.concatenate(others)))
-            yield from product.append_column("viewers", pa.array(np.concatenate(sums))).to_batches()
+                sums.append(row[row != 0])
+            pairs = labels.take(np.repeat(np.arange(len(labels)), [len(row) for row in others]))
+            pairs = pairs.append_column("other", labels["item"].take(np.concatenate(others)))
+            yield from pairs.append_column("viewers", pa.array(np.concatenate(sums))).to_batches()
 
     filled = baskets.where(F.size(items) > 0).select(*scope, items, "viewers")
     layout = filled.select(*scope, F.get(items, 0).alias("item"), F.get(items, 0).alias("other"), "viewers").schema

@@ -52,7 +52,9 @@ def chains_to_root(nodes: DataFrame) -> DataFrame:
     return chains.select("node", "chain")
 
 
-def solve_walk_equations(terms: DataFrame, max_dense_nodes: int = MAX_DENSE_NODES, tolerance: float = 1e-12) -> DataFrame:
+def solve_walk_equations(
+    terms: DataFrame, max_dense_nodes: int = MAX_DENSE_NODES, tolerance: float = 1e-12
+) -> DataFrame:
     """The ``value`` of each ``node`` per ``system``, where value(node) = sum of ``weight`` * value(``source``).
 
     A null source stands for the constant 1, and every source must have terms of its own. The weights
@@ -77,7 +79,8 @@ def _solve_directly(terms: DataFrame) -> DataFrame:
         while fresh.any():
             fresh = (weights[:, :-1][:, fresh] > 0).any(axis=1) & ~reached
             reached = reached | fresh
-        return pd.DataFrame({"system": system["system"].iloc[0], "node": nodes, "value": np.where(reached, values, 0.0)})
+        values[~reached] = 0.0
+        return pd.DataFrame({"system": system["system"].iloc[0], "node": nodes, "value": values})
 
     # Pandas would turn a column of 64-bit ids with nulls into floats.
     without_nulls = terms.withColumns({"constant": F.col("source").isNull(), "source": F.coalesce("source", "node")})
@@ -98,16 +101,21 @@ def _solve_by_iteration(terms: DataFrame, tolerance: float) -> DataFrame:
 
 def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     replacements = labels.select(F.col("node").alias(column), F.col("label").alias("replacement"))
-    return frame.join(replacements, column, "left").withColumn(column, F.coalesce("replacement", column)).drop("replacement")
+    joined = frame.join(replacements, column, "left")
+    return joined.withColumn(column, F.coalesce("replacement", column)).drop("replacement")
 
 
 def _settle(links: DataFrame) -> DataFrame:
+    """A common ``label`` for connected nodes. The caller has checked that the links fit into one task."""
+
     def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parents: dict[int, int] = {}
 
         def root(node: int) -> int:
             while parents.setdefault(node, node) != node:
-                parents[node] = node = parents[parents[node]]
+                grandparent = parents[parents[node]]
+                parents[node] = grandparent
+                node = grandparent
             return node
 
         for batch in batches:

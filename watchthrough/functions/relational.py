@@ -1,4 +1,4 @@
-"""Joins, ranges and sums with the null handling that the operators need."""
+"""Joins, ranges, sums and partitioning as the operators need them."""
 
 from collections.abc import Sequence
 
@@ -15,7 +15,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null matches null. The result keeps the key columns of ``left``."""
     aliases = {key: f"_right_{key}" for key in keys}
-    same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_keys = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
@@ -30,9 +30,20 @@ def sum_if(condition: Column, weight: str) -> Column:
     return F.sum(F.when(condition, F.col(weight)).otherwise(0))
 
 
+def merge_alike(users: DataFrame) -> DataFrame:
+    """Merge rows that differ only in ``user_id`` into one, counted in ``viewers``."""
+    return users.groupBy(*(name for name in users.columns if name != "user_id")).agg(F.count("*").alias("viewers"))
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition a small frame over all cores, ahead of a step that multiplies its rows.
 
     Adaptive execution sizes tasks by their input, and would give such a step a single one.
     """
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def spread_if_narrow(scanned: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan with fewer splits than there are cores, ahead of costly work per row. A large one stays put."""
+    has_idle_cores = scanned.rdd.getNumPartitions() < scanned.sparkSession.sparkContext.defaultParallelism
+    return spread(scanned, *keys) if has_idle_cores else scanned

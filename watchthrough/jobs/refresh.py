@@ -1,5 +1,6 @@
 """Keeping the stored rollup up to date."""
 
+import logging
 from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
@@ -15,6 +16,8 @@ from watchthrough.schema import WINDOW_END
 from watchthrough.sources.store import StoredTable
 from watchthrough.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 def rollup_table(spark: SparkSession, target: str) -> StoredTable:
     """The stored rollup. It is partitioned by premiere, so a refresh never touches older history."""
@@ -29,6 +32,7 @@ def closed_windows(engagement: DataFrame, run_date: date) -> DataFrame:
 def refresh_rollup(engagement: DataFrame, target: str, params: Params) -> StoredTable:
     """Replace every stored row from the cutoff on, including premieres that have left the source."""
     table = rollup_table(engagement.sparkSession, target)
+    log.info("refreshing premieres from %s on", params.cutoff)
     table.replace(completion_rollup(engagement, params), where=_in_range(params))
     return table
 
@@ -46,18 +50,24 @@ def catch_up(engagement: DataFrame, target: str, run_dates: Iterable[date], para
             raise ValueError(f"a run for {run_date} would overwrite the newer rows of {finished[-1]}")
         finished.append(run_date)
         run = replace(params, run_date=run_date)
-        rollup = completion_rollup(closed_windows(engagement, run_date), run).withColumn("refreshed_on", F.lit(run_date))
-        table.replace(rollup, where=_in_range(run), progress=[day.isoformat() for day in finished])
+        log.info("run of %s: refreshing premieres from %s on", run_date, run.cutoff)
+        rollup = completion_rollup(closed_windows(engagement, run_date), run)
+        stamped = rollup.withColumn("refreshed_on", F.lit(run_date))
+        table.replace(stamped, where=_in_range(run), progress=[day.isoformat() for day in finished])
     return table
 
 
 def apply_changes(engagement: DataFrame, changes: DataFrame, target: str, params: Params) -> StoredTable:
-    """Restate a stored rollup of ``engagement`` for ``changes``, recomputing only the titles they touch."""
+    """Restate a stored rollup of ``engagement`` for ``changes``, recomputing only the titles they touch.
+
+    A title is recomputed from the source, so ``changes`` must hold all its corrections that the source lacks.
+    """
     table = rollup_table(engagement.sparkSession, target)
     if not table.exists():
         raise FileNotFoundError(f"no stored rollup at {target}; refresh it first")
     titles = materialize(touched_titles(changes), "titles")
-    replace_titles(table, titles, completion_rollup(corrected_rows(engagement, changes, titles, params), params), params)
+    corrected = corrected_rows(engagement, changes, titles, params)
+    replace_titles(table, titles, completion_rollup(corrected, params), params)
     return table
 
 

@@ -6,12 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchthrough.functions.relational import spread_if_narrow
 from watchthrough.operators.changes import merge_changes
 from watchthrough.operators.cleaning import dedupe_engagement, split_by_faults
 from watchthrough.operators.snapshots import engagement_snapshots
 from watchthrough.schema import CHANGES, ENGAGEMENT, EXPORT_LINES, PREMIERE, WINDOW_END, conform
 from watchthrough.sources.exports import LOADED, parse_export_lines
 from watchthrough.sources.store import StoredTable, store
+from watchthrough.sources.workspace import cached
 
 
 class Screened(NamedTuple):
@@ -46,29 +48,31 @@ def validate(engagement: DataFrame, folder: str) -> Screened:
 def load_exports(lines: DataFrame, folder: str) -> Screened:
     """Add delivered JSON lines to ``folder/engagement``, or with their text and status to ``folder/quarantine``.
 
-    Each table skips the line ids it already has, so a repeated or interrupted load doubles nothing.
+    Lines that either table already has are skipped unparsed, so a repeated or interrupted load doubles nothing.
     """
     spark = lines.sparkSession
     tables = Screened(StoredTable(spark, f"{folder}/engagement"), StoredTable(spark, f"{folder}/quarantine"))
-    parsed = parse_export_lines(conform(lines, EXPORT_LINES, "export lines")).persist()
-    try:
+    fresh = spread_if_narrow(conform(lines, EXPORT_LINES, "export lines"), "line_id")
+    for table in tables:
+        if table.exists():
+            fresh = fresh.join(table.read().select("line_id"), "line_id", "left_anti")
+    with cached(parse_export_lines(fresh)) as parsed:
         loaded = F.col("status") == LOADED
-        _append_new_lines(tables.accepted, parsed.where(loaded).select("line_id", *ENGAGEMENT.names))
-        _append_new_lines(tables.quarantine, parsed.where(~loaded).select(*EXPORT_LINES.names, "status"))
-    finally:
-        parsed.unpersist()
+        tables.accepted.append(parsed.where(loaded).select("line_id", *ENGAGEMENT.names))
+        tables.quarantine.append(parsed.where(~loaded).select(*EXPORT_LINES.names, "status"))
     return tables
 
 
 def build_snapshots(
-    plays: DataFrame, episodes: DataFrame, seasons: DataFrame, subscription_events: DataFrame, target: str, run_date: date
+    plays: DataFrame,
+    episodes: DataFrame,
+    seasons: DataFrame,
+    subscription_events: DataFrame,
+    target: str,
+    run_date: date,
 ) -> StoredTable:
     """Store engagement snapshots built from plays, replacing every window that ended before ``run_date``."""
     table = StoredTable(plays.sparkSession, target, partition_by=PREMIERE)
     snapshots = engagement_snapshots(plays, episodes, seasons, subscription_events, run_date)
     table.replace(snapshots, where=F.col(WINDOW_END) < F.lit(run_date))
     return table
-
-
-def _append_new_lines(table: StoredTable, rows: DataFrame) -> None:
-    table.append(rows.join(table.read().select("line_id"), "line_id", "left_anti") if table.exists() else rows)

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchthrough.functions.bitsets import distinct_episodes
-from watchthrough.functions.relational import each_number, join_null_safe, sum_if
+from watchthrough.functions.relational import each_number, join_null_safe, merge_alike, sum_if
 from watchthrough.functions.release import initial_drop, intended_total
 from watchthrough.operators.engagement import engaged_episodes
-from watchthrough.operators.profiles import merge_alike
 from watchthrough.params import Params
-from watchthrough.schema import DAYS, POSITION, PREMIERE, SEASON
+from watchthrough.schema import DAYS, POSITION, PREMIERE, RELEASE, SEASON
 
 KNOWN_DAYS = 14
 FORECAST_DAYS = 70
@@ -58,7 +57,8 @@ def _curves(engagement: DataFrame, params: Params) -> DataFrame:
     """Users of at least each depth on both days, with the season's metadata as of day 14."""
     known, outcome = F.col(DAYS) == KNOWN_DAYS, F.col(DAYS) == FORECAST_DAYS
     rows = engagement.where(known | outcome).withColumn("is_new", F.col(PREMIERE) >= F.lit(params.cutoff))
-    releases = rows.select(*_SEASON, DAYS, "release_model", "episodes_initial_drop", "episodes_intended_total").distinct()
+    # Without the repartition Spark would drop the distinct, and sort every viewing row for the maximum of a text.
+    releases = rows.select(*_SEASON, DAYS, *RELEASE).distinct().repartition(*_SEASON)
     seasons = releases.groupBy(*_SEASON).agg(
         F.max(F.when(known, intended_total())).alias("total"),
         F.max(F.when(known, initial_drop())).alias("drop"),

@@ -2,7 +2,8 @@
 
 Each title gets a profile: the share of its audience that started each other title, with every user
 weighted by the inverse of their number of titles so that shared accounts don't dominate. A user's
-scores are the sum of the profiles of their titles. Every title is scored; none is pruned.
+scores are the sum of the profiles of their titles. Every title is scored; none is pruned. Scores
+stay in one vector per user, so only the few best titles ever become rows.
 """
 
 from pyspark.ml.feature import CountVectorizer, IndexToString
@@ -14,16 +15,10 @@ from pyspark.sql import functions as F
 from watchthrough.functions.relational import spread
 from watchthrough.sources.workspace import materialize
 
+# The list of titles is sent to every task, so its length is checked.
 MAX_TITLES = 200_000
 
 
-def hold_out_one(histories: DataFrame, min_titles: int = 3) -> DataFrame:
-    """Move one of the sorted ``titles`` of each user with enough of them to ``held_out``, chosen by user id."""
-    count = F.size("titles")
-    chosen = F.when(count >= min_titles, F.get("titles", F.pmod("user_id", count).cast("int")))
-    return histories.withColumn("held_out", chosen).withColumn("titles", F.array_except("titles", F.array("held_out")))
-
-
 def recommend(histories: DataFrame, top: int = 10) -> DataFrame:
     """For each user, the ``top`` titles that aren't among their ``titles``. Other columns pass through unread."""
     histories = materialize(histories, "histories")
@@ -32,36 +27,54 @@ def recommend(histories: DataFrame, top: int = 10) -> DataFrame:
     if len(catalogue) > MAX_TITLES:
         raise ValueError(f"scoring every title for every user needs a catalogue of at most {MAX_TITLES} titles")
 
-    profiles = (
-        encoder.transform(histories)
-        .select(F.explode("titles").alias("title"), "history", (1 / F.size("titles")).alias("weight"))
-        .groupBy("title")
-        .agg(Summarizer.mean(F.col("history"), F.col("weight")).alias("profile"))
-    )
-    scores = (
-        spread(histories, "user_id")
-        .withColumn("title", F.explode("titles"))
-        .join(materialize(profiles, "title-profiles"), "title")
-        .groupBy(*histories.columns)
-        .agg(vector_to_array(Summarizer.sum(F.col("profile"))).alias("score"))
-    )
-    # The vocabulary is in order of popularity, which thus breaks ties.
-    candidates = scores.withColumn("place", F.sequence(F.lit(0), 1 - F.size("score"))).withColumn(
-        "best", F.slice(F.sort_array(F.arrays_zip("score", "place"), asc=False), 1, F.size("titles") + top)
-    )
-    named = IndexToString(inputCol="index", outputCol="season_display_title", labels=catalogue or [""]).transform(
-        candidates.select(*histories.columns, F.inline("best")).withColumn("index", -F.col("place"))
-    )
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "index"))
+    profiles = materialize(_title_profiles(encoder.transform(histories)), "title-profiles")
+    decoder = IndexToString(inputCol="title_index", outputCol="season_display_title", labels=catalogue or [""])
+    candidates = decoder.transform(_best_titles(_scores(histories, profiles), top))
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "title_index"))
     return (
-        named.where(~F.array_contains("titles", F.col("season_display_title")))
+        candidates.where(~F.array_contains("titles", F.col("season_display_title")))
         .withColumn("recommendation_rank", rank.cast("long"))
         .where(F.col("recommendation_rank") <= top)
         .select(*histories.drop("titles").columns, "recommendation_rank", "season_display_title", "score")
     )
 
 
+def hold_out_one(histories: DataFrame, min_titles: int = 3) -> DataFrame:
+    """Move one of the sorted ``titles`` of each user with enough of them to ``held_out``, chosen by user id."""
+    count = F.size("titles")
+    chosen = F.when(count >= min_titles, F.get("titles", F.pmod("user_id", count).cast("int")))
+    return histories.withColumn("held_out", chosen).withColumn("titles", F.array_except("titles", F.array("held_out")))
+
+
 def evaluate_recommendations(histories: DataFrame, top: int = 10) -> DataFrame:
     """Recommend from histories with one title held out, and mark where that title comes back."""
-    recommended = recommend(hold_out_one(histories), top)
-    return recommended.withColumn("is_held_out", F.col("held_out").eqNullSafe(F.col("season_display_title"))).drop("held_out")
+    is_held_out = F.col("held_out").eqNullSafe(F.col("season_display_title"))
+    return recommend(hold_out_one(histories), top).withColumn("is_held_out", is_held_out).drop("held_out")
+
+
+def _title_profiles(encoded: DataFrame) -> DataFrame:
+    """Each title's ``profile``: the weighted mean of its users' ``history`` vectors."""
+    memberships = encoded.select(F.explode("titles").alias("title"), "history", (1 / F.size("titles")).alias("weight"))
+    return memberships.groupBy("title").agg(Summarizer.mean(F.col("history"), F.col("weight")).alias("profile"))
+
+
+def _scores(histories: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add ``scores``, an array with one value for each title of the catalogue."""
+    return (
+        spread(histories, "user_id")
+        .withColumn("title", F.explode("titles"))
+        .join(profiles, "title")
+        .groupBy(*histories.columns)
+        .agg(vector_to_array(Summarizer.sum(F.col("profile"))).alias("scores"))
+    )
+
+
+def _best_titles(scored: DataFrame, top: int) -> DataFrame:
+    """A row per best title, enough of them to leave ``top`` once the user's own titles are taken out.
+
+    The catalogue is in order of popularity. Negating the index makes a descending sort break ties by it.
+    """
+    indexed = scored.withColumn("negated_index", F.sequence(F.lit(0), 1 - F.size("scores")))
+    ranking = F.sort_array(F.arrays_zip("scores", "negated_index"), asc=False)
+    best = indexed.withColumn("best", F.explode(F.slice(ranking, 1, F.size("titles") + top)))
+    return best.selectExpr(*scored.drop("scores").columns, "best.scores AS score", "-best.negated_index AS title_index")

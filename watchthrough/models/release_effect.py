@@ -9,14 +9,11 @@ The estimate is observational. It cannot allow for what the data doesn't show, s
 shows being picked for weekly release.
 """
 
-from itertools import combinations_with_replacement
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchthrough.functions.bitsets import distinct_episodes
+from watchthrough.functions.regression import Effect, cross_products, fit_effect
 from watchthrough.functions.release import BINGE, WEEKLY, initial_drop, intended_total, is_series
 from watchthrough.operators.availability import AVAILABLE, TOTAL, availability_with_labels
 from watchthrough.operators.engagement import engaged_episodes
@@ -24,14 +21,10 @@ from watchthrough.params import Params
 from watchthrough.schema import DAYS, SEASON
 from watchthrough.sources.workspace import materialize
 
-MAX_GENRES = 60
+# The genres with the most seasons get a coefficient each. Any rarer ones share the baseline.
+SEPARATE_GENRES = 40
 
 _NORMAL_95 = 1.96
-_RESULT = pa.schema(
-    [("allowing_for", pa.string())]
-    + [(name, pa.float64()) for name in ("effect", "standard_error", "ci_low", "ci_high")]
-    + [(name, pa.int64()) for name in ("weekly_seasons", "binge_seasons", "starters")]
-)
 
 
 def release_model_effect(
@@ -43,29 +36,18 @@ def release_model_effect(
     time to be completed. The effect is null where the data cannot tell it from the controls.
     """
     seasons = materialize(_comparable_seasons(engagement.where(F.col(DAYS) == released_by_days), params), "seasons")
-    genres = [row.genre for row in seasons.select("genre").distinct().orderBy("genre").take(MAX_GENRES + 1)]
-    if len(genres) > MAX_GENRES:
-        raise ValueError(f"cannot allow for more than {MAX_GENRES} genres; map them to broader ones first")
-
     aged = engaged_episodes(engagement.where(F.col(DAYS) == age_days), params)
     starters = distinct_episodes(aged, ["user_id", *SEASON]).join(seasons, list(SEASON))
-    variables = [F.col("depth") >= F.col(TOTAL), F.col("weekly"), F.lit(1), F.log(TOTAL)]
-    variables += [F.col("genre").eqNullSafe(genre) for genre in genres[1:]]
-    moments = materialize(_season_moments(starters, variables), "moments")
-
-    size = len(variables)
-    cells = range(size * (size + 1) // 2)
-    totals = moments.selectExpr(
-        *(f"array({', '.join(f'coalesce(sum({kind}[{cell}]), 0)' for cell in cells)}) AS {kind}" for kind in ("raw", "within")),
-        "count_if(weekly) AS weekly_seasons",
-        "count_if(NOT weekly) AS binge_seasons",
-        "coalesce(sum(starters), 0) AS starters",
-    ).first()
-    fits = {"nothing": ("raw", 3), "genre, length": ("raw", size), "genre, length, viewer": ("within", size)}
-    rows = [
-        (controls, *_estimate(moments, kind, totals[kind], size, used), *totals[2:]) for controls, (kind, used) in fits.items()
-    ]
-    return engagement.sparkSession.createDataFrame(pa.table(list(zip(*rows)), schema=_RESULT))
+
+    plain = {"completed": F.col("depth") >= F.col(TOTAL), "weekly": F.col("weekly"), "constant": F.lit(1)}
+    controlled = plain | {"log_length": F.log(TOTAL)} | _genre_indicators(seasons)
+    centred = {f"{name}_in_user": F.expr(f"{name} - avg({name}) OVER (PARTITION BY user_id)") for name in controlled}
+    numbers = [value.cast("double").alias(name) for name, value in controlled.items()]
+    observations = materialize(starters.select("user_id", *SEASON, *numbers).withColumns(centred), "observations")
+
+    products = cross_products(observations, [*controlled, *centred])
+    models = {"nothing": plain, "genre, length": controlled, "genre, length, viewer": centred}
+    return _with_intervals(observations, {label: fit_effect(products, *columns) for label, columns in models.items()})
 
 
 def _comparable_seasons(window: DataFrame, params: Params) -> DataFrame:
@@ -87,42 +69,38 @@ def _comparable_seasons(window: DataFrame, params: Params) -> DataFrame:
     )
 
 
-def _season_moments(starters: DataFrame, variables: list[Column]) -> DataFrame:
-    """Per season, the upper triangle of the variables' cross products, ``raw`` and centred ``within`` each user."""
-    places = range(len(variables))
-    user = Window.partitionBy("user_id")
-    raw = starters.withColumns({f"raw_{i}": variables[i].cast("double") for i in places})
-    centred = raw.withColumns({f"within_{i}": F.col(f"raw_{i}") - F.avg(f"raw_{i}").over(user) for i in places})
-
-    def products(kind: str) -> Column:
-        sums = ", ".join(f"sum({kind}_{i} * {kind}_{j})" for i, j in combinations_with_replacement(places, 2))
-        return F.expr(f"array({sums}) AS {kind}")
-
-    return centred.groupBy(*SEASON, "weekly").agg(F.count("*").alias("starters"), products("raw"), products("within"))
-
-
-def _estimate(moments: DataFrame, kind: str, total: list[float], size: int, used: int) -> tuple[float | None, ...]:
-    """Effect, standard error and interval from the first ``used`` variables: outcome, treatment, then controls."""
-    upper = np.triu_indices(size)
-    products = np.zeros((size, size))
-    products[upper] = products.T[upper] = total
-
-    def residual(target: int) -> np.ndarray:
-        """Weights on the variables that give ``target`` less its fit on the used variables after it."""
-        weights, rest = np.eye(size)[target], slice(target + 1, used)
-        weights[rest] = -np.linalg.lstsq(products[rest, rest], products[rest, target], rcond=1e-10)[0]
-        return weights
-
-    treatment, error = residual(1), residual(0)
-    variation = treatment @ products @ treatment
-    if variation <= 1e-9 * max(products[1, 1], 1):
-        return None, None, None, None
-    effect = float(treatment @ products[0] / variation)
-
-    # A season's pull on the estimate is linear in its cross products.
-    pull = np.outer(treatment, error) / variation
-    weights = (pull + pull.T - np.diag(np.diag(pull)))[upper]
-    season_pull = " + ".join(f"{kind}[{cell}] * {weight:.17e}" for cell, weight in enumerate(weights) if weight)
-    variance = moments.selectExpr(f"sum(pow({season_pull}, 2)) * count(*) / (count(*) - 1)").first()[0]
-    deviation = variance**0.5
-    return effect, deviation, effect - _NORMAL_95 * deviation, effect + _NORMAL_95 * deviation
+def _genre_indicators(seasons: DataFrame) -> dict[str, Column]:
+    common = seasons.groupBy("genre").count().orderBy(F.desc("count"), "genre").take(SEPARATE_GENRES)
+    return {f"genre_{index}": F.col("genre").eqNullSafe(row.genre) for index, row in enumerate(common)}
+
+
+def _with_intervals(observations: DataFrame, effects: dict[str, Effect]) -> DataFrame:
+    """One row per effect, with a standard error that treats each season as one independent draw."""
+    seasons = observations.groupBy(*SEASON, "weekly").agg(
+        F.count("*").alias("starters"),
+        F.array(*(F.sum(effect.influence) for effect in effects.values())).alias("influence"),
+    )
+    estimates = [
+        F.struct(
+            F.lit(label).alias("allowing_for"),
+            effect.value.alias("effect"),
+            F.expr(f"sqrt(sum(pow(influence[{index}], 2)) * try_divide(count(*), count(*) - 1)) AS standard_error"),
+        )
+        for index, (label, effect) in enumerate(effects.items())
+    ]
+    totals = seasons.agg(
+        F.array(*estimates).alias("estimates"),
+        F.expr("count_if(weekly = 1) AS weekly_seasons"),
+        F.expr("count_if(weekly = 0) AS binge_seasons"),
+        F.expr("coalesce(sum(starters), 0) AS starters"),
+    )
+    return totals.select("*", F.inline("estimates")).selectExpr(
+        "allowing_for",
+        "effect",
+        "standard_error",
+        f"effect - {_NORMAL_95} * standard_error AS ci_low",
+        f"effect + {_NORMAL_95} * standard_error AS ci_high",
+        "weekly_seasons",
+        "binge_seasons",
+        "starters",
+    )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from watchthrough.functions.bitsets import episode_words
 from watchthrough.functions.measures import is_finished
+from watchthrough.functions.relational import merge_alike
 from watchthrough.operators.engagement import engaged_episodes
-from watchthrough.operators.profiles import merge_alike
 from watchthrough.params import Params
 from watchthrough.schema import SEASON
 from watchthrough.sources.workspace import materialize

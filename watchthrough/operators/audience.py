@@ -33,10 +33,11 @@ def segment_reach_subtotals(engagement: DataFrame, params: Params) -> DataFrame:
     """
     dimensions = {TITLE: 4, "platform_group": 2, "plan_tier": 1}
     starts = engaged_users(engagement, params).select("user_id", DAYS, *dimensions).distinct()
+    rolled_up = {name: F.expr(f"if(subtotal_level & {bit} = 0, {name}, NULL)") for name, bit in dimensions.items()}
     cells = (
         starts.repartition("user_id", DAYS)
         .withColumn("subtotal_level", each_number(F.lit(7), first=0))
-        .withColumns({name: F.expr(f"if(subtotal_level & {bit} = 0, {name}, NULL)") for name, bit in dimensions.items()})
+        .withColumns(rolled_up)
     )
     return cells.distinct().groupBy(DAYS, "subtotal_level", TITLE, *SEGMENT).agg(F.count("*").alias("users"))
 

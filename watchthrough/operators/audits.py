@@ -79,13 +79,17 @@ def leaked_episode_viewing(engagement: DataFrame, params: Params) -> DataFrame:
     )
 
 
-def catalog_availability_gap(engagement: DataFrame, seasons: DataFrame, episodes: DataFrame, params: Params) -> DataFrame:
+def catalog_availability_gap(
+    engagement: DataFrame, seasons: DataFrame, episodes: DataFrame, params: Params
+) -> DataFrame:
     """Per season and window, the catalogue's released episodes that nobody watched and the rollup can't see."""
     dated = engagement.where(F.col(DAYS).isNotNull())
     watched = dated.groupBy(*SEASON, DAYS, "episode_number").agg(F.max(WINDOW_END).alias(WINDOW_END))
     # The struct keeps a missing episode number in the set, where it can match one in the catalogue.
     number = F.struct("episode_number")
-    windows = watched.groupBy(*SEASON, DAYS).agg(F.max(WINDOW_END).alias(WINDOW_END), F.collect_set(number).alias("seen"))
+    windows = watched.groupBy(*SEASON, DAYS).agg(
+        F.max(WINDOW_END).alias(WINDOW_END), F.collect_set(number).alias("seen")
+    )
     listed = join_null_safe(windows, seasons, SEASON).join(episodes, "season_id", "left")
     released = F.col("episode_id").isNotNull() & (release_date(params) <= F.col(WINDOW_END))
     return (

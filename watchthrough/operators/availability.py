@@ -24,13 +24,28 @@ AVAILABILITY_KEY = (*SEASON, *WINDOW, *RELEASE)
 _EPISODE_DATES = (PREMIERE, WINDOW_END, "episode_number", "episode_air_dt", "episode_available_dt")
 
 
-def episode_availability(engagement: DataFrame, params: Params) -> DataFrame:
-    """One row per season, window and release metadata, over all platforms and plans.
+def episode_bounds() -> list[Column]:
+    """The lowest and highest ``episode`` seen, released or not, so a leak can move the final."""
+    return [F.min("episode").alias(FIRST), F.max("episode").alias(FINAL)]
+
+
+def penultimate_available_episode() -> Column:
+    """The second-highest ``episode`` that is ``released``; null while there are fewer than two."""
+    return F.get(F.sort_array(_released("episode"), asc=False), 1).alias(PENULTIMATE)
+
+
+def available_episode_count() -> Column:
+    """The number of ``released`` episode number texts, so '1' and '01' are two."""
+    return F.size(_released("episode_number")).cast("long").alias(AVAILABLE_RAW)
+
+
+def capped_available_episodes() -> Column:
+    """The released count, but no more than the adjusted total; null if that is unknown."""
+    return F.when(F.col(TOTAL).isNotNull(), F.least(AVAILABLE_RAW, TOTAL))
 
-    The first and final episode are the lowest and highest seen, released or not, so a leak can move
-    the final. The penultimate is the second-highest released one. The raw count is of released
-    episode number texts, and the available count is that, capped at the adjusted total.
-    """
+
+def episode_availability(engagement: DataFrame, params: Params) -> DataFrame:
+    """The six availability numbers per season, window and release metadata, over all platforms and plans."""
     return availability_with_labels(engagement, params, ()).drop("labels")
 
 
@@ -39,19 +54,13 @@ def availability_with_labels(engagement: DataFrame, params: Params, labels: tupl
     # The audience collapses first, so that texts are parsed and dated once per episode and window.
     episodes = spread(engagement.select(*AVAILABILITY_KEY, *_EPISODE_DATES, *labels).distinct(), *SEASON, DAYS)
     dated = episodes.withColumns({"episode": episode(), "released": F.col(WINDOW_END) >= release_date(params)})
-
-    def released(name: str) -> Column:
-        return F.collect_set(F.when(F.col("released"), F.col(name)))
-
     windows = dated.groupBy(*AVAILABILITY_KEY).agg(
-        F.min("episode").alias(FIRST),
-        F.max("episode").alias(FINAL),
-        F.get(F.sort_array(released("episode"), asc=False), 1).alias(PENULTIMATE),
-        F.size(released("episode_number")).cast("long").alias(AVAILABLE_RAW),
+        *episode_bounds(),
+        penultimate_available_episode(),
+        available_episode_count(),
         F.collect_set(F.struct(*labels)).alias("labels"),
     )
-    capped = F.when(F.col(TOTAL).isNotNull(), F.least(AVAILABLE_RAW, TOTAL))
-    sized = windows.withColumn(TOTAL, adjusted_total(params)).withColumn(AVAILABLE, capped)
+    sized = windows.withColumn(TOTAL, adjusted_total(params)).withColumn(AVAILABLE, capped_available_episodes())
     return sized.select(*AVAILABILITY_KEY, *MEASURES, "labels")
 
 
@@ -71,3 +80,7 @@ def season_lengths(engagement: DataFrame, params: Params) -> DataFrame:
 def with_season_length(frame: DataFrame, engagement: DataFrame, params: Params) -> DataFrame:
     """Add the season's adjusted total to ``frame``, leaving out movies and seasons of unknown length."""
     return join_null_safe(frame, season_lengths(engagement, params), SEASON)
+
+
+def _released(name: str) -> Column:
+    return F.collect_set(F.when(F.col("released"), F.col(name)))

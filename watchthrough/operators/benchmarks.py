@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchthrough.functions.bitsets import distinct_episodes
-from watchthrough.functions.relational import sum_if
+from watchthrough.functions.relational import merge_alike, sum_if
 from watchthrough.operators.availability import TOTAL, with_season_length
 from watchthrough.operators.engagement import engaged_episodes
-from watchthrough.operators.profiles import merge_alike
 from watchthrough.params import Params
 from watchthrough.schema import DAYS, SEASON
 

@@ -7,20 +7,18 @@ from pyspark.sql import functions as F
 
 from watchthrough.functions.relational import join_null_safe
 from watchthrough.operators.metrics import COUNTS
-from watchthrough.operators.rollup import TITLE
-from watchthrough.schema import ENGAGEMENT, GRAIN, POSITION, PREMIERE, SEASON, SEGMENT
+from watchthrough.operators.rollup import CELL, TITLE
+from watchthrough.schema import ENGAGEMENT, GRAIN, PREMIERE, SEASON
 
 UPSERT = "upsert"
 DELETE = "delete"
 
-_CELL = ("season_label", "series_name", "season_number", "cohort_days_since_premiere", *SEGMENT, POSITION)
-
 
 def winning_changes(changes: DataFrame) -> DataFrame:
     """The last change to each grain, by time of receipt and then by id."""
     values = F.struct("change_type", *(name for name in ENGAGEMENT.names if name not in GRAIN))
-    latest = _applicable(changes).groupBy(*GRAIN).agg(F.max_by(values, F.struct("received_at", "change_id")).alias("latest"))
-    return latest.select(*GRAIN, "latest.*")
+    latest = F.max_by(values, F.struct("received_at", "change_id"))
+    return _applicable(changes).groupBy(*GRAIN).agg(latest.alias("latest")).select(*GRAIN, "latest.*")
 
 
 def merge_changes(engagement: DataFrame, changes: DataFrame) -> DataFrame:
@@ -47,9 +45,9 @@ def restatement_diff(before: DataFrame, after: DataFrame) -> DataFrame:
         for name in COUNTS
     )
     return (
-        sides.groupBy(*_CELL)
+        sides.groupBy(*CELL)
         .agg(F.expr(f"array({metrics})").alias("metrics"))
-        .select(*_CELL, F.inline("metrics"))
+        .select(*CELL, F.inline("metrics"))
         .where("count_before IS DISTINCT FROM count_after")
         .withColumn("difference", F.zeroifnull("count_after") - F.zeroifnull("count_before"))
     )
@@ -61,10 +59,11 @@ def changes_beyond_lookback(changes: DataFrame, lookbacks: Sequence[int] = (35,
     A change is first seen by the run of the day after it arrives.
     """
     first_run = F.date_add(F.col("received_at").cast("date"), 1)
-    aged = changes.where(F.col(PREMIERE).isNotNull()).select("change_id", *SEASON, F.datediff(first_run, PREMIERE).alias("age"))
     missed = F.count_if(F.col("age") > F.col("lookback_days"))
     return (
-        aged.distinct()
+        changes.where(F.col(PREMIERE).isNotNull())
+        .select("change_id", *SEASON, F.datediff(first_run, PREMIERE).alias("age"))
+        .distinct()
         .withColumn("lookback_days", F.explode(F.lit(list(lookbacks)).cast("array<long>")))
         .groupBy(*SEASON, "lookback_days")
         .agg(

@@ -11,17 +11,11 @@ from pyspark.sql import functions as F
 
 from watchthrough.functions.bitsets import episode_words, has_episode, word_members
 from watchthrough.functions.measures import is_engaged, is_finished
-from watchthrough.functions.relational import each_number, join_null_safe, sum_if
+from watchthrough.functions.relational import each_number, join_null_safe, merge_alike, sum_if
 from watchthrough.functions.release import episode
 from watchthrough.operators import metrics
 from watchthrough.operators.availability import AVAILABLE, TOTAL, series_windows
-from watchthrough.operators.profiles import (
-    ENGAGED_FIELDS,
-    FINISHED_FIELDS,
-    depth_patterns,
-    merge_alike,
-    viewing_patterns,
-)
+from watchthrough.operators.profiles import ENGAGED_FIELDS, FINISHED_FIELDS, depth_patterns, viewing_patterns
 from watchthrough.operators.titles import episode_ranks
 from watchthrough.params import Params
 from watchthrough.schema import DAYS, POSITION, SEASON, SEGMENT

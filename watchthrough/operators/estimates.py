@@ -1,14 +1,15 @@
 """Cheap estimates of audiences: mergeable sketches of bounded size, and a stable panel of users."""
 
-from pyspark.sql import DataFrame, Window
+from math import isqrt
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchthrough.functions.bitsets import distinct_episodes
-from watchthrough.functions.relational import each_number, spread
+from watchthrough.functions.relational import each_number, merge_alike, spread
 from watchthrough.operators.audience import TITLE
 from watchthrough.operators.engagement import engaged_episodes, engaged_users
 from watchthrough.operators.plays import distinct_plays, seconds_to_engage
-from watchthrough.operators.profiles import merge_alike
 from watchthrough.params import Params
 from watchthrough.schema import DAYS, POSITION, SEASON, SEGMENT
 
@@ -23,6 +24,7 @@ _TITLE_SKETCH_BITS = 12
 def segment_sketches(engagement: DataFrame, params: Params) -> DataFrame:
     """One HyperLogLog ``sketch`` of the starters of each title, genre, platform and plan."""
     keys = [TITLE, "genre", *SEGMENT]
+    # Spark sorts rows by their keys to feed many sketches; a leading hash spares it most text comparisons.
     segments = engaged_users(engagement, params).groupBy(F.xxhash64(*keys), *keys)
     return segments.agg(F.hll_sketch_agg("user_id", _SEGMENT_SKETCH_BITS).alias("sketch")).select(*keys, "sketch")
 
@@ -65,19 +67,20 @@ def title_sketches(engagement: DataFrame, params: Params) -> DataFrame:
 def approx_audience_overlap(sketches: DataFrame) -> DataFrame:
     """The estimated Jaccard similarity of every two titles, from ``title_sketches`` alone.
 
-    The pairs are the result itself. They are listed by title number and spread over the cluster
-    before any sketch is attached.
+    The pairs are the result itself. Their matrix is cut into about one tile per core, so a sketch is
+    sent to one row and one column of tiles instead of being copied for every pair.
     """
-    numbers = sketches.select(TITLE, F.row_number().over(Window.orderBy(TITLE)).alias("number"))
-    pairs = numbers.select(F.col(TITLE).alias("title_b"), each_number(F.col("number") - 1).alias("earlier")).join(
-        numbers.toDF("title_a", "earlier"), "earlier"
-    )
-    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    side = isqrt(sketches.sparkSession.sparkContext.defaultParallelism) + 1
+    own_line, every_line = F.pmod(F.xxhash64(TITLE), F.lit(side)), each_number(F.lit(side - 1), first=0)
     sized = sketches.select(TITLE, "sketch", F.theta_sketch_estimate("sketch").alias("users"))
+    tile = ["tile_row", "tile_column"]
+    left = sized.select("*", own_line, every_line).toDF("title_a", "sketch_a", "users_a", *tile)
+    right = sized.select("*", every_line, own_line).toDF("title_b", "sketch_b", "users_b", *tile)
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
-        spread(pairs, "title_a", "title_b")
-        .join(sized.toDF("title_a", "sketch_a", "users_a"), "title_a")
-        .join(sized.toDF("title_b", "sketch_b", "users_b"), "title_b")
+        spread(left, *tile)
+        .join(spread(right, *tile), tile)
+        .where("title_a < title_b")
         .withColumn("shared", F.least(shared, "users_a", "users_b"))
         .selectExpr("title_a", "title_b", "shared / (users_a + users_b - shared) AS approx_jaccard")
     )

@@ -37,11 +37,14 @@ def user_households(plays: DataFrame, max_device_users: int = MAX_DEVICE_USERS)
 
 def household_survivorship(plays: DataFrame, episodes: DataFrame, households: DataFrame, params: Params) -> DataFrame:
     """Households whose pooled viewing engages with at least x episodes of a season, and all their members."""
+    # Summing per user first leaves even the busiest account one row per episode for the join.
     viewing = (
         distinct_plays(plays, episodes, "watch_seconds")
+        .groupBy("user_id", "season_id", "episode_id")
+        .agg(F.sum("watch_seconds").alias("seconds"))
         .join(households, "user_id")
         .groupBy("household_id", "season_id", "episode_id")
-        .agg(F.sum("watch_seconds").alias("seconds"))
+        .agg(F.sum("seconds").alias("seconds"))
     )
     engaged = viewing.where(F.col("seconds") >= seconds_to_engage(params))
     depths = engaged.groupBy("household_id", "season_id").agg(F.count("*").alias("depth"))

@@ -1,24 +1,22 @@
-"""Order, pace and aftermath of season viewing, which need play times that snapshots don't keep."""
+"""Order and pace of season viewing, which need play times that snapshots don't keep."""
 
-from datetime import timedelta
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchthrough.functions.relational import sum_if
+from watchthrough.functions.relational import merge_alike, sum_if
+from watchthrough.functions.release import release_date
 from watchthrough.functions.running import with_earlier
-from watchthrough.functions.times import DAY, HOUR, period, seconds, seconds_between
-from watchthrough.operators.plays import CANCEL, distinct_plays, numbered_episodes, seconds_to_engage
-from watchthrough.operators.profiles import merge_alike
+from watchthrough.functions.times import DAY, HOUR, seconds_between
+from watchthrough.operators.plays import episode_viewing, numbered_episodes, season_starters
 from watchthrough.params import Params
 
-CANCELLATION_DAYS = 30
-
 
 def in_order_completion(plays: DataFrame, episodes: DataFrame, params: Params) -> DataFrame:
     """Per season, the starters and completers who first played their engaged episodes in order of number."""
     numbered = numbered_episodes(episodes)
-    engaged = _episode_viewing(plays, numbered, params, "episode").where("engaged")
+    engaged = episode_viewing(plays, numbered, params, "episode").where("engaged")
     times = F.sort_array(F.collect_list(F.struct("episode", "first_start"))).first_start
     users = engaged.groupBy("user_id", "season_id").agg(F.count("*").alias("depth"), times.alias("times"))
     outcomes = merge_alike(users.withColumn("in_order", F.col("times") == F.sort_array("times")).drop("times"))
@@ -40,15 +38,16 @@ def time_to_complete(plays: DataFrame, episodes: DataFrame, params: Params) -> D
 
     Durations are ranked hour by hour, so the completers of a hit season never meet in one task.
     """
-    durations = _starters(plays, episodes, params).where("completed").groupBy("season_id", "duration")
+    completers = season_starters(plays, episodes, params).where("completed")
+    durations = completers.groupBy("season_id", "duration").agg(F.count("*").alias("users"))
     ranked = with_earlier(
-        durations.agg(F.count("*").alias("users")),
+        durations,
         keys=["season_id"],
         stretch=F.floor(F.col("duration") / HOUR),
         order=["duration"],
         faster=(F.sum, F.col("users")),
     )
-    totals = durations.count().groupBy("season_id").agg(F.sum("count").alias("completers"))
+    totals = durations.groupBy("season_id").agg(F.sum("users").alias("completers"))
 
     def hours_at(percent: int) -> Column:
         reached = (F.zeroifnull("faster") + F.col("users")) * 100 >= F.col("completers") * percent
@@ -65,57 +64,43 @@ def time_to_complete(plays: DataFrame, episodes: DataFrame, params: Params) -> D
     )
 
 
-def cancellation_by_completion(
-    plays: DataFrame, episodes: DataFrame, subscription_events: DataFrame, params: Params
-) -> DataFrame:
-    """How often completers and other starters cancel within 30 days of their last play of a season.
+def completion_by_day(plays: DataFrame, episodes: DataFrame, params: Params) -> DataFrame:
+    """The share of a season's starters who complete it within each number of whole days after their first play.
 
-    Only starters whose 30 days are over by the run date count.
+    A plain rate counts those who started yesterday as having given up. This Kaplan-Meier estimate
+    instead follows each starter only until the run date, where they leave as ``censored``. There is
+    a row for each day on which somebody completes or leaves.
     """
-    horizon = CANCELLATION_DAYS * DAY
-    # The 30 days after a play end one 30-day period and begin the next, so they hold a cancellation
-    # exactly if they hold the first or last of some period. That bounds the list kept per user.
-    periods = (
-        subscription_events.where(F.col("event_kind") == CANCEL)
-        .groupBy("user_id", period("event_at", horizon))
-        .agg(F.array(F.min("event_at"), F.max("event_at")).alias("times"))
-    )
-    cancels = periods.groupBy("user_id").agg(F.flatten(F.collect_list("times")).alias("cancels"))
-    last_play = F.col("last_play")
-    observed = last_play.cast("date") < F.lit(params.run_date - timedelta(days=CANCELLATION_DAYS))
-    cancelled = F.exists("cancels", lambda time: (time > last_play) & (time <= last_play + seconds(horizon)))
-    return (
-        _starters(plays, episodes, params)
-        .where(observed)
-        .join(cancels, "user_id", "left")
-        .groupBy("season_id", "completed")
-        .agg(F.count("*").alias("users"), F.count_if(cancelled).alias("cancelled_users"))
-        .withColumn("cancel_rate", F.col("cancelled_users") / F.col("users"))
+    run_start = F.lit(params.run_date).cast("timestamp_ntz")
+    days = (
+        season_starters(plays.where(F.col("started_at") < run_start), episodes, params)
+        .withColumn("observed", seconds_between(F.col("first_play"), run_start))
+        .groupBy("season_id", F.expr(f"if(completed, duration, observed) DIV {DAY}").alias("days_after_start"))
+        .agg(F.count_if("completed").alias("completers"), F.count_if(~F.col("completed")).alias("censored"))
     )
+    season = Window.partitionBy("season_id")
+    followed = F.sum(F.col("completers") + F.col("censored")).over(season.orderBy(F.desc("days_after_start")))
+    incomplete = F.product(1 - F.col("completers") / F.col("followed")).over(season.orderBy("days_after_start"))
+    return days.withColumn("followed", followed).withColumn("completed_share", 1 - incomplete)
 
 
-def _episode_viewing(plays: DataFrame, episodes: DataFrame, params: Params, episode_key: str) -> DataFrame:
-    return (
-        distinct_plays(plays, episodes, "started_at", "watch_seconds")
-        .groupBy("user_id", "season_id", episode_key)
-        .agg(
-            (F.sum("watch_seconds") >= seconds_to_engage(params)).alias("engaged"),
-            F.min("started_at").alias("first_start"),
-            F.max("started_at").alias("last_start"),
-        )
-    )
-
+def release_lag_audience(
+    plays: DataFrame, episodes: DataFrame, seasons: DataFrame, params: Params, lags: Sequence[int] = (0, 3, 7, 28)
+) -> DataFrame:
+    """Each episode's engaged users, and those who had begun it by the day of its release and ``lags`` days later.
 
-def _starters(plays: DataFrame, episodes: DataFrame, params: Params) -> DataFrame:
-    """Users engaged with a season, and whether they engaged with every episode that the catalogue lists."""
-    users = (
-        _episode_viewing(plays, episodes, params, "episode_id")
-        .groupBy("user_id", "season_id")
+    A count is null until its last day is over. Episodes without a release date are left out.
+    """
+    dated = episodes.join(seasons, "season_id").withColumn("released_on", release_date(params))
+    released = dated.select("episode_id", "season_id", "released_on").dropna(subset="released_on")
+    lag = F.datediff(F.col("first_start").cast("date"), "released_on")
+    age = F.datediff(F.lit(params.run_date), "released_on")
+    return (
+        episode_viewing(plays, released, params, "episode_id", "released_on")
+        .where("engaged")
+        .groupBy("episode_id", "season_id", "released_on")
         .agg(
-            F.count_if("engaged").alias("depth"),
-            seconds_between(F.min("first_start"), F.max("first_start")).alias("duration"),
-            F.max("last_start").alias("last_play"),
+            F.count("*").alias("users"),
+            *(F.when(age > days, F.count_if(lag <= days)).alias(f"users_by_day_{days}") for days in lags),
         )
     )
-    listed = episodes.groupBy("season_id").agg(F.count("*").alias("listed"))
-    return users.where("depth > 0").join(listed, "season_id").withColumn("completed", F.col("depth") == F.col("listed"))

@@ -1,16 +1,13 @@
-"""Player reports: which ones are usable, and which plan they were watched on."""
+"""Player reports: which ones are usable, and what they add up to per episode and season."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchthrough.functions.measures import RUNTIME, has_runtime
 from watchthrough.functions.release import episode
-from watchthrough.functions.running import with_earlier
-from watchthrough.functions.times import DAY, HOUR, MINUTE, period, seconds
+from watchthrough.functions.times import DAY, MINUTE, seconds, seconds_between
 from watchthrough.params import Params
 
-CANCEL = "cancel"
-PLAN_EVENTS = ("start", "switch", CANCEL)
 UNUSABLE_STATUSES = ("incomplete", "unknown_episode")
 
 
@@ -34,6 +31,11 @@ def numbered_episodes(episodes: DataFrame) -> DataFrame:
     return episodes.select("episode_id", "season_id", episode().alias("episode")).dropna(subset="episode")
 
 
+def listed_episodes(episodes: DataFrame) -> DataFrame:
+    """``listed``, the number of episodes that the catalogue has for each season, released or not."""
+    return episodes.groupBy("season_id").agg(F.count("*").alias("listed"))
+
+
 def usable_plays(plays: DataFrame, episodes: DataFrame) -> DataFrame:
     """Complete plays of known episodes, with the columns of ``episodes``. Repeats are still among them."""
     return plays.where(is_complete()).join(episodes, "episode_id")
@@ -45,6 +47,38 @@ def distinct_plays(plays: DataFrame, episodes: DataFrame, *columns: str) -> Data
     return narrow.distinct().join(episodes, "episode_id")
 
 
+def episode_viewing(plays: DataFrame, episodes: DataFrame, params: Params, *episode_key: str) -> DataFrame:
+    """Per user, season and episode: whether the plays add up to being ``engaged``, and their first and last start."""
+    return (
+        distinct_plays(plays, episodes, "started_at", "watch_seconds")
+        .groupBy("user_id", "season_id", *episode_key)
+        .agg(
+            (F.sum("watch_seconds") >= seconds_to_engage(params)).alias("engaged"),
+            F.min("started_at").alias("first_start"),
+            F.max("started_at").alias("last_start"),
+        )
+    )
+
+
+def season_starters(plays: DataFrame, episodes: DataFrame, params: Params) -> DataFrame:
+    """Users engaged with a season, and whether they ``completed`` it by engaging with every listed episode.
+
+    ``duration`` is the seconds from starting their first episode to first starting their last.
+    """
+    users = (
+        episode_viewing(plays, episodes, params, "episode_id")
+        .groupBy("user_id", "season_id")
+        .agg(
+            F.count_if("engaged").alias("depth"),
+            seconds_between(F.min("first_start"), F.max("first_start")).alias("duration"),
+            F.min("first_start").alias("first_play"),
+            F.max("last_start").alias("last_play"),
+        )
+    )
+    starters = users.where("depth > 0").join(listed_episodes(episodes), "season_id")
+    return starters.withColumn("completed", F.col("depth") == F.col("listed"))
+
+
 def with_play_status(plays: DataFrame, episodes: DataFrame) -> DataFrame:
     """Add ``season_id``, ``play_date`` and a ``status`` that says whether and how timely the play can be used."""
     started, received = F.col("started_at"), F.col("received_at")
@@ -58,32 +92,3 @@ def with_play_status(plays: DataFrame, episodes: DataFrame) -> DataFrame:
     )
     known = plays.join(episodes.select("episode_id", "season_id"), "episode_id", "left")
     return known.select(*plays.columns, "season_id", status.alias("status"), started.cast("date").alias("play_date"))
-
-
-def attribute_plans(plays: DataFrame, subscription_events: DataFrame) -> DataFrame:
-    """Add the ``subscription_event_id`` and ``plan_tier`` in force when each play started.
-
-    Of two events at one time the higher id governs, and a cancellation leaves no plan. This as-of
-    join merges both feeds into one timeline per user instead of pairing plays with events.
-    """
-    plan = F.when(F.col("event_kind") != CANCEL, F.col("plan_tier")).alias("plan_tier")
-    events = subscription_events.where(F.col("event_kind").isin(*PLAN_EVENTS)).select(
-        "user_id", F.col("event_at").alias("started_at"), F.struct("event_at", "subscription_event_id", plan).alias("event")
-    )
-    placed = F.col("user_id").isNotNull() & F.col("started_at").isNotNull()
-    is_play = F.col("event").isNull()
-    timeline = with_earlier(
-        plays.where(placed).unionByName(events, allowMissingColumns=True),
-        keys=["user_id"],
-        stretch=period("started_at", HOUR),
-        order=["started_at", is_play],
-        governing=(F.max, F.col("event")),
-    )
-    attributed = timeline.where(is_play).select(*plays.columns, "governing.subscription_event_id", "governing.plan_tier")
-    return attributed.unionByName(plays.where(~placed), allowMissingColumns=True)
-
-
-def play_plan_attribution(plays: DataFrame, subscription_events: DataFrame) -> DataFrame:
-    """Each play, usable or not, with the plan that its user held."""
-    starts = plays.select("play_id", "user_id", "started_at").distinct()
-    return attribute_plans(starts, subscription_events).drop("started_at")

@@ -10,18 +10,23 @@ user) brings. Most seasons fit into one block. The fields are:
 * ``running_rows``: for each number of those blocks, the engaged rows up to that number;
 * ``finished_bits``: for each block, one bit per finished episode.
 
+For example, a viewer who engaged with episodes 1, 2 and 17 and finished only the first has the
+block starts [0, 16], 3 engaged rows, the running rows [0, 1, 2, 2, ..., 2] followed by
+[2, 3, 3, ..., 3], and the finished bits [0b10, 0].
+
 Most of an audience behaves in a few ways. The ``*_patterns`` builders merge the users of a group
 whose profiles are equal into one row, counted in ``viewers``, so that later steps work on those
 ways instead of on every viewer.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchthrough.functions.measures import as_flag, is_engaged, is_finished
-from watchthrough.functions.relational import sum_if
+from watchthrough.functions.relational import merge_alike
 from watchthrough.functions.release import episode
 from watchthrough.params import Params
 from watchthrough.schema import PREMIERE, SEASON, VIEWER, WINDOW, WINDOW_END
@@ -31,30 +36,43 @@ VIEWER_GROUP = tuple(name for name in VIEWER_KEY if name != "user_id")
 
 ENGAGED_FIELDS = ("engaged_rows", "running_rows")
 FINISHED_FIELDS = ("finished_bits",)
+ALL_FIELDS = ENGAGED_FIELDS + FINISHED_FIELDS
+
+# A power of two, so that bit masks split any 64-bit number, negative or not, into a block and a slot.
+_BLOCK = 16
+
+
+class _Field(NamedTuple):
+    """SQL for a profile field: an aggregate over the rows of one block, and how a viewer's ``blocks`` combine."""
+
+    per_block: str
+    combined: str
+
 
-# For each field, the aggregate over the rows of a block, and how a viewer's blocks combine.
 _FIELDS = {
-    "engaged_rows": ("count_if(engaged)", "aggregate(blocks.engaged_rows, 0L, (total, rows) -> total + rows)"),
-    "running_rows": (
-        f"array({', '.join(f'count_if(engaged_slot <= {slot})' for slot in range(16))})",
-        """aggregate(slice(blocks.running_rows, 2, size(blocks)), blocks[0].running_rows,
+    "engaged_rows": _Field(
+        per_block="count_if(engaged)",
+        combined="aggregate(blocks.engaged_rows, 0L, (total, rows) -> total + rows)",
+    ),
+    "running_rows": _Field(
+        per_block=f"array({', '.join(f'count_if(engaged_slot <= {slot})' for slot in range(_BLOCK))})",
+        combined="""aggregate(slice(blocks.running_rows, 2, size(blocks)), blocks[0].running_rows,
             (earlier, block) -> earlier || transform(block, rows -> rows + element_at(earlier, -1)))""",
     ),
-    "finished_bits": ("bit_or(shiftleft(1, finished_slot))", "blocks.finished_bits"),
+    "finished_bits": _Field(per_block="bit_or(shiftleft(1, finished_slot))", combined="blocks.finished_bits"),
 }
 
 
-def finished_sql(number: str) -> str:
-    """SQL for whether the profile's viewer finished episode ``number``; may be null instead of false."""
-    block = f"int(array_position(block_starts, {number} & ~15)) - 1"
-    return f"bit_get(get(finished_bits, {block}), int({number} & 15)) = 1"
+def viewer_profiles(engagement: DataFrame, params: Params) -> DataFrame:
+    """The full profile of every single viewer."""
+    return _combine(_episode_blocks(engagement, params, VIEWER_GROUP, ALL_FIELDS), ALL_FIELDS)
 
 
-def engaged_up_to_sql(number: str) -> str:
-    """SQL for the profile's engaged rows of episodes up to ``number``; may be null instead of 0."""
-    own_block = f"nullif(array_position(block_starts, {number} & ~15), 0) - 1"
-    blocks_below = f"array_position(sort_array(block_starts || array({number})), {number}) - 1"
-    return f"get(running_rows, int(coalesce(({own_block}) * 16 + ({number} & 15), ({blocks_below}) * 16 - 1)))"
+def viewing_patterns(
+    engagement: DataFrame, params: Params, group: Sequence[str] = VIEWER_GROUP, fields: Sequence[str] = ALL_FIELDS
+) -> DataFrame:
+    """How many users of each group have each profile. Fewer ``fields`` give fewer patterns."""
+    return _combine(merge_alike(_episode_blocks(engagement, params, group, fields)), fields)
 
 
 def depth_patterns(engagement: DataFrame, params: Params, group: Sequence[str]) -> DataFrame:
@@ -63,51 +81,54 @@ def depth_patterns(engagement: DataFrame, params: Params, group: Sequence[str])
     return merge_alike(engagement.groupBy("user_id", *group).agg(engaged_rows))
 
 
-def viewing_patterns(
-    engagement: DataFrame,
-    params: Params,
-    group: Sequence[str] = VIEWER_GROUP,
-    fields: Sequence[str] = ENGAGED_FIELDS + FINISHED_FIELDS,
-) -> DataFrame:
-    """How many users of each group have each profile. Fewer ``fields`` give fewer patterns."""
-    return _combine(merge_alike(_episode_blocks(engagement, params, group, fields)), fields)
-
+def finished_sql(number: str) -> str:
+    """SQL for whether the profile's viewer finished episode ``number``; may be null instead of false."""
+    return f"bit_get(get(finished_bits, {_block_index(number)}), {_slot(number)}) = 1"
 
-def viewer_profiles(engagement: DataFrame, params: Params) -> DataFrame:
-    """The full profile of every single viewer."""
-    return _combine(_episode_blocks(engagement, params, VIEWER_GROUP, _FIELDS), _FIELDS)
 
+def engaged_up_to_sql(number: str) -> str:
+    """SQL for the profile's engaged rows of episodes up to ``number``; may be null instead of 0.
 
-def merge_alike(profiles: DataFrame) -> DataFrame:
-    """Merge rows that differ only in ``user_id`` into one, counted in ``viewers``."""
-    return profiles.groupBy(*(name for name in profiles.columns if name != "user_id")).agg(
-        F.count("*").alias("viewers")
-    )
+    If the viewer has no row in the number's block, the last running count of a lower block holds.
+    """
+    own_place = f"{_block_index(number)} * {_BLOCK} + {_slot(number)}"
+    lower_blocks = f"int(array_position(sort_array(block_starts || array({number})), {number}) - 1)"
+    return f"get(running_rows, coalesce({own_place}, {lower_blocks} * {_BLOCK} - 1))"
 
 
 def viewer_episode_arrays(engagement: DataFrame, params: Params) -> DataFrame:
-    """Each viewer's rows as one readable list of ``episode:engaged:finished`` entries, repeats included."""
-    entries = engagement.groupBy(
-        *VIEWER_KEY,
-        F.coalesce("episode_number", F.lit("")).alias("episode"),
-        as_flag(is_engaged(params.min_threshold_mins)).alias("engaged"),
-        as_flag(is_finished(params.finish_pct_threshold)).alias("finished"),
-    ).agg(F.count("*").alias("rows"))
-    text = F.concat_ws(":", "episode", "engaged", "finished")
-    repeated = F.concat(F.repeat(F.concat(text, F.lit(",")), (F.col("rows") - 1).cast("int")), text)
-    viewers = (
-        entries.withColumn("entry", F.struct(text.alias("text"), repeated.alias("repeated")))
-        .groupBy("user_id", *VIEWER_GROUP)
-        .agg(
-            F.array_join(F.sort_array(F.collect_list("entry")).repeated, ",").alias("episode_behavior"),
-            F.sum("rows").alias("entries"),
-            sum_if(F.col("engaged") == 1, "rows").alias("engaged_entries"),
-        )
+    """Each viewer's rows as one readable list of ``episode:engaged:finished`` entries, repeats included.
+
+    Equal entries travel as one row with a count and are only written out in the final list.
+    """
+    engaged = is_engaged(params.min_threshold_mins)
+    flags = as_flag(engaged), as_flag(is_finished(params.finish_pct_threshold))
+    entry = F.concat_ws(":", F.coalesce("episode_number", F.lit("")), *flags)
+    counted = engagement.groupBy(*VIEWER_KEY, entry.alias("entry")).agg(
+        F.count("*").alias("rows"), F.count_if(engaged).alias("engaged_rows")
+    )
+    # The leading hash spares the sort most comparisons of text.
+    viewer = (
+        Window.partitionBy(F.xxhash64(*VIEWER_KEY), *VIEWER_KEY)
+        .orderBy("entry")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    repeated = F.expr("repeat(entry || ',', int(rows - 1)) || entry")
+    gathered = counted.withColumns(
+        {
+            "texts": F.collect_list(repeated).over(viewer),
+            "entries": F.sum("rows").over(viewer),
+            "engaged_entries": F.sum("engaged_rows").over(viewer),
+            "first_entry": F.first("entry").over(viewer),
+        }
+    )
+    return gathered.where("entry = first_entry").select(
+        *VIEWER_KEY, F.array_join("texts", ",").alias("episode_behavior"), "entries", "engaged_entries"
     )
-    return viewers.select(*VIEWER_KEY, "episode_behavior", "entries", "engaged_entries")
 
 
 def _episode_blocks(engagement: DataFrame, params: Params, group: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """One row per user and group, with their ``blocks`` in ascending order."""
     viewer = ["user_id", *group]
     judged = {
         "episode": episode(),
@@ -117,11 +138,11 @@ def _episode_blocks(engagement: DataFrame, params: Params, group: Sequence[str],
     rows = engagement.withColumns(judged).selectExpr(
         *viewer,
         "engaged",
-        "coalesce(episode & ~15, 0) AS start",
-        "if(engaged, int(episode & 15), NULL) AS engaged_slot",
-        "if(finished, int(episode & 15), NULL) AS finished_slot",
+        f"coalesce({_block_start('episode')}, 0) AS start",
+        f"if(engaged, {_slot('episode')}, NULL) AS engaged_slot",
+        f"if(finished, {_slot('episode')}, NULL) AS finished_slot",
     )
-    block = ", ".join(f"{_FIELDS[field][0]} AS {field}" for field in fields)
+    block = ", ".join(f"{_FIELDS[field].per_block} AS {field}" for field in fields)
     blocks = rows.groupBy(*viewer, "start").agg(F.expr(f"struct(start, {block}) AS block"))
     # A window needs one sort where a collecting aggregate needs two, and has nothing left to combine.
     gathered = blocks.withColumn("blocks", F.sort_array(F.collect_list("block").over(Window.partitionBy(*viewer))))
@@ -129,5 +150,18 @@ def _episode_blocks(engagement: DataFrame, params: Params, group: Sequence[str],
 
 
 def _combine(packed: DataFrame, fields: Sequence[str]) -> DataFrame:
-    combined = (f"{_FIELDS[field][1]} AS {field}" for field in fields)
+    combined = (f"{_FIELDS[field].combined} AS {field}" for field in fields)
     return packed.selectExpr("* EXCEPT (blocks)", "blocks.start AS block_starts", *combined)
+
+
+def _block_start(number: str) -> str:
+    return f"({number} & ~{_BLOCK - 1})"
+
+
+def _slot(number: str) -> str:
+    return f"int({number} & {_BLOCK - 1})"
+
+
+def _block_index(number: str) -> str:
+    """The place of the number's block in the profile, from 0; null if the viewer has no row in it."""
+    return f"int(nullif(array_position(block_starts, {_block_start(number)}), 0) - 1)"

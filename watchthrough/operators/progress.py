@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchthrough.functions.bitsets import episode_set_counts, episode_words, word_members
+from watchthrough.functions.bitsets import episode_bit, episode_set_counts, episode_word, episode_words, word_members
 from watchthrough.functions.cooccurrence import co_occurrences
-from watchthrough.functions.measures import is_finished
-from watchthrough.functions.relational import join_null_safe, sum_if
+from watchthrough.functions.measures import is_engaged, is_finished
+from watchthrough.functions.relational import join_null_safe, merge_alike, sum_if
 from watchthrough.functions.release import episode
 from watchthrough.operators.availability import TOTAL, season_lengths, with_season_length
 from watchthrough.operators.engagement import engaged_episodes
-from watchthrough.operators.profiles import merge_alike
 from watchthrough.params import Params
-from watchthrough.schema import DAYS, SEASON, SEGMENT
+from watchthrough.schema import DAYS, SEASON, SEGMENT, VIEWER
 from watchthrough.sources.workspace import materialize
 
 
@@ -32,6 +31,7 @@ def user_season_progress(engagement: DataFrame, params: Params) -> DataFrame:
         F.min(DAYS).alias("started_days"),
         F.min("completed_days").alias("completed_days"),
     )
+    # The n-th number that opens a run of consecutive episodes belongs with the n-th that closes one.
     longest_run = """array_max(zip_with(
         filter(episodes, (number, index) -> index = 0 OR episodes[index - 1] + 1 < number),
         filter(episodes, (number, index) -> index = size(episodes) - 1 OR number + 1 < episodes[index + 1]),
@@ -79,6 +79,34 @@ def split_viewer_impact(engagement: DataFrame, params: Params) -> DataFrame:
     )
 
 
+def repeated_row_impact(engagement: DataFrame, params: Params) -> DataFrame:
+    """How repeated and unnumbered rows distort completers, since the rollup counts rows and not episodes.
+
+    Inflated viewers have more engaged rows than distinct episodes. False completers meet the total
+    only by their rows, and missed completers only by their episodes.
+    """
+    viewer = [*VIEWER, *SEASON, DAYS]
+    words = (
+        engagement.where(is_engaged(params.min_threshold_mins))
+        .withColumn("episode", episode())
+        .groupBy(*viewer, episode_word())
+        .agg(F.count("*").alias("rows"), F.zeroifnull(F.bit_count(F.bit_or(episode_bit()))).alias("depth"))
+    )
+    viewers = words.groupBy(*viewer).agg(F.sum("rows").alias("rows"), F.sum("depth").alias("depth"))
+    by_rows, by_episodes = F.col("rows") == F.col(TOTAL), F.col("depth") == F.col(TOTAL)
+    return (
+        with_season_length(merge_alike(viewers.drop(*SEGMENT)), engagement, params)
+        .groupBy(*SEASON, DAYS)
+        .agg(
+            F.sum("viewers").alias("starters"),
+            sum_if(F.col("rows") > F.col("depth"), "viewers").alias("inflated_viewers"),
+            sum_if(by_rows, "viewers").alias("counted_completers"),
+            sum_if(by_rows & ~by_episodes, "viewers").alias("false_completers"),
+            sum_if(by_episodes & ~by_rows, "viewers").alias("missed_completers"),
+        )
+    )
+
+
 def episode_dropoff(engagement: DataFrame, params: Params) -> DataFrame:
     """In each season's latest window, the share of the remaining audience that stops at each episode.
 
@@ -110,7 +138,10 @@ def episode_viewing_patterns(engagement: DataFrame, params: Params, top: int = 1
     seasons = (
         patterns.select(*SEASON, "viewers", F.posexplode("episodes").alias("index", "episode"))
         .groupBy(*SEASON)
-        .agg(sum_if(F.col("index") == 0, "viewers").alias("audience"), F.sort_array(F.collect_set("episode")).alias("seen"))
+        .agg(
+            sum_if(F.col("index") == 0, "viewers").alias("audience"),
+            F.sort_array(F.collect_set("episode")).alias("seen"),
+        )
     )
     by_popularity = Window.partitionBy(*SEASON).orderBy(F.desc("viewers"), "pattern")
     leaders = (
@@ -139,8 +170,8 @@ def episode_pair_conversion(engagement: DataFrame, params: Params) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("other", "viewers"))).alias("shared"))
     )
     later = Window.partitionBy(*SEASON).orderBy(F.desc("from_episode")).rowsBetween(Window.unboundedPreceding, -1)
-    pairs = episodes.withColumn("later", F.collect_list("from_episode").over(later)).withColumn("to_episode", F.explode("later"))
-    return pairs.selectExpr(
+    listed = episodes.withColumn("later_episodes", F.collect_list("from_episode").over(later))
+    return listed.withColumn("to_episode", F.explode("later_episodes")).selectExpr(
         *SEASON,
         "from_episode",
         "to_episode",

@@ -1,21 +1,18 @@
-"""The completion funnel in reading order."""
+"""The rollup for its readers: the funnel in reading order, and the cells that could mislead them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchthrough.functions.running import with_earlier
-from watchthrough.operators.metrics import FINISHERS, STARTERS, SURVIVORS, completion_rates
-from watchthrough.operators.rollup import PREMIERE_DATE
+from watchthrough.operators.metrics import FINISHERS, SEQUENTIAL_VIEWERS, STARTERS, SURVIVORS, completion_rates
+from watchthrough.operators.rollup import CELL, COHORT, PREMIERE_DATE
 from watchthrough.schema import POSITION, SEGMENT
 from watchthrough.sources.workspace import materialize
 
 REPORT_POSITION = "report_position"
 READING_ORDER = (
     PREMIERE_DATE,
-    "season_label",
-    "series_name",
-    "season_number",
-    "cohort_days_since_premiere",
+    *COHORT,
     "cohort_week_number",
     *SEGMENT,
     POSITION,
@@ -37,3 +34,25 @@ def ordered_report(rollup: DataFrame) -> DataFrame:
         rows_before=(F.sum, F.lit(1)),
     )
     return completion_rates(funnel.select((F.zeroifnull("rows_before") + 1).alias(REPORT_POSITION), *READING_ORDER))
+
+
+def rollup_cell_audit(rollup: DataFrame) -> DataFrame:
+    """Per season and window, how many cells (platform, plan and position) would mislead a dashboard.
+
+    Repeated cells have several rows, from conflicting metadata or episode spellings, and are counted
+    twice by a sum. Unnamed cells have no episode, and so no finishers. Overfinished cells have more
+    finishers than starters. Rising cells have more sequential viewers than the position before.
+    """
+    cells = rollup.groupBy(*CELL).agg(
+        (F.count("*") > 1).alias("repeated"),
+        (F.count("episode_number") == 0).alias("unnamed"),
+        F.bool_or(F.col(FINISHERS) > F.col(STARTERS)).alias("overfinished"),
+        F.max(SEQUENTIAL_VIEWERS).alias("sequential"),
+    )
+    curve = Window.partitionBy(*COHORT, *SEGMENT).orderBy(POSITION)
+    problems = ("repeated", "unnamed", "overfinished", "rising")
+    return (
+        cells.withColumn("rising", F.col("sequential") > F.lag("sequential").over(curve))
+        .groupBy(*COHORT)
+        .agg(F.count("*").alias("cells"), *(F.count_if(problem).alias(f"{problem}_cells") for problem in problems))
+    )

@@ -19,12 +19,16 @@ from watchthrough.operators.profiles import viewing_patterns
 from watchthrough.operators.spine import SEASON_MATCH, season_key, threshold_episode_lookup, threshold_spine
 from watchthrough.operators.titles import episode_catalogue
 from watchthrough.params import Params
-from watchthrough.schema import DAYS, ENGAGEMENT, POSITION, PREMIERE, SEASON, WINDOW_END, conform
+from watchthrough.schema import DAYS, ENGAGEMENT, POSITION, PREMIERE, SEASON, SEGMENT, WINDOW_END, conform
 from watchthrough.sources.workspace import materialize
 
 PREMIERE_DATE = "premiere_date"
 TITLE = ("season_display_title", "series_display_title")
 
+# Published columns that name a season at one age, and one point on one of its curves.
+COHORT = ("season_label", "series_name", "season_number", "cohort_days_since_premiere")
+CELL = (*COHORT, *SEGMENT, POSITION)
+
 # The published dimensions, in column order, and the grid column behind each.
 DIMENSIONS = {
     "season_label": "season_display_title",

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from watchthrough.functions.measures import MINUTES, PLATFORM_FLAG, PLATFORM_FLAG_PERCENT, as_flag, known_minutes
 from watchthrough.functions.relational import join_null_safe
-from watchthrough.operators.plays import attribute_plans, distinct_plays, seconds_to_finish
+from watchthrough.operators.plays import distinct_plays, seconds_to_finish
+from watchthrough.operators.subscriptions import attribute_plans
 from watchthrough.params import Params
 from watchthrough.schema import DAYS, ENGAGEMENT, GRAIN, PREMIERE, SEASON, VIEWER, WINDOW_END
 from watchthrough.sources.workspace import materialize

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from watchthrough.functions.relational import each_number
 from watchthrough.functions.release import is_movie, is_series
-from watchthrough.operators.availability import FIRST, MEASURES, TOTAL, availability_with_labels
+from watchthrough.operators.availability import AVAILABILITY_KEY, FIRST, MEASURES, TOTAL, availability_with_labels
 from watchthrough.params import Params
 from watchthrough.schema import DAYS, POSITION, SEASON, WINDOW
 
@@ -22,6 +22,9 @@ SPINE_COLUMNS = (
 )
 SEASON_MATCH = ("season_display_title", "series_display_title", "season_key")
 
+# A movie's availability numbers: its first episode is 1 and all others are 0.
+_MOVIE_READING = f"struct({', '.join(f'{1 if name == FIRST else 0}L AS {name}' for name in MEASURES)})"
+
 
 def season_key() -> Column:
     """The season number, with '0' for none, so that movies can be matched and published."""
@@ -36,14 +39,14 @@ def threshold_spine(engagement: DataFrame, params: Params) -> DataFrame:
     Titles that are neither series nor movies get no position. One scan serves both kinds.
     """
     variants = availability_with_labels(engagement, params, ("genre", "is_original"))
-    variants = variants.withColumn("readings", F.collect_set(F.struct(*MEASURES)).over(Window.partitionBy(*SEASON, DAYS)))
+    window_readings = F.collect_set(F.struct(*MEASURES)).over(Window.partitionBy(*SEASON, DAYS))
 
     identified = F.concat(*SEASON, F.col(DAYS).cast("string")).isNotNull()
-    movie_reading = F.struct(*(F.lit(1 if name == FIRST else 0).cast("long").alias(name) for name in MEASURES))
-    readings = F.when(is_movie(), F.array(movie_reading)).when(is_series() & identified, F.col("readings"))
-    last_position = F.when(is_movie(), 1).otherwise(F.col(TOTAL))
+    movie = is_movie()
+    readings = F.when(movie, F.array(F.expr(_MOVIE_READING))).when(is_series() & identified, F.col("readings"))
+    last_position = F.when(movie, 1).otherwise(F.col(TOTAL))
     return (
-        variants.drop(*MEASURES)
+        variants.select(*AVAILABILITY_KEY, "labels", window_readings.alias("readings"))
         .select("*", F.inline(readings))
         .select("*", F.inline("labels"))
         .withColumn(POSITION, each_number(last_position))

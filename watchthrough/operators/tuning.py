@@ -52,11 +52,11 @@ def threshold_sensitivity(
     alike = viewers.groupBy(*SEASON, DAYS, *outcomes).agg(F.count("*").alias("viewers"))
 
     thresholds = ["min_threshold_mins", "finish_pct_threshold"]
-    scenario = F.expr(f"stack({len(scenarios)}, {', '.join(scenarios)})").alias(*thresholds, "depth", "finisher", "gave_up")
+    each_scenario = F.expr(f"stack({len(scenarios)}, {', '.join(scenarios)})")
     complete = F.col("depth") == F.col(TOTAL)
     return (
         with_season_length(alike, engagement, params)
-        .select(*SEASON, DAYS, TOTAL, "viewers", scenario)
+        .select(*SEASON, DAYS, TOTAL, "viewers", each_scenario.alias(*thresholds, "depth", "finisher", "gave_up"))
         .groupBy(*SEASON, DAYS, *thresholds)
         .agg(
             sum_if(F.col("depth") > 0, "viewers").alias("starters"),

@@ -1,15 +1,33 @@
 """The ready-made queries by name."""
 
 from collections.abc import Callable
-from inspect import getmembers, isfunction
+from difflib import get_close_matches
+from inspect import isfunction, signature
+from types import ModuleType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from watchthrough.params import Params
 from watchthrough.plans import audiences, completion, data_quality, predictions, rollups, stages, streams, viewing
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: query
-    for module in (rollups, stages, completion, data_quality, audiences, viewing, streams, predictions)
-    for name, query in getmembers(module, isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
+TOPICS = (rollups, stages, completion, data_quality, audiences, viewing, streams, predictions)
+
+
+def queries_of(topic: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a topic's module defines, in their order there."""
+    return {
+        name: member
+        for name, member in vars(topic).items()
+        if isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = {name: query for topic in TOPICS for name, query in queries_of(topic).items()}
+
+
+def run_query(name: str, spark: SparkSession, data_dir: str, params: Params) -> DataFrame:
+    """The named query over ``data_dir``, with ``params`` if its result depends on any."""
+    if name not in QUERIES:
+        raise ValueError(f"there is no query {name}; similar names: {get_close_matches(name, QUERIES)}")
+    query = QUERIES[name]
+    return query(spark, data_dir, params) if "params" in signature(query).parameters else query(spark, data_dir)

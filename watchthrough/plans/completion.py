@@ -67,6 +67,11 @@ def split_viewer_impact(spark: SparkSession, data_dir: str, params: Params = AS_
     return progress.split_viewer_impact(recent(spark, data_dir, params), ruled(spark, data_dir, params))
 
 
+def repeated_row_impact(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
+    """The completers that repeated and unnumbered rows invent or hide, to decide whether to deduplicate first."""
+    return progress.repeated_row_impact(recent(spark, data_dir, params), ruled(spark, data_dir, params))
+
+
 def episode_dropoff(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
     """The episode after which each season loses the largest share of its remaining audience."""
     return progress.episode_dropoff(recent(spark, data_dir, params), params)

@@ -47,7 +47,7 @@ def completion_rollup_custom(spark: SparkSession, data_dir: str) -> DataFrame:
         " --title-platform PARTNER_CHANNEL --no-binge-cap-titles --air-date-titles"
     )
     engagement = Tables(spark, data_dir).path("episode_engagement")
-    cli.main(["rollup", "--source", engagement, "--target", target, *options.split()], spark)
+    cli.run_command(["rollup", "--source", engagement, "--target", target, *options.split()], spark)
     return refresh.rollup_table(spark, target).read()
 
 
@@ -84,3 +84,8 @@ def rollup_restatement_diff(spark: SparkSession, data_dir: str, params: Params =
     before = rollup.rollup_of_titles(engagement, titles, params)
     after = rollup.completion_rollup(refresh.corrected_rows(engagement, corrections, titles, params), params)
     return changes.restatement_diff(before, after)
+
+
+def rollup_cell_audit(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
+    """The rollup cells of each season and window that would mislead a dashboard, such as those published twice."""
+    return report.rollup_cell_audit(completion_rollup(spark, data_dir, params))

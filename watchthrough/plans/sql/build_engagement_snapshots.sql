@@ -1,6 +1,7 @@
 -- Watch time per episode, viewer and closed window, with the catalogue's columns.
 SELECT episode_id, days AS days_since_premiere, user_id, plan_tier, platform_group,
-  s.* EXCLUDE (season_id, follows_season_id), episode_number, episode_display_title, episode_air_dt, episode_available_dt,
+  s.* EXCLUDE (season_id, follows_season_id), episode_number, episode_display_title, episode_air_dt,
+  episode_available_dt,
   days // 7 AS cohort_week, window_end AS cohort_window_end_dt, seconds / 60 AS episode_watch_minutes,
   episode_runtime_minutes, coalesce(seconds >= 45 * runtime, false)::BIGINT AS episode_watch_75pct_flag
 FROM (

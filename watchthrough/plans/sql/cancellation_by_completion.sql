@@ -4,7 +4,8 @@ SELECT season_id, depth = listed AS completed, count(*) AS users, count(*) FILTE
 FROM (
   SELECT *, EXISTS (
     SELECT 1 FROM subscription_events e
-    WHERE e.user_id = s.user_id AND event_kind = 'cancel' AND event_at > last_play AND event_at <= last_play + INTERVAL 720 HOUR
+    WHERE e.user_id = s.user_id AND event_kind = 'cancel' AND event_at > last_play
+      AND event_at <= last_play + INTERVAL 720 HOUR
   ) AS cancelled
   FROM season_starters s
   WHERE last_play < TIMESTAMP '2024-03-16'

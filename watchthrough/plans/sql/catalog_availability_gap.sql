@@ -3,24 +3,14 @@ WITH windows AS (
   SELECT season_id, days_since_premiere, max(cohort_window_end_dt) AS window_end,
     list(DISTINCT episode_number) AS seen, bool_or(episode_number IS NULL) AS seen_unnumbered
   FROM recent_rows r
-  JOIN seasons s ON season IS NOT DISTINCT FROM struct_pack(s.season_display_title, s.series_display_title, s.season_number)
+  JOIN seasons s
+    ON season IS NOT DISTINCT FROM struct_pack(s.season_display_title, s.series_display_title, s.season_number)
   WHERE days_since_premiere IS NOT NULL
   GROUP BY ALL
-), dated AS (
-  SELECT season_id, episode_id, episode_number,
-    (series_premiere_dt - DATE '0001-01-01') + 7 * (episode::HUGEINT
-      - try_cast(regexp_extract(episodes_initial_drop, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT)) AS scheduled_day,
-    CASE
-      WHEN list_contains(air_date_titles, season_display_title) THEN episode_air_dt
-      WHEN coalesce(release_model, 'Weekly') != 'Weekly' THEN series_premiere_dt
-      WHEN episode_air_dt IS NOT NULL
-        THEN if(episode_available_dt < series_premiere_dt, episode_air_dt, ifnull(episode_available_dt, episode_air_dt))
-      WHEN scheduled_day BETWEEN 0 AND DATE '9999-12-31' - DATE '0001-01-01' THEN DATE '0001-01-01' + scheduled_day::INTEGER
-    END AS released_on
-  FROM listed_episodes JOIN seasons USING (season_id), settings
 )
 SELECT season_id, days_since_premiere, count(episode_id) AS catalog_episodes,
   count(*) FILTER (released_on <= window_end) AS released_episodes,
-  count(*) FILTER (released_on <= window_end AND NOT ifnull(list_contains(seen, episode_number), seen_unnumbered)) AS unseen_episodes
-FROM windows LEFT JOIN dated USING (season_id)
+  count(*) FILTER (released_on <= window_end AND NOT ifnull(list_contains(seen, episode_number), seen_unnumbered))
+    AS unseen_episodes
+FROM windows LEFT JOIN dated_episodes USING (season_id)
 GROUP BY ALL

@@ -5,7 +5,8 @@ WITH RECURSIVE completed AS (
   WHERE season_display_title IS NOT NULL
   QUALIFY episode = max(episode) OVER (PARTITION BY season_display_title) AND finished AND user_id IS NOT NULL
 ), audiences AS (
-  SELECT title, list(user_id) AS members, (SELECT count(DISTINCT user_id) FROM completed) AS everyone FROM completed GROUP BY title
+  SELECT title, list(user_id) AS members, (SELECT count(DISTINCT user_id) FROM completed) AS everyone
+  FROM completed GROUP BY title
 ), frequent AS (
   SELECT [title] AS chosen, members, everyone FROM audiences WHERE len(members) >= 3 AND len(members) * 500 >= everyone
   UNION ALL

@@ -7,7 +7,8 @@ SELECT source_rows.*,
   try_cast(regexp_extract(episodes_intended_total, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS intended_total,
   coalesce(intended_total = 0 OR regexp_full_match(episodes_intended_total, '[\s\v\x85\pZ]*'), false) AS is_movie,
   CASE WHEN NOT isnan(episode_watch_minutes) THEN episode_watch_minutes END AS minutes,
-  CASE WHEN episode_runtime_minutes > 0 AND NOT isnan(episode_runtime_minutes) THEN episode_runtime_minutes END AS runtime,
+  CASE WHEN episode_runtime_minutes > 0 AND NOT isnan(episode_runtime_minutes) THEN episode_runtime_minutes END
+    AS runtime,
   coalesce(minutes >= min_minutes, false) AS engaged,
   coalesce(if(runtime IS NULL, finish_percent = 75 AND episode_watch_75pct_flag = 1,
     minutes / runtime >= finish_percent / 100 AND NOT isnan(minutes / runtime)), false) AS finished,

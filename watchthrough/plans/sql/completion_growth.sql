@@ -1,7 +1,9 @@
 -- Starters and completers per window, against the previous and the latest window.
 WITH windows AS (
   SELECT season, days_since_premiere, count(*) AS starters, count(*) FILTER (depth >= total) AS completers
-  FROM (SELECT season, days_since_premiere, user_id, total, count(DISTINCT episode) AS depth FROM sized_rows GROUP BY ALL)
+  FROM (
+    SELECT season, days_since_premiere, user_id, total, count(DISTINCT episode) AS depth FROM sized_rows GROUP BY ALL
+  )
   GROUP BY ALL
 )
 SELECT season.*, days_since_premiere, starters, completers, completers / starters AS completion_rate,

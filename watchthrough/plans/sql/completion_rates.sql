@@ -16,7 +16,8 @@ SELECT * EXCLUDE (starters, survivors, sequential, finishers),
   cnt_users_pct_threshold_avail_penultimate_of_pct_x / finishers AS rate_pct_threshold_avail_penultimate_of_pct_x,
   cnt_users_pct_threshold_avail_final_of_pct_x / finishers AS rate_pct_threshold_avail_final_of_pct_x
 FROM (
-  SELECT *, nullif(cnt_users_any_ep_time_threshold, 0) AS starters, nullif(cnt_users_ge_threshold_eps_time, 0) AS survivors,
+  SELECT *, nullif(cnt_users_any_ep_time_threshold, 0) AS starters,
+    nullif(cnt_users_ge_threshold_eps_time, 0) AS survivors,
     nullif(cnt_users_all_eps_1_to_n_time, 0) AS sequential, nullif(cnt_users_episode_pct_threshold, 0) AS finishers
   FROM completion_rollup
 )

@@ -1,7 +1,8 @@
 -- Episode bounds and totals per season, window and release metadata.
 WITH windows AS (
   SELECT season, days_since_premiere, cohort_week, release_model, episodes_initial_drop, episodes_intended_total,
-    if(release_model = 'Binge' AND initial_drop != intended_total AND season_display_title IS NOT NULL AND NOT is_exempt,
+    if(release_model = 'Binge' AND initial_drop != intended_total AND season_display_title IS NOT NULL
+        AND NOT is_exempt,
       initial_drop, intended_total) AS total,
     count(DISTINCT episode_number) FILTER (released_on <= cohort_window_end_dt) AS released_texts,
     list(DISTINCT episode) FILTER (released_on <= cohort_window_end_dt AND episode IS NOT NULL) AS released_numbers,

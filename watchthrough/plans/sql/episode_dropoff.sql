@@ -5,9 +5,11 @@ WITH latest AS (
   SELECT e.season, episode, days_since_premiere, count(*) FILTER (stop >= episode) AS reached,
     count(*) FILTER (stop = episode) AS stopped, stopped / reached AS stop_rate, episode = max(stop) AS is_highest
   FROM (SELECT DISTINCT season, episode, days_since_premiere FROM latest) e
-  JOIN (SELECT season, user_id, max(episode) AS stop FROM latest GROUP BY ALL) u ON e.season IS NOT DISTINCT FROM u.season
+  JOIN (SELECT season, user_id, max(episode) AS stop FROM latest GROUP BY ALL) u
+    ON e.season IS NOT DISTINCT FROM u.season
   GROUP BY 1, 2, 3
 )
 SELECT season.*, episode, days_since_premiere, reached, stopped, stop_rate,
-  NOT is_highest AND row_number() OVER (PARTITION BY season, is_highest ORDER BY stop_rate DESC, episode) = 1 AS is_worst
+  NOT is_highest AND row_number() OVER (PARTITION BY season, is_highest ORDER BY stop_rate DESC, episode) = 1
+    AS is_worst
 FROM rates

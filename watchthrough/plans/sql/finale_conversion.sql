@@ -5,7 +5,8 @@ WITH ranked AS (
   FROM episode_sequence_rank
 ), finishers AS (
   SELECT * REPLACE (CASE WHEN list_contains(done, episode) THEN done END AS done)
-  FROM curve_pairs LEFT JOIN ranked USING (season_display_title, series_display_title, season_number, threshold_episode_n)
+  FROM curve_pairs
+  LEFT JOIN ranked USING (season_display_title, series_display_title, season_number, threshold_episode_n)
 )
 SELECT point.*, count(done) AS cnt_users_episode_pct_threshold,
   count(*) FILTER (list_contains(done, before_first + total - 1)) AS cnt_users_pct_threshold_penultimate_of_pct_x,

@@ -1,11 +1,14 @@
 -- Starters of each season, and the users who started its whole chain.
 WITH RECURSIVE starts AS (
-  SELECT season_id, follows_season_id, ifnull(list(DISTINCT user_id) FILTER (engaged AND user_id IS NOT NULL), []) AS began
+  SELECT season_id, follows_season_id,
+    ifnull(list(DISTINCT user_id) FILTER (engaged AND user_id IS NOT NULL), []) AS began
   FROM seasons s
-  LEFT JOIN parsed_rows r ON season IS NOT DISTINCT FROM struct_pack(s.season_display_title, s.series_display_title, s.season_number)
+  LEFT JOIN parsed_rows r
+    ON season IS NOT DISTINCT FROM struct_pack(s.season_display_title, s.series_display_title, s.season_number)
   GROUP BY ALL
 ), chains AS (
-  SELECT season_id, season_id AS root_season_id, 0::BIGINT AS generation, began, began AS loyal, len(began) AS root_starters
+  SELECT season_id, season_id AS root_season_id, 0::BIGINT AS generation, began, began AS loyal,
+    len(began) AS root_starters
   FROM starts
   WHERE follows_season_id IS NULL OR follows_season_id NOT IN (SELECT season_id FROM seasons)
   UNION ALL

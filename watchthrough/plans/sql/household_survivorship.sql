@@ -5,7 +5,8 @@ WITH RECURSIVE sightings AS (
 ), related AS (
   SELECT user_id, user_id AS housemate FROM plays WHERE user_id IS NOT NULL
   UNION
-  SELECT r.user_id, b.user_id FROM related r JOIN sightings a ON a.user_id = housemate JOIN sightings b USING (device_id)
+  SELECT r.user_id, b.user_id
+  FROM related r JOIN sightings a ON a.user_id = housemate JOIN sightings b USING (device_id)
 ), homes AS (
   SELECT user_id, min(housemate) AS household, count(*) AS people FROM related GROUP BY ALL
 ), engaged AS (

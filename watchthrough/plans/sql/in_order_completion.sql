@@ -11,5 +11,6 @@ WITH engaged AS (
 )
 SELECT season_id, count(*) AS starters, count(*) FILTER (in_order) AS in_order_users,
   count(*) FILTER (depth = numbers) AS completers, count(*) FILTER (in_order AND depth = numbers) AS in_order_completers
-FROM users JOIN (SELECT season_id, count(DISTINCT episode) AS numbers FROM listed_episodes GROUP BY ALL) USING (season_id)
+FROM users
+JOIN (SELECT season_id, count(DISTINCT episode) AS numbers FROM listed_episodes GROUP BY ALL) USING (season_id)
 GROUP BY ALL

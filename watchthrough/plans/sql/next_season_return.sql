@@ -1,6 +1,7 @@
 -- Users by depth in a season, and those who engaged with the next.
 WITH depths AS (
-  SELECT series_display_title, try_cast(regexp_extract(season_number, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS from_season,
+  SELECT series_display_title,
+    try_cast(regexp_extract(season_number, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS from_season,
     user_id, count(DISTINCT episode) AS depth
   FROM parsed_rows
   WHERE engaged AND user_id IS NOT NULL AND episode IS NOT NULL

@@ -4,7 +4,8 @@ WITH users AS (
   FROM sized_rows
   GROUP BY ALL
 ), per_season AS (
-  SELECT release_model, is_original, days_since_premiere, season, count(*) AS began, count(*) FILTER (depth >= total) AS ended
+  SELECT release_model, is_original, days_since_premiere, season, count(*) AS began,
+    count(*) FILTER (depth >= total) AS ended
   FROM users
   GROUP BY ALL
 )

@@ -4,7 +4,8 @@ WITH RECURSIVE visits AS (
   FROM usable_plays
   GROUP BY user_id, season_id
 ), nodes AS (
-  SELECT season_id, (SELECT count(*) FROM visits i WHERE i.next_id = v.season_id) AS moves_in, count(next_id) AS moves_out,
+  SELECT season_id, (SELECT count(*) FROM visits i WHERE i.next_id = v.season_id) AS moves_in,
+    count(next_id) AS moves_out,
     count(*) OVER () AS n
   FROM visits v
   GROUP BY season_id
@@ -16,6 +17,7 @@ WITH RECURSIVE visits AS (
 ), walk AS (
   SELECT 0 AS step, season_id, 1 / n AS flow_score FROM nodes
   UNION ALL
-  SELECT step + 1, next_id, sum(flow_score * chance) FROM walk JOIN chances USING (season_id) WHERE step < 200 GROUP BY ALL
+  SELECT step + 1, next_id, sum(flow_score * chance)
+  FROM walk JOIN chances USING (season_id) WHERE step < 200 GROUP BY ALL
 )
 SELECT season_id, moves_in, moves_out, flow_score FROM nodes JOIN walk USING (season_id) WHERE step = 200

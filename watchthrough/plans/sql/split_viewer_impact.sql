@@ -5,7 +5,10 @@ SELECT season.*, days_since_premiere, count(*) AS users, sum(parts)::BIGINT AS v
 FROM (
   SELECT season, days_since_premiere, user_id, total, count(DISTINCT viewer) AS parts, count(DISTINCT episode) AS depth,
     max(part_depth) AS best_part
-  FROM (SELECT *, count(DISTINCT episode) OVER (PARTITION BY season, days_since_premiere, viewer) AS part_depth FROM sized_rows)
+  FROM (
+    SELECT *, count(DISTINCT episode) OVER (PARTITION BY season, days_since_premiere, viewer) AS part_depth
+    FROM sized_rows
+  )
   GROUP BY ALL
 )
 GROUP BY ALL

@@ -9,5 +9,7 @@ WITH spans AS (
 )
 SELECT user_id, season_id, min(started_at) AS session_start, max(ended_at) AS session_end, count(*) AS play_count,
   count(DISTINCT episode_id) AS episode_count, sum(watch_seconds)::BIGINT AS total_seconds
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id, season_id ORDER BY started_at) AS sitting FROM marked)
+FROM (
+  SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id, season_id ORDER BY started_at) AS sitting FROM marked
+)
 GROUP BY user_id, season_id, sitting

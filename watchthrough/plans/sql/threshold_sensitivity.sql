@@ -13,6 +13,7 @@ WITH judged AS (
 )
 SELECT season.*, days_since_premiere, least_minutes AS min_threshold_mins, percent AS finish_pct_threshold,
   count(*) FILTER (depth > 0) AS starters, count(*) FILTER (depth = total) AS completers,
-  count(*) FILTER (done_rows > 0) AS finishers, count(*) FILTER (depth = total AND done_depth = total) AS finishing_completers
+  count(*) FILTER (done_rows > 0) AS finishers,
+  count(*) FILTER (depth = total AND done_depth = total) AS finishing_completers
 FROM viewers
 GROUP BY ALL

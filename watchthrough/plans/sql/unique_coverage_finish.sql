@@ -15,6 +15,7 @@ WITH edges AS (
   GROUP BY ALL
 )
 SELECT episode_id, count(*) AS users, count(*) FILTER (summed >= 0.75 * episode_seconds) AS finishers_by_time,
-  count(*) FILTER (covered >= 0.75 * episode_seconds) AS finishers_by_coverage, avg(covered / episode_seconds) AS mean_coverage
+  count(*) FILTER (covered >= 0.75 * episode_seconds) AS finishers_by_coverage,
+  avg(covered / episode_seconds) AS mean_coverage
 FROM users
 GROUP BY ALL

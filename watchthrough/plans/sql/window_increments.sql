@@ -7,7 +7,8 @@ WITH readings AS (
 ), compared AS (
   SELECT *,
     ifnull(max(reading) OVER (
-      PARTITION BY season, viewer, episode_number ORDER BY days_since_premiere ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+      PARTITION BY season, viewer, episode_number ORDER BY days_since_premiere
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ), 0) AS highest_before,
     min(days_since_premiere) FILTER (reading >= 2) OVER (PARTITION BY season, viewer) AS started_days
   FROM readings

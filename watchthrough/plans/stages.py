@@ -35,8 +35,9 @@ def episode_sequence_rank(spark: SparkSession, data_dir: str, params: Params = A
 
 def normalized_episode_date(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
     """The effective release date for each distinct set of episode dates in the source."""
-    dating = ["release_model", "episodes_initial_drop", PREMIERE, "episode_number", "episode_air_dt", "episode_available_dt"]
-    episodes = recent(spark, data_dir, params).select(*SEASON, *dating).distinct()
+    of_season = [*SEASON, "release_model", "episodes_initial_drop", PREMIERE]
+    of_episode = ["episode_number", "episode_air_dt", "episode_available_dt"]
+    episodes = recent(spark, data_dir, params).select(*of_season, *of_episode).distinct()
     return engagement.normalized_episode_date(episodes, ruled(spark, data_dir, params))
 
 

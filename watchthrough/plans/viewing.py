@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchthrough.operators import households, journeys, pacing, playback, plays
+from watchthrough.operators import households, journeys, pacing, playback, subscriptions
 from watchthrough.params import Params
-from watchthrough.plans.inputs import AS_OF, read
+from watchthrough.plans.inputs import AS_OF, read, ruled
 from watchthrough.sources.store import store
 from watchthrough.sources.workspace import new_folder
 
 
 def play_plan_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play with the plan tier that its user held when it started."""
-    return plays.play_plan_attribution(*read(spark, data_dir, "plays", "subscription_events"))
+    return subscriptions.play_plan_attribution(*read(spark, data_dir, "plays", "subscription_events"))
 
 
 def in_order_completion(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
@@ -24,10 +24,26 @@ def time_to_complete(spark: SparkSession, data_dir: str, params: Params = AS_OF)
     return pacing.time_to_complete(*read(spark, data_dir, "plays", "episodes"), params)
 
 
+def completion_by_day(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
+    """The share of starters who complete within each number of days, without counting recent starters as lost."""
+    return pacing.completion_by_day(*read(spark, data_dir, "plays", "episodes"), params)
+
+
+def release_lag_audience(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
+    """Each episode's audience on the day of its release and 3, 7 and 28 days later."""
+    tables = read(spark, data_dir, "plays", "episodes", "seasons")
+    return pacing.release_lag_audience(*tables, ruled(spark, data_dir, params))
+
+
+def signups_by_season(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
+    """The seasons that new subscribers watch first, and how many of them complete that season."""
+    return subscriptions.signups_by_season(*read(spark, data_dir, "plays", "episodes", "subscription_events"), params)
+
+
 def cancellation_by_completion(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
     """How often completers and other starters of each season cancel soon after their last play."""
     tables = read(spark, data_dir, "plays", "episodes", "subscription_events")
-    return pacing.cancellation_by_completion(*tables, params)
+    return subscriptions.cancellation_by_completion(*tables, params)
 
 
 def within_episode_retention(spark: SparkSession, data_dir: str) -> DataFrame:

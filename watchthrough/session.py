@@ -13,6 +13,8 @@ _DEFAULTS = {
     # Snapshots compress to a few bytes per row, so splits of the usual sizes would hold too many rows.
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "256k",
+    # Streams and catch-ups run one plan again and again, and its generated code outgrows the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

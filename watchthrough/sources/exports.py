@@ -13,7 +13,11 @@ from watchthrough.schema import ENGAGEMENT
 
 LOADED = "loaded"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
 
 # For each column type, the value of a variant with the JSON type `kind`, or null if it doesn't fit.
 # Integers beyond 64 bits arrive as decimals, as do numbers written with a fraction.

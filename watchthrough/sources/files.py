@@ -1,5 +1,7 @@
 """Small files and listings on whichever file system Spark is configured for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -43,6 +45,17 @@ class Files:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(path)
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a random name inside ``parent``, and remove that folder when the block ends."""
+        path = f"{parent}/run-{uuid4().hex}"
+        system, created = self._locate(path)
+        system.mkdirs(created)
+        try:
+            yield path
+        finally:
+            system.delete(created, True)
+
     def _locate(self, path: str):
         location = self._new_path(path)
         return location.getFileSystem(self._configuration), location

@@ -12,6 +12,8 @@ that an update doesn't touch are neither read nor rewritten. A table has one wri
 """
 
 import json
+import logging
+from collections import Counter
 from dataclasses import asdict, dataclass
 from typing import Any
 from urllib.parse import unquote
@@ -26,6 +28,8 @@ from watchthrough.schema import SchemaError, conform
 from watchthrough.session import scoped_settings
 from watchthrough.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -56,13 +60,9 @@ class StoredTable:
         self._files = Files(spark)
 
     def exists(self) -> bool:
+        """Whether the table has been created, with or without rows."""
         return self._current() is not None
 
-    def is_empty(self) -> bool:
-        """Whether the table has no data folder, which takes no Spark job to tell."""
-        version = self._current()
-        return version is None or not version.folders
-
     def create(self, schema: StructType) -> "StoredTable":
         """Make the table readable, as an empty one, unless it exists."""
         if not self.exists():
@@ -76,18 +76,30 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change the returned frame."""
-        version = self._current()
-        if version is None:
-            raise FileNotFoundError(f"no stored table at {self.path}")
-        if not version.folders:
-            return no_rows(self.spark, version.schema)
-        return self._scan(version, version.folders).select(*version.schema.names)
+        version = self._existing()
+        return self._rows(version, version.folders) if version.folders else no_rows(self.spark, version.schema)
+
+    def partitions_of(self, rows: DataFrame) -> Column:
+        """A filter for the non-null partitions that ``rows`` fall into. Its literals let a scan skip all others.
+
+        One value per partition is collected, which is no more than a listing of the table holds.
+        """
+        version = self._existing()
+        partition = F.col(version.partition_by)
+        return partition.isin(rows.agg(F.collect_set(partition.cast("string"))).first()[0] if version.folders else [])
+
+    def partitions_from(self, rows: DataFrame, value: Column) -> Column:
+        """A filter for the partitions from the smallest ``value`` among ``rows`` on."""
+        version = self._existing()
+        smallest = rows.agg(F.min(value).cast("string")).first()[0] if version.folders else None
+        return F.col(version.partition_by) >= F.lit(smallest)
 
     def overwrite(self, rows: DataFrame, progress: Any = None) -> None:
         """Make ``rows`` the whole table."""
         self._commit(self._current(), rows, [], progress)
 
     def append(self, rows: DataFrame, progress: Any = None) -> None:
+        """Add ``rows`` without reading the stored ones."""
         version = self._current()
         self._commit(version, rows, version.folders if version else [], progress)
 
@@ -97,6 +109,7 @@ class StoredTable:
         """Put ``rows`` in and, in the same step, take out the stored rows that meet ``where`` and have one of ``keys``.
 
         Either test can be left out. ``keys`` holds values of some of the table's columns; null matches null.
+        A ``where`` on the partition column spares the other partitions from being searched.
         """
         version = self._current()
         if version is None or not version.folders:
@@ -108,12 +121,21 @@ class StoredTable:
             outdated = join_null_safe(outdated, keys, keys.columns, "left_semi")
         hit = self._folders_of(version, outdated)
         if hit:
-            shared = self._scan(version, hit).select(*version.schema.names)
+            shared = self._rows(version, hit)
             rows = self._checked(version, rows).unionByName(shared.where(~selected.eqNullSafe(True)))
             if keys is not None:
                 rows = rows.unionByName(join_null_safe(shared.where(selected), keys, keys.columns, "left_anti"))
         self._commit(version, rows, sorted(set(version.folders) - set(hit)), progress)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that several writes have added to, so that each is one folder again."""
+        version = self._existing()
+        partitions = {folder: folder.partition("/")[2] for folder in version.folders}
+        writes = Counter(partitions.values())
+        scattered = [folder for folder, partition in partitions.items() if writes[partition] > 1]
+        if scattered:
+            self._commit(version, self._rows(version, scattered), sorted(set(version.folders) - set(scattered)), None)
+
     def superseded_folders(self) -> list[str]:
         """Folders that the current version doesn't use, for a retention policy to clear between runs."""
         version = self._current()
@@ -139,6 +161,7 @@ class StoredTable:
             version.progress if progress is None else progress,
         )
         self._publish(successor)
+        log.info("%s: version %d adds %s and keeps %d older folders", self.path, successor.number, write, len(kept))
 
     def _publish(self, version: _Version) -> None:
         self._files.publish_text(f"{self.path}/_versions/{version.number:010}.json", json.dumps(asdict(version)))
@@ -155,7 +178,17 @@ class StoredTable:
             return None
         return _Version(**json.loads(self._files.read_text(f"{self.path}/_versions/{names[-1]}")))
 
+    def _existing(self) -> _Version:
+        version = self._current()
+        if version is None:
+            raise FileNotFoundError(f"no stored table at {self.path}")
+        return version
+
+    def _rows(self, version: _Version, folders: list[str]) -> DataFrame:
+        return self._scan(version, folders).select(*version.schema.names)
+
     def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
+        """The folders' rows with ``write``, the name of the write that each came from."""
         reader = self.spark.read.schema(version.schema).option("basePath", self._data())
         # Spark would otherwise list each folder in a task of its own.
         tasks = str(self.spark.sparkContext.defaultParallelism)

@@ -1,17 +1,24 @@
 """Working space that every executor can reach and that outlives any of them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchthrough.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_run_folder: ContextVar[str | None] = ContextVar("run_folder", default=None)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the cluster's shared folder."""
-    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+    return f"{_run_folder.get() or _shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -26,10 +33,33 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors during the block. Its lineage stays, so lost parts are recomputed."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's working files in one new folder, which is removed when the block ends.
+
+    Frames built in the block may read from that folder, so write or collect them before leaving it.
+    """
+    with Files(spark).temporary_folder(_shared_folder(spark)) as folder:
+        token = _run_folder.set(folder)
+        try:
+            yield
+        finally:
+            _run_folder.reset(token)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
-        return configured
+        return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return _single_machine_folder().name

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from watchthrough.functions.relational import each_number
 from watchthrough.functions.times import DAY, MINUTE, hour_start, period, seconds, week_start
-from watchthrough.operators.plays import numbered_episodes, seconds_to_engage, usable_plays
+from watchthrough.operators.plays import listed_episodes, numbered_episodes, seconds_to_engage, usable_plays
 from watchthrough.params import Params
 from watchthrough.schema import POSITION
 from watchthrough.sources.store import StoredTable
@@ -21,8 +21,9 @@ from watchthrough.streaming.runner import StreamJob, first_arrivals, start_job
 def keep_hourly_audience(plays: DataFrame, episodes: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep each season's plays, distinct users and minutes per hour in ``folder/hours``, partitioned by week."""
     hour = ["season_id", "hour_start"]
-    play_and_user = F.expr("stack(2, true, play_id, watch_seconds, false, user_id, 0)").alias("is_play", "id", "seconds")
-    facts = usable_plays(plays, episodes).select("season_id", hour_start("started_at").alias("hour_start"), play_and_user)
+    # A play states two facts about its hour: that the play happened, and that its user was there.
+    fact = F.expr("stack(2, true, play_id, watch_seconds, false, user_id, 0)").alias("is_play", "id", "seconds")
+    facts = usable_plays(plays, episodes).select("season_id", hour_start("started_at").alias("hour_start"), fact)
     hours = (
         first_arrivals(facts)
         .groupBy(*hour)
@@ -34,17 +35,21 @@ def keep_hourly_audience(plays: DataFrame, episodes: DataFrame, folder: str, eve
         .withColumn("week", week_start("hour_start"))
     )
     table = StoredTable(plays.sparkSession, f"{folder}/hours", partition_by="week").create(hours.schema)
-    return start_job(hours, folder, [table], lambda revised, _: table.replace(revised, keys=revised.select(hour)), every)
+
+    def publish(revised: DataFrame, _: int) -> None:
+        table.replace(revised, where=table.partitions_of(revised), keys=revised.select(hour))
+
+    return start_job(hours, folder, [table], publish, every)
 
 
 def keep_survivorship(
     plays: DataFrame, episodes: DataFrame, folder: str, params: Params, every: str | None = None
 ) -> StreamJob:
     """Keep each season's survivorship curve, over all its listed episodes, in ``folder/curves``."""
-    reports = usable_plays(plays, episodes).select("play_id", "user_id", "season_id", "episode_id", "watch_seconds")
+    viewing = ["user_id", "season_id", "episode_id"]
     engaged = (
-        first_arrivals(reports)
-        .groupBy("user_id", "season_id", "episode_id")
+        first_arrivals(usable_plays(plays, episodes).select("play_id", *viewing, "watch_seconds"))
+        .groupBy(*viewing)
         .agg(F.sum("watch_seconds").alias("seconds"))
         .where(F.col("seconds") >= seconds_to_engage(params))
     )
@@ -52,7 +57,7 @@ def keep_survivorship(
     reached = depths.select("user_id", "season_id", each_number(F.col("depth")).alias(POSITION)).dropDuplicates()
     survivors = reached.groupBy("season_id", POSITION).agg(F.count("*").alias("survivors"))
 
-    listed = episodes.groupBy("season_id").agg(F.count("*").alias("listed"))
+    listed = listed_episodes(episodes)
     unreached = listed.select("season_id", each_number(F.col("listed")).alias(POSITION), F.expr("0L AS survivors"))
     table = StoredTable(plays.sparkSession, f"{folder}/curves").create(_curves(unreached).schema)
 
@@ -101,16 +106,18 @@ def keep_next_episode(plays: DataFrame, episodes: DataFrame, folder: str, every:
 
 def _curves(readings: DataFrame) -> DataFrame:
     """Curves of the seasons with a starter. Survivor counts only grow, so the largest reading is the latest."""
-    latest = readings.repartition("season_id").groupBy("season_id", POSITION).agg(F.max("survivors").alias("survivors"))
     return (
-        latest.withColumn("starters", F.max("survivors").over(Window.partitionBy("season_id")))
+        readings.repartition("season_id")
+        .groupBy("season_id", POSITION)
+        .agg(F.max("survivors").alias("survivors"))
+        .withColumn("starters", F.max("survivors").over(Window.partitionBy("season_id")))
         .where("starters > 0")
         .selectExpr("season_id", POSITION, "starters", "survivors", "survivors / starters AS survivorship")
     )
 
 
 def _episode_roles(episodes: DataFrame) -> DataFrame:
-    """For each ``episode_id``, the episodes (``subject_id``) whose counts its plays bear on, as itself or as successor."""
+    """For each ``episode_id``, every ``subject_id`` whose counts its plays bear on: itself and those it follows."""
     step = F.dense_rank().over(Window.partitionBy("season_id").orderBy("episode"))
     steps = numbered_episodes(episodes).withColumn("step", step)
     subjects = steps.selectExpr("season_id", "step + 1 AS step", "episode_id AS subject_id")

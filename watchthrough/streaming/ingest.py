@@ -20,11 +20,8 @@ def ingest_plays(plays: DataFrame, episodes: DataFrame, folder: str, every: str
 
     def land(batch: DataFrame, _: int) -> None:
         unusable = F.col("status").isin(*UNUSABLE_STATUSES)
-        known = quarantine.read().select("play_id")
-        if not accepted.is_empty():
-            dates = batch.agg(F.collect_set("play_date")).first()[0]
-            known = known.union(accepted.read().where(F.col("play_date").isin(dates)).select("play_id"))
-        fresh = batch.distinct().join(known, "play_id", "left_anti")
+        known = accepted.read().where(accepted.partitions_of(batch)).union(quarantine.read())
+        fresh = batch.distinct().join(known.select("play_id"), "play_id", "left_anti")
         accepted.append(fresh.where(~unusable))
         quarantine.append(fresh.where(unusable))
 

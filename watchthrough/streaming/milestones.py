@@ -1,6 +1,6 @@
 """Milestones: the play with which a user becomes engaged with an episode, and the one that finishes it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchthrough.functions.running import with_earlier
@@ -8,6 +8,7 @@ from watchthrough.functions.times import HOUR, period, week_start
 from watchthrough.operators.plays import seconds_to_engage, seconds_to_finish, usable_plays
 from watchthrough.params import Params
 from watchthrough.sources.store import StoredTable
+from watchthrough.sources.workspace import cached
 from watchthrough.streaming.runner import StreamJob, has_batch, start_job
 
 _VIEWING = ["user_id", "episode_id"]
@@ -23,10 +24,7 @@ def keep_episode_milestones(
     viewing's last milestone for that purpose; rewatching beyond it is never stored.
     """
     spark = plays.sparkSession
-    goals = F.create_map(
-        F.lit("engaged"), F.lit(float(seconds_to_engage(params))), F.lit("finished"), seconds_to_finish(params.finish_pct_threshold)
-    )
-    targets = episodes.select("episode_id", goals.alias("goals"))
+    targets = episodes.select("episode_id", _goals(params).alias("goals"))
     reports = usable_plays(plays, episodes).select(*_VIEWING, "play_id", "received_at", "watch_seconds")
     decisive = StoredTable(spark, f"{folder}/decisive_plays").create(reports.schema)
     layout = _milestones(_decisive(decisive.read(), decisive.read(), targets)).schema
@@ -35,17 +33,23 @@ def keep_episode_milestones(
     def advance(batch: DataFrame, batch_id: int) -> None:
         if has_batch(decisive, batch_id):
             return
-        totals = _decisive(batch, decisive.read().join(batch, _VIEWING, "left_semi"), targets).persist()
-        try:
+        known = decisive.read().join(batch.select(_VIEWING).distinct(), _VIEWING, "left_semi")
+        # A play can only move milestones that were reached after it was received.
+        movable = milestones.partitions_from(batch, week_start("received_at"))
+        with cached(_decisive(batch, known, targets)) as totals:
             moved = _milestones(totals.where("is_new OR follows_new"))
-            milestones.replace(moved, keys=moved.select(*_VIEWING, "milestone"))
+            milestones.replace(moved, where=movable, keys=moved.select(*_VIEWING, "milestone"))
             decisive.append(totals.where("is_new").select(batch.columns), progress=batch_id)
-        finally:
-            totals.unpersist()
 
     return start_job(reports, folder, [milestones, decisive], advance, every, stateful=False)
 
 
+def _goals(params: Params) -> Column:
+    """The watch seconds that reach each milestone of the row's episode; null for one that cannot be reached."""
+    seconds = F.array(F.lit(float(seconds_to_engage(params))), seconds_to_finish(params.finish_pct_threshold))
+    return F.map_from_arrays(F.lit(["engaged", "finished"]), seconds)
+
+
 def _decisive(arrived: DataFrame, known: DataFrame, targets: DataFrame) -> DataFrame:
     """Each distinct play that starts before its viewing's last goal is met, with the total before it."""
     both = arrived.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
@@ -57,10 +61,12 @@ def _decisive(arrived: DataFrame, known: DataFrame, targets: DataFrame) -> DataF
         seconds_before=(F.sum, F.col("watch_seconds")),
         follows_new=(F.max, F.col("is_new")),
     )
-    return totals.join(targets, "episode_id").where("seconds_before IS NULL OR seconds_before < array_max(map_values(goals))")
+    before_last_goal = "seconds_before IS NULL OR seconds_before < array_max(map_values(goals))"
+    return totals.join(targets, "episode_id").where(before_last_goal)
 
 
 def _milestones(decisive: DataFrame) -> DataFrame:
+    """One row per goal that a play's seconds take the total across."""
     crossings = (
         decisive.withColumn("total_seconds", F.zeroifnull("seconds_before") + F.col("watch_seconds"))
         .select("*", F.explode("goals").alias("milestone", "goal"))

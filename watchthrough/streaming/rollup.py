@@ -9,6 +9,7 @@ from watchthrough.operators.rollup import ROLLUP_SCHEMA, TITLE, rollup_of_titles
 from watchthrough.params import Params
 from watchthrough.schema import ENGAGEMENT, conform
 from watchthrough.sources.store import StoredTable
+from watchthrough.sources.workspace import cached
 from watchthrough.streaming.runner import StreamJob, append_once, start_job
 
 TITLE_BUCKETS = 32
@@ -29,12 +30,8 @@ def keep_rollup(engagement: DataFrame, folder: str, params: Params, every: str |
 
     def restate(batch: DataFrame, batch_id: int) -> None:
         append_once(seen, batch, batch_id)
-        titles = batch.select(*TITLE).distinct().persist()
-        try:
-            buckets = titles.agg(F.collect_set(bucket)).first()[0]
-            rows = seen.read().where(F.col("title_bucket").isin(buckets))
+        with cached(batch.select(*TITLE).distinct()) as titles:
+            rows = seen.read().where(seen.partitions_of(titles.withColumn("title_bucket", bucket)))
             replace_titles(rollup, titles, rollup_of_titles(rows, titles, params), params)
-        finally:
-            titles.unpersist()
 
     return start_job(recent, folder, [rollup, seen], restate, every, stateful=False)

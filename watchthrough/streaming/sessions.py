@@ -15,11 +15,12 @@ _OWNER = ["user_id", "season_id"]
 
 
 def keep_binge_sessions(plays: DataFrame, episodes: DataFrame, folder: str, every: str | None = None) -> StreamJob:
-    """Keep all sessions, open ones included, in ``folder/sessions``, partitioned by week.
+    """Keep all sessions, open ones included, in ``folder/sessions``, partitioned by the week they end in.
 
     Spark's session windows close for good at a watermark, but here a late play must still be able
     to unite two sessions. So the stored sessions are the state: a batch takes out those that are
-    near its plays, merges them with the plays, and puts the result back.
+    near its plays, merges them with the plays, and puts the result back. Weeks that ended before
+    the batch's earliest play are not read.
     """
     reports = usable_plays(plays, episodes).select("play_id", *_OWNER, "episode_id", "started_at", "watch_seconds")
     fragments = first_arrivals(reports).select(
@@ -40,9 +41,10 @@ def keep_binge_sessions(plays: DataFrame, episodes: DataFrame, folder: str, ever
             (F.min("session_start") - seconds(SESSION_GAP)).alias("after"),
             (F.max("session_end") + seconds(SESSION_GAP)).alias("before"),
         )
-        nearby = table.read().join(reach, _OWNER).where("session_end > after AND session_start < before")
+        recent = table.partitions_from(reach, week_start("after"))
+        nearby = table.read().where(recent).join(reach, _OWNER).where("session_end > after AND session_start < before")
         merged = merge_fragments(batch.unionByName(nearby.select(batch.columns)))
-        table.replace(merged, keys=nearby.select(*_OWNER, "session_start"), progress=batch_id)
+        table.replace(merged, where=recent, keys=nearby.select(*_OWNER, "session_start"), progress=batch_id)
 
     return start_job(fragments, folder, [table], merge, every)
 
@@ -77,5 +79,5 @@ def merge_fragments(fragments: DataFrame) -> DataFrame:
         F.size("episode_ids").cast("long").alias("episode_count"),
         "total_seconds",
         "episode_ids",
-        week_start("session_start").alias("week"),
+        week_start("session_end").alias("week"),
     )
