@@ -14,6 +14,7 @@ from watchthrough.plans import predictions
 from watchthrough.plans.sql import statement
 from watchthrough.schema import DAYS, POSITION, PREMIERE, SEASON
 from watchthrough.sources.tables import Tables
+from watchthrough.sources.workspace import materialize
 
 
 @pytest.fixture(params=["rough_dir", "sample_dir"])
@@ -93,6 +94,14 @@ def test_the_forecast_beats_the_day_14_counts_without_seeing_later_windows(spark
     assert abs(known.forecast_users - known.day70_users).sum() <= 0.4 * abs(known.day14_users - known.day70_users).sum()
 
 
+def test_rows_that_lost_their_season_name_do_not_spoil_the_forecast(spark, sample_dir):
+    source = Tables(spark, sample_dir).read("episode_engagement")
+    damaged = source.withColumns({name: F.when(F.rand(seed) > 0.03, F.col(name)) for seed, name in enumerate(SEASON)})
+    known = forecast.survivorship_forecast(materialize(damaged, "damaged"), PARAMS).dropna(subset="day70_users")
+    relative_error = "sum(abs(forecast_users - day70_users)) / sum(abs(day14_users - day70_users))"
+    assert known.selectExpr(relative_error).first()[0] < 0.5
+
+
 def test_segments_are_compact_clusters_of_the_users_habits(spark, data_dir):
     users = predictions.viewer_segments(spark, data_dir).toArrow()
     sql = f"""SELECT user_id, count(DISTINCT season) AS seasons_started, count(*) / seasons_started AS mean_depth,

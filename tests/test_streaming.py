@@ -139,6 +139,6 @@ def test_a_batch_opens_no_partition_from_before_its_plays(spark, tmp_path, name)
     # Deliberately corrupted for the test: opening the file would fail the batch.
     older.write_bytes(b"not parquet")
     feed.deliver(arrow_table("plays", [play(2, 7, 2, minute=20 * 1_440, seconds=200)]))
-    stored = start().wait()
+    start().wait()
     older.write_bytes(intact)
-    assert stored.count() == 2
+    assert job.tables[0].read().count() == 2

@@ -48,7 +48,7 @@ def chains_to_root(nodes: DataFrame) -> DataFrame:
         continued = chains.join(chains.toDF("next", "rest", "after_rest"), "next", "left")
         longer = continued.selectExpr("node", "if(next IS NULL, chain, chain || rest) AS chain", "after_rest AS next")
         # A cycle shows as a repeated node, or as a null chain once its continuation has been dropped.
-        chains = materialize(longer.where(F.size(F.array_distinct("chain")) == F.size("chain")), "chains")
+        chains = materialize(longer.where(F.array_distinct("chain") == F.col("chain")), "chains")
     return chains.select("node", "chain")
 
 

@@ -2,11 +2,15 @@
 
 The curve is modelled as a chain of steps. The first leads from the starters of day 14 to those of
 day 70, and each further one from a depth to the next. Earlier seasons give the ratio for every kind
-of step, and a forecast multiplies the ratios along its season. Beyond the first step no ratio can
-exceed 1, so a forecast never rises with the depth.
+of step. A season that lost more starters than usual in its first two weeks is expected to lose more
+at later steps too. A forecast multiplies the ratios along its season. Beyond the first step no ratio
+can exceed 1, so a forecast never rises with the depth.
+
+The viewing is reduced to one row per season and position first, so the model's own work doesn't
+grow with the audience.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchthrough.functions.bitsets import distinct_episodes
@@ -19,38 +23,70 @@ from watchthrough.schema import DAYS, POSITION, PREMIERE, RELEASE, SEASON
 KNOWN_DAYS = 14
 FORECAST_DAYS = 70
 
-_PRIOR_USERS = 10
+# How many users' worth of weight the broader estimate has against a kind of step, and against one season.
+_STEP_PRIOR_USERS = 10
+_SEASON_PRIOR_USERS = 20
+
+# From this depth on, steps are alike until the season's last.
+_SETTLED_DEPTH = 5
+
 _SEASON = (*SEASON, "is_new")
 
 
 def survivorship_forecast(engagement: DataFrame, params: Params) -> DataFrame:
     """Forecast, with the day 14 and any known day 70 counts, for premieres from the cutoff on."""
+    steps = _steps(_curves(engagement, params)).withColumns({"usual": _usual_ratio(), "loss": _relative_early_loss()})
+    # Two weeks say only so much about later episodes, so the square root passes on half of the difference.
+    ratio = F.when(F.col("is_first"), F.col("usual")).otherwise(F.pow("usual", F.sqrt("loss")))
+    forecast = F.col("starters") * F.product(ratio).over(Window.partitionBy(*_SEASON).orderBy(POSITION))
+    return steps.where("is_new AND starters > 0").select(
+        *SEASON, POSITION, "day14_users", "day70_users", forecast.alias("forecast_users")
+    )
+
+
+def _steps(curves: DataFrame) -> DataFrame:
+    """Describe the step to each position, and how many users ``entered`` it and were ``kept`` where it ``teaches``."""
     chain = Window.partitionBy(*_SEASON).orderBy(POSITION)
     position = F.col(POSITION)
     # At one episode a week, the last ones are out just before day 70 or not at all. Whether a
     # release model keeps that pace is learned, not assumed.
     overdue_weeks = position - F.greatest("drop", F.lit(0)) - FORECAST_DAYS // 7
     teaches = ~F.col("is_new") & F.col("day70_users").isNotNull()
-    steps = _curves(engagement, params).withColumns(
+    return curves.withColumns(
         {
-            "stage": F.when(position == F.col("total"), 0).otherwise(F.least(position, F.lit(5))),
+            "is_first": position == 1,
+            # Rows that lost part of their season's name form a season of their own, with almost no depth.
+            "is_stray": F.concat(*SEASON).isNull(),
+            "stage": F.when(position == F.col("total"), 0).otherwise(F.least(position, F.lit(_SETTLED_DEPTH))),
             "timing": F.when(overdue_weeks > -3, F.struct("model", F.least(overdue_weeks, F.lit(0)))),
+            "starters": F.first("day14_users").over(chain),
+            "teaches": teaches,
             "entered": F.when(teaches, F.coalesce(F.lag("day70_users").over(chain), "day14_users")).otherwise(0),
             "kept": F.when(teaches, F.col("day70_users")).otherwise(0),
         }
     )
-    # Each finer kind of step is pulled towards the coarser one, which thus serves where it is rare.
+
+
+def _usual_ratio() -> Column:
+    """The ratio of the row's kind of step. Each finer kind is pulled towards the coarser one while it is rare."""
+    traits = ["is_first", "is_stray", "stage", "timing"]
     ratio = F.lit(1.0)
-    for kind in ([position == 1], [position == 1, "stage"], [position == 1, "stage", "timing"]):
-        peers = Window.partitionBy(*kind)
-        ratio = (F.sum("kept").over(peers) + ratio * _PRIOR_USERS) / (F.sum("entered").over(peers) + _PRIOR_USERS)
-    new_seasons = (
-        steps.withColumn("ratio", ratio).where("is_new").withColumn("starters", F.first("day14_users").over(chain))
-    )
-    forecast = F.col("starters") * F.product("ratio").over(chain)
-    return new_seasons.where("starters > 0").select(
-        *SEASON, POSITION, "day14_users", "day70_users", forecast.alias("forecast_users")
-    )
+    for used in range(1, len(traits) + 1):
+        kept, entered = (F.sum(name).over(Window.partitionBy(*traits[:used])) for name in ("kept", "entered"))
+        ratio = (kept + ratio * _STEP_PRIOR_USERS) / (entered + _STEP_PRIOR_USERS)
+    return ratio
+
+
+def _relative_early_loss() -> Column:
+    """The share of the season's starters without a second episode on day 14, as a multiple of the usual share."""
+    lost, is_second = F.col("starters") - F.col("day14_users"), F.col(POSITION) == 2
+
+    def in_earlier_seasons(users: Column) -> Column:
+        return F.sum(F.when(F.col("teaches") & is_second, users).otherwise(0)).over(Window.partitionBy("is_stray"))
+
+    usual = (in_earlier_seasons(lost) + 1) / (in_earlier_seasons(F.col("starters")) + 2)
+    own_lost = F.max(F.when(is_second, lost)).over(Window.partitionBy(*_SEASON))
+    return (own_lost + usual * _SEASON_PRIOR_USERS) / (F.col("starters") + _SEASON_PRIOR_USERS) / usual
 
 
 def _curves(engagement: DataFrame, params: Params) -> DataFrame:

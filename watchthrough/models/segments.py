@@ -11,7 +11,7 @@ from watchthrough.functions.relational import merge_alike
 from watchthrough.operators.engagement import engaged_episodes
 from watchthrough.params import Params
 from watchthrough.schema import SEASON
-from watchthrough.sources.workspace import materialize
+from watchthrough.sources.workspace import cached, materialize
 
 _AXES = ("ln(seasons_started)", "ln(mean_depth)", "finish_share")
 
@@ -32,14 +32,20 @@ def viewer_habits(engagement: DataFrame, params: Params) -> DataFrame:
     )
 
 
-def viewer_segments(engagement: DataFrame, params: Params, segments: int = 4, seed: int = 1) -> DataFrame:
-    """Add a k-means ``segment`` to each user's habits, with breadth and depth on a log scale and all standardised."""
+def viewer_segments(engagement: DataFrame, params: Params, segments: int = 4, starts: int = 3) -> DataFrame:
+    """Add a k-means ``segment`` to each user's habits, with breadth and depth on a log scale and all standardised.
+
+    Users with equal habits are fitted as one weighted point. A single fit can get stuck, so the
+    tightest of several ``starts`` is kept.
+    """
     habits = materialize(viewer_habits(engagement, params), "habits")
     moments = habits.selectExpr(*(f"array(avg({axis}), stddev_pop({axis}))" for axis in _AXES)).first()
     if not any(deviation for _, deviation in moments):
         return habits.withColumn("segment", F.lit(0).cast("long"))
     scaled = [(F.expr(axis) - mean) / (deviation or 1.0) for axis, (mean, deviation) in zip(_AXES, moments)]
     point = array_to_vector(F.array(*scaled))
-    kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, weightCol="viewers", predictionCol="segment")
-    model = kmeans.fit(merge_alike(habits).withColumn("features", point))
+    kmeans = KMeans(k=segments, maxIter=100, tol=0.01, weightCol="viewers", predictionCol="segment")
+    with cached(merge_alike(habits).withColumn("features", point)) as points:
+        fits = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(starts)]
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     return model.transform(habits.withColumn("features", point)).select(*habits.columns, F.col("segment").cast("long"))

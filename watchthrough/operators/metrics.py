@@ -1,6 +1,6 @@
 """The completion flags of a viewer at a position, and the counts and rates built from them."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +33,9 @@ FLAGS = {
     FINISHED_THIS: finished_sql("episode"),
     STARTED: "engaged_rows >= 1",
     SURVIVED: f"engaged_rows >= {POSITION}",
-    SEQUENTIAL: f"{FIRST} IS NOT NULL AND {engaged_up_to_sql('number_at_position')} = {POSITION}",
+    SEQUENTIAL: (
+        f"engaged_rows >= {POSITION} AND {FIRST} IS NOT NULL AND {engaged_up_to_sql('number_at_position')} = {POSITION}"
+    ),
     NEARLY_COMPLETE: f"engaged_rows >= {TOTAL} - 1",
     NEARLY_CAUGHT_UP: f"engaged_rows >= {AVAILABLE} - 1",
     COMPLETE: f"engaged_rows = {TOTAL}",
@@ -83,7 +85,7 @@ _RATE_NAMES = {FINISHERS: "episodic_completion_rate", SURVIVORS: "survivorship_x
 
 def viewer_flags(grid: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``keys`` of each pair of a viewer and a position, with the twelve flags as 0 or 1."""
-    return _with_flags(grid, FLAGS).selectExpr(*keys, *(f"if({flag}, 1L, 0L) AS {flag}" for flag in FLAGS))
+    return _with_targets(grid).selectExpr(*keys, *(f"if({test}, 1L, 0L) AS {flag}" for flag, test in FLAGS.items()))
 
 
 def counts_of(*flags: str) -> list[str]:
@@ -91,12 +93,18 @@ def counts_of(*flags: str) -> list[str]:
     return [name for name, count in COUNTS.items() if count.flag in flags]
 
 
-def count_viewers(grid: DataFrame, keys: Sequence[str], counts: Iterable[str], *others: Column) -> DataFrame:
+def count_viewers(grid: DataFrame, keys: Sequence[str], counts: Sequence[str], *others: Column) -> DataFrame:
     """Sum the grid's ``viewers`` into the named counts per ``keys``, after any ``others`` aggregates."""
-    needs = {name: _flags_of(name) for name in counts}
-    flagged = _with_flags(grid, sorted({flag for flags in needs.values() for flag in flags}))
-    sums = [F.expr(f"sum(if({' AND '.join(flags)}, viewers, 0)) AS {name}") for name, flags in needs.items()]
-    return flagged.groupBy(*keys).agg(*others, *sums)
+    # A population is tested once per row, and the flags counted within it only for its members.
+    populations = sorted({COUNTS[name].among or name for name in counts})
+    members = _with_targets(grid).selectExpr("*", *(f"{FLAGS[COUNTS[name].flag]} AS in_{name}" for name in populations))
+
+    def total(name: str) -> Column:
+        flag, among = COUNTS[name]
+        condition = f"in_{among} AND {FLAGS[flag]}" if among else f"in_{name}"
+        return F.expr(f"sum(if({condition}, viewers, 0)) AS {name}")
+
+    return members.groupBy(*keys).agg(*others, *map(total, counts))
 
 
 def completion_rates(counts: DataFrame) -> DataFrame:
@@ -115,16 +123,11 @@ def completion_rates(counts: DataFrame) -> DataFrame:
     )
 
 
-def _flags_of(name: str) -> list[str]:
-    flag, among = COUNTS[name]
-    return [flag] if among is None else [*_flags_of(among), flag]
-
-
-def _with_flags(grid: DataFrame, flags: Iterable[str]) -> DataFrame:
-    numbered = grid.selectExpr(
+def _with_targets(grid: DataFrame) -> DataFrame:
+    """Add the episode numbers that the flags count forward to from the first episode, without overflowing."""
+    return grid.selectExpr(
         "*",
         f"least({FIRST}, {_LARGEST_NUMBER} - ({POSITION} - 1)) + ({POSITION} - 1) AS number_at_position",
         f"try_add({FIRST}, {TOTAL} - 2) AS intended_penultimate",
         f"try_add({FIRST}, {TOTAL} - 1) AS intended_final",
     )
-    return numbered.selectExpr("*", *(f"{FLAGS[flag]} AS {flag}" for flag in flags))

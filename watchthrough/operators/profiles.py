@@ -128,15 +128,19 @@ def viewer_episode_arrays(engagement: DataFrame, params: Params) -> DataFrame:
 
 
 def _episode_blocks(engagement: DataFrame, params: Params, group: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """One row per user and group, with their ``blocks`` in ascending order."""
-    viewer = ["user_id", *group]
+    """One row per user and ``audience``, with their ``blocks`` in ascending order.
+
+    The audience is the group's columns as one struct, which Spark copies, hashes and compares in one piece.
+    """
+    viewer = ["user_id", "audience"]
     judged = {
         "episode": episode(),
         "engaged": is_engaged(params.min_threshold_mins),
         "finished": is_finished(params.finish_pct_threshold),
     }
     rows = engagement.withColumns(judged).selectExpr(
-        *viewer,
+        "user_id",
+        f"struct({', '.join(group)}) AS audience",
         "engaged",
         f"coalesce({_block_start('episode')}, 0) AS start",
         f"if(engaged, {_slot('episode')}, NULL) AS engaged_slot",
@@ -151,7 +155,7 @@ def _episode_blocks(engagement: DataFrame, params: Params, group: Sequence[str],
 
 def _combine(packed: DataFrame, fields: Sequence[str]) -> DataFrame:
     combined = (f"{_FIELDS[field].combined} AS {field}" for field in fields)
-    return packed.selectExpr("* EXCEPT (blocks)", "blocks.start AS block_starts", *combined)
+    return packed.selectExpr("audience.*", "* EXCEPT (audience, blocks)", "blocks.start AS block_starts", *combined)
 
 
 def _block_start(number: str) -> str:

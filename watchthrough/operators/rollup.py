@@ -29,12 +29,12 @@ TITLE = ("season_display_title", "series_display_title")
 COHORT = ("season_label", "series_name", "season_number", "cohort_days_since_premiere")
 CELL = (*COHORT, *SEGMENT, POSITION)
 
-# The published dimensions, in column order, and the grid column behind each.
+# The published dimensions, in column order, and the column behind each.
 DIMENSIONS = {
     "season_label": "season_display_title",
     PREMIERE_DATE: PREMIERE,
     "series_name": "series_display_title",
-    "season_number": "position_season_number",
+    "season_number": "season_number",
     "genre": "genre",
     "release_model": "release_model",
     "is_original_flag": "is_original",
@@ -55,9 +55,7 @@ DIMENSIONS = {
     "episode_title": "episode_title",
 }
 _COLUMNS = {**DIMENSIONS, "cohort_window_end_date": WINDOW_END, **{name: name for name in COUNTS}}
-_TYPES = {field.name: field.dataType for field in ENGAGEMENT} | dict.fromkeys(
-    ("position_season_number", "episode_title"), StringType()
-)
+_TYPES = {field.name: field.dataType for field in ENGAGEMENT} | {"episode_title": StringType()}
 ROLLUP_SCHEMA = StructType([StructField(name, _TYPES.get(source, LongType())) for name, source in _COLUMNS.items()])
 
 
@@ -69,23 +67,29 @@ def measured_positions(engagement: DataFrame, params: Params) -> DataFrame:
 
 def viewer_threshold_grid(positions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Pair each profile with the positions of its season and window."""
-    positions = positions.withColumns({"season_key": season_key(), "episode": episode()})
-    return profiles.withColumn("season_key", season_key()).join(
-        positions.withColumnRenamed("season_number", "position_season_number"), [*SEASON_MATCH, DAYS]
-    )
+    positions = positions.withColumns({"season_key": season_key(), "episode": episode()}).drop("season_number")
+    return profiles.withColumn("season_key", season_key()).join(positions, [*SEASON_MATCH, DAYS])
+
 
+def completion_counts(positions: DataFrame, patterns: DataFrame) -> DataFrame:
+    """All sixteen counts and the latest window end for each position and audience, in one pass.
 
-def completion_counts(grid: DataFrame) -> DataFrame:
-    """All sixteen counts and the latest window end for each combination of dimensions, in one pass."""
-    return count_viewers(grid, list(DIMENSIONS.values()), COUNTS, F.max(WINDOW_END).alias(WINDOW_END))
+    Each side packs its dimensions into a struct before the join, so the pairs are grouped by two values, not 22.
+    """
+    grid = viewer_threshold_grid(
+        positions.withColumn("position", F.struct("*")),
+        patterns.withColumn("audience", F.struct(PREMIERE, "cohort_week", *SEGMENT)),
+    )
+    counts = count_viewers(grid, ["position", "audience"], COUNTS, F.max(WINDOW_END).alias(WINDOW_END))
+    return counts.selectExpr("position.*", "audience.*", WINDOW_END, *COUNTS)
 
 
 def completion_rollup(engagement: DataFrame, params: Params) -> DataFrame:
     """The 39 published columns for every series and movie in the lookback range."""
     recent = lookback_scan(conform(engagement, ENGAGEMENT, "engagement"), params)
-    grid = viewer_threshold_grid(measured_positions(recent, params), viewing_patterns(recent, params))
-    published = completion_counts(grid).toDF(*ROLLUP_SCHEMA.names)
-    return published.withColumn("season_number", season_key())
+    counts = completion_counts(measured_positions(recent, params), viewing_patterns(recent, params))
+    published = (f"{source} AS {name}" for name, source in _COLUMNS.items())
+    return counts.withColumn("season_number", season_key()).selectExpr(*published)
 
 
 def rollup_of_titles(engagement: DataFrame, titles: DataFrame, params: Params) -> DataFrame:

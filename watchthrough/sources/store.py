@@ -32,6 +32,9 @@ log = logging.getLogger(__name__)
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A small write spends its time opening a file per partition, so it shouldn't be merged into one task.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -152,7 +155,8 @@ class StoredTable:
         if version.partition_by:
             # Rebalancing gives each partition few files, and spreads a huge one over many tasks.
             rows = rows.hint("rebalance", version.partition_by)
-        rows.write.parquet(self._data(write), partitionBy=version.partition_by)
+        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
+            rows.write.parquet(self._data(write), partitionBy=version.partition_by)
         successor = _Version(
             version.number + 1,
             version.columns,

@@ -23,9 +23,10 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Spark asks for this before a stateful step may read an updating aggregate, because that step
-    # sees each revision as a new row. Here aggregates only pass on facts that stay true, and each
-    # fact is either passed on once or read by a step that ignores repeats.
+    # Spark asks for this before a stateful step may read an updating aggregate, for two reasons. The
+    # step could drop revisions as late, which cannot happen without a watermark. And it sees each
+    # revision as a new row; but here aggregates only pass on facts that stay true, and each fact is
+    # either passed on once or read by a step that ignores repeats.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
