@@ -1,4 +1,4 @@
-"""Analyses of plays, repeats and rollup cells on cases small enough to work out by hand."""
+"""Analyses and audits on cases small enough to work out by hand."""
 
 from dataclasses import replace
 from datetime import date, timedelta
@@ -6,12 +6,14 @@ from datetime import date, timedelta
 import pytest
 
 from tests.support import NOON, PARAMS, engagement, play, season_episodes, table, values, viewing
+from watchthrough.operators.audits import title_rule_audit
 from watchthrough.operators.households import household_survivorship, user_households
 from watchthrough.operators.pacing import completion_by_day, release_lag_audience
 from watchthrough.operators.playback import unique_coverage_finish, within_episode_retention
-from watchthrough.operators.progress import repeated_row_impact
+from watchthrough.operators.progress import repeated_row_impact, stalled_viewers
 from watchthrough.operators.report import rollup_cell_audit
 from watchthrough.operators.rollup import completion_rollup
+from watchthrough.operators.snapshots import snapshot_delivery_audit
 from watchthrough.operators.subscriptions import play_plan_attribution, signups_by_season
 
 DAY = 1_440
@@ -108,3 +110,31 @@ def test_misleading_rollup_cells_are_counted_by_kind(spark):
     audit = rollup_cell_audit(completion_rollup(engagement(spark, rows), PARAMS))
     kinds = ["repeated_cells", "unnamed_cells", "overfinished_cells", "rising_cells"]
     assert values(audit, "cells", *kinds) == [(8, 2, 4, 1, 1)]
+
+
+def test_only_users_who_are_behind_and_made_no_progress_are_stalled(spark):
+    by_window = {1: ([1], [1]), 2: ([1], [1, 2]), 3: ([1, 2, 3], [1, 2, 3]), 4: ([], [1]), 5: ([1, 2], [])}
+    rows = [
+        viewing(user, episode, days_since_premiere=days)
+        for user, windows in by_window.items()
+        for days, numbers in zip((14, 21), windows)
+        for episode in numbers
+    ]
+    assert values(stalled_viewers(engagement(spark, rows), PARAMS), "user_id", "episodes_behind") == [(1, 2), (5, 1)]
+
+
+def test_a_window_is_due_on_the_day_after_it_ends(spark):
+    rows = [viewing(1, 1, days_since_premiere=7), viewing(2, 1, days_since_premiere=7), viewing(1, 1)]
+    audit = snapshot_delivery_audit(engagement(spark, rows), run_date=date(2024, 1, 22))
+    statuses = values(audit, "days_since_premiere", "status", "rows_short")
+    assert statuses == [(7, "delivered", 0), (14, "missing", 2), (21, "short", 1)]
+
+
+def test_a_misspelt_rule_names_the_title_that_was_probably_meant(spark):
+    listed = [("Show S1", "no_binge_cap"), *[("Show S1", "use_air_date")] * 2, ("show s1 ", "use_air_date")]
+    rules = table(spark, "title_rules", [{"season_display_title": title, "rule_name": rule} for title, rule in listed])
+    assert values(title_rule_audit(engagement(spark, [viewing(1, 1), viewing(1, "Special")]), rules)) == [
+        ("Show S1", "no_binge_cap", 1, 2, 0, None),
+        ("Show S1", "use_air_date", 2, 2, 1, None),
+        ("show s1 ", "use_air_date", 1, 0, 0, "Show S1"),
+    ]

@@ -108,11 +108,20 @@ def test_a_query_by_name_with_and_without_parameters(run, tmp_path):
         run("query survivorshp --data @ --target @nothing")
 
 
-def test_a_table_of_the_wrong_kind_ends_the_process_with_a_plain_message(spark, tmp_path):
+@pytest.mark.parametrize(
+    "source, target, message",
+    [
+        ("plays.parquet", "deduped", "plays.parquet: season_display_title is missing"),
+        ("nowhere", "deduped", "Path does not exist"),
+        ("episode_engagement.parquet", "", "not a stored table"),
+    ],
+)
+def test_a_wrong_path_ends_the_process_with_a_plain_message(spark, tmp_path, source, target, message):
     folder = write_tables(tmp_path)
-    with pytest.raises(SystemExit, match="plays.parquet: season_display_title is missing"):
-        cli.main(["dedupe", "--source", f"{folder}/plays.parquet", "--target", f"{folder}/deduped"], spark)
-    assert not (tmp_path / "deduped").exists()
+    before = set(tmp_path.iterdir())
+    with pytest.raises(SystemExit, match=message):
+        cli.main(["dedupe", "--source", f"{folder}/{source}", "--target", f"{folder}/{target}"], spark)
+    assert set(tmp_path.iterdir()) == before
 
 
 def test_the_documented_queries_are_the_real_ones():

@@ -35,26 +35,21 @@ def crowd(spark, users: range, **others):
 
 
 def test_segment_reach(spark, data_dir):
-    sql = f"""SELECT grouping(genre, platform_group, plan_tier) AS subtotal_level, genre, platform_group, plan_tier,
-        count(DISTINCT user_id) AS users FROM ({statement("recent_rows")}) WHERE engaged AND user_id IS NOT NULL
-        GROUP BY CUBE (genre, platform_group, plan_tier)"""
+    sql = statement("exact_segment_reach")
     keys = ["subtotal_level", "genre", "platform_group", "plan_tier"]
     rows = beside_exact(spark, data_dir, "approx_segment_reach", sql, keys)
     assert (abs(rows.approx_users - rows.users) <= np.maximum(0.05 * rows.users, 3)).all()
 
 
 def test_rolling_reach(spark, data_dir):
-    sql = f"""SELECT season_id, started_at::DATE + later::INTEGER AS reach_date, count(*) AS plays,
-        count(DISTINCT user_id) AS users FROM ({statement("usable_plays")}), range(28) r(later)
-        WHERE watch_seconds >= 120 GROUP BY ALL"""
+    sql = statement("exact_rolling_reach")
     rows = beside_exact(spark, data_dir, "approx_rolling_reach", sql, ["season_id", "reach_date"])
     assert (rows.play_count == rows.plays).all()
     assert (abs(rows.approx_users - rows.users) <= np.maximum(0.05 * rows.users, 3)).all()
 
 
 def test_watch_share_quantiles(spark, data_dir):
-    sql = f"""SELECT season.*, episode_number, days_since_premiere, list(minutes / runtime) AS shares
-        FROM ({statement("recent_rows")}) WHERE minutes >= 0 AND isfinite(minutes) AND isfinite(runtime) GROUP BY ALL"""
+    sql = statement("watch_shares")
     rows = beside_exact(spark, data_dir, "approx_watch_share_quantiles", sql, [*SEASON, "episode_number", DAYS])
     for row in rows.itertuples():
         assert row.source_rows == len(row.shares)
@@ -64,8 +59,7 @@ def test_watch_share_quantiles(spark, data_dir):
 
 
 def test_audience_overlap(spark, data_dir):
-    sql = f"""SELECT season_display_title AS title, list(DISTINCT user_id) AS users FROM ({statement("parsed_rows")})
-        WHERE engaged AND user_id IS NOT NULL AND title IS NOT NULL GROUP BY ALL"""
+    sql = statement("title_audiences")
     audiences = {row["title"]: set(row["users"]) for row in run_sql(data_dir, sql).to_pylist()}
     rows = values(QUERIES["approx_audience_overlap"](spark, data_dir))
     assert [row[:2] for row in rows] == list(combinations(sorted(audiences), 2))
@@ -105,25 +99,17 @@ def test_the_panel_is_a_stable_tenth_of_the_users(spark):
 
 
 def test_panel_survivorship(spark, data_dir):
-    depths = f"""SELECT season, days_since_premiere, user_id, count(DISTINCT episode) AS depth
-        FROM ({statement("engaged_rows")}) GROUP BY ALL"""
-    members = values(estimates.panel_rows(spark.read.parquet(f"{data_dir}/episode_engagement.parquet")), "user_id")
-    sql = f"""SELECT season.*, days_since_premiere, threshold_episode_n, count(*) AS users,
-        count(*) FILTER (user_id IN {sorted(set(members))}) AS members
-        FROM (SELECT *, unnest(generate_series(1, depth)) AS threshold_episode_n FROM ({depths})) GROUP BY ALL"""
+    members = set(values(estimates.panel_rows(spark.read.parquet(f"{data_dir}/episode_engagement.parquet")), "user_id"))
+    sql = statement("surviving_users")
     estimated = QUERIES["panel_survivorship"](spark, data_dir).toArrow().to_pandas()
     rows = run_sql(data_dir, sql).to_pandas().merge(estimated, "outer", on=[*SEASON, DAYS, POSITION])
     assert len(estimated) > 0
-    assert (rows.panel_users.fillna(0) == rows.members).all()
+    assert list(rows.panel_users.fillna(0)) == [len(members.intersection(users)) for users in rows.user_ids]
     assert (abs(rows.estimated_users.fillna(0) - rows.users) <= 40 + 15 * np.sqrt(rows.users)).all()
 
 
 def test_finale_reach_probability(spark, data_dir):
-    sql = f"""SELECT season_id, finale, list(episode ORDER BY started_at, play_id) AS played
-        FROM ({statement("usable_plays")})
-        JOIN (SELECT season_id, max(episode) AS finale FROM ({statement("listed_episodes")}) GROUP BY ALL)
-          USING (season_id)
-        WHERE episode IS NOT NULL GROUP BY season_id, finale, user_id"""
+    sql = statement("episode_paths")
     visits, moves, finales = Counter(), defaultdict(Counter), set()
     for row in run_sql(data_dir, sql).to_pylist():
         path = [(row["season_id"], episode) for episode, _ in groupby(row["played"])]

@@ -22,20 +22,6 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def depths_sql(early_days: int) -> str:
-    """Each user's depth in a recent season at an early day and at day 70, with the season's total as of that day."""
-    return f"""WITH rows AS ({statement("recent_rows")})
-        SELECT season, user_id, total, count(DISTINCT episode) FILTER (days_since_premiere = {early_days}) AS early,
-          if(has_outcome, count(DISTINCT episode) FILTER (days_since_premiere = 70), NULL) AS late
-        FROM (
-          SELECT *, bool_or(days_since_premiere = 70) OVER (PARTITION BY season) AS has_outcome,
-            max(intended_total) FILTER (days_since_premiere = {early_days}) OVER (PARTITION BY season) AS total
-          FROM rows
-        )
-        WHERE engaged AND user_id IS NOT NULL
-        GROUP BY season, user_id, total, has_outcome"""
-
-
 def known_at(spark, data_dir: str, days: int):
     """The source without the windows of recent premieres that lie past ``days``."""
     source = Tables(spark, data_dir).read("episode_engagement")
@@ -44,8 +30,7 @@ def known_at(spark, data_dir: str, days: int):
 
 def test_propensity_examples_and_labels(spark, data_dir):
     scored = predictions.completion_propensity(spark, data_dir)
-    sql = f"""SELECT season.*, user_id, early AS first_week_depth, (late >= total - 1)::BIGINT AS completed
-        FROM ({depths_sql(7)}) WHERE early > 0 AND total > 2"""
+    sql = statement("first_week_outcomes")
     assert_same_rows(scored.drop("completion_probability"), run_sql(data_dir, sql))
     assert all(0 <= probability <= 1 for probability in values(scored, "completion_probability"))
 
@@ -74,12 +59,7 @@ def test_without_earlier_premieres_the_propensity_is_even(spark):
 
 def test_forecast_rows_and_shape(spark, data_dir):
     curves = predictions.survivorship_forecast(spark, data_dir).toArrow()
-    sql = f"""SELECT season.*, threshold_episode_n, count(*) FILTER (early >= threshold_episode_n) AS day14_users,
-          sum((late >= threshold_episode_n)::INTEGER)::BIGINT AS day70_users
-        FROM (
-          SELECT *, unnest(generate_series(1, total)) AS threshold_episode_n FROM ({depths_sql(14)}) WHERE total > 1
-        )
-        GROUP BY season, threshold_episode_n HAVING max(early) > 0"""
+    sql = statement("observed_survivorship")
     assert_same_rows(curves.drop_columns("forecast_users"), run_sql(data_dir, sql))
     for _, curve in curves.to_pandas().sort_values(POSITION).groupby(list(SEASON), dropna=False):
         assert curve.forecast_users.is_monotonic_decreasing and curve.forecast_users.min() >= 0
@@ -104,12 +84,7 @@ def test_rows_that_lost_their_season_name_do_not_spoil_the_forecast(spark, sampl
 
 def test_segments_are_compact_clusters_of_the_users_habits(spark, data_dir):
     users = predictions.viewer_segments(spark, data_dir).toArrow()
-    sql = f"""SELECT user_id, count(DISTINCT season) AS seasons_started, count(*) / seasons_started AS mean_depth,
-          avg(done::INTEGER) AS finish_share
-        FROM (
-          SELECT user_id, season, episode, bool_or(finished) AS done FROM ({statement("engaged_rows")}) GROUP BY ALL
-        )
-        GROUP BY user_id"""
+    sql = statement("viewer_habits")
     assert_same_rows(users.drop_columns("segment"), run_sql(data_dir, sql))
 
     points = np.column_stack([np.log(users["seasons_started"]), np.log(users["mean_depth"]), users["finish_share"]])
@@ -126,8 +101,7 @@ def test_users_who_are_all_alike_form_one_segment(spark):
 
 
 def test_recommendations_are_new_ordered_and_better_than_popularity(spark, data_dir):
-    sql = f"""SELECT user_id, list_sort(list(DISTINCT season_display_title)) AS titles FROM ({statement("parsed_rows")})
-        WHERE engaged AND user_id IS NOT NULL AND season_display_title IS NOT NULL GROUP BY ALL"""
+    sql = statement("user_histories")
     training = {row["user_id"]: row["titles"] for row in run_sql(data_dir, sql).to_pylist()}
     held_out = {user: titles.pop(user % len(titles)) for user, titles in training.items() if len(titles) >= 3}
     audience = Counter(title for titles in training.values() for title in titles)

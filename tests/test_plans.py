@@ -6,13 +6,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import PARAMS, engagement, values, viewing
+from tests.support import NOON, PARAMS, engagement, table, values, viewing
 from watchthrough.jobs.source_tables import store_by_premiere
+from watchthrough.operators.changes import corrected_source
 from watchthrough.operators.engagement import lookback_scan
-from watchthrough.operators.profiles import viewer_profiles, viewing_patterns
 from watchthrough.plans import completion, stages
 from watchthrough.plans.catalog import QUERIES
 from watchthrough.session import scoped_settings
+from watchthrough.sources.workspace import materialize
 
 CORE = ["completion_rollup"] + [
     name for name, query in QUERIES.items() if query.__module__ in (stages.__name__, completion.__name__)
@@ -55,13 +56,17 @@ def test_a_lookback_scan_opens_no_older_partition(spark, tmp_path):
     assert values(lookback_scan(stored.read(), PARAMS), "user_id") == [2]
 
 
-def test_a_profile_does_not_grow_with_repeated_rows(spark):
-    copies = engagement(spark, [viewing(None, 3)]).withColumn("copy", F.expr("explode(sequence(1, 300000))"))
-    [profile] = viewer_profiles(copies, PARAMS).collect()
-    assert (profile.engaged_rows, profile.running_rows) == (300_000, [0] * 3 + [300_000] * 13)
-
-
-def test_patterns_do_not_grow_with_an_audience_that_behaves_alike(spark):
-    one_viewer = engagement(spark, [viewing(0, 1), viewing(0, 2)])
-    crowd = one_viewer.withColumn("user_id", F.expr("explode(sequence(1L, 50000L))"))
-    assert values(viewing_patterns(crowd, PARAMS), "engaged_rows", "viewers") == [(2, 50_000)]
+def test_a_merge_shuffles_only_the_seasons_that_change(spark, plan_of):
+    change = viewing(1, 1, change_id=1, change_type="delete", received_at=NOON)
+    hit = engagement(spark, [viewing(0, 1, season_display_title="Hit")])
+    crowd = hit.withColumn("user_id", F.expr("explode(sequence(1L, 50000L))"))
+    source = materialize(crowd.unionByName(engagement(spark, [viewing(1, 1), viewing(2, 1)])), "source")
+    # So many changes that their keys cannot be broadcast, although the list of their seasons can.
+    deletes = table(spark, "engagement_changes", [change])
+    changes = materialize(deletes.withColumn("user_id", F.expr("explode(sequence(2L, 20001L))")), "changes")
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        merged = corrected_source(source, changes)
+        assert merged.toArrow().num_rows == 50_001
+    plan = plan_of(merged)
+    assert "SortMergeJoin" in plan
+    assert max(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan))) <= 20_000

@@ -72,6 +72,18 @@ def test_a_catch_up_resumes_with_the_run_that_failed(spark, source, tmp_path):
         catch_up(source, str(tmp_path), [date(2024, 3, 1)], PARAMS)
 
 
+def test_refreshes_and_catch_ups_take_turns_on_one_table(spark, source, tmp_path):
+    plain, stamped = str(tmp_path / "plain"), str(tmp_path / "stamped")
+    refresh_rollup(source, plain, EARLIER)
+    # Only the earlier run covers the old film, so doing that run again would fail.
+    stored = catch_up(failing_on(source, "old"), plain, [EARLIER.run_date, PARAMS.run_date], PARAMS)
+    assert (len(stored.columns()), stored.progress()) == (39, ["2024-03-01", "2024-04-15"])
+
+    catch_up(source, stamped, [EARLIER.run_date], PARAMS)
+    rows = values(refresh_rollup(source, stamped, PARAMS).read(), "season_label", "refreshed_on")
+    assert rows == [("gone", PARAMS.run_date), ("kept", PARAMS.run_date), ("old", EARLIER.run_date)]
+
+
 def test_changes_restate_only_their_titles_within_the_lookback(spark, source, tmp_path):
     untouched = files_of(refresh_rollup(source, str(tmp_path), EARLIER), "2024-01-01")
     corrections = [

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from watchthrough.commands import COMMANDS, INPUTS, PLAY_STREAMS, Run
@@ -17,6 +18,8 @@ from watchthrough.sources.workspace import working_space
 
 log = logging.getLogger(__name__)
 
+_PATH_ERRORS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS", "UNABLE_TO_INFER_SCHEMA")
+
 # The arguments that a command can ask for, besides its input tables and the parameters.
 _ARGUMENTS = {
     "--target": {"required": True, "help": "where the result goes"},
@@ -36,7 +39,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("watchthrough").setLevel(logging.INFO)
     try:
         run_command(argv, spark)
-    except (SchemaError, FileNotFoundError) as error:
+    except (SchemaError, FileNotFoundError, FileExistsError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() not in _PATH_ERRORS:
+            raise
         raise SystemExit(f"watchthrough: error: {error}") from error
 
 

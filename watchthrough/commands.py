@@ -14,7 +14,6 @@ from watchthrough import schema
 from watchthrough.jobs import refresh, source_tables
 from watchthrough.models import propensity
 from watchthrough.operators.report import REPORT_POSITION, ordered_report
-from watchthrough.operators.rollup import completion_rollup
 from watchthrough.params import Params
 from watchthrough.sources.csv_files import write_ordered_csv
 from watchthrough.sources.store import StoredTable, store
@@ -87,7 +86,7 @@ class Command(NamedTuple):
 
 def _rollup(run: Run) -> None:
     """Compute the completion rollup and make it the whole target."""
-    refresh.rollup_table(run.spark, run.target).overwrite(completion_rollup(run.read("source"), run.params))
+    refresh.rebuild_rollup(run.read("source"), run.target, run.params)
 
 
 def _refresh(run: Run) -> None:

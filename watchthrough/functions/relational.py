@@ -43,7 +43,6 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def spread_if_narrow(scanned: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan with fewer splits than there are cores, ahead of costly work per row. A large one stays put."""
-    has_idle_cores = scanned.rdd.getNumPartitions() < scanned.sparkSession.sparkContext.defaultParallelism
-    return spread(scanned, *keys) if has_idle_cores else scanned
+def is_small_scan(scanned: DataFrame) -> bool:
+    """Whether a scan has at most one split per core, so that shuffling all of it is cheap."""
+    return scanned.rdd.getNumPartitions() <= scanned.sparkSession.sparkContext.defaultParallelism

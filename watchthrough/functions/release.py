@@ -36,9 +36,9 @@ def is_series() -> Column:
     return intended_total() > 1
 
 
-def is_movie(total: str = "episodes_intended_total") -> Column:
+def is_movie() -> Column:
     """Whether the intended total is 0 or blank, which is how the catalogue marks a film."""
-    return (whole_number(total) == 0) | is_blank(total)
+    return (intended_total() == 0) | is_blank("episodes_intended_total")
 
 
 def is_listed(titles: Sequence[str]) -> Column:

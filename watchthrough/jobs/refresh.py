@@ -18,6 +18,8 @@ from watchthrough.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+REFRESHED_ON = "refreshed_on"
+
 
 def rollup_table(spark: SparkSession, target: str) -> StoredTable:
     """The stored rollup. It is partitioned by premiere, so a refresh never touches older history."""
@@ -29,31 +31,40 @@ def closed_windows(engagement: DataFrame, run_date: date) -> DataFrame:
     return engagement.where(F.col(WINDOW_END) < F.lit(run_date))
 
 
-def refresh_rollup(engagement: DataFrame, target: str, params: Params) -> StoredTable:
-    """Replace every stored row from the cutoff on, including premieres that have left the source."""
+def rebuild_rollup(engagement: DataFrame, target: str, params: Params) -> StoredTable:
+    """Make the rollup of the lookback range the whole table, forgetting older premieres and earlier runs."""
     table = rollup_table(engagement.sparkSession, target)
-    log.info("refreshing premieres from %s on", params.cutoff)
-    table.replace(completion_rollup(engagement, params), where=_in_range(params))
+    rollup = _stamped(table, completion_rollup(engagement, params), params)
+    table.overwrite(rollup, progress=[params.run_date.isoformat()])
+    return table
+
+
+def refresh_rollup(engagement: DataFrame, target: str, params: Params, stamp: bool = False) -> StoredTable:
+    """Replace every stored row from the cutoff on, including premieres that have left the source.
+
+    The run date is recorded in the same step that stores the rows. With ``stamp``, a new table also
+    gets a ``refreshed_on`` column, which every later job fills with its run date.
+    """
+    table = rollup_table(engagement.sparkSession, target)
+    log.info("run of %s: refreshing premieres from %s on", params.run_date, params.cutoff)
+    rollup = _stamped(table, completion_rollup(engagement, params), params, stamp)
+    runs = sorted({*table.progress(default=[]), params.run_date.isoformat()})
+    table.replace(rollup, where=_in_range(params), progress=runs)
     return table
 
 
 def catch_up(engagement: DataFrame, target: str, run_dates: Iterable[date], params: Params) -> StoredTable:
     """Do the refreshes due on ``run_dates`` in date order, each from the rows that existed then.
 
-    Rows carry their run's date as ``refreshed_on``. A run is recorded in the same step that stores
-    its rows, so a restart skips exactly the finished runs.
+    Runs that the table has recorded are skipped, so a restart resumes with the one that was interrupted.
     """
     table = rollup_table(engagement.sparkSession, target)
-    finished = [date.fromisoformat(day) for day in table.progress(default=[])]
-    for run_date in sorted(set(run_dates) - set(finished)):
-        if finished and run_date < finished[-1]:
-            raise ValueError(f"a run for {run_date} would overwrite the newer rows of {finished[-1]}")
-        finished.append(run_date)
-        run = replace(params, run_date=run_date)
-        log.info("run of %s: refreshing premieres from %s on", run_date, run.cutoff)
-        rollup = completion_rollup(closed_windows(engagement, run_date), run)
-        stamped = rollup.withColumn("refreshed_on", F.lit(run_date))
-        table.replace(stamped, where=_in_range(run), progress=[day.isoformat() for day in finished])
+    finished = {date.fromisoformat(day) for day in table.progress(default=[])}
+    due = sorted(set(run_dates) - finished)
+    if due and finished and due[0] < max(finished):
+        raise ValueError(f"a run for {due[0]} would overwrite the newer rows of {max(finished)}")
+    for run_date in due:
+        refresh_rollup(closed_windows(engagement, run_date), target, replace(params, run_date=run_date), stamp=True)
     return table
 
 
@@ -79,8 +90,14 @@ def corrected_rows(engagement: DataFrame, changes: DataFrame, titles: DataFrame,
 
 def replace_titles(table: StoredTable, titles: DataFrame, rollup: DataFrame, params: Params) -> None:
     """Swap the stored rows of ``titles`` from the cutoff on for ``rollup``."""
-    table.replace(rollup, where=_in_range(params), keys=titles.toDF("season_label", "series_name"))
+    keys = titles.toDF("season_label", "series_name")
+    table.replace(_stamped(table, rollup, params), where=_in_range(params), keys=keys)
 
 
 def _in_range(params: Params) -> Column:
     return F.col(PREMIERE_DATE) >= F.lit(params.cutoff)
+
+
+def _stamped(table: StoredTable, rollup: DataFrame, params: Params, stamp_new_table: bool = False) -> DataFrame:
+    has_column = REFRESHED_ON in table.columns() if table.exists() else stamp_new_table
+    return rollup.withColumn(REFRESHED_ON, F.lit(params.run_date)) if has_column else rollup

@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchthrough.functions.relational import spread_if_narrow
-from watchthrough.operators.changes import merge_changes
+from watchthrough.functions.relational import is_small_scan, spread
+from watchthrough.operators.changes import corrected_source
 from watchthrough.operators.cleaning import dedupe_engagement, split_by_faults
 from watchthrough.operators.snapshots import engagement_snapshots
 from watchthrough.schema import CHANGES, ENGAGEMENT, EXPORT_LINES, PREMIERE, WINDOW_END, conform
@@ -24,13 +24,17 @@ class Screened(NamedTuple):
 
 
 def store_by_premiere(engagement: DataFrame, target: str) -> StoredTable:
-    """Store the source partitioned by premiere, so that a lookback scan opens no older file."""
-    return store(conform(engagement, ENGAGEMENT, "engagement"), target, partition_by=PREMIERE)
+    """Store the source partitioned by premiere, so that a lookback scan opens no older file.
+
+    A large source is not shuffled: each of its splits is big enough to make files of its own.
+    """
+    rows = conform(engagement, ENGAGEMENT, "engagement")
+    return store(rows, target, partition_by=PREMIERE, rebalance=is_small_scan(rows))
 
 
 def store_merged(engagement: DataFrame, changes: DataFrame, target: str) -> StoredTable:
     """Store the source with its late upserts and deletes applied."""
-    merged = merge_changes(conform(engagement, ENGAGEMENT, "engagement"), conform(changes, CHANGES, "changes"))
+    merged = corrected_source(conform(engagement, ENGAGEMENT, "engagement"), conform(changes, CHANGES, "changes"))
     return store(merged, target)
 
 
@@ -52,7 +56,10 @@ def load_exports(lines: DataFrame, folder: str) -> Screened:
     """
     spark = lines.sparkSession
     tables = Screened(StoredTable(spark, f"{folder}/engagement"), StoredTable(spark, f"{folder}/quarantine"))
-    fresh = spread_if_narrow(conform(lines, EXPORT_LINES, "export lines"), "line_id")
+    fresh = conform(lines, EXPORT_LINES, "export lines")
+    if is_small_scan(fresh):
+        # Parsing costs far more than reading, so even one small file should use every core.
+        fresh = spread(fresh, "line_id")
     for table in tables:
         if table.exists():
             fresh = fresh.join(table.read().select("line_id"), "line_id", "left_anti")
@@ -72,7 +79,7 @@ def build_snapshots(
     run_date: date,
 ) -> StoredTable:
     """Store engagement snapshots built from plays, replacing every window that ended before ``run_date``."""
-    table = StoredTable(plays.sparkSession, target, partition_by=PREMIERE)
+    table = StoredTable(plays.sparkSession, target, partition_by=PREMIERE, rebalance=False)
     snapshots = engagement_snapshots(plays, episodes, seasons, subscription_events, run_date)
     table.replace(snapshots, where=F.col(WINDOW_END) < F.lit(run_date))
     return table

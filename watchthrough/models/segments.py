@@ -1,5 +1,7 @@
 """Kinds of users, such as samplers and completers, learned from breadth, depth and finishing."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -45,7 +47,7 @@ def viewer_segments(engagement: DataFrame, params: Params, segments: int = 4, st
     scaled = [(F.expr(axis) - mean) / (deviation or 1.0) for axis, (mean, deviation) in zip(_AXES, moments)]
     point = array_to_vector(F.array(*scaled))
     kmeans = KMeans(k=segments, maxIter=100, tol=0.01, weightCol="viewers", predictionCol="segment")
-    with cached(merge_alike(habits).withColumn("features", point)) as points:
-        fits = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(starts)]
+    with cached(merge_alike(habits).withColumn("features", point)) as points, ThreadPoolExecutor() as pool:
+        fits = list(pool.map(lambda seed: kmeans.fit(points, {kmeans.seed: seed}), range(starts)))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     return model.transform(habits.withColumn("features", point)).select(*habits.columns, F.col("segment").cast("long"))

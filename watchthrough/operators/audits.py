@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from watchthrough.functions.measures import is_engaged
 from watchthrough.functions.relational import join_null_safe, sum_if
-from watchthrough.functions.release import adjusted_total, episode, is_movie, is_series, release_date
+from watchthrough.functions.release import adjusted_total, episode, is_movie, is_series, is_split_binge, release_date
 from watchthrough.params import Params
-from watchthrough.schema import DAYS, PREMIERE, RELEASE, SEASON, WINDOW_END
+from watchthrough.schema import DAYS, NO_BINGE_CAP, PREMIERE, RELEASE, SEASON, USE_AIR_DATE, WINDOW_END
 
 SEASON_ATTRIBUTES = ("genre", "is_original", *RELEASE, PREMIERE)
 WINDOW_ATTRIBUTES = ("cohort_week", WINDOW_END)
@@ -101,3 +101,31 @@ def catalog_availability_gap(
             F.count_if(F.col("released") & ~F.array_contains("seen", number)).alias("unseen_episodes"),
         )
     )
+
+
+def title_rule_audit(engagement: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each hand-kept rule with the rows it can act on, since a misspelt or outdated one fails silently.
+
+    An exemption from the binge cap applies to rows of a split binge release, and dating by air date
+    to rows that have one. ``similar_title`` is a watched title that differs only in case or outer spaces.
+    """
+    title = "season_display_title"
+    loose_title = F.lower(F.trim(title)).alias("loose_title")
+    watched = engagement.groupBy(title).agg(
+        F.count("*").alias("rows"),
+        F.count_if(is_split_binge()).alias(NO_BINGE_CAP),
+        F.count("episode_air_dt").alias(USE_AIR_DATE),
+    )
+    listed = rules.groupBy(title, "rule_name", loose_title).agg(F.count("*").alias("listings"))
+    exact = F.col("watched_title") == F.col(title)
+    applicable = F.coalesce(*(F.when(F.col("rule_name") == rule, F.col(rule)) for rule in (NO_BINGE_CAP, USE_AIR_DATE)))
+    return (
+        listed.join(watched.select("*", loose_title).withColumnRenamed(title, "watched_title"), "loose_title", "left")
+        .withColumn("applicable", F.zeroifnull(applicable))
+        .groupBy(title, "rule_name", "listings")
+        .agg(
+            sum_if(exact, "rows").alias("source_rows"),
+            sum_if(exact, "applicable").alias("applicable_rows"),
+            F.min(F.when(~exact, F.col("watched_title"))).alias("similar_title"),
+        )
+    )

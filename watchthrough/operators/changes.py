@@ -9,6 +9,7 @@ from watchthrough.functions.relational import join_null_safe
 from watchthrough.operators.metrics import COUNTS
 from watchthrough.operators.rollup import CELL, TITLE
 from watchthrough.schema import ENGAGEMENT, GRAIN, PREMIERE, SEASON
+from watchthrough.sources.workspace import materialize
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -28,6 +29,13 @@ def merge_changes(engagement: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(upserts.drop("change_type"))
 
 
+def corrected_source(engagement: DataFrame, changes: DataFrame) -> DataFrame:
+    """``merge_changes`` for a whole table. Seasons without a change bypass the join, so they are never shuffled."""
+    seasons = materialize(_applicable(changes).select(*SEASON).distinct(), "changed-seasons")
+    merged = merge_changes(join_null_safe(engagement, seasons, SEASON, "left_semi"), changes)
+    return join_null_safe(engagement, seasons, SEASON, "left_anti").unionByName(merged)
+
+
 def touched_titles(changes: DataFrame) -> DataFrame:
     """The season and series titles whose rollup rows the changes can alter."""
     return _applicable(changes).select(*TITLE).dropna().distinct()

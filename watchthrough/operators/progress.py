@@ -8,7 +8,7 @@ from watchthrough.functions.cooccurrence import co_occurrences
 from watchthrough.functions.measures import is_engaged, is_finished
 from watchthrough.functions.relational import join_null_safe, merge_alike, sum_if
 from watchthrough.functions.release import episode
-from watchthrough.operators.availability import TOTAL, season_lengths, with_season_length
+from watchthrough.operators.availability import AVAILABLE, TOTAL, season_lengths, series_windows, with_season_length
 from watchthrough.operators.engagement import engaged_episodes
 from watchthrough.params import Params
 from watchthrough.schema import DAYS, SEASON, SEGMENT, VIEWER
@@ -47,6 +47,33 @@ def user_season_progress(engagement: DataFrame, params: Params) -> DataFrame:
     )
 
 
+def stalled_viewers(engagement: DataFrame, params: Params) -> DataFrame:
+    """Users who have available episodes left, but added none between their season's last two windows."""
+    by_age = Window.partitionBy(*SEASON).orderBy(DAYS)
+    last_two = (
+        series_windows(engagement.where(F.col(DAYS).isNotNull()), params)
+        .withColumns({"previous_days": F.lag(DAYS).over(by_age), "next_days": F.lead(DAYS).over(by_age)})
+        .where("previous_days IS NOT NULL AND next_days IS NULL")
+        .select(*SEASON, AVAILABLE, "previous_days", F.col(DAYS).alias("latest_days"))
+    )
+    rows = join_null_safe(engaged_episodes(engagement, params), materialize(last_two, "last-windows"), SEASON)
+    user = ["user_id", *SEASON, "latest_days", AVAILABLE]
+    previous, latest = F.col(DAYS) == F.col("previous_days"), F.col(DAYS) == F.col("latest_days")
+    return (
+        episode_words(rows.where(previous | latest), user, previous_bits=previous)
+        .groupBy(*user)
+        .agg(F.expr("sum(bit_count(bits)) AS depth"), F.expr("bool_and(bits = previous_bits) AS stalled"))
+        .where(f"stalled AND depth < {AVAILABLE}")
+        .select(
+            *SEASON,
+            "user_id",
+            F.col("latest_days").alias(DAYS),
+            F.col("depth").alias("episodes_engaged"),
+            (F.col(AVAILABLE) - F.col("depth")).alias("episodes_behind"),
+        )
+    )
+
+
 def split_viewer_impact(engagement: DataFrame, params: Params) -> DataFrame:
     """How changing plan or platform within a season makes one user several viewers and hides their completion."""
     user = ["user_id", *SEASON, DAYS]

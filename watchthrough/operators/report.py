@@ -25,11 +25,16 @@ READING_ORDER = (
 
 
 def ordered_report(rollup: DataFrame) -> DataFrame:
-    """The funnel's counts and rates, numbered from 1 in reading order. Each premiere date is sorted on its own."""
+    """The funnel's counts and rates, numbered from 1 in reading order.
+
+    The rows are cut into even ranges that are sorted separately. Only one count per range meets in a single task.
+    """
+    ranges = rollup.select(*READING_ORDER).repartitionByRange(*READING_ORDER)
     funnel = with_earlier(
-        materialize(rollup.select(*READING_ORDER), "funnel"),
+        # The bounds of the ranges are sampled, so they must be fixed before they are read twice.
+        materialize(ranges.withColumn("range_number", F.spark_partition_id()), "funnel"),
         keys=[],
-        stretch=F.col(PREMIERE_DATE),
+        stretch=F.col("range_number"),
         order=READING_ORDER,
         rows_before=(F.sum, F.lit(1)),
     )

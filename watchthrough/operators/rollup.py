@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from watchthrough.functions.relational import spread
-from watchthrough.functions.release import episode, is_movie
+from watchthrough.functions.release import episode
 from watchthrough.operators.availability import AVAILABLE, AVAILABLE_RAW, FINAL, FIRST, PENULTIMATE, TOTAL
 from watchthrough.operators.engagement import lookback_scan
 from watchthrough.operators.metrics import COUNTS, count_viewers
 from watchthrough.operators.profiles import viewing_patterns
-from watchthrough.operators.spine import SEASON_MATCH, season_key, threshold_episode_lookup, threshold_spine
+from watchthrough.operators.spine import (
+    SEASON_MATCH,
+    movie_thresholds,
+    season_key,
+    threshold_episode_lookup,
+    threshold_spine,
+)
 from watchthrough.operators.titles import episode_catalogue
 from watchthrough.params import Params
 from watchthrough.schema import DAYS, ENGAGEMENT, POSITION, PREMIERE, SEASON, SEGMENT, WINDOW_END, conform
@@ -59,9 +65,9 @@ _TYPES = {field.name: field.dataType for field in ENGAGEMENT} | {"episode_title"
 ROLLUP_SCHEMA = StructType([StructField(name, _TYPES.get(source, LongType())) for name, source in _COLUMNS.items()])
 
 
-def measured_positions(engagement: DataFrame, params: Params) -> DataFrame:
+def measured_positions(spine: DataFrame, engagement: DataFrame, params: Params) -> DataFrame:
     """The spine with its episodes. Viewers bring their own week, so rows that differ only in it are one."""
-    named = threshold_episode_lookup(threshold_spine(engagement, params), episode_catalogue(engagement, params))
+    named = threshold_episode_lookup(spine, episode_catalogue(engagement, params))
     return spread(named.drop("cohort_week"), *SEASON, DAYS).distinct()
 
 
@@ -87,9 +93,7 @@ def completion_counts(positions: DataFrame, patterns: DataFrame) -> DataFrame:
 def completion_rollup(engagement: DataFrame, params: Params) -> DataFrame:
     """The 39 published columns for every series and movie in the lookback range."""
     recent = lookback_scan(conform(engagement, ENGAGEMENT, "engagement"), params)
-    counts = completion_counts(measured_positions(recent, params), viewing_patterns(recent, params))
-    published = (f"{source} AS {name}" for name, source in _COLUMNS.items())
-    return counts.withColumn("season_number", season_key()).selectExpr(*published)
+    return _rollup_along(threshold_spine(recent, params), recent, params)
 
 
 def rollup_of_titles(engagement: DataFrame, titles: DataFrame, params: Params) -> DataFrame:
@@ -103,6 +107,13 @@ def rollup_of_titles(engagement: DataFrame, titles: DataFrame, params: Params) -
 
 def movie_rollup(engagement: DataFrame, params: Params) -> DataFrame:
     """The rollup rows of movies: starters and finishers of each film, without measuring any series."""
-    titles = materialize(lookback_scan(engagement, params).where(is_movie()).select(*TITLE).distinct(), "movies")
-    rollup = rollup_of_titles(engagement, titles, params)
-    return rollup.where(is_movie("episodes_total_intended"))
+    recent = lookback_scan(conform(engagement, ENGAGEMENT, "engagement"), params)
+    spine = materialize(movie_thresholds(recent), "movies")
+    # A film's rows count even where their own metadata doesn't mark it as one.
+    return _rollup_along(spine, recent.join(spine.select(*TITLE), list(TITLE), "left_semi"), params)
+
+
+def _rollup_along(spine: DataFrame, engagement: DataFrame, params: Params) -> DataFrame:
+    counts = completion_counts(measured_positions(spine, engagement, params), viewing_patterns(engagement, params))
+    published = (f"{source} AS {name}" for name, source in _COLUMNS.items())
+    return counts.withColumn("season_number", season_key()).selectExpr(*published)

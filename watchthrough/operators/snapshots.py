@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchthrough.functions.measures import MINUTES, PLATFORM_FLAG, PLATFORM_FLAG_PERCENT, as_flag, known_minutes
-from watchthrough.functions.relational import join_null_safe
+from watchthrough.functions.relational import join_null_safe, sum_if
 from watchthrough.operators.plays import distinct_plays, seconds_to_finish
 from watchthrough.operators.subscriptions import attribute_plans
 from watchthrough.params import Params
@@ -24,7 +24,8 @@ def engagement_snapshots(
     """Engagement rows, with their ``episode_id``, for every window that ended before ``run_date``.
 
     A play counts in each window that covers its start, under the plan held at that time. Plays are
-    summed into all windows at once, so they are shuffled once rather than once per window.
+    summed into all windows at once, so they are shuffled once rather than once per window. The
+    result is grouped by premiere, ready to be stored, before it is widened and repeated per window.
     """
     age = F.datediff(F.col("started_at").cast("date"), PREMIERE)
     covered = (
@@ -39,10 +40,11 @@ def engagement_snapshots(
     )
     totals = (
         attribute_plans(covered, subscription_events)
-        .groupBy("episode_id", *VIEWER)
+        .groupBy("episode_id", PREMIERE, *VIEWER)
         .agg(F.expr(f"array({windows})").alias("windows"))
+        .hint("rebalance", PREMIERE)
     )
-    described = totals.join(episodes, "episode_id").join(seasons, "season_id")
+    described = totals.join(episodes, "episode_id").join(seasons.drop(PREMIERE), "season_id")
     rows = described.select("*", F.inline("windows")).withColumns(
         {
             "cohort_week": F.expr(f"{DAYS} DIV 7"),
@@ -112,3 +114,25 @@ def cumulative_snapshot_audit(engagement: DataFrame) -> DataFrame:
         "minutes_before",
         F.when(present, F.col("seen_minutes")).alias("minutes_after"),
     ).dropna(subset="problem")
+
+
+def snapshot_delivery_audit(engagement: DataFrame, run_date: date) -> DataFrame:
+    """The ``status`` of every window that should have closed by ``run_date``, to be checked before a refresh.
+
+    A window is 'missing' without rows. It is 'short' with fewer rows than an earlier window, which a
+    cumulative snapshot cannot have, and otherwise 'delivered'. A season counts from its earliest premiere.
+    """
+    season = Window.partitionBy(*SEASON)
+    seen = engagement.groupBy(*SEASON, F.col(DAYS).alias("seen_days")).agg(
+        F.count("*").alias("rows"), F.min(PREMIERE).alias(PREMIERE)
+    )
+    windows = (
+        seen.withColumn(PREMIERE, F.min(PREMIERE).over(season))
+        .withColumn(DAYS, F.explode(F.lit(list(WINDOW_DAYS))))
+        .groupBy(*SEASON, F.col(DAYS).cast("long").alias(DAYS), F.date_add(PREMIERE, DAYS).alias("due_on"))
+        .agg(sum_if(F.col("seen_days") == F.col(DAYS), "rows").alias("source_rows"))
+        .where(F.col("due_on") <= F.lit(run_date))
+    )
+    rows_short = F.max("source_rows").over(season.orderBy(DAYS)) - F.col("source_rows")
+    status = F.when(F.col("source_rows") == 0, "missing").when(F.col("rows_short") > 0, "short").otherwise("delivered")
+    return windows.withColumn("rows_short", rows_short).withColumn("status", status)

@@ -9,7 +9,7 @@ from watchthrough.operators.availability import AVAILABILITY_KEY, FIRST, MEASURE
 from watchthrough.params import Params
 from watchthrough.schema import DAYS, POSITION, SEASON, WINDOW
 
-SPINE_COLUMNS = (
+_VARIANT = (
     *SEASON,
     "genre",
     "release_model",
@@ -17,13 +17,12 @@ SPINE_COLUMNS = (
     "episodes_initial_drop",
     "episodes_intended_total",
     *WINDOW,
-    *MEASURES,
-    POSITION,
 )
+SPINE_COLUMNS = (*_VARIANT, *MEASURES, POSITION)
 SEASON_MATCH = ("season_display_title", "series_display_title", "season_key")
 
 # A movie's availability numbers: its first episode is 1 and all others are 0.
-_MOVIE_READING = f"struct({', '.join(f'{1 if name == FIRST else 0}L AS {name}' for name in MEASURES)})"
+_MOVIE_MEASURES = [f"{1 if name == FIRST else 0}L AS {name}" for name in MEASURES]
 
 
 def season_key() -> Column:
@@ -42,8 +41,8 @@ def threshold_spine(engagement: DataFrame, params: Params) -> DataFrame:
     window_readings = F.collect_set(F.struct(*MEASURES)).over(Window.partitionBy(*SEASON, DAYS))
 
     identified = F.concat(*SEASON, F.col(DAYS).cast("string")).isNotNull()
-    movie = is_movie()
-    readings = F.when(movie, F.array(F.expr(_MOVIE_READING))).when(is_series() & identified, F.col("readings"))
+    movie, movie_readings = is_movie(), F.expr(f"array(struct({', '.join(_MOVIE_MEASURES)}))")
+    readings = F.when(movie, movie_readings).when(is_series() & identified, F.col("readings"))
     last_position = F.when(movie, 1).otherwise(F.col(TOTAL))
     return (
         variants.select(*AVAILABILITY_KEY, "labels", window_readings.alias("readings"))
@@ -59,9 +58,10 @@ def series_thresholds(engagement: DataFrame, params: Params) -> DataFrame:
     return threshold_spine(engagement, params).where(is_series())
 
 
-def movie_thresholds(engagement: DataFrame, params: Params) -> DataFrame:
-    """The spine of movies alone: first episode 1 and zero for every other availability number."""
-    return threshold_spine(engagement.where(is_movie()), params)
+def movie_thresholds(engagement: DataFrame) -> DataFrame:
+    """The spine of movies alone, which needs no episode to be dated or counted."""
+    variants = engagement.where(is_movie()).select(*_VARIANT).distinct()
+    return variants.selectExpr("*", *_MOVIE_MEASURES, f"1L AS {POSITION}")
 
 
 def threshold_episode_lookup(spine: DataFrame, catalogue: DataFrame) -> DataFrame:

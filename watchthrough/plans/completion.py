@@ -62,6 +62,11 @@ def user_season_progress(spark: SparkSession, data_dir: str, params: Params = AS
     return progress.user_season_progress(recent(spark, data_dir, params), ruled(spark, data_dir, params))
 
 
+def stalled_viewers(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
+    """Users to remind: those who have released episodes left but added none in the season's latest window."""
+    return progress.stalled_viewers(recent(spark, data_dir, params), ruled(spark, data_dir, params))
+
+
 def split_viewer_impact(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
     """How plan and platform changes inflate starters and hide completers."""
     return progress.split_viewer_impact(recent(spark, data_dir, params), ruled(spark, data_dir, params))

@@ -58,6 +58,16 @@ def cumulative_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.cumulative_snapshot_audit(source(spark, data_dir))
 
 
+def snapshot_delivery_audit(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
+    """Whether each window that should have closed by the run date is delivered, short of rows or missing."""
+    return snapshots.snapshot_delivery_audit(recent(spark, data_dir, params), params.run_date)
+
+
+def title_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each hand-kept title rule can act on, to find misspelt and outdated rules."""
+    return audits.title_rule_audit(*read(spark, data_dir, "episode_engagement", "title_rules"))
+
+
 def season_metadata_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasons and windows whose rows disagree on metadata that the rollup takes as constant."""
     return audits.season_metadata_conflicts(source(spark, data_dir))

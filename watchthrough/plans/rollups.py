@@ -57,7 +57,7 @@ def refresh_rollup(spark: SparkSession, data_dir: str, params: Params = AS_OF) -
     params, target = ruled(spark, data_dir, params), new_folder(spark, "rollup")
     earlier = replace(params, run_date=params.run_date - timedelta(days=60))
     refresh.refresh_rollup(refresh.closed_windows(engagement, earlier.run_date), target, earlier)
-    corrected = materialize(lookback_scan(changes.merge_changes(engagement, corrections), params), "corrected")
+    corrected = materialize(lookback_scan(changes.corrected_source(engagement, corrections), params), "corrected")
     return refresh.refresh_rollup(corrected, target, params).read()
 
 

@@ -3,6 +3,8 @@
 The statements favour the obvious over the efficient, so that they check the Spark plans
 independently. Each file is one SELECT and can read any other file by name. ``{name}`` instead embeds
 that file in place, where it sees the ``settings`` and ``source_rows`` of the enclosing WITH clause.
+
+``common/`` holds shared steps, and ``exact/`` the true values that estimates and models are measured against.
 """
 
 import re

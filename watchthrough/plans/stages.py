@@ -64,7 +64,7 @@ def series_thresholds(spark: SparkSession, data_dir: str, params: Params = AS_OF
 
 def movie_thresholds(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
     """The single position to be measured for every movie and window."""
-    return spine.movie_thresholds(recent(spark, data_dir, params), params)
+    return spine.movie_thresholds(recent(spark, data_dir, params))
 
 
 def threshold_spine(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
@@ -90,5 +90,5 @@ def viewer_flags(spark: SparkSession, data_dir: str, params: Params = AS_OF) ->
 
 def _grid(spark: SparkSession, data_dir: str, params: Params) -> DataFrame:
     rows, params = recent(spark, data_dir, params), ruled(spark, data_dir, params)
-    positions = materialize(rollup.measured_positions(rows, params), "positions")
+    positions = materialize(rollup.measured_positions(spine.threshold_spine(rows, params), rows, params), "positions")
     return rollup.viewer_threshold_grid(positions, profiles.viewer_profiles(rows, params))

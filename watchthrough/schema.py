@@ -82,6 +82,8 @@ EPISODES = T.StructType(
     _fields(episode_id=_LONG, season_id=_LONG) + _EPISODE_FIELDS + _fields(episode_runtime_minutes=_DOUBLE)
 )
 TITLE_RULES = T.StructType(_fields(season_display_title=_TEXT, rule_name=_TEXT))
+NO_BINGE_CAP = "no_binge_cap"
+USE_AIR_DATE = "use_air_date"
 
 
 class SchemaError(ValueError):

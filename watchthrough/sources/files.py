@@ -43,7 +43,7 @@ class Files:
         finally:
             stream.close()
         if system.exists(location) or not system.rename(draft, location):
-            raise FileExistsError(path)
+            raise FileExistsError(f"another writer has published {path}")
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:

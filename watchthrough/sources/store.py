@@ -54,12 +54,16 @@ class StoredTable:
 
     Every write takes an optional ``progress`` note (any JSON value) that becomes visible together
     with its rows. Jobs use it to tell, after a stop, which of their steps are already in the table.
+
+    With ``rebalance``, rows are shuffled by partition before they are written. That gives each partition
+    few files and spreads a huge one over many tasks. Without it, each task writes the rows it has.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, rebalance: bool = True):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._partition_by = partition_by
+        self._rebalance = rebalance
         self._files = Files(spark)
 
     def exists(self) -> bool:
@@ -69,9 +73,13 @@ class StoredTable:
     def create(self, schema: StructType) -> "StoredTable":
         """Make the table readable, as an empty one, unless it exists."""
         if not self.exists():
-            self._publish(_Version(0, schema.jsonValue(), self._partition_by, [], None))
+            self._publish(self._blank(schema))
         return self
 
+    def columns(self) -> list[str]:
+        """The column names, in order."""
+        return self._existing().schema.names
+
     def progress(self, default: Any = None) -> Any:
         """The latest progress note."""
         version = self._current()
@@ -149,11 +157,10 @@ class StoredTable:
         return [self._data(folder) for folder in sorted(folders - set(version.folders))]
 
     def _commit(self, version: _Version | None, rows: DataFrame, kept: list[str], progress: Any) -> None:
-        version = version or _Version(0, rows.schema.jsonValue(), self._partition_by, [], None)
+        version = version or self._blank(rows.schema)
         rows = self._checked(version, rows)
         write = f"write=w{uuid4().hex}"
-        if version.partition_by:
-            # Rebalancing gives each partition few files, and spreads a huge one over many tasks.
+        if version.partition_by and self._rebalance:
             rows = rows.hint("rebalance", version.partition_by)
         with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
             rows.write.parquet(self._data(write), partitionBy=version.partition_by)
@@ -176,6 +183,12 @@ class StoredTable:
             raise SchemaError(f"{self.path} has no column {', '.join(unknown)}")
         return conform(rows, version.schema, f"rows for {self.path}")
 
+    def _blank(self, schema: StructType) -> _Version:
+        """The version before the first write. A table would hide other files in its folder from readers."""
+        if set(self._files.names(self.path)) - {"data", "_versions"}:
+            raise FileExistsError(f"{self.path} holds files that are not a stored table")
+        return _Version(0, schema.jsonValue(), self._partition_by, [], None)
+
     def _current(self) -> _Version | None:
         names = [name for name in self._files.names(f"{self.path}/_versions") if name.endswith(".json")]
         if not names:
@@ -217,8 +230,8 @@ class StoredTable:
         return f"{self.path}/data/{folder}"
 
 
-def store(rows: DataFrame, path: str, partition_by: str | None = None) -> StoredTable:
+def store(rows: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = True) -> StoredTable:
     """Make ``rows`` the whole table at ``path``."""
-    table = StoredTable(rows.sparkSession, path, partition_by)
+    table = StoredTable(rows.sparkSession, path, partition_by, rebalance)
     table.overwrite(rows)
     return table

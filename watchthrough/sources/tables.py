@@ -57,8 +57,8 @@ def with_title_rules(params: Params, rules: DataFrame) -> Params:
 
     return replace(
         params,
-        no_binge_cap_titles=params.no_binge_cap_titles + titles("no_binge_cap"),
-        air_date_titles=params.air_date_titles + titles("use_air_date"),
+        no_binge_cap_titles=params.no_binge_cap_titles + titles(schema.NO_BINGE_CAP),
+        air_date_titles=params.air_date_titles + titles(schema.USE_AIR_DATE),
     )
 
 

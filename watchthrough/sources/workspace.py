@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchthrough.session import is_single_machine, scoped_settings
 from watchthrough.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -36,8 +37,11 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors during the block. Its lineage stays, so lost parts are recomputed."""
+    # Otherwise a small result keeps all shuffle partitions, and every pass over it starts as many tasks.
+    with scoped_settings(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        frame.persist()
     try:
-        yield frame.persist()
+        yield frame
     finally:
         frame.unpersist()
 
@@ -60,7 +64,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return _single_machine_folder().name
 

@@ -10,11 +10,11 @@ By default it takes what has arrived and stops; with ``every`` it keeps running
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from watchthrough.session import scoped_settings
+from watchthrough.session import is_single_machine, scoped_settings
 from watchthrough.sources.store import StoredTable
 
 _STATE_SETTINGS = {
@@ -69,7 +69,7 @@ def start_job(
 
     writer = updates.writeStream.outputMode("update").foreachBatch(deliver)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with scoped_settings(updates.sparkSession, _STATE_SETTINGS):
+    with scoped_settings(updates.sparkSession, _STATE_SETTINGS | _state_partitions(updates.sparkSession)):
         return StreamJob(writer.start(checkpointLocation=f"{folder}/checkpoint"), tables)
 
 
@@ -93,3 +93,11 @@ def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows unless an earlier attempt did."""
     if not has_batch(table, batch_id):
         table.append(rows, progress=batch_id)
+
+
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """Each partition opens its own state store, so one machine gets one per core unless a number was chosen."""
+    setting = "spark.sql.shuffle.partitions"
+    if is_single_machine(spark) and spark.conf.get(setting, None) is None:
+        return {setting: str(spark.sparkContext.defaultParallelism)}
+    return {}
