@@ -46,8 +46,8 @@ def test_running_aggregates_carry_across_stretches(spark):
     running = with_earlier(
         frame(spark, rows, "key", "time", "amount"),
         keys=["key"],
-        stretch=F.floor(F.col("time") / 7),
         order=["time"],
+        stretch_rows=7,
         total=(F.sum, F.col("amount")),
         previous=(F.max, F.col("time")),
     )

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import PARAMS, arrow_table, engagement, play, table, values, viewing
+from watchthrough.functions.running import STRETCH_ROWS
 from watchthrough.operators.households import user_households
 from watchthrough.operators.profiles import viewer_profiles, viewing_patterns
 from watchthrough.operators.subscriptions import attribute_plans
@@ -58,10 +59,11 @@ def many(column: str, count: int = COPIES) -> dict:
     return {column: F.expr(f"explode(sequence(1L, {count}L))")}
 
 
-def largest_task_share(spark, frame) -> float:
+def assert_evenly_spread(spark, frame, rows: int) -> None:
+    """The frame has that many rows, and none of the eight tasks has a fifth of them."""
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
-    return tasks.value_counts(normalize=True).max()
+        tasks = values(frame.withColumn("task", F.spark_partition_id()).groupBy("task").count(), "count")
+    assert sum(tasks) == rows and max(tasks) < 0.2 * rows
 
 
 @pytest.mark.parametrize("name", GROUPING_QUERIES)
@@ -81,18 +83,19 @@ def test_a_profile_does_not_grow_with_repeated_rows(spark):
 
 def test_a_hit_season_spreads_over_all_tasks_and_then_merges_into_one_pattern(spark):
     crowd = engagement(spark, [viewing(0, 1), viewing(0, 2)]).withColumns(many("user_id"))
-    assert largest_task_share(spark, viewer_profiles(crowd, PARAMS)) < 0.2
+    assert_evenly_spread(spark, viewer_profiles(crowd, PARAMS), COPIES)
     assert values(viewing_patterns(crowd, PARAMS), "engaged_rows", "viewers") == [(2, COPIES)]
 
 
-def test_one_users_timeline_spreads_over_all_tasks(spark):
+@pytest.mark.parametrize("minutes_apart", [1, 0])
+def test_one_users_timeline_is_split_between_tasks_even_if_their_clock_is_stuck(spark, minutes_apart):
+    count = 60 * STRETCH_ROWS
     first = play(0, 7, 1)
     signup = {"subscription_event_id": 1, "user_id": 7, "event_at": first["started_at"], "event_kind": "start"}
-    each_minute = table(spark, "plays", [first]).withColumns(many("play_id"))
-    plays = each_minute.withColumn("started_at", F.expr("started_at + play_id * INTERVAL 1 MINUTE"))
+    numbered = table(spark, "plays", [first]).withColumns(many("play_id", count))
+    plays = numbered.withColumn("started_at", F.expr(f"started_at + play_id * INTERVAL {minutes_apart} MINUTE"))
     attributed = attribute_plans(plays, table(spark, "subscription_events", [signup]))
-    assert largest_task_share(spark, attributed) < 0.2
-    assert attributed.where("subscription_event_id = 1").count() == COPIES
+    assert_evenly_spread(spark, attributed.where("subscription_event_id = 1"), count)
 
 
 def test_a_crowd_at_one_public_screen_forms_no_household(spark):

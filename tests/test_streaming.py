@@ -2,6 +2,7 @@
 
 import random
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -28,6 +29,7 @@ PLAY_JOBS = {
     "stream_binge_sessions": keep_binge_sessions,
     "stream_next_episode": keep_next_episode,
 }
+PARTITIONED_JOBS = [name for name in PLAY_JOBS if name not in ("stream_survivorship", "stream_next_episode")]
 
 
 class Feed:
@@ -72,18 +74,34 @@ def run_through_trouble(feed: Feed, rows, start, monkeypatch):
     return job
 
 
+def assert_batch_result(job, tables: Tables, name: str) -> None:
+    stored = job.tables[0].read()
+    if name == "stream_play_ingest":
+        stored = stored.unionByName(job.tables[1].read())
+        assert_same_rows(stored.select(*PLAYS.names), tables.read("plays").distinct())
+    expected = run_sql(tables.folder, statement(name))
+    assert_same_rows(stored.select(expected.column_names), expected)
+
+
 @pytest.mark.parametrize("name", PLAY_JOBS)
 def test_play_jobs_end_with_the_batch_result(spark, rough_dir, tmp_path, monkeypatch, name):
     tables, feed = Tables(spark, rough_dir), Feed(spark, tmp_path, PLAYS)
     start = partial(PLAY_JOBS[name], feed.stream, tables.read("episodes"), feed.output)
     job = run_through_trouble(feed, pq.read_table(tables.path("plays")), start, monkeypatch)
+    assert_batch_result(job, tables, name)
 
-    stored = job.tables[0].read()
-    if name == "stream_play_ingest":
-        stored = stored.unionByName(job.tables[1].read())
-        assert_same_rows(stored.select(*PLAYS.names), tables.read("plays").distinct())
-    expected = run_sql(rough_dir, statement(name))
-    assert_same_rows(stored.select(expected.column_names), expected)
+
+@pytest.mark.parametrize("name", PARTITIONED_JOBS)
+def test_skipping_older_weeks_loses_nothing_when_plays_arrive_nearly_in_order(spark, rough_dir, tmp_path, name):
+    tables, feed = Tables(spark, rough_dir), Feed(spark, tmp_path, PLAYS)
+    plays = pq.read_table(tables.path("plays")).sort_by("received_at")
+    rng = random.Random(6)
+    order = sorted(range(plays.num_rows), key=lambda place: place + rng.uniform(0, 200))
+    for start, end in pairwise([0, 600, -500, -200, None]):
+        feed.deliver(plays.take(order[start:end]))
+    job = PLAY_JOBS[name](feed.stream, tables.read("episodes"), feed.output)
+    job.wait()
+    assert_batch_result(job, tables, name)
 
 
 def test_the_streamed_rollup_ends_with_the_batch_result(spark, rough_dir, tmp_path, monkeypatch):
@@ -124,9 +142,7 @@ def test_an_earlier_receipt_moves_a_milestone_and_rewatching_is_not_kept(spark,
     assert values(job.tables[1].read(), "play_id") == [1, 2]
 
 
-@pytest.mark.parametrize(
-    "name", ["stream_play_ingest", "stream_hourly_audience", "stream_episode_milestones", "stream_binge_sessions"]
-)
+@pytest.mark.parametrize("name", PARTITIONED_JOBS)
 def test_a_batch_opens_no_partition_from_before_its_plays(spark, tmp_path, name):
     feed = Feed(spark, tmp_path, PLAYS)
     start = partial(PLAY_JOBS[name], feed.stream, table(spark, "episodes", season_episodes(2)), feed.output)
@@ -142,3 +158,12 @@ def test_a_batch_opens_no_partition_from_before_its_plays(spark, tmp_path, name)
     start().wait()
     older.write_bytes(intact)
     assert job.tables[0].read().count() == 2
+
+
+def test_seconds_from_weeks_that_are_no_longer_read_count_towards_a_milestone(spark, tmp_path):
+    feed = Feed(spark, tmp_path, PLAYS)
+    episodes = table(spark, "episodes", season_episodes(1))
+    for play_id, day, seconds in [(1, 0, 100), (3, 40, 400), (2, 20, 30), (4, 60, 600)]:
+        feed.deliver(arrow_table("plays", [play(play_id, 7, 1, minute=day * 1_440, seconds=seconds)]))
+        stored = keep_episode_milestones(feed.stream, episodes, feed.output, PARAMS).wait()
+    assert values(stored, "milestone", "play_id", "total_seconds") == [("engaged", 2, 130), ("finished", 3, 530)]

@@ -2,27 +2,38 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from watchthrough.sources.workspace import materialize
+
+STRETCH_ROWS = 50_000
+
 Aggregate = tuple[Callable[[str], Column], Column]
 
 
 def with_earlier(
-    frame: DataFrame, keys: Sequence[str], stretch: Column, order: Sequence[str | Column], **aggregates: Aggregate
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    stretch_rows: int = STRETCH_ROWS,
+    **aggregates: Aggregate,
 ) -> DataFrame:
     """Add to each row aggregates over all earlier rows of its key; null where there is none.
 
-    A window over the key would send all of a busy key's rows to one task. Here they are cut into
-    stretches, such as clock hours, that are sorted separately. Each stretch opens with one row that
+    A window over the key would send all of a busy key's rows to one task. Here the rows are sorted
+    across the cluster and cut into stretches of ``stretch_rows``. Each stretch opens with one row that
     carries the result of the stretches before it, and only those rows meet per key.
 
-    ``stretch`` must never fall along ``order``. Each aggregate is an associative function, such as
-    ``F.sum`` or ``F.max``, and the value to apply it to.
+    Rows that tie in ``order`` stay in one task, so it should end in an id. Each aggregate is an
+    associative function, such as ``F.sum`` or ``F.max``, and the value to apply it to.
     """
-    rows = frame.withColumns({"_stretch": stretch, **{name: value for name, (_, value) in aggregates.items()}})
+    stretch = F.expr(f"monotonically_increasing_id() DIV {stretch_rows:d}")
+    # The cuts depend on a sample, so they are written down before they are read twice.
+    cut = materialize(frame.orderBy(*keys, *order).withColumn("_stretch", stretch), "stretches")
+    rows = cut.withColumns({name: value for name, (_, value) in aggregates.items()})
 
-    def over_earlier(window: Window) -> dict[str, Column]:
+    def over_earlier(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: combine(name).over(earlier) for name, (combine, _) in aggregates.items()}
 

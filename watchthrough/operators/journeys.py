@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from watchthrough.functions.graphs import solve_walk_equations
 from watchthrough.functions.running import with_earlier
-from watchthrough.functions.times import HOUR, period
 from watchthrough.operators.plays import distinct_plays, numbered_episodes, usable_plays
 from watchthrough.sources.workspace import materialize
 
@@ -49,7 +48,6 @@ def finale_reach_probability(plays: DataFrame, episodes: DataFrame) -> DataFrame
     steps = with_earlier(
         distinct_plays(plays, numbered_episodes(episodes).withColumn("is_finale", finale), "started_at"),
         keys=["user_id", "season_id"],
-        stretch=period("started_at", HOUR),
         order=["started_at", "play_id"],
         previous=(F.max, F.struct("started_at", "play_id", "episode")),
         past_finale=(F.max, F.col("is_finale")),

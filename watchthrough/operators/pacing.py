@@ -36,18 +36,17 @@ def in_order_completion(plays: DataFrame, episodes: DataFrame, params: Params) -
 def time_to_complete(plays: DataFrame, episodes: DataFrame, params: Params) -> DataFrame:
     """Exact median and 90th percentile of the hours from a completer's first episode to their last.
 
-    Durations are ranked hour by hour, so the completers of a hit season never meet in one task.
+    Durations are ranked in stretches, so the completers of a hit season never meet in one task.
     """
     completers = season_starters(plays, episodes, params).where("completed")
     durations = completers.groupBy("season_id", "duration").agg(F.count("*").alias("users"))
     ranked = with_earlier(
         durations,
         keys=["season_id"],
-        stretch=F.floor(F.col("duration") / HOUR),
         order=["duration"],
         faster=(F.sum, F.col("users")),
     )
-    totals = durations.groupBy("season_id").agg(F.sum("users").alias("completers"))
+    totals = ranked.groupBy("season_id").agg(F.sum("users").alias("completers"))
 
     def hours_at(percent: int) -> Column:
         reached = (F.zeroifnull("faster") + F.col("users")) * 100 >= F.col("completers") * percent

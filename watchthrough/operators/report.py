@@ -7,7 +7,6 @@ from watchthrough.functions.running import with_earlier
 from watchthrough.operators.metrics import FINISHERS, SEQUENTIAL_VIEWERS, STARTERS, SURVIVORS, completion_rates
 from watchthrough.operators.rollup import CELL, COHORT, PREMIERE_DATE
 from watchthrough.schema import POSITION, SEGMENT
-from watchthrough.sources.workspace import materialize
 
 REPORT_POSITION = "report_position"
 READING_ORDER = (
@@ -25,19 +24,8 @@ READING_ORDER = (
 
 
 def ordered_report(rollup: DataFrame) -> DataFrame:
-    """The funnel's counts and rates, numbered from 1 in reading order.
-
-    The rows are cut into even ranges that are sorted separately. Only one count per range meets in a single task.
-    """
-    ranges = rollup.select(*READING_ORDER).repartitionByRange(*READING_ORDER)
-    funnel = with_earlier(
-        # The bounds of the ranges are sampled, so they must be fixed before they are read twice.
-        materialize(ranges.withColumn("range_number", F.spark_partition_id()), "funnel"),
-        keys=[],
-        stretch=F.col("range_number"),
-        order=READING_ORDER,
-        rows_before=(F.sum, F.lit(1)),
-    )
+    """The funnel's counts and rates, numbered from 1 in reading order, without sorting them in one task."""
+    funnel = with_earlier(rollup.select(*READING_ORDER), keys=[], order=READING_ORDER, rows_before=(F.sum, F.lit(1)))
     return completion_rates(funnel.select((F.zeroifnull("rows_before") + 1).alias(REPORT_POSITION), *READING_ORDER))
 
 

@@ -33,6 +33,7 @@ def engagement_snapshots(
         .join(seasons.select("season_id", PREMIERE), "season_id")
         .withColumn("age", age)
         .where(F.col("age").between(0, max(WINDOW_DAYS) - 1))
+        .select("play_id", "user_id", "started_at", "episode_id", "platform_group", "watch_seconds", PREMIERE, "age")
     )
     windows = ", ".join(
         f"named_struct('{DAYS}', {days}L, 'seconds', sum(watch_seconds) FILTER (WHERE age < {days}))"

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchthrough.functions.running import with_earlier
-from watchthrough.functions.times import DAY, HOUR, period, seconds
-from watchthrough.operators.plays import season_starters, seconds_to_engage, usable_plays
+from watchthrough.functions.times import DAY, period, seconds
+from watchthrough.operators.plays import distinct_plays, season_starters, seconds_to_engage
 from watchthrough.params import Params
 
 START = "start"
@@ -32,8 +32,7 @@ def attribute_plans(plays: DataFrame, subscription_events: DataFrame) -> DataFra
     timeline = with_earlier(
         plays.where(placed).unionByName(events, allowMissingColumns=True),
         keys=["user_id"],
-        stretch=period("started_at", HOUR),
-        order=["started_at", is_play],
+        order=["started_at", is_play, "play_id", "event.subscription_event_id"],
         latest=(F.max, F.col("event")),
     )
     attributed = timeline.where(is_play).select(*plays.columns, "latest.subscription_event_id", "latest.plan_tier")
@@ -84,9 +83,10 @@ def signups_by_season(
     A sign-up goes to the season of the first play, long enough to engage, that starts within ``days``
     of it and before the user's next plan event. Equal starts go to the lowest season id.
     """
-    engaging = usable_plays(plays, episodes).where(F.col("watch_seconds") >= seconds_to_engage(params))
+    engaging = plays.where(F.col("watch_seconds") >= seconds_to_engage(params))
+    reports = distinct_plays(engaging, episodes.select("episode_id", "season_id"), "started_at")
     first_plays = (
-        attribute_plans(engaging.select("user_id", "season_id", "started_at").distinct(), subscription_events)
+        attribute_plans(reports, subscription_events)
         .groupBy("subscription_event_id")
         .agg(F.min(F.struct("started_at", "season_id")).alias("play"))
     )

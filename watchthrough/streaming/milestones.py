@@ -4,44 +4,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchthrough.functions.running import with_earlier
-from watchthrough.functions.times import HOUR, period, week_start
+from watchthrough.functions.times import week_start
 from watchthrough.operators.plays import seconds_to_engage, seconds_to_finish, usable_plays
 from watchthrough.params import Params
 from watchthrough.sources.store import StoredTable
 from watchthrough.sources.workspace import cached
-from watchthrough.streaming.runner import StreamJob, has_batch, start_job
+from watchthrough.streaming.runner import StreamJob, first_arrivals, has_batch, start_job
 
 _VIEWING = ["user_id", "episode_id"]
+_PLAY = [*_VIEWING, "play_id", "received_at"]
 
 
 def keep_episode_milestones(
     plays: DataFrame, episodes: DataFrame, folder: str, params: Params, every: str | None = None
 ) -> StreamJob:
-    """Keep each milestone once in ``folder/milestones``, partitioned by week.
+    """Keep each milestone once in ``folder/milestones``, partitioned by the week of receipt.
 
     Plays add up in order of receipt, which need not be the order in which files arrive, so a later
     batch can move a milestone to an earlier play. ``folder/decisive_plays`` keeps the plays up to a
-    viewing's last milestone for that purpose; rewatching beyond it is never stored.
+    viewing's last milestone for that purpose; rewatching beyond it is never stored. A batch reads no
+    week before that of its earliest play, because the stream's state holds each viewing's total.
     """
     spark = plays.sparkSession
-    targets = episodes.select("episode_id", _goals(params).alias("goals"))
-    reports = usable_plays(plays, episodes).select(*_VIEWING, "play_id", "received_at", "watch_seconds")
-    decisive = StoredTable(spark, f"{folder}/decisive_plays").create(reports.schema)
-    layout = _milestones(_decisive(decisive.read(), decisive.read(), targets)).schema
-    milestones = StoredTable(spark, f"{folder}/milestones", partition_by="week").create(layout)
+    # A new play comes out twice: as itself, and in the total of its viewing, which has no play id.
+    updates = (
+        first_arrivals(usable_plays(plays, episodes).select(*_PLAY, "watch_seconds"))
+        .groupingSets([_PLAY, _VIEWING], *_PLAY)
+        .agg(F.sum("watch_seconds").alias("seconds"))
+        .withColumn("week", week_start("received_at"))
+    )
+    goals = episodes.select("episode_id", _goals(params).alias("goals"))
+    decisive = StoredTable(spark, f"{folder}/decisive_plays", partition_by="week")
+    decisive.create(updates.selectExpr("*", "seconds AS seconds_before").schema)
+    milestones = StoredTable(spark, f"{folder}/milestones", partition_by="week")
+    milestones.create(_crossings(decisive.read().join(goals, "episode_id")).schema)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         if has_batch(decisive, batch_id):
             return
-        known = decisive.read().join(batch.select(_VIEWING).distinct(), _VIEWING, "left_semi")
-        # A play can only move milestones that were reached after it was received.
-        movable = milestones.partitions_from(batch, week_start("received_at"))
-        with cached(_decisive(batch, known, targets)) as totals:
-            moved = _milestones(totals.where("is_new OR follows_new"))
-            milestones.replace(moved, where=movable, keys=moved.select(*_VIEWING, "milestone"))
-            decisive.append(totals.where("is_new").select(batch.columns), progress=batch_id)
+        viewings = batch.where("play_id IS NULL").select(_VIEWING)
+        recent = decisive.partitions_from(batch, F.col("week"))
+        known = decisive.read().where(recent).join(viewings, _VIEWING, "left_semi")
+        recounted = _with_seconds_before(batch, known).join(goals, "episode_id")
+        with cached(recounted.where(_starts_short_of("array_max(map_values(goals))"))) as needed:
+            milestones.replace(_crossings(needed), where=recent, keys=viewings)
+            decisive.replace(needed.drop("goals"), where=recent, keys=viewings, progress=batch_id)
 
-    return start_job(reports, folder, [milestones, decisive], advance, every, stateful=False)
+    return start_job(updates, folder, [milestones, decisive], advance, every)
 
 
 def _goals(params: Params) -> Column:
@@ -50,33 +59,38 @@ def _goals(params: Params) -> Column:
     return F.map_from_arrays(F.lit(["engaged", "finished"]), seconds)
 
 
-def _decisive(arrived: DataFrame, known: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each distinct play that starts before its viewing's last goal is met, with the total before it."""
-    both = arrived.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
-    totals = with_earlier(
-        both.groupBy(*arrived.columns).agg(F.bool_and("is_new").alias("is_new")),
+def _with_seconds_before(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The batch's plays and the ``known`` recent plays of their viewings, with the seconds watched before each.
+
+    Older weeks are carried in as one row per viewing. They hold what came before its first known
+    play or, if there is none, its whole total as of the previous batch.
+    """
+    before_batch = batch.groupBy(_VIEWING).agg(F.expr("sum(if(play_id IS NULL, seconds, -seconds)) AS seconds_before"))
+    carried = (
+        before_batch.unionByName(known.select(before_batch.columns))
+        .groupBy(_VIEWING)
+        .agg(F.min("seconds_before").alias("seconds"))
+    )
+    timeline = with_earlier(
+        batch.where("play_id IS NOT NULL")
+        .unionByName(known.drop("seconds_before"))
+        .unionByName(carried.where("seconds > 0"), allowMissingColumns=True),
         keys=_VIEWING,
-        stretch=period("received_at", HOUR),
-        order=["received_at", "play_id"],
-        seconds_before=(F.sum, F.col("watch_seconds")),
-        follows_new=(F.max, F.col("is_new")),
+        order=[F.asc_nulls_first("received_at"), "play_id"],
+        seconds_before=(F.sum, F.col("seconds")),
     )
-    before_last_goal = "seconds_before IS NULL OR seconds_before < array_max(map_values(goals))"
-    return totals.join(targets, "episode_id").where(before_last_goal)
+    return timeline.where("play_id IS NOT NULL").fillna(0, ["seconds_before"])
 
 
-def _milestones(decisive: DataFrame) -> DataFrame:
-    """One row per goal that a play's seconds take the total across."""
-    crossings = (
-        decisive.withColumn("total_seconds", F.zeroifnull("seconds_before") + F.col("watch_seconds"))
-        .select("*", F.explode("goals").alias("milestone", "goal"))
-        .where("total_seconds >= goal AND (seconds_before IS NULL OR seconds_before < goal)")
-    )
-    return crossings.select(
-        *_VIEWING,
-        "milestone",
-        "play_id",
-        F.col("received_at").alias("reached_at"),
-        "total_seconds",
-        week_start("received_at").alias("week"),
+def _starts_short_of(goal: str) -> Column:
+    """Whether the goal is still open when the row's play starts. Even a goal of zero is open for the first play."""
+    return F.expr(f"seconds_before < {goal} OR seconds_before = 0")
+
+
+def _crossings(decisive: DataFrame) -> DataFrame:
+    """One row per goal that a play is the first to reach."""
+    return (
+        decisive.selectExpr("*", "explode(goals) AS (milestone, goal)", "seconds_before + seconds AS total_seconds")
+        .where(_starts_short_of("goal") & (F.col("total_seconds") >= F.col("goal")))
+        .selectExpr(*_VIEWING, "milestone", "play_id", "received_at AS reached_at", "total_seconds", "week")
     )

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from watchthrough.session import is_single_machine, scoped_settings
 from watchthrough.sources.store import StoredTable
+from watchthrough.sources.workspace import working_space
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -62,7 +63,8 @@ def start_job(
             if stateful:
                 # This runs the stateful steps once and to the end, which commits their state.
                 batch.persist().count()
-            with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            spark = batch.sparkSession
+            with scoped_settings(spark, {"spark.sql.adaptive.enabled": "true"}), working_space(spark):
                 apply_batch(batch, batch_id)
         finally:
             batch.unpersist()
