@@ -15,6 +15,7 @@ from watchthrough.schema import POSITION
 from watchthrough.sources.store import StoredTable
 
 AS_OF = "--run-date 2024-04-15"
+DOCS = Path(__file__).parent.parent / "docs"
 
 
 @pytest.fixture
@@ -124,5 +125,6 @@ def test_a_wrong_path_ends_the_process_with_a_plain_message(spark, tmp_path, sou
     assert set(tmp_path.iterdir()) == before
 
 
+@pytest.mark.skipif(not DOCS.is_dir(), reason="the documentation is only in a full checkout")
 def test_the_documented_queries_are_the_real_ones():
-    assert (Path(__file__).parent.parent / "docs" / "queries.md").read_text() == query_list() + "\n"
+    assert (DOCS / "queries.md").read_text() == query_list() + "\n"

@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import PARAMS, arrow_table, assert_same_rows, play, run_sql, season_episodes, table, values
 from watchthrough.plans.sql import statement
-from watchthrough.schema import PLAYS
+from watchthrough.schema import PLAYS, SchemaError
 from watchthrough.session import scoped_settings
 from watchthrough.sources.files import Files
+from watchthrough.sources.store import store
 from watchthrough.sources.tables import SCHEMAS, Tables, stream_table, with_title_rules
 from watchthrough.streaming.audiences import keep_hourly_audience, keep_next_episode, keep_survivorship
 from watchthrough.streaming.ingest import ingest_plays
@@ -104,6 +105,26 @@ def test_skipping_older_weeks_loses_nothing_when_plays_arrive_nearly_in_order(sp
     assert_batch_result(job, tables, name)
 
 
+def test_a_batch_whose_cached_rows_are_lost_is_recomputed_alike(spark, rough_dir, tmp_path, monkeypatch):
+    tables, feed = Tables(spark, rough_dir), Feed(spark, tmp_path, PLAYS)
+    plays = pq.read_table(tables.path("plays"))
+    feed.deliver(plays[:1_500])
+    feed.deliver(plays[1_500:])
+    # As if every executor were lost between two uses of the batch, each use runs its stateful steps again.
+    monkeypatch.setattr(type(feed.stream), "persist", lambda frame: frame)
+    job = keep_hourly_audience(feed.stream, tables.read("episodes"), feed.output)
+    job.wait()
+    assert_batch_result(job, tables, "stream_hourly_audience")
+
+
+def test_only_files_with_the_right_columns_can_be_streamed(spark, rough_dir, tmp_path):
+    tables = Tables(spark, rough_dir)
+    with pytest.raises(SchemaError, match="play_id is missing"):
+        stream_table(spark, tables.path("episodes"), PLAYS)
+    with pytest.raises(ValueError, match="is a stored table"):
+        stream_table(spark, store(tables.read("plays"), str(tmp_path)).path, PLAYS)
+
+
 def test_the_streamed_rollup_ends_with_the_batch_result(spark, rough_dir, tmp_path, monkeypatch):
     tables, feed = Tables(spark, rough_dir), Feed(spark, tmp_path, SCHEMAS["episode_engagement"])
     start = partial(keep_rollup, feed.stream, feed.output, with_title_rules(PARAMS, tables.read("title_rules")))

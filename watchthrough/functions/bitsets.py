@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchthrough.functions.relational import aggregate_by
+
 
 def episode_word() -> Column:
-    """The ``word`` that holds the row's ``episode``."""
-    return F.expr("shiftright(episode, 6) AS word")
+    """The word that holds the row's ``episode``."""
+    return F.expr("shiftright(episode, 6)")
 
 
 def episode_bit() -> Column:
@@ -28,8 +30,9 @@ def episode_words(rows: DataFrame, keys: Sequence[str], **subsets: Column) -> Da
     Each named condition in ``subsets`` adds a column with the bits of the rows that meet it.
     """
     bit = episode_bit()
-    words = rows.where("episode IS NOT NULL").groupBy(*keys, episode_word())
-    return words.agg(
+    return aggregate_by(
+        rows.where("episode IS NOT NULL").withColumn("word", episode_word()),
+        [*keys, "word"],
         F.bit_or(bit).alias("bits"),
         *(F.bit_or(F.when(condition, bit).otherwise(0)).alias(name) for name, condition in subsets.items()),
     )
@@ -47,7 +50,7 @@ def word_members() -> Column:
 
 def distinct_episodes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``depth``, the number of distinct ``episode`` numbers, per ``keys``."""
-    return episode_words(rows, keys).groupBy(*keys).agg(F.sum(F.bit_count("bits")).alias("depth"))
+    return aggregate_by(episode_words(rows, keys), keys, F.sum(F.bit_count("bits")).alias("depth"))
 
 
 def episode_set_counts(words: DataFrame, group: Sequence[str]) -> DataFrame:

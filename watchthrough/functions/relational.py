@@ -30,6 +30,15 @@ def sum_if(condition: Column, weight: str) -> Column:
     return F.sum(F.when(condition, F.col(weight)).otherwise(0))
 
 
+def aggregate_by(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(aggregates)``, faster where groups are as many as viewers and keys are wide.
+
+    The keys travel as one struct, which Spark copies, hashes and compares in one piece.
+    """
+    packed = frame.groupBy(F.expr(f"struct({', '.join(keys)}) AS _keys")).agg(*aggregates)
+    return packed.selectExpr("_keys.*", "* EXCEPT (_keys)")
+
+
 def merge_alike(users: DataFrame) -> DataFrame:
     """Merge rows that differ only in ``user_id`` into one, counted in ``viewers``."""
     return users.groupBy(*(name for name in users.columns if name != "user_id")).agg(F.count("*").alias("viewers"))

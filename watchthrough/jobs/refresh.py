@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from watchthrough.operators.changes import merge_changes, touched_titles
 from watchthrough.operators.engagement import lookback_scan
-from watchthrough.operators.rollup import PREMIERE_DATE, TITLE, completion_rollup
+from watchthrough.operators.rollup import PREMIERE_DATE, TITLE_KEY, completion_rollup
 from watchthrough.params import Params
 from watchthrough.schema import WINDOW_END
 from watchthrough.sources.store import StoredTable
@@ -84,7 +84,7 @@ def apply_changes(engagement: DataFrame, changes: DataFrame, target: str, params
 
 def corrected_rows(engagement: DataFrame, changes: DataFrame, titles: DataFrame, params: Params) -> DataFrame:
     """The recent rows of ``titles`` after the changes, merged once for the rollup's several scans."""
-    merged = merge_changes(engagement.join(titles, list(TITLE), "left_semi"), changes)
+    merged = merge_changes(engagement.join(titles, list(TITLE_KEY), "left_semi"), changes)
     return materialize(lookback_scan(merged, params), "corrected")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchthrough.functions.relational import join_null_safe
 from watchthrough.operators.metrics import COUNTS
-from watchthrough.operators.rollup import CELL, TITLE
+from watchthrough.operators.rollup import CELL, TITLE_KEY
 from watchthrough.schema import ENGAGEMENT, GRAIN, PREMIERE, SEASON
 from watchthrough.sources.workspace import materialize
 
@@ -38,7 +38,7 @@ def corrected_source(engagement: DataFrame, changes: DataFrame) -> DataFrame:
 
 def touched_titles(changes: DataFrame) -> DataFrame:
     """The season and series titles whose rollup rows the changes can alter."""
-    return _applicable(changes).select(*TITLE).dropna().distinct()
+    return _applicable(changes).select(*TITLE_KEY).dropna().distinct()
 
 
 def restatement_diff(before: DataFrame, after: DataFrame) -> DataFrame:

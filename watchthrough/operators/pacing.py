@@ -40,12 +40,7 @@ def time_to_complete(plays: DataFrame, episodes: DataFrame, params: Params) -> D
     """
     completers = season_starters(plays, episodes, params).where("completed")
     durations = completers.groupBy("season_id", "duration").agg(F.count("*").alias("users"))
-    ranked = with_earlier(
-        durations,
-        keys=["season_id"],
-        order=["duration"],
-        faster=(F.sum, F.col("users")),
-    )
+    ranked = with_earlier(durations, keys=["season_id"], order=["duration"], faster=(F.sum, F.col("users")))
     totals = ranked.groupBy("season_id").agg(F.sum("users").alias("completers"))
 
     def hours_at(percent: int) -> Column:

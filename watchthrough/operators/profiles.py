@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchthrough.functions.measures import as_flag, is_engaged, is_finished
-from watchthrough.functions.relational import merge_alike
+from watchthrough.functions.relational import aggregate_by, merge_alike
 from watchthrough.functions.release import episode
 from watchthrough.params import Params
 from watchthrough.schema import PREMIERE, SEASON, VIEWER, WINDOW, WINDOW_END
@@ -78,7 +78,7 @@ def viewing_patterns(
 def depth_patterns(engagement: DataFrame, params: Params, group: Sequence[str]) -> DataFrame:
     """How many users of each group have each ``engaged_rows``. This field alone needs no blocks."""
     engaged_rows = F.count_if(is_engaged(params.min_threshold_mins)).alias("engaged_rows")
-    return merge_alike(engagement.groupBy("user_id", *group).agg(engaged_rows))
+    return merge_alike(aggregate_by(engagement, ["user_id", *group], engaged_rows))
 
 
 def finished_sql(number: str) -> str:
@@ -104,8 +104,11 @@ def viewer_episode_arrays(engagement: DataFrame, params: Params) -> DataFrame:
     engaged = is_engaged(params.min_threshold_mins)
     flags = as_flag(engaged), as_flag(is_finished(params.finish_pct_threshold))
     entry = F.concat_ws(":", F.coalesce("episode_number", F.lit("")), *flags)
-    counted = engagement.groupBy(*VIEWER_KEY, entry.alias("entry")).agg(
-        F.count("*").alias("rows"), F.count_if(engaged).alias("engaged_rows")
+    counted = aggregate_by(
+        engagement.withColumn("entry", entry),
+        [*VIEWER_KEY, "entry"],
+        F.count("*").alias("rows"),
+        F.count_if(engaged).alias("engaged_rows"),
     )
     # The leading hash spares the sort most comparisons of text.
     viewer = (

@@ -29,7 +29,7 @@ from watchthrough.schema import DAYS, ENGAGEMENT, POSITION, PREMIERE, SEASON, SE
 from watchthrough.sources.workspace import materialize
 
 PREMIERE_DATE = "premiere_date"
-TITLE = ("season_display_title", "series_display_title")
+TITLE_KEY = ("season_display_title", "series_display_title")
 
 # Published columns that name a season at one age, and one point on one of its curves.
 COHORT = ("season_label", "series_name", "season_number", "cohort_days_since_premiere")
@@ -102,7 +102,7 @@ def rollup_of_titles(engagement: DataFrame, titles: DataFrame, params: Params) -
     A title's rows depend on that title's viewing alone. The season number is no part of this unit,
     because a missing number and '0' are measured together.
     """
-    return completion_rollup(engagement.join(titles, list(TITLE), "left_semi"), params)
+    return completion_rollup(engagement.join(titles, list(TITLE_KEY), "left_semi"), params)
 
 
 def movie_rollup(engagement: DataFrame, params: Params) -> DataFrame:
@@ -110,7 +110,7 @@ def movie_rollup(engagement: DataFrame, params: Params) -> DataFrame:
     recent = lookback_scan(conform(engagement, ENGAGEMENT, "engagement"), params)
     spine = materialize(movie_thresholds(recent), "movies")
     # A film's rows count even where their own metadata doesn't mark it as one.
-    return _rollup_along(spine, recent.join(spine.select(*TITLE), list(TITLE), "left_semi"), params)
+    return _rollup_along(spine, recent.join(spine.select(*TITLE_KEY), list(TITLE_KEY), "left_semi"), params)
 
 
 def _rollup_along(spine: DataFrame, engagement: DataFrame, params: Params) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchthrough.functions.measures import MINUTES, PLATFORM_FLAG, PLATFORM_FLAG_PERCENT, as_flag, known_minutes
-from watchthrough.functions.relational import join_null_safe, sum_if
+from watchthrough.functions.relational import aggregate_by, join_null_safe, sum_if
 from watchthrough.operators.plays import distinct_plays, seconds_to_finish
 from watchthrough.operators.subscriptions import attribute_plans
 from watchthrough.params import Params
@@ -64,12 +64,13 @@ def window_increments(engagement: DataFrame, params: Params) -> DataFrame:
     Minutes count where they pass the highest earlier reading for that viewer and episode, so a row
     that is lost or shrinks in one window isn't counted again in the next.
     """
-    viewer = [*VIEWER, *SEASON]
+    # The leading hash spares the sorts most comparisons of text.
+    viewer = ["viewer_hash", *VIEWER, *SEASON]
+    minutes = F.greatest(F.max(known_minutes()), F.lit(0.0)).alias("minutes")
     readings = (
-        engagement.where(F.col(DAYS).isNotNull())
-        .groupBy(*GRAIN)
-        .agg(F.greatest(F.max(known_minutes()), F.lit(0.0)).alias("minutes"))
-        .repartition(*viewer)
+        aggregate_by(engagement.where(F.col(DAYS).isNotNull()), GRAIN, minutes)
+        .withColumn("viewer_hash", F.xxhash64(*VIEWER, *SEASON))
+        .repartition("viewer_hash")
     )
     earlier = Window.partitionBy(*viewer, "episode_number").orderBy(DAYS).rowsBetween(Window.unboundedPreceding, -1)
     added = F.when(F.col("minutes") > F.col("record"), F.col("minutes") - F.col("record")).otherwise(0.0)
@@ -96,11 +97,10 @@ def cumulative_snapshot_audit(engagement: DataFrame) -> DataFrame:
     windows = dated.select(*SEASON, DAYS).distinct()
     steps = windows.withColumn("next_days", F.lead(DAYS).over(Window.partitionBy(*SEASON).orderBy(DAYS)))
 
-    history = Window.partitionBy(*VIEWER, *SEASON, "episode_number").orderBy(DAYS)
-    readings = (
-        dated.groupBy(*GRAIN)
-        .agg(F.max(known_minutes()).alias("minutes_before"))
-        .withColumns({"seen_days": F.lead(DAYS).over(history), "seen_minutes": F.lead("minutes_before").over(history)})
+    viewing = [*VIEWER, *SEASON, "episode_number"]
+    history = Window.partitionBy(F.xxhash64(*viewing), *viewing).orderBy(DAYS)
+    readings = aggregate_by(dated, GRAIN, F.max(known_minutes()).alias("minutes_before")).withColumns(
+        {"seen_days": F.lead(DAYS).over(history), "seen_minutes": F.lead("minutes_before").over(history)}
     )
     compared = join_null_safe(readings, materialize(steps.dropna(subset="next_days"), "windows"), [*SEASON, DAYS])
     present = F.col("seen_days").eqNullSafe(F.col("next_days"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchthrough.functions.relational import aggregate_by
 from watchthrough.functions.release import episode
 from watchthrough.params import Params
 from watchthrough.schema import SEASON
@@ -10,8 +11,9 @@ from watchthrough.schema import SEASON
 
 def episode_title_audience(engagement: DataFrame, params: Params) -> DataFrame:
     """Distinct users of each spelling of each episode's title on the title platform."""
-    spellings = _on_title_platform(engagement, params).groupBy(*SEASON, "episode_number", "episode_display_title")
-    return spellings.agg(F.count_distinct("user_id").alias("users_cnt"))
+    spelling = [*SEASON, "episode_number", "episode_display_title"]
+    users = F.count_distinct("user_id").alias("users_cnt")
+    return aggregate_by(_on_title_platform(engagement, params), spelling, users)
 
 
 def canonical_episode_title(audience: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from watchthrough.functions.measures import (
     known_minutes,
     watch_share,
 )
-from watchthrough.functions.relational import sum_if
+from watchthrough.functions.relational import aggregate_by, sum_if
 from watchthrough.functions.release import initial_drop, intended_total, is_listed, is_series, is_split_binge
 from watchthrough.operators.availability import TOTAL, with_season_length
 from watchthrough.operators.profiles import depth_patterns
@@ -48,7 +48,8 @@ def threshold_sensitivity(
         for percent in percents:
             outcomes[f"gave_up_{least}_{percent}"] = f"count_if(engaged_{least} AND NOT finished_{percent}) > 0"
             scenarios.append(f"{least}L, {percent}L, depth_{least}, finisher_{percent}, gave_up_{least}_{percent}")
-    viewers = rows.groupBy(*VIEWER, *SEASON, DAYS).agg(*(F.expr(f"{how} AS {name}") for name, how in outcomes.items()))
+    aggregates = (F.expr(f"{how} AS {name}") for name, how in outcomes.items())
+    viewers = aggregate_by(rows, [*VIEWER, *SEASON, DAYS], *aggregates)
     alike = viewers.groupBy(*SEASON, DAYS, *outcomes).agg(F.count("*").alias("viewers"))
 
     thresholds = ["min_threshold_mins", "finish_pct_threshold"]

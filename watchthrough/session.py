@@ -5,24 +5,31 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+# Settings that Spark reads once, when it starts.
+_STARTUP = {
     "spark.ui.enabled": "false",
+    # Streams and catch-ups run one plan again and again, and its generated code outgrows the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the caller or spark-submit has chosen a value.
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Snapshots compress to a few bytes per row, so splits of the usual sizes would hold too many rows.
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "256k",
-    # Streams and catch-ups run one plan again and again, and its generated code outgrows the default cache.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the library's jobs. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("watchthrough").config(map={**_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("watchthrough").config(map={**_STARTUP, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def is_single_machine(spark: SparkSession) -> bool:

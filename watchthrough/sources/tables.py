@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -34,7 +35,17 @@ def read_table(spark: SparkSession, path: str, columns: StructType) -> DataFrame
 def stream_table(
     spark: SparkSession, path: str, columns: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Read the Parquet files that arrive in a folder, or a single file, as a stream."""
+    """Read the Parquet files that arrive in a folder, or a single file, as a stream.
+
+    Files that are already there must fit ``columns``, since a stream would read a missing column as null.
+    """
+    if StoredTable(spark, path).exists():
+        raise ValueError(f"{path} is a stored table, whose rows can be replaced; stream the files that feed it")
+    try:
+        schema.conform(spark.read.parquet(path), columns, path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     if Files(spark).is_file(path):
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         folder, slash, name = path.rpartition("/")

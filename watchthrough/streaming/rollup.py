@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from watchthrough.jobs.refresh import replace_titles, rollup_table
 from watchthrough.operators.engagement import lookback_scan
-from watchthrough.operators.rollup import ROLLUP_SCHEMA, TITLE, rollup_of_titles
+from watchthrough.operators.rollup import ROLLUP_SCHEMA, TITLE_KEY, rollup_of_titles
 from watchthrough.params import Params
 from watchthrough.schema import ENGAGEMENT, conform
 from watchthrough.sources.store import StoredTable
@@ -23,14 +23,14 @@ def keep_rollup(engagement: DataFrame, folder: str, params: Params, every: str |
     a batch touches are recomputed from their buckets alone.
     """
     spark = engagement.sparkSession
-    bucket = F.pmod(F.xxhash64(*TITLE), F.lit(TITLE_BUCKETS))
+    bucket = F.pmod(F.xxhash64(*TITLE_KEY), F.lit(TITLE_BUCKETS))
     recent = lookback_scan(conform(engagement, ENGAGEMENT, "engagement"), params).withColumn("title_bucket", bucket)
     seen = StoredTable(spark, f"{folder}/engagement", partition_by="title_bucket").create(recent.schema)
     rollup = rollup_table(spark, f"{folder}/rollup").create(ROLLUP_SCHEMA)
 
     def restate(batch: DataFrame, batch_id: int) -> None:
         append_once(seen, batch, batch_id)
-        with cached(batch.select(*TITLE).distinct()) as titles:
+        with cached(batch.select(*TITLE_KEY).distinct()) as titles:
             rows = seen.read().where(seen.partitions_of(titles.withColumn("title_bucket", bucket)))
             replace_titles(rollup, titles, rollup_of_titles(rows, titles, params), params)
 
