@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchthrough.functions.skew import salted_join
 from watchthrough.sources.workspace import materialize
 
 MAX_TASK_LINKS = 200_000
@@ -26,14 +27,15 @@ def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS)
         neighbours = ends.select("node", F.explode(F.array("a", "b")).alias("neighbour"))
         choice = F.min_by("neighbour", F.xxhash64(F.lit(len(steps)), "neighbour"))
         steps.append(materialize(neighbours.groupBy("node").agg(choice.alias("label")), "merges"))
-        merged = _relabel(_relabel(links, "a", steps[-1]), "b", steps[-1]).where("a != b")
+        named = links.withColumn("link", F.xxhash64("a", "b"))
+        merged = _relabel(_relabel(named, "a", "link", steps[-1]), "b", "link", steps[-1]).where("a != b")
         links = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "links")
 
     labels = _settle(links)
     for step in reversed(steps):
-        labels = materialize(_relabel(step, "label", labels), "labels")
+        labels = materialize(_relabel(step, "label", "node", labels), "labels")
     smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return labels.join(materialize(smallest, "components"), "label").select("node", "component")
+    return salted_join(labels, smallest, "label", "node").select("node", "component")
 
 
 def chains_to_root(nodes: DataFrame) -> DataFrame:
@@ -99,9 +101,9 @@ def _solve_by_iteration(terms: DataFrame, tolerance: float) -> DataFrame:
             return values
 
 
-def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(frame: DataFrame, column: str, spread_by: str, labels: DataFrame) -> DataFrame:
     replacements = labels.select(F.col("node").alias(column), F.col("label").alias("replacement"))
-    joined = frame.join(replacements, column, "left")
+    joined = salted_join(frame, replacements, column, spread_by, "left")
     return joined.withColumn(column, F.coalesce("replacement", column)).drop("replacement")
 
 
