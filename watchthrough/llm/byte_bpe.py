@@ -1,13 +1,13 @@
 """Fast encoding with a byte-level BPE tokenizer file."""
 
 import json
+import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import tiktoken
-
-from watchthrough.llm.batches import split_at
+from tokenizers import Tokenizer
 
 # How byte-level BPE cuts a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -15,16 +15,20 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes that stand for themselves in a vocabulary file. The others are written as U+0100 and up, in order.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
+STRETCH_CHARS = 8_192
+_SPACE_AFTER_WORD = re.compile(r"(?<=\S) ")
+
 
 class ByteBpe:
     """Gives the ids that the ``tokenizers`` library gives for a JSON file, with no special tokens added.
 
-    As there, a special token that is spelled out in a text gets its own id. The merges run in
-    ``tiktoken``, once per distinct word of a batch. Files for which that could differ are rejected.
+    As there, a special token that is spelled out in a text gets its own id. The file's merges run in
+    ``tiktoken``, which is several times faster. Files for which the two could differ are rejected.
     """
 
     def __init__(self, path: str):
-        spec = json.loads(Path(path).read_text(encoding="utf-8"))
+        self._definition = Path(path).read_text(encoding="utf-8")
+        spec = json.loads(self._definition)
         if not _is_plain_byte_bpe(spec):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer with ids in the order of its merges")
         others = sorted(set(range(256)) - set(PRINTABLE_BYTES))
@@ -35,32 +39,36 @@ class ByteBpe:
             for token, number in spec["model"]["vocab"].items()
             if token not in special
         }
-        self._special = tuple(special)
-        self._encoding = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._fast = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._sturdy: Tokenizer | None = None
+
+    def encode(self, text: str) -> np.ndarray:
+        """The text's ids as unsigned 32-bit numbers."""
+        return np.concatenate([self._encode_stretch(stretch) for stretch in _stretches(text)])
+
+    def _encode_stretch(self, stretch: str) -> np.ndarray:
+        if len(stretch) <= 2 * STRETCH_CHARS:
+            return self._fast.encode_to_numpy(stretch, allowed_special="all", disallowed_special=())
+        # On an enormous word or run of white space, tiktoken takes quadratic time or overflows its stack.
+        self._sturdy = self._sturdy or Tokenizer.from_str(self._definition)
+        return np.array(self._sturdy.encode(stretch, add_special_tokens=False).ids, np.uint32)
 
-    def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        words = split_at(texts, _spaces_after_words)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        ids = list(map(self._encoding.encode_ordinary, distinct))
-        for token in self._special:
-            for place in (place for place, word in enumerate(distinct) if token in word):
-                ids[place] = self._encoding.encode(distinct[place], allowed_special="all")
-        return words.replaced(pa.array(ids, pa.list_(pa.uint32())))
+
+def _stretches(text: str) -> Iterator[str]:
+    """A long text cut before spaces that follow a word. No token reaches across such a place."""
+    start = 0
+    while cut := _SPACE_AFTER_WORD.search(text, start + STRETCH_CHARS):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
 
 
 def _is_plain_byte_bpe(spec: dict) -> bool:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
         return False
-    if any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in spec["added_tokens"]):
-        return False
+    for token in spec["added_tokens"]:
+        if token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]:
+            return False
     merged = [model["vocab"].get("".join(pair).replace(" ", ""), -1) for pair in model.get("merges", [])]
     return spec["normalizer"] is None and bool(merged) and merged[0] >= 0 and merged == sorted(set(merged))
-
-
-def _spaces_after_words(content: np.ndarray) -> np.ndarray:
-    """Spaces that surely follow something other than white space. No token reaches across such a place."""
-    spaces = np.flatnonzero(content[3:] == 0x20) + 3
-    last, second, third = (content[spaces - back] for back in (1, 2, 3))
-    # All white space beyond ASCII starts with C2 (two bytes) or with E1 to E3 (three bytes).
-    return spaces[(last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))]

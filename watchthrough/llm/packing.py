@@ -53,10 +53,8 @@ def cut_documents(documents: DataFrame, tokenizer_path: str, capacity: int = CAP
     tokenizer = share(documents.sparkSession, ByteBpe(tokenizer_path))
 
     def pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
-        encoded = tokenizer.value.encode(batch["text"])
-        values, offsets = encoded.values.to_numpy(), encoded.offsets.to_pylist()
-        for doc_id, (first, last) in zip(batch["doc_id"].to_pylist(), pairwise(offsets)):
-            ids = np.append(values[first:last], np.uint32(end_id)).astype("<u4", copy=False)
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            ids = np.append(tokenizer.value.encode(text), np.uint32(end_id)).astype("<u4", copy=False)
             cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
             for piece, (start, end) in enumerate(pairwise(cuts)):
                 yield doc_id, piece, start, end - start, ids[start:end].tobytes()
