@@ -2,15 +2,30 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchthrough.functions.skew import broadcast_if_small
 from watchthrough.llm.line_dedup import drop_common_lines
+from watchthrough.llm.lm_scoring import cross_entropy_difference
+from watchthrough.llm.near_dedup import near_duplicate_groups
 from watchthrough.llm.packing import cut_documents, pack_pieces
 from watchthrough.llm.quality import BASE_RULES, apply_quality_rules
+from watchthrough.llm.sentence_pieces import decode_pieces, encode_pieces
+from watchthrough.llm.text import or_empty
+from watchthrough.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from watchthrough.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls, label_by_quality
 from watchthrough.sources.tables import Tables
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+
+URL_RULES = (
+    UrlRule(BLOCK, "net"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,6 +41,35 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def is_held_out() -> Column:
+    """Marks the third of all ``doc_id`` values whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of the folder's labelled documents, without the held-out ones."""
+    return fit_toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels").where(~is_held_out()))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page allowed or blocked: by ``URL_RULES``, or else by how many of its host's pages are of good quality."""
+    pages = read(spark, data_dir, "pages")
+    return filter_urls(pages.select("page_id", "url"), label_by_quality(pages), URL_RULES).drop("url")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of copies at a shingle similarity of 0.85, and whether it is the one to keep."""
+    return near_duplicate_groups(read(spark, data_dir, "documents"), threshold=0.85).drop("n_rows")
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cross-entropy difference, with the documents labelled as high quality for target."""
+    target = read(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_good"))
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    marked = documents.join(broadcast_if_small(target.distinct()), "doc_id", "left")
+    return cross_entropy_difference(marked, F.col("is_good"))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = cut_documents(read(spark, data_dir, "documents"), tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
@@ -40,6 +84,28 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, base_failed, "kept", F.array_join("failed_rules", ",").alias("reasons"))
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)
+    decoded = decode_pieces(encode_pieces(read(spark, data_dir, "documents"), model), model)
+    n_tokens, is_restored = F.size("ids").cast("long"), F.col("decoded") == or_empty("text")
+    return decoded.select("doc_id", "ids", n_tokens.alias("n_tokens"), is_restored.alias("round_trip"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, with the terms and the nearest example that speak for it."""
+    scored = score_toxicity(read(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        "predicted",
+        F.array_join("evidence_terms", " ").alias("evidence"),
+        F.get("neighbour_ids", 0).alias("nearest_example"),
+        F.get("similarities", 0).alias("similarity"),
+    )
+
+
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses because ten or more documents have them, with a digest of the rest."""
     cleaned = drop_common_lines(read(spark, data_dir, "documents"))
