@@ -94,7 +94,7 @@ def prefix_examples(
     key = F.struct("conv_id", "stretch").alias("key")
     ordered = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text", "is_reply")))
     parts = rows.groupBy(key).agg(ordered.alias("turns"))
-    parts = parts.select("key", F.inline(F.array(_render(F.col("turns"), template, train_end_marker))))
+    parts = parts.select("key", F.inline_outer(F.array(_render(F.col("turns"), template, train_end_marker))))
 
     # A part ends the examples of its own replies, and is context in full for all later ones.
     reply = F.get("replies", (F.col("example") - F.col("earlier")).cast("int"))
@@ -115,7 +115,7 @@ def prefix_examples(
 
 def trained_text(template: ChatTemplate = ChatTemplate()) -> Column:
     """The text under the loss of a row of ``prefix_examples``, unescaped."""
-    return template.unescape(F.substring("text", (F.col("loss_start") + 1).cast("int"), F.col("loss_chars").cast("int")))
+    return template.unescape(F.expr("substring(text, int(loss_start) + 1, int(loss_chars))"))
 
 
 def _render(turns: Column, template: ChatTemplate, train_end_marker: bool) -> Column:

@@ -43,7 +43,7 @@ def likeness(one: Column | str, other: Column | str) -> Column:
         equal = F.filter(starts, lambda start: first.substr(start, width) == second.substr(start, width))
         return F.when(second.isNotNull(), F.size(equal) / F.size(starts))
 
-    return let(F.unhex(one), lambda first: let(F.unhex(other), lambda second: share_equal(first, second)))
+    return let(F.array(F.unhex(one), F.unhex(other)), lambda both: share_equal(both[0], both[1]))
 
 
 def _fingerprints(texts: pa.StringArray, samples: int) -> pa.StringArray:

@@ -104,7 +104,7 @@ class _Vocabulary:
 
 @dataclass(frozen=True)
 class _Chunk:
-    """A stored run of documents: their ``tokens``, and for each token the document that ``owners`` it."""
+    """A stored run of documents: their ``tokens``, and in ``owners`` the number of each token's document."""
 
     doc_ids: pa.Array
     in_target: np.ndarray
@@ -183,7 +183,8 @@ def _bigram_counts(chunks: DataFrame, key_bits: int, shards: int) -> DataFrame:
                 lists = {name: pa.ListArray.from_arrays(offsets_of(sizes), values) for name, values in columns.items()}
                 yield pa.record_batch({"chunk": pa.repeat(batch["chunk"][row], len(used)), "shard": used} | lists)
 
-    return chunks.mapInArrow(count, "chunk long, shard long, keys array<long>, target array<int>, background array<int>")
+    layout = "chunk long, shard long, keys array<long>, target array<int>, background array<int>"
+    return chunks.mapInArrow(count, layout)
 
 
 def _add_up(sent: pa.Table) -> pa.Table:

@@ -58,7 +58,7 @@ def near_duplicate_groups(
     sketches = materialize(_sketches(texts, shingle_words, layout), "sketches")
     copies = materialize(_equal_sets(sketches), "copies")
 
-    close = spanning_links(_buckets(copies, layout, block_documents), layout.within_radius)
+    close = close_signatures(copies, layout, block_documents)
     candidates = _candidates(connected_components(close), copies, block_documents)
     exact = Fraction(threshold).limit_denominator(1_000_000)
     confirm = partial(jaccard_at_least, numerator=exact.numerator, denominator=exact.denominator)
@@ -92,6 +92,32 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFr
     return single.union(one_each).to(documents.schema)
 
 
+def close_signatures(signed: DataFrame, layout: SignatureLayout, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
+    """The Hamming join of rows (``doc_id``, ``signature``): links that connect every two within the radius."""
+    slot, width = F.col("slot"), layout.width
+    chunk = F.substring("signature", slot - slot % width + 1, F.lit(width))
+    blanked = F.overlay(chunk, F.lit(b"\0"), slot % width + 1)
+    entries = signed.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(layout.slots - 1)))).select(
+        F.xxhash64(slot, blanked).alias("group"), "doc_id"
+    )
+    # Near copies meet in dozens of buckets. Of the buckets with the same members, one is enough.
+    roster = [F.min("doc_id").alias("first"), F.bit_xor(F.xxhash64("doc_id")).alias("roster")]
+    shared = (
+        entries.groupBy("group")
+        .agg(F.count("*").alias("size"), *roster)
+        .where("size > 1")
+        .groupBy("size", "first", "roster")
+        .agg(F.min("group").alias("group"))
+    )
+    buckets = materialize(shared.select("group", "size"), "buckets")
+    members = (
+        salted_join(entries, buckets, "group", "doc_id", size="size")
+        .join(signed.select("doc_id", F.col("signature").alias("payload")), "doc_id")
+        .withColumn("blocks", F.ceil(F.col("size") / block_documents))
+    )
+    return spanning_links(members, layout.within_radius)
+
+
 def _sketches(texts: DataFrame, shingle_words: int, layout: SignatureLayout) -> DataFrame:
     """Per id, the size, ``digest`` (null if empty) and ``signature`` of its shingle set."""
 
@@ -125,31 +151,6 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _buckets(copies: DataFrame, layout: SignatureLayout, block_documents: int) -> DataFrame:
-    """The members of the index buckets that hold two or more signatures."""
-    slot, width = F.col("slot"), layout.width
-    chunk = F.substring("signature", slot - slot % width + 1, F.lit(width))
-    blanked = F.overlay(chunk, F.lit(b"\0"), slot % width + 1)
-    entries = copies.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(layout.slots - 1)))).select(
-        F.xxhash64(slot, blanked).alias("group"), "doc_id"
-    )
-    # Near copies meet in dozens of buckets. Of the buckets with the same members, one is enough.
-    roster = [F.min("doc_id").alias("first"), F.bit_xor(F.xxhash64("doc_id")).alias("roster")]
-    shared = (
-        entries.groupBy("group")
-        .agg(F.count("*").alias("size"), *roster)
-        .where("size > 1")
-        .groupBy("size", "first", "roster")
-        .agg(F.min("group").alias("group"))
-    )
-    buckets = materialize(shared.select("group", "size"), "buckets")
-    return (
-        salted_join(entries, buckets, "group", "doc_id", size="size")
-        .join(copies.select("doc_id", F.col("signature").alias("payload")), "doc_id")
-        .withColumn("blocks", F.ceil(F.col("size") / block_documents))
-    )
-
-
 def _candidates(components: DataFrame, copies: DataFrame, block_documents: int) -> DataFrame:
     """Each document with a close signature, its ``group`` of candidates, and the ``blocks`` that the group needs."""
     members = components.toDF("doc_id", "group").join(copies, "doc_id")

@@ -173,9 +173,9 @@ class _Bins:
             insort(self._runs, _Run(run.gap, run.first + filled, run.size - filled))
 
     def _put(self, run: _Run, length: int, each: int) -> _Run:
-        end_rank = self.left[length]
+        end_rank, offset = self.left[length], self._capacity - run.gap
         self.left[length] -= each * run.size
-        self.placements.append(Placement(length, self.left[length], end_rank, each, run.first, self._capacity - run.gap))
+        self.placements.append(Placement(length, self.left[length], end_rank, each, run.first, offset))
         return run._replace(gap=run.gap - each * length)
 
 

@@ -69,8 +69,8 @@ def apply_quality_rules(
     text is empty: its counts are 0, and a ratio over 0 breaks no rule. Values on a threshold pass.
     Other columns are kept, unless they have the name of an added one.
     """
-    # A generator computes the counts once per row, whatever filters or projections follow.
-    counts = F.inline(F.array(_counts(or_empty("text"), stop_words)))
+    # An outer generator computes the counts once per row, whatever filters or projections follow.
+    counts = F.inline_outer(F.array(_counts(or_empty("text"), stop_words)))
     failed = F.array(*(F.when(rule.is_broken(), rule.name) for rule in rules)).cast("array<string>")
     return (
         documents.drop(*COUNTS)
@@ -108,13 +108,15 @@ def _repeat_words(words: Column) -> Column:
     def window(start: Column) -> list[Column]:
         return [words[start + step] for step in range(REPEAT_WINDOW)]
 
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("at"))
+
     def covered(low_bits: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
         hashed = F.transform(starts, lambda start: F.xxhash64(*window(start)).bitwiseOR(low_bits) - start)
         colliding = _with_equal_key(hashed, lambda value: value.bitwiseOR(low_bits))
         suspects = F.transform(colliding, lambda value: (value.bitwiseOR(low_bits) - value).cast("int"))
-        spelled = F.transform(suspects, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("at")))
-        repeated = _with_equal_key(spelled, lambda found: found["text"])
+        repeated = _with_equal_key(F.transform(suspects, spelled), lambda found: found["text"])
         spans = F.transform(repeated, lambda found: F.sequence(found["at"], found["at"] + (REPEAT_WINDOW - 1)))
         return F.size(F.array_distinct(F.flatten(spans)))
 

@@ -105,7 +105,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     """
     shared = share(documents.sparkSession, model)
     result = map_texts("text", lambda texts: shared.value.judge(texts), from_arrow_type(_RESULT).simpleString())
-    scored = documents.drop(*_RESULT.names).select("*", F.inline(F.array(result)))
+    scored = documents.drop(*_RESULT.names).select("*", F.inline_outer(F.array(result)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -118,8 +118,8 @@ def count_terms(texts: pa.StringArray, vocabulary: Sequence[str]) -> Iterator[tu
     entries, counts = np.unique(found, return_counts=True)
     bounds = np.searchsorted(entries >> 32, np.arange(len(texts) + 1))
     for n_words, (start, end) in zip(np.diff(words.offsets), pairwise(bounds)):
-        present = slice(None if n_words else 0)
-        yield np.append(ANY_WORD, entries[start:end] & 0xFFFFFFFF)[present], np.append(n_words, counts[start:end])[present]
+        own = np.append(n_words, counts[start:end])
+        yield np.append(ANY_WORD, entries[start:end] & 0xFFFFFFFF)[own > 0], own[own > 0]
 
 
 def _terms_of(words: Tokens) -> Tokens:
