@@ -10,7 +10,13 @@ BROADCAST_ROWS = 500_000
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner", size: str | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    size: str | None = None,
+    hint: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with few rows per ``key``, dealing the rows of busy keys over many tasks.
 
@@ -19,6 +25,7 @@ def salted_join(
     numbers per hot key are broadcast. ``key`` must have the same type on both sides.
 
     ``size`` names a column of ``lookup`` that already counts each key's rows, which saves a pass over them.
+    ``hint`` chooses a join strategy, which is otherwise left to Spark.
     """
     counted = lookup.select(key, F.col(size).alias("count")) if size else rows.groupBy(key).count()
     busiest = counted.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), key).limit(HOT_KEYS)
@@ -29,7 +36,7 @@ def salted_join(
     left, right = (side.join(hot, F.xxhash64(key) == F.col("_hot"), "left") for side in (rows, lookup))
     left = left.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts)).drop("_hot", "_salts")
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_hot", "_salts")
-    return left.join(right, [key, "_salt"], how).drop("_salt")
+    return left.join(right.hint(hint) if hint else right, [key, "_salt"], how).drop("_salt")
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
