@@ -29,7 +29,8 @@ def expanded(rows: list[tuple], keep_unanswered: bool) -> dict:
 
 
 def test_each_reply_becomes_an_example_with_only_itself_under_the_loss(spark):
-    rows = [(1, 0, "user", "Hi"), (1, 1, "assistant", "\U0001f600"), (1, 2, "user", "<|end|>"), (1, 3, "assistant", "No")]
+    said = [("user", "Hi"), ("assistant", "\U0001f600"), ("user", "<|end|>"), ("assistant", "No")]
+    rows = [(1, turn, role, text) for turn, (role, text) in enumerate(said)]
     first = "<|start|>user<|message|>Hi<|end|><|start|>assistant<|message|>\U0001f600<|end|>"
     second = first + "<|start|>user<|message|><\\|end|><|end|><|start|>assistant<|message|>No<|end|>"
     assert values(prefix_examples(turns(spark, rows))) == [

@@ -8,7 +8,6 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, prose, words
-from tests.support import values
 from watchthrough.llm.lm_scoring import cross_entropy_difference
 from watchthrough.llm.queries import is_held_out, read
 
@@ -32,7 +31,8 @@ def entropies(texts: list, in_target: list[bool], min_count: float, smoothing: f
         )
         return -sum(map(log2, chances)) / len(bigrams[own])
 
-    return [(own, len(tokens[own]), entropy(own, in_target), entropy(own, [True] * len(texts))) for own in range(len(texts))]
+    everyone = [True] * len(texts)
+    return [(own, len(found), entropy(own, in_target), entropy(own, everyone)) for own, found in enumerate(tokens)]
 
 
 def test_sharded_counts_give_the_scores_of_plain_models(spark):

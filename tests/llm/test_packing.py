@@ -15,7 +15,7 @@ from tests.llm.support import ODD_TEXTS, documents, frame, prose
 from tests.support import values
 from watchthrough.llm.byte_bpe import ByteBpe
 from watchthrough.llm.packing import assemble_sequences, cut_documents, pack_pieces, place_lengths
-from watchthrough.llm.queries import BYTE_BPE_FILE, sequence_packing, tokenizer_file
+from watchthrough.llm.queries import BYTE_BPE_FILE, read, sequence_packing, tokenizer_file
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +100,7 @@ def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
 
 
 def test_the_sample_corpus_fills_its_sequences(spark, small_dir, library_ids):
-    ids = {row.doc_id: [*library_ids(row.text), 0] for row in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    ids = {row.doc_id: [*library_ids(row.text), 0] for row in read(spark, small_dir, "documents").collect()}
     pieces = sequence_packing(spark, small_dir).collect()
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.doc_id], "<u4")[piece.start :][: piece.length])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, by_id, documents, frame, prose
 from tests.support import values
 from watchthrough.llm.block_max import BLOCK_SIZE, BlockMaxIndex
-from watchthrough.llm.queries import toxicity_scores
+from watchthrough.llm.queries import read, toxicity_scores
 from watchthrough.llm.toxicity import fit_toxicity, score_toxicity
 
 INSULTS = ["grumbler", "snarkface", "wretch", "dolt"]
@@ -72,7 +72,7 @@ def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark, model):
 
 def test_held_out_documents_get_accurate_and_calibrated_scores(spark, data_root):
     folder = str(data_root / "sf0.1")
-    scored = toxicity_scores(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    scored = toxicity_scores(spark, folder).where("held_out").join(read(spark, folder, "labels"), "doc_id")
     toxic, predicted, score = np.array([tuple(row) for row in scored.select("toxic", "predicted", "score").collect()]).T
     assert predicted[toxic == 1].mean() > 0.8 and predicted[toxic == 0].mean() < 0.01
     assert np.mean((score - toxic) ** 2) < 0.2 * toxic.var()

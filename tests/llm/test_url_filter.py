@@ -57,7 +57,7 @@ def test_a_host_inherits_its_domains_reputation_until_its_own_labels_outweigh_it
 def test_shrunken_rates_beat_raw_ones_and_their_bounds_cover_the_truth(spark):
     rng = np.random.default_rng(1)
     domains = rng.beta(6, 3, 60)
-    truth = {f"h{h}.d{d}.com": rng.beta(20 * rate, 20 * (1 - rate)) for d, rate in enumerate(domains) for h in range(15)}
+    truth = {f"h{h}.d{d}.com": rng.beta(20 * rate, 20 - 20 * rate) for d, rate in enumerate(domains) for h in range(15)}
     draws = {host: rng.random(rng.integers(1, 20)) < rate for host, rate in truth.items()}
     rows = [(host, bool(good)) for host, outcomes in draws.items() for good in outcomes]
     found = by_id(host_reputation(frame(spark, rows, host="string", good="bool")), "host")
