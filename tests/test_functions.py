@@ -9,12 +9,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import values
+from tests.support import assert_same_rows, values
 from watchthrough.functions.bitsets import distinct_episodes, episode_set_counts, episode_words
 from watchthrough.functions.cooccurrence import co_occurrences
-from watchthrough.functions.graphs import chains_to_root, connected_components, solve_walk_equations
+from watchthrough.functions.graphs import chains_to_root, connected_components, page_rank, solve_walk_equations
 from watchthrough.functions.regression import cross_products, fit_effect
 from watchthrough.functions.running import with_earlier
+from watchthrough.functions.skew import salted_join
 from watchthrough.functions.text import whole_number
 from watchthrough.session import scoped_settings
 
@@ -90,14 +91,34 @@ def test_chains_end_at_roots_and_leave_out_whatever_leads_into_a_cycle(spark):
     assert chains == {node: list(range(node, -1, -1)) for node in range(20)} | {50: [50]}
 
 
-@pytest.mark.parametrize("max_dense_nodes", [0, 100])
-def test_walk_equations_by_either_method(spark, max_dense_nodes):
+def test_walk_equations_of_several_systems(spark):
     terms = [(1, 1, 2, 0.1), (1, 2, 1, 0.2), (1, 2, None, 0.5), (1, 3, 3, 0.5), (2, 1, None, 3.0)]
-    solution = solve_walk_equations(frame(spark, terms, "system", "node", "source", "weight"), max_dense_nodes)
+    solution = solve_walk_equations(frame(spark, terms, "system", "node", "source", "weight"))
     expected = [(1, 1, 0.05 / 0.98), (1, 2, 0.5 / 0.98), (1, 3, 0), (2, 1, 3)]
     np.testing.assert_allclose(values(solution), expected, rtol=1e-9)
 
 
+def test_page_rank_of_thousands_of_nodes_matches_the_exact_solution(spark):
+    rng, size = np.random.default_rng(4), 2_500
+    sources, targets = rng.integers(100, size, 20_000), rng.zipf(1.2, 20_000) % size
+    weights = rng.integers(1, 9, 20_000)
+    links = spark.createDataFrame(pa.table({"source": sources, "node": targets, "weight": weights}))
+    moves = np.zeros((size, size))
+    np.add.at(moves, (targets, sources), weights)
+    exact = np.linalg.solve(np.eye(size) - 0.85 * moves / np.maximum(moves.sum(0), 1), np.ones(size))
+    shares = values(page_rank(spark.range(size).toDF("node"), links, 0.85))
+    assert np.abs(np.array(shares)[:, 1] - exact / exact.sum()).sum() < 1e-9
+
+
+def test_a_salted_join_gives_the_plain_result_and_spreads_hot_and_null_keys(spark):
+    rows = spark.range(120_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
+    lookup = spark.range(-1, 1_000).selectExpr("id AS key", "id * 2 AS value")
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = salted_join(rows, lookup, "key", "id", "left", hint="merge")
+        assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 30_000
+    assert_same_rows(joined, rows.join(lookup, "key", "left"))
+
+
 def test_an_effect_and_its_influence_match_a_regression_on_all_rows(spark):
     rng = np.random.default_rng(6)
     treatment, control = rng.normal(size=(2, 300))

@@ -1,6 +1,7 @@
 """Iterative graph computations. Each step is written to the shared folder, so none is lost with an executor."""
 
 from collections.abc import Iterator
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from watchthrough.functions.skew import salted_join
 from watchthrough.sources.workspace import materialize
 
 MAX_TASK_LINKS = 200_000
-MAX_DENSE_NODES = 2_000
+STEPS_PER_CHECKPOINT = 8
 
 
 def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
@@ -54,22 +55,49 @@ def chains_to_root(nodes: DataFrame) -> DataFrame:
     return chains.select("node", "chain")
 
 
-def solve_walk_equations(
-    terms: DataFrame, max_dense_nodes: int = MAX_DENSE_NODES, tolerance: float = 1e-12
-) -> DataFrame:
+def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float = 1e-10) -> DataFrame:
+    """The long-run ``share`` of time that a random walker spends at each ``node``.
+
+    With the chance ``damping`` the walker follows one of the ``links`` (``source``, ``node``, ``weight``), in
+    proportion to weight. Otherwise, and always from a node without links, it jumps to any node.
+
+    Each step is a join. Steps shrink the error by the damping at least, which bounds their number, and
+    they stop earlier once the summed error is proven to be below ``tolerance``.
+    """
+    if not 0 < damping < 1:
+        raise ValueError("damping must lie between 0 and 1")
+    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
+    chances = salted_join(links, totals, "source", "node").selectExpr("source", "node", "weight / total AS chance")
+    chances = materialize(chances, "chances")
+    ranks = nodes.join(totals.toDF("node", "total"), "node", "left").selectExpr("node", "total", "1D AS value")
+    ranks = materialize(ranks.withColumn("before", F.lit(0.0)), "ranks")
+
+    shrinkage = damping**STEPS_PER_CHECKPOINT
+    for _ in range(2 * ceil(log(tolerance) / log(shrinkage))):
+        sums = ("count(*)", "sum(value)", "sum(if(total IS NULL, 0, value))", "sum(abs(value - before))")
+        count, mass, linked_mass, change = ranks.selectExpr(*sums).first()
+        if not count or change * shrinkage / (1 - shrinkage) <= tolerance * mass:
+            break
+        # Any equal inflow gives the same shares in the end. The one that keeps the mass gets there soonest.
+        jumps = ranks.select("node", F.lit((mass - damping * linked_mass) / count).alias("value"))
+        values = ranks.select("node", "value")
+        for _ in range(STEPS_PER_CHECKPOINT):
+            flows = chances.join(values.toDF("source", "value"), "source")
+            arrivals = jumps.union(flows.select("node", damping * F.col("chance") * F.col("value")))
+            values = arrivals.groupBy("node").agg(F.sum("value").alias("value"))
+        ranks = materialize(values.join(ranks.selectExpr("node", "total", "value AS before"), "node"), "ranks")
+    return ranks.select("node", (F.col("value") / F.lit(ranks.agg(F.sum("value")).first()[0])).alias("share"))
+
+
+def solve_walk_equations(terms: DataFrame) -> DataFrame:
     """The ``value`` of each ``node`` per ``system``, where value(node) = sum of ``weight`` * value(``source``).
 
     A null source stands for the constant 1, and every source must have terms of its own. The weights
     must be those of a walk that ends sooner or later, which makes the solution unique.
 
-    Systems of up to ``max_dense_nodes`` nodes are solved directly, each by one task. With a larger
-    one, the equations are applied as joins until no value moves by more than ``tolerance``.
+    This is for many small systems, such as the episodes of each season: each is solved exactly on its own.
     """
-    large = terms.groupBy("system").agg(F.count_distinct("node").alias("nodes")).where(F.col("nodes") > max_dense_nodes)
-    return _solve_directly(terms) if large.isEmpty() else _solve_by_iteration(terms, tolerance)
 
-
-def _solve_directly(terms: DataFrame) -> DataFrame:
     def solve(system: pd.DataFrame) -> pd.DataFrame:
         nodes, rows = np.unique(system["node"], return_inverse=True)
         columns = np.where(system["constant"], len(nodes), np.searchsorted(nodes, system["source"]))
@@ -89,18 +117,6 @@ def _solve_directly(terms: DataFrame) -> DataFrame:
     return without_nulls.groupBy("system").applyInPandas(solve, "system long, node long, value double")
 
 
-def _solve_by_iteration(terms: DataFrame, tolerance: float) -> DataFrame:
-    terms = materialize(terms, "terms")
-    values = terms.select("system", "node", F.lit(0.0).alias("value")).distinct()
-    while True:
-        applied = terms.join(values.toDF("system", "source", "value"), ["system", "source"], "left")
-        improved = applied.groupBy("system", "node").agg(F.expr("sum(weight * coalesce(value, 1)) AS value"))
-        step = materialize(improved.join(values.toDF("system", "node", "before"), ["system", "node"]), "values")
-        values = step.select("system", "node", "value")
-        if step.where(F.expr("abs(value - before)") > tolerance * F.greatest("value", F.lit(1))).isEmpty():
-            return values
-
-
 def _relabel(frame: DataFrame, column: str, spread_by: str, labels: DataFrame) -> DataFrame:
     replacements = labels.select(F.col("node").alias(column), F.col("label").alias("replacement"))
     joined = salted_join(frame, replacements, column, spread_by, "left")

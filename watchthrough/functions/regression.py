@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 _NEGLIGIBLE = 1e-10
@@ -22,22 +22,48 @@ class Effect(NamedTuple):
     influence: Column
 
 
-def cross_products(rows: DataFrame, columns: Sequence[str]) -> pd.DataFrame:
-    """The sum over all rows of the product of every two ``columns``, as a labelled square table."""
+def cross_products(rows: DataFrame, columns: Sequence[str], categories: int = 0) -> pd.DataFrame:
+    """The sum over all rows of the product of every two ``columns``, as a labelled square table.
+
+    With ``categories``, the table has that many more columns, labelled by number. They are mostly 0, so
+    the rows give them sparsely, as the arrays ``category`` and ``amount``. Amounts of one category add up.
+    """
+    labels = [*columns, *range(categories)]
 
     def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield (batch.T @ batch).reset_index(names="left").melt("left", var_name="right", value_name="product")
-
-    partial = rows.select(*columns).mapInPandas(multiply, "left string, right string, product double")
-    products = pd.DataFrame(0.0, index=columns, columns=columns)
-    for left, right, total in partial.groupBy("left", "right").sum("product").collect():
-        products.at[left, right] = total
-    return products
+            matrix, places = batch[list(columns)].to_numpy(float), np.arange(len(columns))
+            if categories:
+                present, column = np.unique(np.concatenate(batch["category"].values), return_inverse=True)
+                row = np.repeat(np.arange(len(batch)), batch["category"].map(len))
+                amounts = np.zeros((len(batch), len(present)))
+                np.add.at(amounts, (row, column), np.concatenate(batch["amount"].values))
+                matrix, places = np.hstack([matrix, amounts]), np.append(places, len(columns) + present)
+            sums = matrix.T @ matrix
+            left, right = np.nonzero(sums)
+            yield pd.DataFrame({"left": places[left], "right": places[right], "product": sums[left, right]})
+
+    given = rows.select(*columns, *(["category", "amount"] if categories else []))
+    partial = given.mapInPandas(multiply, "left long, right long, product double")
+    left, right, total = map(np.asarray, partial.groupBy("left", "right").sum("product").toArrow().columns)
+    products = np.zeros((len(labels), len(labels)))
+    products[left, right] = total
+    return pd.DataFrame(products, labels, labels)
+
+
+def fit_effect(
+    products: pd.DataFrame, outcome: str, treatment: str, *controls: str | int, within: WindowSpec | None = None
+) -> Effect:
+    """Regress ``outcome`` on ``treatment`` and ``controls``. Controls may depend on each other.
+
+    A numbered control indicates the rows with that ``category_number``. If the products are those of
+    deviations from group means, ``within`` must be the window of those groups.
+    """
 
+    def per_row(weights: pd.Series) -> Column:
+        value = _weighted_sum(weights)
+        return value if within is None else value - F.avg(value).over(within)
 
-def fit_effect(products: pd.DataFrame, outcome: str, treatment: str, *controls: str) -> Effect:
-    """Regress ``outcome`` on ``treatment`` and ``controls``. Controls may depend on each other."""
     unexplained_treatment = _residual(products, treatment, list(controls))
     variation = unexplained_treatment @ products @ unexplained_treatment
     if variation <= 10 * _NEGLIGIBLE * max(products.at[treatment, treatment], 1):
@@ -45,16 +71,18 @@ def fit_effect(products: pd.DataFrame, outcome: str, treatment: str, *controls:
         return Effect(unknown, unknown)
     coefficient = float(unexplained_treatment @ products[outcome] / variation)
     error = _residual(products, outcome, [treatment, *controls])
-    return Effect(F.lit(coefficient), _weighted_sum(unexplained_treatment / variation) * _weighted_sum(error))
+    return Effect(F.lit(coefficient), per_row(unexplained_treatment / variation) * per_row(error))
 
 
 def _residual(products: pd.DataFrame, target: str, predictors: list[str]) -> pd.Series:
     """Weights on the columns that give ``target`` less its best fit from ``predictors``."""
     weights = pd.Series(0.0, products.index)
     fit, *_ = np.linalg.lstsq(products.loc[predictors, predictors], products.loc[predictors, target], _NEGLIGIBLE)
-    weights[target], weights[predictors] = 1.0, -fit
+    weights.loc[target], weights.loc[predictors] = 1.0, -fit
     return weights
 
 
 def _weighted_sum(weights: pd.Series) -> Column:
-    return F.expr(" + ".join(f"{name} * {weight:.17e}" for name, weight in weights.items() if weight))
+    named = " + ".join(f"{name} * {weight:.17e}" for name, weight in weights.items() if isinstance(name, str))
+    numbered = ", ".join(f"{weight:.17e}" for name, weight in weights.items() if not isinstance(name, str))
+    return F.expr(f"{named} + array({numbered})[category_number]" if numbered else named)

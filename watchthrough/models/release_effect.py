@@ -9,7 +9,9 @@ The estimate is observational. It cannot allow for what the data doesn't show, s
 shows being picked for weekly release.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchthrough.functions.bitsets import distinct_episodes
@@ -21,9 +23,6 @@ from watchthrough.params import Params
 from watchthrough.schema import DAYS, SEASON
 from watchthrough.sources.workspace import materialize
 
-# The genres with the most seasons get a coefficient each. Any rarer ones share the baseline.
-SEPARATE_GENRES = 40
-
 _NORMAL_95 = 1.96
 
 
@@ -33,21 +32,29 @@ def release_model_effect(
     """The change in the completion rate at ``age_days``, with a 95% interval, for each set of controls.
 
     Only seasons that were fully out by ``released_by_days`` are compared, so that weekly ones had
-    time to be completed. The effect is null where the data cannot tell it from the controls.
+    time to be completed. The result counts the weekly and binge seasons that this, their age or unclear
+    metadata excludes. The effect is null where the data cannot tell it from the controls.
     """
     seasons = materialize(_comparable_seasons(engagement.where(F.col(DAYS) == released_by_days), params), "seasons")
+    genres = sorted(row.genre for row in seasons.select("genre").distinct().collect())
+    genre_number = F.array_position(F.lit(genres).cast("array<string>"), F.col("genre")).cast("int") - 1
     aged = engaged_episodes(engagement.where(F.col(DAYS) == age_days), params)
-    starters = distinct_episodes(aged, ["user_id", *SEASON]).join(seasons, list(SEASON))
+    starters = distinct_episodes(aged, ["user_id", *SEASON])
+    starters = starters.join(seasons.withColumn("category_number", genre_number), list(SEASON))
 
     plain = {"completed": F.col("depth") >= F.col(TOTAL), "weekly": F.col("weekly"), "constant": F.lit(1)}
-    controlled = plain | {"log_length": F.log(TOTAL)} | _genre_indicators(seasons)
-    centred = {f"{name}_in_user": F.expr(f"{name} - avg({name}) OVER (PARTITION BY user_id)") for name in controlled}
-    numbers = [value.cast("double").alias(name) for name, value in controlled.items()]
-    observations = materialize(starters.select("user_id", *SEASON, *numbers).withColumns(centred), "observations")
+    measures = plain | {"log_length": F.log(TOTAL)}
+    numbers = [value.cast("double").alias(name) for name, value in measures.items()]
+    observations = materialize(starters.select("user_id", *SEASON, "category_number", *numbers), "observations")
 
-    products = cross_products(observations, [*controlled, *centred])
-    models = {"nothing": plain, "genre, length": controlled, "genre, length, viewer": centred}
-    return _with_intervals(observations, {label: fit_effect(products, *columns) for label, columns in models.items()})
+    products, within_users = _products(observations, list(measures), len(genres))
+    controlled = [*measures, *range(len(genres))]
+    effects = {
+        "nothing": fit_effect(products, *plain),
+        "genre, length": fit_effect(products, *controlled),
+        "genre, length, viewer": fit_effect(within_users, *controlled, within=Window.partitionBy("user_id")),
+    }
+    return _with_intervals(observations, effects).withColumns(_exclusions(engagement, observations))
 
 
 def _comparable_seasons(window: DataFrame, params: Params) -> DataFrame:
@@ -63,22 +70,41 @@ def _comparable_seasons(window: DataFrame, params: Params) -> DataFrame:
             F.bool_or(at_once).alias("at_once"),
             F.max(TOTAL).alias(TOTAL),
             F.max(AVAILABLE).alias(AVAILABLE),
-            F.lower(F.trim(F.min(F.array_min("labels.genre")))).alias("genre"),
+            F.expr("coalesce(lower(trim(min(array_min(labels.genre)))), '') AS genre"),
         )
         .where((F.col("weekly") != F.col("at_once")) & (F.col(AVAILABLE) == F.col(TOTAL)))
     )
 
 
-def _genre_indicators(seasons: DataFrame) -> dict[str, Column]:
-    common = seasons.groupBy("genre").count().orderBy(F.desc("count"), "genre").take(SEPARATE_GENRES)
-    return {f"genre_{index}": F.col("genre").eqNullSafe(row.genre) for index, row in enumerate(common)}
+def _products(observations: DataFrame, measures: list[str], genres: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Cross products of the measures and all genre indicators: as they are, and as deviations from each user's mean."""
+    rows = observations.selectExpr("*", "array(category_number) AS category", "array(1D) AS amount")
+    users = observations.groupBy("user_id").agg(
+        *(F.expr(f"sum({name}) / sqrt(count(*)) AS {name}") for name in measures),
+        F.collect_list("category_number").alias("category"),
+        F.expr("array_repeat(1 / sqrt(count(*)), int(count(*))) AS amount"),
+    )
+    overall = cross_products(rows, measures, genres)
+    between_users = cross_products(users, measures, genres)
+    return overall, (overall - between_users).mask(np.isclose(overall, between_users, rtol=1e-12, atol=0), 0.0)
+
+
+def _exclusions(engagement: DataFrame, observations: DataFrame) -> dict[str, Column]:
+    """How many watched series were not compared. One whose rows name both release models counts as weekly."""
+    series = engagement.where(is_series() & F.col("release_model").isin(WEEKLY, BINGE)).dropna(subset=list(SEASON))
+    released = series.groupBy(*SEASON).agg(F.bool_or(F.col("release_model") == WEEKLY).alias("weekly"))
+    compared = observations.select(*SEASON).distinct()
+    counts = dict(released.join(compared, list(SEASON), "left_anti").groupBy("weekly").count().collect())
+    names = {"excluded_weekly_seasons": True, "excluded_binge_seasons": False}
+    return {name: F.lit(counts.get(weekly, 0)).cast("long") for name, weekly in names.items()}
 
 
 def _with_intervals(observations: DataFrame, effects: dict[str, Effect]) -> DataFrame:
     """One row per effect, with a standard error that treats each season as one independent draw."""
-    seasons = observations.groupBy(*SEASON, "weekly").agg(
+    rows = observations.withColumn("influence", F.array(*(effect.influence for effect in effects.values())))
+    seasons = rows.groupBy(*SEASON, "weekly").agg(
         F.count("*").alias("starters"),
-        F.array(*(F.sum(effect.influence) for effect in effects.values())).alias("influence"),
+        F.array(*(F.sum(F.col("influence")[index]) for index in range(len(effects)))).alias("influence"),
     )
     estimates = [
         F.struct(

@@ -6,7 +6,7 @@ Spark reduces the plays to counts of moves. What is solved afterwards grows with
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchthrough.functions.graphs import solve_walk_equations
+from watchthrough.functions.graphs import page_rank, solve_walk_equations
 from watchthrough.functions.running import with_earlier
 from watchthrough.operators.plays import distinct_plays, numbered_episodes, usable_plays
 from watchthrough.sources.workspace import materialize
@@ -20,22 +20,13 @@ def season_flow_rank(plays: DataFrame, episodes: DataFrame, damping: float = DAM
     origin = F.lag("season_id").over(Window.partitionBy("user_id").orderBy("begun_at", "season_id"))
     arrivals = begun.withColumn("origin", origin).groupBy("season_id", "origin").agg(F.count("origin").alias("moves"))
     arrivals = materialize(arrivals, "season-moves")
-    moves = arrivals.dropna(subset="origin")
-
-    # Random jumps, forced or not, reach all seasons alike. Any equal inflow thus gives the same
-    # scores up to a factor, which the normalisation removes.
-    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("origin"))
-    followed = moves.select("season_id", F.col("origin").alias("source"), (share * damping).alias("weight"))
-    jumped = arrivals.select("season_id", F.lit(1.0).alias("weight")).distinct()
-    terms = followed.unionByName(jumped, allowMissingColumns=True)
-    scores = solve_walk_equations(terms.selectExpr("0L AS system", "season_id AS node", "source", "weight"))
-    flow_score = F.col("value") / F.sum("value").over(Window.partitionBy("system"))
+    links = arrivals.dropna(subset="origin").selectExpr("origin AS source", "season_id AS node", "moves AS weight")
+    scores = page_rank(arrivals.selectExpr("season_id AS node").distinct(), links, damping)
 
     ends = F.expr("stack(2, season_id, moves, 0L, origin, 0L, moves)").alias("season_id", "moves_in", "moves_out")
-    traffic = arrivals.select(ends).groupBy("season_id")
-    return traffic.agg(F.sum("moves_in").alias("moves_in"), F.sum("moves_out").alias("moves_out")).join(
-        scores.select(F.col("node").alias("season_id"), flow_score.alias("flow_score")), "season_id"
-    )
+    totals = (F.sum(name).alias(name) for name in ("moves_in", "moves_out"))
+    traffic = arrivals.select(ends).groupBy("season_id").agg(*totals)
+    return traffic.join(scores.toDF("season_id", "flow_score"), "season_id")
 
 
 def finale_reach_probability(plays: DataFrame, episodes: DataFrame) -> DataFrame:

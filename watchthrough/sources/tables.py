@@ -4,6 +4,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchthrough import schema
@@ -59,12 +60,13 @@ def with_title_rules(params: Params, rules: DataFrame) -> Params:
     The lists are configuration and end up as literals in the plan, so a table too large to be
     hand-kept is rejected rather than loaded.
     """
-    rows = rules.select("season_display_title", "rule_name").dropna().take(MAX_TITLE_RULES + 1)
+    known = rules.where(F.col("rule_name").isin(schema.NO_BINGE_CAP, schema.USE_AIR_DATE))
+    rows = known.select("season_display_title", "rule_name").dropna().distinct().take(MAX_TITLE_RULES + 1)
     if len(rows) > MAX_TITLE_RULES:
-        raise ValueError(f"the title rules hold more than {MAX_TITLE_RULES} rows")
+        raise ValueError(f"the title rules hold more than {MAX_TITLE_RULES} different rules")
 
     def titles(rule_name: str) -> tuple[str, ...]:
-        return tuple(title for title, rule in rows if rule == rule_name)
+        return tuple(sorted(title for title, rule in rows if rule == rule_name))
 
     return replace(
         params,
