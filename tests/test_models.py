@@ -13,6 +13,7 @@ from watchthrough.models import forecast, propensity, recommendations, release_e
 from watchthrough.plans import predictions
 from watchthrough.plans.sql import statement
 from watchthrough.schema import DAYS, POSITION, PREMIERE, SEASON
+from watchthrough.session import scoped_settings
 from watchthrough.sources.tables import Tables
 from watchthrough.sources.workspace import materialize
 
@@ -128,6 +129,35 @@ def test_a_held_out_title_is_unknown_to_the_recommender(spark):
     assert values(recommendations.evaluate_recommendations(histories), "user_id", "season_display_title") == [(1, "C")]
 
 
+def test_recommendations_for_a_large_catalogue_need_no_broadcast(spark):
+    """Each made-up user watches the hit and three of the four titles of one of 5,000 franchises."""
+    titles = "transform(sequence(1, 3), n -> string(id DIV 4 * 4 + (id + n) % 4)) || array('hit') AS titles"
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lists = recommendations.recommend(spark.range(20_000).selectExpr("id AS user_id", titles)).toPandas()
+    best = lists[lists.recommendation_rank == 1]
+    assert len(lists) == 10 * 20_000 and "hit" not in set(lists.season_display_title)
+    assert (best.season_display_title == best.user_id.astype(str)).all()
+
+
+def test_every_one_of_many_genres_is_allowed_for_and_exclusions_are_counted(spark):
+    """In this made-up audience only the genre matters, and the well-completed genres are mostly weekly."""
+    rows = [viewing(1, 1, season_display_title="Too young")]
+    for genre in range(60):
+        for number, weekly in enumerate([True, False, genre % 2 == 0]):
+            season = {
+                "season_display_title": f"Show {genre}-{number}",
+                "genre": f"Genre {genre}",
+                "release_model": "Weekly" if weekly else "Binge",
+                "episodes_initial_drop": "1" if weekly else "2",
+                "episodes_intended_total": "2",
+            }
+            watched = [(user, 1) for user in range(4)] + [(user, 2) for user in range(1 if genre % 2 else 3)]
+            rows += [viewing(*pair, days_since_premiere=days, **season) for pair in watched for days in (70, 91)]
+    raw, by_season, by_viewer = release_effect.release_model_effect(engagement(spark, rows), PARAMS).collect()
+    assert (raw.effect, by_season.effect, by_viewer.effect) == pytest.approx((1 / 6, 0, 0), abs=1e-9)
+    assert (raw.weekly_seasons, raw.excluded_weekly_seasons, raw.excluded_binge_seasons) == (90, 1, 0)
+
+
 def test_the_release_effect_is_recovered_despite_confounding(spark):
     """In this made-up audience, weekly releases cost 0.1, but they draw keener users and are more often dramas."""
     rng = random.Random(4)

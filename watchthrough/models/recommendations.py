@@ -1,42 +1,46 @@
 """Title recommendations from what the audiences of a user's titles also watch.
 
-Each title gets a profile: the share of its audience that started each other title, with every user
-weighted by the inverse of their number of titles so that shared accounts don't dominate. A user's
-scores are the sum of the profiles of their titles. Every title is scored; none is pruned. Scores
-stay in one vector per user, so only the few best titles ever become rows.
+Each title keeps its few nearest neighbours: the titles that the largest share of its audience also
+started, with every user weighted by the inverse of their number of titles so that shared accounts don't
+dominate. A user's score for a title is the sum of those shares over their own titles, and popular
+titles fill a list that comes out short. Work and memory per user don't depend on the size of the catalogue.
 """
 
-from pyspark.ml.feature import CountVectorizer, IndexToString
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchthrough.functions.relational import spread
+from watchthrough.functions.cooccurrence import co_occurrences
+from watchthrough.functions.skew import salted_join
 from watchthrough.sources.workspace import materialize
 
-# The list of titles is sent to every task, so its length is checked.
-MAX_TITLES = 200_000
+NEIGHBOURS = 40
 
+# Weights are counted in whole millionths of a user, so that their sums don't depend on the order of adding.
+_USER_WEIGHT = 1_000_000
 
-def recommend(histories: DataFrame, top: int = 10) -> DataFrame:
+
+def recommend(histories: DataFrame, top: int = 10, neighbours: int = NEIGHBOURS) -> DataFrame:
     """For each user, the ``top`` titles that aren't among their ``titles``. Other columns pass through unread."""
-    histories = materialize(histories, "histories")
-    encoder = CountVectorizer(inputCol="titles", outputCol="history", vocabSize=MAX_TITLES + 1).fit(histories)
-    catalogue = encoder.vocabulary
-    if len(catalogue) > MAX_TITLES:
-        raise ValueError(f"scoring every title for every user needs a catalogue of at most {MAX_TITLES} titles")
-
-    profiles = materialize(_title_profiles(encoder.transform(histories)), "title-profiles")
-    decoder = IndexToString(inputCol="title_index", outputCol="season_display_title", labels=catalogue or [""])
-    candidates = decoder.transform(_best_titles(_scores(histories, profiles), top))
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "title_index"))
-    return (
-        candidates.where(~F.array_contains("titles", F.col("season_display_title")))
-        .withColumn("recommendation_rank", rank.cast("long"))
-        .where(F.col("recommendation_rank") <= top)
-        .select(*histories.drop("titles").columns, "recommendation_rank", "season_display_title", "score")
+    users = materialize(histories.withColumn("items", F.transform("titles", lambda t: F.xxhash64(t))), "histories")
+    audiences = users.select(F.explode("titles").alias("season_display_title")).groupBy("season_display_title").count()
+    catalogue = materialize(audiences.withColumn("candidate", F.xxhash64("season_display_title")), "titles")
+
+    started = users.select("user_id", F.explode("items").alias("item"))
+    nearest = materialize(_nearest_titles(users, neighbours), "nearest")
+    related = salted_join(started, nearest, "item", "user_id").select("user_id", "offers")
+    offers = related.union(_fillers_and_vetoes(users, catalogue, top))
+    scored = (
+        offers.repartition("user_id")
+        .select("user_id", F.inline("offers"))
+        .groupBy("user_id", "candidate")
+        .agg(F.round(F.sum("share"), 12).alias("score"), F.min("popularity").alias("popularity"))
+        .where("score >= 0")
     )
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc_nulls_last("popularity"), "candidate")
+    best = scored.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= top)
+    passing = histories.drop("titles").columns
+    named = salted_join(best.join(users.select(passing), "user_id"), catalogue, "candidate", "user_id", size="count")
+    return named.selectExpr(*passing, "bigint(place) AS recommendation_rank", "season_display_title", "score")
 
 
 def hold_out_one(histories: DataFrame, min_titles: int = 3) -> DataFrame:
@@ -52,29 +56,25 @@ def evaluate_recommendations(histories: DataFrame, top: int = 10) -> DataFrame:
     return recommend(hold_out_one(histories), top).withColumn("is_held_out", is_held_out).drop("held_out")
 
 
-def _title_profiles(encoded: DataFrame) -> DataFrame:
-    """Each title's ``profile``: the weighted mean of its users' ``history`` vectors."""
-    memberships = encoded.select(F.explode("titles").alias("title"), "history", (1 / F.size("titles")).alias("weight"))
-    return memberships.groupBy("title").agg(Summarizer.mean(F.col("history"), F.col("weight")).alias("profile"))
-
-
-def _scores(histories: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add ``scores``, an array with one value for each title of the catalogue."""
-    return (
-        spread(histories, "user_id")
-        .withColumn("title", F.explode("titles"))
-        .join(profiles, "title")
-        .groupBy(*histories.columns)
-        .agg(vector_to_array(Summarizer.sum(F.col("profile"))).alias("scores"))
-    )
-
-
-def _best_titles(scored: DataFrame, top: int) -> DataFrame:
-    """A row per best title, enough of them to leave ``top`` once the user's own titles are taken out.
-
-    The catalogue is in order of popularity. Negating the index makes a descending sort break ties by it.
-    """
-    indexed = scored.withColumn("negated_index", F.sequence(F.lit(0), 1 - F.size("scores")))
-    ranking = F.sort_array(F.arrays_zip("scores", "negated_index"), asc=False)
-    best = indexed.withColumn("best", F.explode(F.slice(ranking, 1, F.size("titles") + top)))
-    return best.selectExpr(*scored.drop("scores").columns, "best.scores AS score", "-best.negated_index AS title_index")
+def _nearest_titles(users: DataFrame, neighbours: int) -> DataFrame:
+    """Each ``item``'s ``offers``: its nearest other titles, each with the weighted share of the audience in common."""
+    weighted = users.where("size(items) > 0").select("items", F.ceil(_USER_WEIGHT / F.size("items")).alias("viewers"))
+    pairs = co_occurrences(weighted, "items", []).toDF("item", "candidate", "weight")
+    # A title's pair with itself is its whole audience, and ranks first.
+    is_other = F.col("item") != F.col("candidate")
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("weight"), is_other, "candidate"))
+    share = F.col("weight") / F.max("weight").over(Window.partitionBy("item"))
+    nearest = pairs.withColumn("place", place).where(F.col("place") <= neighbours + 1).withColumn("share", share)
+    offer = F.struct("candidate", "share", F.lit(None).cast("int").alias("popularity"))
+    return nearest.where(is_other).groupBy("item").agg(F.collect_list(offer).alias("offers"))
+
+
+def _fillers_and_vetoes(users: DataFrame, catalogue: DataFrame, top: int) -> DataFrame:
+    """Per user, enough popular titles to leave ``top`` new ones, and their own with a share that rules them out."""
+    longest = users.agg(F.max(F.size("items"))).first()[0] or 0
+    popular = catalogue.orderBy(F.desc("count"), "season_display_title").select("candidate").take(longest + top)
+    listed = F.expr(f"CAST(array({', '.join(f'{row.candidate}L' for row in popular)}) AS array<long>)")
+    fillers = F.transform(F.slice(listed, 1, F.size("items") + top), lambda item, n: F.struct(item, F.lit(0.0), n))
+    vetoes = F.transform("items", lambda item: F.struct(item, F.lit(float("-inf")), F.lit(0)))
+    layout = "array<struct<candidate: long, share: double, popularity: int>>"
+    return users.select("user_id", F.concat(fillers.cast(layout), vetoes.cast(layout)).alias("offers"))
