@@ -10,7 +10,6 @@ from watchthrough.functions.measures import MINUTES, PLATFORM_FLAG, has_runtime,
 from watchthrough.functions.release import episode, intended_total
 from watchthrough.functions.text import is_blank
 from watchthrough.schema import DAYS, ENGAGEMENT, GRAIN, PREMIERE, SEASON, VIEWER, WINDOW_END
-from watchthrough.sources.workspace import materialize
 
 FAULTS = ("missing_key", "bad_episode_number", "bad_total", "bad_minutes", "no_finish_basis")
 
@@ -49,25 +48,22 @@ def dedupe_engagement(engagement: DataFrame) -> DataFrame:
 
     Unknown minutes rank lowest. The other values break ties, so a retried task keeps the same row.
 
-    Few grains have several rows. Counting a hash of the grain finds them with a shuffle of eight
-    bytes a row, and only their rows are compared. A hash collision merely adds rows to those.
+    Rows are reduced per grain and minutes, and then per grain. Both steps combine before they shuffle,
+    so the copies of one grain never gather in one task.
     """
-    hashed = engagement.withColumns({"grain_hash": F.xxhash64(*GRAIN), "known_minutes": known_minutes()})
-    repeated = materialize(hashed.groupBy("grain_hash").count().where("count > 1").drop("count"), "repeated-grains")
-    single = hashed.join(repeated, "grain_hash", "left_anti").selectExpr(
-        *ENGAGEMENT.names, "1L AS source_rows", "if(known_minutes IS NULL, 0L, 1L) AS distinct_minutes"
+    values = F.struct(*(name for name in ENGAGEMENT.names if name not in GRAIN))
+    # The leading hash spares the sorts most comparisons of text.
+    grain = F.xxhash64(*GRAIN).alias("grain_hash"), F.struct(*GRAIN).alias("grain")
+    readings = engagement.groupBy(*grain, known_minutes().alias("minutes")).agg(
+        F.max(values).alias("values"), F.count("*").alias("rows")
     )
-    values = [name for name in ENGAGEMENT.names if name not in GRAIN]
-    contested = (
-        hashed.join(repeated, "grain_hash", "left_semi")
-        .groupBy(*GRAIN)
-        .agg(
-            F.max(F.struct("known_minutes", *values)).alias("survivor"),
-            F.count("*").alias("source_rows"),
-            F.count_distinct("known_minutes").alias("distinct_minutes"),
-        )
+    grains = readings.groupBy("grain_hash", "grain").agg(
+        F.max(F.struct("minutes", "values")).alias("survivor"),
+        F.sum("rows").alias("source_rows"),
+        F.count("minutes").alias("distinct_minutes"),
     )
-    return single.unionByName(contested.select("*", "survivor.*").select(single.columns))
+    whole_rows = grains.select("*", "grain.*", "survivor.values.*")
+    return whole_rows.select(*ENGAGEMENT.names, "source_rows", "distinct_minutes")
 
 
 def dedupe_report(deduped: DataFrame) -> DataFrame:

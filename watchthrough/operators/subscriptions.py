@@ -6,37 +6,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchthrough.functions.running import with_earlier
+from watchthrough.functions.skew import salted_join
 from watchthrough.functions.times import DAY, period, seconds
 from watchthrough.operators.plays import distinct_plays, season_starters, seconds_to_engage
 from watchthrough.params import Params
+from watchthrough.sources.workspace import materialize
 
 START = "start"
 CANCEL = "cancel"
 PLAN_EVENTS = (START, "switch", CANCEL)
+# A user's billing log travels as one array up to this length.
+SHORT_LOG_EVENTS = 256
 
 
-def attribute_plans(plays: DataFrame, subscription_events: DataFrame) -> DataFrame:
+def attribute_plans(
+    plays: DataFrame, subscription_events: DataFrame, short_log_events: int = SHORT_LOG_EVENTS
+) -> DataFrame:
     """Add the ``subscription_event_id`` and ``plan_tier`` in force when each play started.
 
-    Of two events at one time the higher id governs, and a cancellation leaves no plan. This as-of
-    join merges both feeds into one timeline per user instead of pairing plays with events.
+    Of two events at one time the higher id governs, and a cancellation leaves no plan. Plays don't
+    depend on each other here, so each looks its event up in its user's log, in one salted join. Only
+    the plays of an account with an overlong log are merged with it into a timeline instead.
     """
     plan = F.when(F.col("event_kind") != CANCEL, F.col("plan_tier")).alias("plan_tier")
     events = subscription_events.where(F.col("event_kind").isin(*PLAN_EVENTS)).select(
-        "user_id",
-        F.col("event_at").alias("started_at"),
-        F.struct("event_at", "subscription_event_id", plan).alias("event"),
-    )
-    placed = F.col("user_id").isNotNull() & F.col("started_at").isNotNull()
-    is_play = F.col("event").isNull()
-    timeline = with_earlier(
-        plays.where(placed).unionByName(events, allowMissingColumns=True),
-        keys=["user_id"],
-        order=["started_at", is_play, "play_id", "event.subscription_event_id"],
-        latest=(F.max, F.col("event")),
+        "user_id", F.struct("event_at", "subscription_event_id", plan).alias("event")
     )
-    attributed = timeline.where(is_play).select(*plays.columns, "latest.subscription_event_id", "latest.plan_tier")
-    return attributed.unionByName(plays.where(~placed), allowMissingColumns=True)
+    overlong = events.groupBy("user_id").count().where(F.col("count") > short_log_events)
+    if overlong.isEmpty():
+        attributed = _latest_from_logs(plays, events)
+    else:
+        accounts = materialize(overlong, "overlong-logs")
+        feeds = (plays, "play_id"), (events, "event")
+        usual, busy = (
+            [salted_join(rows, accounts, "user_id", spread_by, how) for rows, spread_by in feeds]
+            for how in ("left_anti", "left_semi")
+        )
+        attributed = _latest_from_logs(*usual).unionByName(_latest_from_timelines(*busy))
+    return attributed.select(*plays.columns, "latest.subscription_event_id", "latest.plan_tier")
 
 
 def play_plan_attribution(plays: DataFrame, subscription_events: DataFrame) -> DataFrame:
@@ -107,3 +114,21 @@ def signups_by_season(
         )
         .withColumn("completion_rate", F.col("completers") / F.col("users"))
     )
+
+
+def _latest_from_logs(plays: DataFrame, events: DataFrame) -> DataFrame:
+    logs = events.groupBy("user_id").agg(F.collect_list("event").alias("log"))
+    latest = F.array_max(F.filter("log", lambda event: event["event_at"] <= F.col("started_at")))
+    # The logs grow with the audience, so they are never broadcast.
+    return salted_join(plays, logs, "user_id", "play_id", "left", hint="merge").withColumn("latest", latest).drop("log")
+
+
+def _latest_from_timelines(plays: DataFrame, events: DataFrame) -> DataFrame:
+    is_play = F.col("event").isNull()
+    timeline = with_earlier(
+        plays.unionByName(events.withColumn("started_at", F.col("event.event_at")), allowMissingColumns=True),
+        keys=["user_id"],
+        order=[F.asc_nulls_first("started_at"), is_play, "play_id", "event.subscription_event_id"],
+        latest=(F.max, F.col("event")),
+    )
+    return timeline.where(is_play).drop("event")
