@@ -20,10 +20,10 @@ _STRICT_JSON = {
 }
 
 # For each column type, the value of a variant with the JSON type `kind`, or null if it doesn't fit.
-# Integers beyond 64 bits arrive as decimals, as do numbers written with a fraction.
+# A variant cannot tell an integer beyond 64 bits from a fraction, so such a number is judged by its `token`.
 _CONVERSIONS = {
-    "string": """CASE WHEN {kind} IN ('STRING', 'BIGINT')
-        OR {kind} LIKE 'DECIMAL(%,0)' AND try_cast({value} AS BIGINT) IS NULL THEN CAST({value} AS STRING) END""",
+    "string": r"""CASE WHEN {kind} = 'BIGINT' OR {kind} = 'STRING' AND NOT contains(CAST({value} AS STRING), marker)
+        THEN CAST({value} AS STRING) WHEN {kind} != 'STRING' AND {token} RLIKE r'\A-?\d+\z' THEN {token} END""",
     "bigint": "CASE WHEN {kind} = 'BIGINT' THEN try_cast({value} AS BIGINT) END",
     "double": "CASE WHEN {kind} IN ('BIGINT', 'DOUBLE') OR {kind} LIKE 'DECIMAL%' THEN try_cast({value} AS DOUBLE) END",
     "boolean": "CASE WHEN {kind} = 'BOOLEAN' THEN try_cast({value} AS BOOLEAN) END",
@@ -31,33 +31,41 @@ _CONVERSIONS = {
         THEN try_cast(CAST({value} AS STRING) AS DATE) END""",
 }
 
+# Everything up to, and then, an escape that names half a character. Spark would silently read that as '?'.
+_LONE_SURROGATE = (
+    r"\G((?:[^\\]++|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\(?!u[dD][89a-fA-F]).)*+)\\u[dD][89a-fA-F]\p{XDigit}{2}"
+)
+
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Add a ``status`` and the 22 engagement columns to each ``raw_line``.
 
     The status is 'blank', 'malformed' (not one JSON object), 'bad_type' (a field doesn't fit its
     column) or 'loaded'. Only loaded lines have values. Absent fields are null, unknown ones are
-    ignored, and text columns also take integers.
+    ignored, and text columns also take integers of any length. A string with a lone surrogate escape is
+    no text, so it doesn't fit.
     """
     names = ENGAGEMENT.names
-    marker = F.xxhash64("raw_line")
-    wrapped = F.concat(F.lit('{"items":['), "raw_line", F.lit(',{"end":'), marker.cast("string"), F.lit("}]}"))
+    marker = F.col("marker")
+    marked = F.regexp_replace("raw_line", _LONE_SURROGATE, F.concat(F.lit("$1 "), marker))
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":'), marker, F.lit("}]}"))
+    as_text = F.from_json("raw_line", ", ".join(f"{name} string" for name in names), _STRICT_JSON)
     layout = f"items array<struct<{', '.join(f'{name} variant' for name in names)}, end string>>, unreadable string"
-    parsed = lines.withColumn("parsed", F.from_json(wrapped, layout, _STRICT_JSON)).selectExpr(
+    readings = {
+        "parsed": F.from_json(wrapped, layout, _STRICT_JSON),
+        "tokens": F.when(F.col("raw_line").rlike(r"\d{19}"), as_text),
+    }
+    parsed = lines.withColumn("marker", F.xxhash64("raw_line").cast("string")).withColumns(readings)
+    parsed = parsed.selectExpr(
         *lines.columns,
+        "marker",
+        "tokens",
         "get(parsed.items, 0) AS line",
-        "size(parsed.items) = 2 AND get(parsed.items, 1).end = string(xxhash64(raw_line)) AS is_one_value",
+        "size(parsed.items) = 2 AND get(parsed.items, 1).end = marker AS is_one_value",
         "parsed.unreadable IS NOT NULL AS is_partial",
     )
     kinds = parsed.selectExpr("*", *(f"schema_of_variant(line.{name}) AS {name}_kind" for name in names))
-    typed = kinds.selectExpr(
-        "*",
-        *(
-            _CONVERSIONS[field.dataType.simpleString()].format(value=f"line.{field.name}", kind=f"{field.name}_kind")
-            + f" AS {field.name}"
-            for field in ENGAGEMENT
-        ),
-    )
+    typed = kinds.selectExpr("*", *map(_conversion, names))
     misfit = F.expr(" OR ".join(f"({name}_kind != 'VOID' AND {name} IS NULL)" for name in names))
     status = (
         F.when(F.col("raw_line").isNull() | is_blank("raw_line"), "blank")
@@ -68,3 +76,8 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("status", status).selectExpr(
         *lines.columns, "status", *(f"if(status = '{LOADED}', {name}, NULL) AS {name}" for name in names)
     )
+
+
+def _conversion(name: str) -> str:
+    template = _CONVERSIONS[ENGAGEMENT[name].dataType.simpleString()]
+    return template.format(value=f"line.{name}", kind=f"{name}_kind", token=f"tokens.{name}") + f" AS {name}"
