@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import NOON, PARAMS, engagement, play, season_episodes, table, values, viewing
+from tests.support import NOON, PARAMS, assert_same_rows, engagement, play, season_episodes, table, values, viewing
 from watchthrough.operators.audits import title_rule_audit
 from watchthrough.operators.households import household_survivorship, user_households
 from watchthrough.operators.pacing import completion_by_day, release_lag_audience
@@ -14,7 +14,8 @@ from watchthrough.operators.progress import repeated_row_impact, stalled_viewers
 from watchthrough.operators.report import rollup_cell_audit
 from watchthrough.operators.rollup import completion_rollup
 from watchthrough.operators.snapshots import snapshot_delivery_audit
-from watchthrough.operators.subscriptions import play_plan_attribution, signups_by_season
+from watchthrough.operators.subscriptions import attribute_plans, play_plan_attribution, signups_by_season
+from watchthrough.sources.tables import MAX_TITLE_RULES, Tables, with_title_rules
 
 DAY = 1_440
 
@@ -58,6 +59,21 @@ def test_a_release_lag_is_reported_once_its_last_day_is_over(spark):
     assert values(audience) == [(1, 1, NOON.date(), 4, 2, 3, None, None)]
 
 
+def test_a_glimpse_does_not_date_the_engagement_that_a_later_play_brings(spark):
+    seasons = table(spark, "seasons", [{"season_id": 1, "release_model": "Binge", "series_premiere_dt": NOON.date()}])
+    glimpse, return_visit = play(1, 7, 1, seconds=5), play(2, 7, 1, minute=20 * DAY)
+    in_two_halves = play(3, 8, 1, seconds=60), play(4, 8, 1, minute=2 * DAY, seconds=60)
+    watched = plays(spark, glimpse, return_visit, *in_two_halves, *in_two_halves)
+    assert values(release_lag_audience(watched, episodes(spark, 1), seasons, PARAMS))[0][3:] == (2, 0, 1, 1, 2)
+    curve = completion_by_day(watched, episodes(spark, 1), PARAMS)
+    assert values(curve, "days_after_start", "completers") == [(2, 1), (20, 1)]
+
+
+def test_overlong_billing_logs_give_the_same_plans_as_short_ones(spark, rough_dir):
+    watched, events = (Tables(spark, rough_dir).read(name) for name in ("plays", "subscription_events"))
+    assert_same_rows(attribute_plans(watched, events, short_log_events=2), attribute_plans(watched, events))
+
+
 def test_the_latest_event_at_or_before_a_play_gives_its_plan(spark):
     events = billing(spark, (7, 0, "start", "basic"), (7, 0, "switch", "premium"), (7, DAY, "cancel", "premium"))
     watched = plays(spark, play(1, 7, 1, minute=-1), play(2, 7, 1), play(3, 7, 1, minute=9 * DAY), play(4, None, 1))
@@ -125,16 +141,38 @@ def test_only_users_who_are_behind_and_made_no_progress_are_stalled(spark):
 
 def test_a_window_is_due_on_the_day_after_it_ends(spark):
     rows = [viewing(1, 1, days_since_premiere=7), viewing(2, 1, days_since_premiere=7), viewing(1, 1)]
-    audit = snapshot_delivery_audit(engagement(spark, rows), run_date=date(2024, 1, 22))
+    listed = table(spark, "seasons", rows[:1])
+    audit = snapshot_delivery_audit(engagement(spark, rows), listed, replace(PARAMS, run_date=date(2024, 1, 22)))
     statuses = values(audit, "days_since_premiere", "status", "rows_short")
     assert statuses == [(7, "delivered", 0), (14, "missing", 2), (21, "short", 1)]
 
 
+def test_a_season_without_any_delivery_is_missing_and_a_stray_key_is_never_due(spark):
+    listed = table(spark, "seasons", [viewing(1, 1)])
+    stray = engagement(spark, [viewing(1, 1, season_number=None)])
+    audit = snapshot_delivery_audit(stray, listed, replace(PARAMS, run_date=date(2024, 1, 8)))
+    statuses = values(audit, "season_number", "days_since_premiere", "source_rows", "status")
+    assert statuses == [(None, 21, 1, "unknown_season"), ("1", 7, 0, "missing")]
+
+
+def test_a_rule_for_a_season_before_the_cutoff_has_no_lookback_rows(spark):
+    rules = table(spark, "title_rules", [{"season_display_title": "Show S1", "rule_name": "use_air_date"}])
+    old = engagement(spark, [viewing(1, 1, series_premiere_dt=date(2023, 12, 31))])
+    assert values(title_rule_audit(old, rules, PARAMS), "applicable_rows", "lookback_rows") == [(1, 0)]
+
+
+def test_repeated_and_unknown_rules_do_not_count_against_the_limit(spark):
+    rules = spark.range(3 * MAX_TITLE_RULES).selectExpr(
+        "'Show S1' AS season_display_title", "if(id % 2 = 0, 'use_air_date', string(id)) AS rule_name"
+    )
+    assert with_title_rules(PARAMS, rules).air_date_titles == ("Show S1",)
+
+
 def test_a_misspelt_rule_names_the_title_that_was_probably_meant(spark):
     listed = [("Show S1", "no_binge_cap"), *[("Show S1", "use_air_date")] * 2, ("show s1 ", "use_air_date")]
     rules = table(spark, "title_rules", [{"season_display_title": title, "rule_name": rule} for title, rule in listed])
-    assert values(title_rule_audit(engagement(spark, [viewing(1, 1), viewing(1, "Special")]), rules)) == [
-        ("Show S1", "no_binge_cap", 1, 2, 0, None),
-        ("Show S1", "use_air_date", 2, 2, 1, None),
-        ("show s1 ", "use_air_date", 1, 0, 0, "Show S1"),
+    assert values(title_rule_audit(engagement(spark, [viewing(1, 1), viewing(1, "Special")]), rules, PARAMS)) == [
+        ("Show S1", "no_binge_cap", 1, 2, 0, 0, None),
+        ("Show S1", "use_air_date", 2, 2, 1, 1, None),
+        ("show s1 ", "use_air_date", 1, 0, 0, 0, "Show S1"),
     ]

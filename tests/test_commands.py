@@ -43,7 +43,11 @@ def run(spark, tmp_path):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return lambda name, *columns: values(StoredTable(spark, tmp_path / name).read(), *columns)
+    def read(name: str, *columns: str) -> list:
+        table = StoredTable(spark, tmp_path / name)
+        return values(table.read() if table.exists() else spark.read.parquet(table.path), *columns)
+
+    return read
 
 
 def test_from_raw_snapshots_to_the_report_without_leaving_working_files(spark, run, stored, tmp_path):
@@ -71,11 +75,15 @@ def test_corrections_reach_a_streamed_rollup(run, stored):
     assert stored("live/rollup", POSITION, SURVIVORS)[:2] == [(1, 3), (2, 2)]
 
 
-def test_a_catch_up_of_snapshots_built_from_plays(run, stored):
+def test_snapshots_built_from_plays_are_caught_up_exported_and_reconciled(run, stored, tmp_path):
     inputs = "--plays @plays.parquet --episodes @episodes.parquet --seasons @seasons.parquet"
     run(f"build-snapshots {inputs} --subscription-events @subscription_events.parquet --target @built {AS_OF}")
     run("catch-up --source @built --target @rollup --due 2024-01-08")
     assert stored("rollup", POSITION, SURVIVORS, "refreshed_on")[0] == (1, 1, date(2024, 1, 8))
+    run("export --table @rollup --target @plain")
+    assert pq.read_table(tmp_path / "plain").num_rows == 4
+    run("reconcile --source @episode_engagement.parquet --logged @built --target @compared")
+    assert stored("compared/summary", "days_since_premiere", "delivered_only", "logged_only")[0] == (7, 2, 1)
 
 
 def test_a_play_stream_takes_the_parameters(run, stored):
@@ -84,13 +92,10 @@ def test_a_play_stream_takes_the_parameters(run, stored):
     assert stored("live/milestones", "milestone") == ["finished"]
 
 
-def test_loading_twice_compacting_and_exporting(run, stored, tmp_path, capsys):
+def test_loading_twice_leaves_plain_parquet_with_each_line_once(run, stored, tmp_path):
     for _ in range(2):
         run("load-exports --lines @engagement_exports.parquet --target @loaded")
-    run("compact --table @loaded/engagement")
-    run("export --table @loaded/engagement --target @plain")
-    assert len(capsys.readouterr().out.splitlines()) == 2
-    assert pq.read_table(tmp_path / "plain")["user_id"].to_pylist() == [5]
+    assert pq.read_table(tmp_path / "loaded" / "engagement")["user_id"].to_pylist() == [5]
     assert stored("loaded/quarantine", "status") == ["malformed"]
 
 
@@ -114,7 +119,7 @@ def test_a_query_by_name_with_and_without_parameters(run, tmp_path):
     [
         ("plays.parquet", "deduped", "plays.parquet: season_display_title is missing"),
         ("nowhere", "deduped", "Path does not exist"),
-        ("episode_engagement.parquet", "", "not a stored table"),
+        ("episode_engagement.parquet", "", "holds other files"),
     ],
 )
 def test_a_wrong_path_ends_the_process_with_a_plain_message(spark, tmp_path, source, target, message):

@@ -53,7 +53,7 @@ def test_a_lookback_scan_opens_no_older_partition(spark, tmp_path):
         # Deliberately corrupted for the test: opening the file would fail the scan.
         path.write_bytes(b"not parquet")
     assert len(older) == 2
-    assert values(lookback_scan(stored.read(), PARAMS), "user_id") == [2]
+    assert values(lookback_scan(stored, PARAMS), "user_id") == [2]
 
 
 def test_a_merge_shuffles_only_the_seasons_that_change(spark, plan_of):

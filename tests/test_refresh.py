@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.support import NOON, PARAMS, assert_same_rows, engagement, table, values, viewing, write_tables
 from watchthrough import cli
-from watchthrough.jobs.refresh import apply_changes, catch_up, refresh_rollup, rollup_table
+from watchthrough.jobs.refresh import apply_changes, catch_up, publish_rollup, refresh_rollup, rollup_table
 from watchthrough.operators.metrics import STARTERS
+from watchthrough.operators.rollup import ROLLUP_SCHEMA
 from watchthrough.params import Params
 
 EARLIER = Params(run_date=date(2024, 3, 1))
@@ -59,6 +60,32 @@ def test_a_refresh_replaces_exactly_the_lookback_range(spark, source, tmp_path):
     assert history and files_of(stored, "2023-12-31") == history
 
 
+def test_plain_sql_on_a_published_name_gives_exactly_the_current_rows(spark, source, tmp_path):
+    def publish(rows, params, **options) -> None:
+        rows.createOrReplaceTempView("delivered")
+        publish_rollup(spark, "delivered", "dashboards.rollup", params, **options)
+
+    def shown(columns: str = f"season_label, {STARTERS}"):
+        return spark.newSession().sql(f"SELECT {columns} FROM dashboards.rollup")
+
+    spark.sql(f"CREATE DATABASE dashboards LOCATION '{tmp_path}'")
+    publish(source.limit(0), EARLIER)
+    assert (shown("*").columns, values(shown())) == (ROLLUP_SCHEMA.names, [])
+    publish(source, EARLIER)
+    current = engagement(spark, film("old", date(2023, 12, 31), 5) + film("kept", date(2024, 1, 1), 2))
+    with pytest.raises(Exception, match="executor lost"):
+        publish(failing_on(current, "kept"), PARAMS)
+    assert values(shown()) == [("gone", 1), ("kept", 1), ("old", 1)]
+
+    publish(current, PARAMS)
+    assert shown("*").dtypes == [(field.name, field.dataType.simpleString()) for field in ROLLUP_SCHEMA]
+    line = "publish --source-table delivered --target-view dashboards.rollup --rates --run-date 2024-04-15"
+    cli.run_command(line.split(), spark)
+    assert values(shown(f"season_label, {STARTERS}, survivorship_x_of_any")) == [("kept", 2, 1.0), ("old", 1, 1.0)]
+    publish(source.limit(0), PARAMS)
+    assert values(shown()) == [("old", 1)]
+
+
 def test_a_catch_up_resumes_with_the_run_that_failed(spark, source, tmp_path):
     first, second = date(2024, 2, 1), date(2024, 4, 15)
     with pytest.raises(Exception, match="executor lost"):

@@ -51,6 +51,10 @@ LINES = {
         '{"user_id": true}',
         '{"genre": 1.5}',
         '{"genre": 100.0}',
+        '{"genre": 100000000000000000000.0}',
+        '{"genre": 1e20, "remarks": 10000000000000000000}',
+        '{"genre": "half \\ud83d"}',
+        '{"genre": "\\ud83d\\ude00\\ude00"}',
         '{"genre": true}',
         '{"genre": ["Drama"]}',
         '{"genre": {"a": 1, "a": 2}}',
@@ -71,6 +75,8 @@ LINES = {
         '{"USER_ID": "guest", "sender": {"tags": [1, {"a": 1, "a": 2}]}, "end": [1]}',
         '{"genre": " caf\\u00e9 \\ud83d\\ude00 \\"x\\" ", "plan_tier": ""}',
         '{"episode_number": 3, "season_number": -12345678901234567890123}',
+        '{"episode_number": 1234567890123456789012345678901234567890}',
+        '{"genre": "\\\\ud83d", "remarks": "\\ud83d"}',
         '{"episode_watch_minutes": 12, "episode_runtime_minutes": 1.25e1}',
         '{"episode_watch_minutes": 0.1, "episode_runtime_minutes": 123456789.123456789012}',
         '{"episode_air_dt": "2024-02-29", "episode_available_dt": "0001-01-01", "is_original": false}',
@@ -93,7 +99,7 @@ def parse_in_python(text: str | None) -> dict:
         return date.fromisoformat(value if re.fullmatch(r"\d{4}-\d\d-\d\d", value) else "")
 
     readers = {
-        "string": {str: str, int: str},
+        "string": {str: lambda value: value.encode().decode(), int: str},
         "bigint": {int: lambda value: pa.scalar(value, pa.int64()).as_py()},
         "double": {int: float, float: float},
         "boolean": {bool: bool},
@@ -142,13 +148,13 @@ def test_loading_a_delivery_again_adds_only_its_new_lines(spark, tmp_path):
     source_tables.load_exports(table(spark, "engagement_exports", first), str(tmp_path))
     again = table(spark, "engagement_exports", first + delivery(['{"user_id": 1}'], first_id=2))
     loaded, quarantine = source_tables.load_exports(again, str(tmp_path))
-    assert values(loaded.read(), "line_id", "user_id") == [(0, 1), (2, 1)]
-    assert values(quarantine.read()) == [(1, "part.jsonl", "cut off", "malformed")]
+    assert values(loaded, "line_id", "user_id") == [(0, 1), (2, 1)]
+    assert values(quarantine) == [(1, "part.jsonl", "cut off", "malformed")]
 
 
 def test_clean_and_quarantined_rows_add_up_to_the_input(spark, rough_dir, tmp_path):
     source = Tables(spark, rough_dir).read("episode_engagement")
-    clean, quarantine = (stored.read() for stored in source_tables.validate(source, str(tmp_path)))
+    clean, quarantine = source_tables.validate(source, str(tmp_path))
     assert_same_rows(clean.unionByName(quarantine.drop("faults")), source)
     assert not clean.isEmpty() and quarantine.where("size(faults) = 0").isEmpty()
     with pytest.raises(SchemaError):
@@ -157,14 +163,15 @@ def test_clean_and_quarantined_rows_add_up_to_the_input(spark, rough_dir, tmp_pa
 
 def test_deduplication_keeps_whole_source_rows_and_then_has_nothing_to_remove(spark, rough_dir, tmp_path):
     source = Tables(spark, rough_dir).read("episode_engagement")
-    survivors = read_table(spark, source_tables.store_deduped(source, str(tmp_path)).path, ENGAGEMENT)
+    source_tables.store_deduped(source, str(tmp_path))
+    survivors = read_table(spark, str(tmp_path), ENGAGEMENT)
     assert survivors.exceptAll(source).isEmpty()
     assert_same_rows(dedupe_engagement(survivors).select(*ENGAGEMENT.names), survivors)
 
 
 def test_merging_twice_changes_nothing(spark, rough_dir, tmp_path):
     source, changes = (Tables(spark, rough_dir).read(name) for name in ("episode_engagement", "engagement_changes"))
-    merged = source_tables.store_merged(source, changes, str(tmp_path)).read()
+    merged = source_tables.store_merged(source, changes, str(tmp_path))
     assert_same_rows(merge_changes(merged, changes), merged)
 
 

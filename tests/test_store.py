@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.support import values
 from watchthrough.schema import SchemaError
-from watchthrough.sources.store import StoredTable, store
+from watchthrough.sources.parquet import write_once
+from watchthrough.sources.store import StoredTable
 from watchthrough.sources.workspace import materialize, new_folder, working_space
+from watchthrough.streaming.revisions import Revisions
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -19,10 +21,15 @@ def frame(spark, *rows):
     return spark.createDataFrame(list(rows), "day date, name string").coalesce(1)
 
 
+def failing(rows):
+    return rows.withColumn("name", F.raise_error(F.lit("lost")).cast("string"))
+
+
 @pytest.fixture
 def table(spark, tmp_path):
-    rows = frame(spark, (None, None), (MONDAY, "a"), (MONDAY, "b"), (TUESDAY, "c"))
-    return store(rows, str(tmp_path / "table"), partition_by="day")
+    stored = StoredTable(spark, str(tmp_path / "table"), partition_by="day")
+    stored.replace(frame(spark, (None, None), (MONDAY, "a"), (MONDAY, "b"), (TUESDAY, "c")))
+    return stored
 
 
 def test_another_handle_reads_the_columns_in_their_order(spark, table):
@@ -31,60 +38,51 @@ def test_another_handle_reads_the_columns_in_their_order(spark, table):
     assert values(rows) == [(None, None), (MONDAY, "a"), (MONDAY, "b"), (TUESDAY, "c")]
 
 
-def test_replacing_by_key_matches_nulls_and_rewrites_only_the_partitions_hit(spark, table):
-    untouched = [path for path in table.read().inputFiles() if str(TUESDAY) in path]
-    table.replace(frame(spark, (MONDAY, "new")), keys=frame(spark, (None, None), (None, "a")).select("name"))
-    assert values(table.read()) == [(MONDAY, "b"), (MONDAY, "new"), (TUESDAY, "c")]
+def test_replacing_a_partition_rewrites_no_other_and_leaves_old_files_readable(spark, table):
+    earlier, other_handle = table.read(), StoredTable(spark, table.path, "day")
+    untouched = [path for path in earlier.inputFiles() if str(TUESDAY) in path]
+    other_handle.replace(frame(spark, (MONDAY, "new")), lambda day: day == str(MONDAY))
+    assert values(table.read()) == [(None, None), (MONDAY, "new"), (TUESDAY, "c")]
     assert untouched and set(untouched) <= set(table.read().inputFiles())
-
-
-def test_replacing_by_condition_keeps_rows_where_it_is_unknown(spark, table):
-    table.replace(frame(spark), where=F.col("name") > "a")
-    assert values(table.read()) == [(None, None), (MONDAY, "a")]
-
-
-def test_a_condition_and_keys_must_both_hold(spark, table):
-    table.replace(frame(spark), where=F.col("name") > "a", keys=frame(spark, (MONDAY, "")).select("day"))
-    assert values(table.read()) == [(None, None), (MONDAY, "a"), (TUESDAY, "c")]
+    assert earlier.count() == 4
 
 
 def test_a_failed_write_changes_neither_rows_nor_progress(spark, table):
-    table.append(frame(spark), progress=1)
+    table.replace(frame(spark), lambda day: False, progress=1)
     before = values(table.read())
-    failing = frame(spark, (MONDAY, "x")).withColumn("name", F.raise_error(F.lit("lost")).cast("string"))
     with pytest.raises(Exception, match="lost"):
-        table.overwrite(failing, progress=2)
-    assert (values(table.read()), table.progress()) == (before, 1)
+        table.replace(failing(frame(spark, (MONDAY, "x"))), progress=2)
+    assert (len(before), values(table.read()), table.progress()) == (4, before, 1)
 
 
-def test_old_files_stay_readable_and_are_listed_as_superseded(spark, table):
-    earlier = table.read()
-    table.replace(frame(spark), where=F.col("day") == F.lit(TUESDAY))
-    assert earlier.count() == 4
-    assert [Path(folder).name for folder in table.superseded_folders()] == [f"day={TUESDAY}"]
-
-
-def test_compaction_merges_only_scattered_partitions_and_keeps_the_progress(spark, table):
-    untouched = [path for path in table.read().inputFiles() if str(MONDAY) not in path]
-    table.append(frame(spark, (MONDAY, "d")), progress=4)
-    before = values(table.read())
-    table.compact()
-    assert (values(table.read()), table.progress()) == (before, 4)
-    assert len(set(table.read().inputFiles()) - set(untouched)) == 1
-    assert len(table.superseded_folders()) == 2
-
-
-def test_rows_with_other_columns_are_rejected(spark, table):
+def test_rows_with_other_columns_and_folders_with_other_files_are_rejected(spark, table):
     with pytest.raises(SchemaError, match="has no column extra"):
-        table.append(frame(spark).withColumn("extra", F.lit(1)))
+        table.replace(frame(spark).withColumn("extra", F.lit(1)))
     with pytest.raises(SchemaError, match="name is missing"):
-        table.append(frame(spark).drop("name"))
+        table.replace(frame(spark).drop("name"))
+    with pytest.raises(FileExistsError, match="not a stored table"):
+        StoredTable(spark, str(Path(table.path).parent)).replace(frame(spark))
 
 
-def test_partition_values_that_need_escaping(spark, tmp_path):
-    table = store(frame(spark, (MONDAY, "a/b=c%"), (MONDAY, "d")), str(tmp_path), partition_by="name")
-    table.replace(frame(spark), where=F.col("name") < "d")
-    assert values(table.read()) == [(MONDAY, "d")]
+def test_a_write_once_output_is_finished_after_a_stop_and_then_kept(spark, tmp_path):
+    rows, path = frame(spark, (MONDAY, "a")), str(tmp_path / "output")
+    with pytest.raises(Exception, match="lost"):
+        write_once(failing(rows), path)
+    assert values(write_once(rows, path)) == values(write_once(failing(rows), path)) == [(MONDAY, "a")]
+    assert values(spark.read.parquet(path)) == [(MONDAY, "a")]
+    with pytest.raises(FileExistsError, match="another table"):
+        write_once(rows.drop("name"), path)
+
+
+def test_revisions_show_each_keys_latest_row_however_often_a_batch_is_replayed(spark, tmp_path):
+    first = frame(spark, (MONDAY, "a"), (MONDAY, "b"), (None, None))
+    table = Revisions(spark, str(tmp_path / "log"), first.schema, ["name"], "day")
+    assert table.read().isEmpty()
+    table.revise(first, 0)
+    for _ in range(2):
+        table.revise(frame(spark, (TUESDAY, "a"), (MONDAY, "b")), 1, replacing=first)
+    assert values(table.read()) == [(MONDAY, "b"), (TUESDAY, "a")]
+    assert values(table.read_before(1, [str(MONDAY)], first.select("name"))) == [(MONDAY, "a"), (MONDAY, "b")]
 
 
 def test_an_absent_table_cannot_be_read(spark, tmp_path):

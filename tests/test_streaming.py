@@ -1,6 +1,7 @@
 """The streaming jobs under shuffled arrival, restarts and failures."""
 
 import random
+from datetime import date
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -8,13 +9,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
-from tests.support import PARAMS, arrow_table, assert_same_rows, play, run_sql, season_episodes, table, values
+from tests.support import PARAMS, arrow_table, assert_same_rows, play, run_sql, season_episodes, table, values, viewing
+from watchthrough.operators.rollup import completion_rollup
 from watchthrough.plans.sql import statement
 from watchthrough.schema import PLAYS, SchemaError
 from watchthrough.session import scoped_settings
-from watchthrough.sources.files import Files
-from watchthrough.sources.store import store
+from watchthrough.sources.store import StoredTable
 from watchthrough.sources.tables import SCHEMAS, Tables, stream_table, with_title_rules
 from watchthrough.streaming.audiences import keep_hourly_audience, keep_next_episode, keep_survivorship
 from watchthrough.streaming.ingest import ingest_plays
@@ -52,21 +54,22 @@ def few_state_partitions(spark):
         yield
 
 
-def run_through_trouble(feed: Feed, rows, start, monkeypatch):
-    """Deliver the rows shuffled, in three batches. The second stops right after its first table write."""
+def run_through_trouble(feed: Feed, rows, start, monkeypatch, stop_after: str = ""):
+    """Deliver the rows shuffled, in three batches. The second stops right after a table write."""
     order = random.Random(5).sample(range(rows.num_rows), rows.num_rows)
     feed.deliver(rows.take(order[0::3]))
     start().wait()
 
     feed.deliver(rows.take(order[1::3]))
-    publish = Files.publish_text
+    write = DataFrameWriter.parquet
 
-    def publish_and_stop(*arguments) -> None:
-        publish(*arguments)
-        raise OSError("power cut")
+    def write_and_stop(writer, path: str, *options) -> None:
+        write(writer, path, *options)
+        if path.startswith(feed.output) and stop_after in path:
+            raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(Files, "publish_text", publish_and_stop)
+        patch.setattr(DataFrameWriter, "parquet", write_and_stop)
         start().wait()
 
     feed.deliver(rows.take(order[2::3]))
@@ -78,7 +81,7 @@ def run_through_trouble(feed: Feed, rows, start, monkeypatch):
 def assert_batch_result(job, tables: Tables, name: str) -> None:
     stored = job.tables[0].read()
     if name == "stream_play_ingest":
-        stored = stored.unionByName(job.tables[1].read())
+        stored = stored.unionByName(job.tables[1].read().drop("received_on"))
         assert_same_rows(stored.select(*PLAYS.names), tables.read("plays").distinct())
     expected = run_sql(tables.folder, statement(name))
     assert_same_rows(stored.select(expected.column_names), expected)
@@ -93,7 +96,7 @@ def test_play_jobs_end_with_the_batch_result(spark, rough_dir, tmp_path, monkeyp
 
 
 @pytest.mark.parametrize("name", PARTITIONED_JOBS)
-def test_skipping_older_weeks_loses_nothing_when_plays_arrive_nearly_in_order(spark, rough_dir, tmp_path, name):
+def test_skipping_older_partitions_loses_nothing_when_plays_arrive_nearly_in_order(spark, rough_dir, tmp_path, name):
     tables, feed = Tables(spark, rough_dir), Feed(spark, tmp_path, PLAYS)
     plays = pq.read_table(tables.path("plays")).sort_by("received_at")
     rng = random.Random(6)
@@ -122,13 +125,13 @@ def test_only_files_with_the_right_columns_can_be_streamed(spark, rough_dir, tmp
     with pytest.raises(SchemaError, match="play_id is missing"):
         stream_table(spark, tables.path("episodes"), PLAYS)
     with pytest.raises(ValueError, match="is a stored table"):
-        stream_table(spark, store(tables.read("plays"), str(tmp_path)).path, PLAYS)
+        stream_table(spark, StoredTable(spark, str(tmp_path)).create(PLAYS).path, PLAYS)
 
 
 def test_the_streamed_rollup_ends_with_the_batch_result(spark, rough_dir, tmp_path, monkeypatch):
     tables, feed = Tables(spark, rough_dir), Feed(spark, tmp_path, SCHEMAS["episode_engagement"])
     start = partial(keep_rollup, feed.stream, feed.output, with_title_rules(PARAMS, tables.read("title_rules")))
-    job = run_through_trouble(feed, pq.read_table(tables.path("episode_engagement")), start, monkeypatch)
+    job = run_through_trouble(feed, pq.read_table(tables.path("episode_engagement")), start, monkeypatch, "/patterns")
     assert_same_rows(job.wait(), run_sql(rough_dir, statement("completion_rollup")))
 
 
@@ -181,10 +184,56 @@ def test_a_batch_opens_no_partition_from_before_its_plays(spark, tmp_path, name)
     assert job.tables[0].read().count() == 2
 
 
-def test_seconds_from_weeks_that_are_no_longer_read_count_towards_a_milestone(spark, tmp_path):
+def test_seconds_from_days_that_are_no_longer_read_count_towards_a_milestone(spark, tmp_path):
     feed = Feed(spark, tmp_path, PLAYS)
     episodes = table(spark, "episodes", season_episodes(1))
     for play_id, day, seconds in [(1, 0, 100), (3, 40, 400), (2, 20, 30), (4, 60, 600)]:
         feed.deliver(arrow_table("plays", [play(play_id, 7, 1, minute=day * 1_440, seconds=seconds)]))
         stored = keep_episode_milestones(feed.stream, episodes, feed.output, PARAMS).wait()
     assert values(stored, "milestone", "play_id", "total_seconds") == [("engaged", 2, 130), ("finished", 3, 530)]
+
+
+def run_without_opening(start, folder: str, is_unrelated) -> int:
+    """Run the job while the unrelated stored files are unreadable, and count the rows that it writes."""
+    before = {path: path.read_bytes() for path in Path(folder).rglob("*.parquet")}
+    unrelated = [path for path in before if is_unrelated(path)]
+    assert unrelated
+    for path in unrelated:
+        # Deliberately corrupted for the test: opening the file would fail the batch.
+        path.write_bytes(b"not parquet")
+    start().query.awaitTermination()
+    for path in unrelated:
+        path.write_bytes(before[path])
+    return sum(pq.read_metadata(path).num_rows for path in set(Path(folder).rglob("*.parquet")) - set(before))
+
+
+@pytest.mark.parametrize("name", PARTITIONED_JOBS)
+def test_a_very_late_play_neither_reads_later_days_nor_rewrites_other_users(spark, tmp_path, name):
+    feed = Feed(spark, tmp_path, PLAYS)
+    start = partial(PLAY_JOBS[name], feed.stream, table(spark, "episodes", season_episodes(2)), feed.output)
+    days = (0, 40, 50, 60)
+    history = [play(day * 100 + user, user or None, 1, minute=day * 1_440) for day in days for user in range(50)]
+    feed.deliver(arrow_table("plays", history))
+    start().wait()
+
+    feed.deliver(arrow_table("plays", [play(-1, 7, 2, minute=15), play(-2, None, 2)]))
+    assert 0 < run_without_opening(start, feed.output, lambda path: "=2024-01-0" not in str(path)) <= 3
+
+
+def test_a_late_snapshot_row_reads_neither_other_windows_viewers_nor_other_titles(spark, tmp_path):
+    feed = Feed(spark, tmp_path, SCHEMAS["episode_engagement"])
+    start = partial(keep_rollup, feed.stream, feed.output, PARAMS)
+    first_week = {"days_since_premiere": 7, "cohort_week": 1, "cohort_window_end_dt": date(2024, 1, 7)}
+    other = [viewing(user, 1, season_display_title="Other", series_premiere_dt=date(2024, 1, 2)) for user in range(50)]
+    feed.deliver(arrow_table("episode_engagement", other))
+    start().wait()
+    of_other = set(Path(feed.output).rglob("*.parquet"))
+    own = [viewing(user, 1, **window) for user in range(50) for window in ({}, first_week)]
+    feed.deliver(arrow_table("episode_engagement", own))
+    job = start()
+    job.wait()
+
+    late = [viewing(7, 2, **first_week)]
+    feed.deliver(arrow_table("episode_engagement", late))
+    assert run_without_opening(start, feed.output, lambda path: path in of_other or "=2024-01-21" in str(path)) < 20
+    assert_same_rows(job.wait(), completion_rollup(table(spark, "episode_engagement", other + own + late), PARAMS))

@@ -18,12 +18,16 @@ from watchthrough.sources.workspace import working_space
 
 log = logging.getLogger(__name__)
 
-_PATH_ERRORS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS", "UNABLE_TO_INFER_SCHEMA")
+_PATH_ERRORS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS", "UNABLE_TO_INFER_SCHEMA", "TABLE_OR_VIEW_NOT_FOUND")
 
 # The arguments that a command can ask for, besides its input tables and the parameters.
 _ARGUMENTS = {
     "--target": {"required": True, "help": "where the result goes"},
     "--table": {"required": True, "help": "a table stored by another command"},
+    "--source-table": {"required": True, "help": "name of the engagement table in the session's catalog"},
+    "--target-view": {"required": True, "help": "name under which the rollup is published"},
+    "--rates": {"action": "store_true", "help": "also publish the fifteen completion rates"},
+    "--location": {"help": "folder of the stored rollup (default: inside that of the view's database)"},
     "--model": {"required": True, "help": "a model stored by train-propensity"},
     "--data": {"required": True, "help": "folder with each input table as <name>.parquet"},
     "--due": {"required": True, "nargs": "+", "type": date.fromisoformat, "metavar": "DATE", "help": "the run dates"},

@@ -16,7 +16,8 @@ from watchthrough.models import propensity
 from watchthrough.operators.report import REPORT_POSITION, ordered_report
 from watchthrough.params import Params
 from watchthrough.sources.csv_files import write_ordered_csv
-from watchthrough.sources.store import StoredTable, store
+from watchthrough.sources.parquet import write_once
+from watchthrough.sources.store import StoredTable
 from watchthrough.sources.tables import read_table, stream_table
 from watchthrough.streaming.audiences import keep_hourly_audience, keep_next_episode, keep_survivorship
 from watchthrough.streaming.ingest import ingest_plays
@@ -34,6 +35,7 @@ class Input(NamedTuple):
 
 INPUTS = {
     "source": Input(schema.ENGAGEMENT, "engagement snapshots"),
+    "logged": Input(schema.ENGAGEMENT, "snapshots that build-snapshots made from plays"),
     "changes": Input(schema.CHANGES, "upserts and deletes that the source doesn't hold yet"),
     "lines": Input(schema.EXPORT_LINES, "delivered JSON lines"),
     "plays": Input(schema.PLAYS, "player reports"),
@@ -94,6 +96,12 @@ def _refresh(run: Run) -> None:
     refresh.refresh_rollup(run.read("source"), run.target, run.params)
 
 
+def _publish(run: Run) -> None:
+    """Refresh the rollup from a catalog table, and publish it as a view that any SQL user can read."""
+    given = run.options
+    refresh.publish_rollup(run.spark, given.source_table, given.target_view, run.params, given.rates, given.location)
+
+
 def _catch_up(run: Run) -> None:
     """Do a backlog of refreshes in date order, skipping finished ones."""
     refresh.catch_up(run.read("source"), run.target, run.options.due, run.params)
@@ -140,6 +148,12 @@ def _build_snapshots(run: Run) -> None:
     source_tables.build_snapshots(*tables, run.target, run.params.run_date)
 
 
+def _reconcile(run: Run) -> None:
+    """Compare delivered with logged snapshots, into TARGET/disagreements and TARGET/summary."""
+    summary = source_tables.reconcile_feeds(run.read("source"), run.read("logged"), f"{run.target}/disagreements")
+    write_once(summary, f"{run.target}/summary")
+
+
 def _stream_rollup(run: Run) -> None:
     """Keep TARGET/rollup current as files arrive in the source folder."""
     keep_rollup(run.stream("source"), run.target, run.params, run.options.every).wait()
@@ -159,7 +173,7 @@ def _train_propensity(run: Run) -> None:
 def _score_propensity(run: Run) -> None:
     """Store the completion probability of each first-week starter of a premiere from the cutoff on."""
     examples = propensity.propensity_examples(run.read("source"), run.params)
-    store(propensity.score_propensity(examples, PipelineModel.load(run.options.model)), run.target)
+    write_once(propensity.score_propensity(examples, PipelineModel.load(run.options.model)), run.target)
 
 
 def _query(run: Run) -> None:
@@ -175,17 +189,10 @@ def _export(run: Run) -> None:
     run.stored_table().read().write.parquet(run.target)
 
 
-def _compact(run: Run) -> None:
-    """Merge the small writes of a stored table, and print the folders that it no longer uses."""
-    table = run.stored_table()
-    table.compact()
-    for folder in table.superseded_folders():
-        print(folder)
-
-
 COMMANDS = {
     "rollup": Command(_rollup, ("source",)),
     "refresh": Command(_refresh, ("source",)),
+    "publish": Command(_publish, arguments=("--source-table", "--target-view", "--rates", "--location")),
     "catch-up": Command(_catch_up, ("source",), ("--target", "--due")),
     "apply-changes": Command(_apply_changes, ("source", "changes")),
     "report": Command(_report, arguments=("--table", "--target"), takes_params=False),
@@ -195,11 +202,11 @@ COMMANDS = {
     "merge-changes": Command(_merge_changes, ("source", "changes"), takes_params=False),
     "partition": Command(_partition, ("source",), takes_params=False),
     "build-snapshots": Command(_build_snapshots, ("plays", "episodes", "seasons", "subscription_events")),
+    "reconcile": Command(_reconcile, ("source", "logged"), takes_params=False),
     "stream-rollup": Command(_stream_rollup, ("source",), ("--target", "--every")),
     "stream-plays": Command(_stream_plays, ("plays", "episodes"), ("job", "--target", "--every")),
     "train-propensity": Command(_train_propensity, ("source",)),
     "score-propensity": Command(_score_propensity, ("source",), ("--model", "--target")),
     "query": Command(_query, arguments=("name", "--data", "--target")),
     "export": Command(_export, arguments=("--table", "--target"), takes_params=False),
-    "compact": Command(_compact, arguments=("--table",), takes_params=False),
 }

@@ -50,8 +50,3 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes tasks by their input, and would give such a step a single one.
     """
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
-def is_small_scan(scanned: DataFrame) -> bool:
-    """Whether a scan has at most one split per core, so that shuffling all of it is cheap."""
-    return scanned.rdd.getNumPartitions() <= scanned.sparkSession.sparkContext.defaultParallelism

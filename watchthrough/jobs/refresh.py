@@ -1,18 +1,20 @@
 """Keeping the stored rollup up to date."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchthrough.operators.changes import merge_changes, touched_titles
 from watchthrough.operators.engagement import lookback_scan
+from watchthrough.operators.metrics import COUNTS, rate_expressions
 from watchthrough.operators.rollup import PREMIERE_DATE, TITLE_KEY, completion_rollup
 from watchthrough.params import Params
-from watchthrough.schema import WINDOW_END
+from watchthrough.schema import PREMIERE, WINDOW_END
+from watchthrough.sources.parquet import partition_values
 from watchthrough.sources.store import StoredTable
 from watchthrough.sources.workspace import materialize
 
@@ -20,6 +22,8 @@ log = logging.getLogger(__name__)
 
 REFRESHED_ON = "refreshed_on"
 
+_PUBLISHED_TITLE = ["season_label", "series_name"]
+
 
 def rollup_table(spark: SparkSession, target: str) -> StoredTable:
     """The stored rollup. It is partitioned by premiere, so a refresh never touches older history."""
@@ -35,7 +39,7 @@ def rebuild_rollup(engagement: DataFrame, target: str, params: Params) -> Stored
     """Make the rollup of the lookback range the whole table, forgetting older premieres and earlier runs."""
     table = rollup_table(engagement.sparkSession, target)
     rollup = _stamped(table, completion_rollup(engagement, params), params)
-    table.overwrite(rollup, progress=[params.run_date.isoformat()])
+    table.replace(rollup, progress=[params.run_date.isoformat()])
     return table
 
 
@@ -49,10 +53,27 @@ def refresh_rollup(engagement: DataFrame, target: str, params: Params, stamp: bo
     log.info("run of %s: refreshing premieres from %s on", params.run_date, params.cutoff)
     rollup = _stamped(table, completion_rollup(engagement, params), params, stamp)
     runs = sorted({*table.progress(default=[]), params.run_date.isoformat()})
-    table.replace(rollup, where=_in_range(params), progress=runs)
+    table.replace(rollup, lambda premiere: premiere >= params.cutoff.isoformat(), runs)
     return table
 
 
+def publish_rollup(
+    spark: SparkSession, source: str, target: str, params: Params, rates: bool = False, location: str | None = None
+) -> None:
+    """Refresh the rollup from the catalog table ``source``, and publish it as the view ``target``.
+
+    Plain SQL on that name then gives exactly the current rows: the 39 columns and, with ``rates``, the
+    fifteen completion rates. The view is switched in one step, after the new rows are stored. The files
+    lie in ``location``, by default a folder inside that of the target's database.
+    """
+    database, _, name = target.replace("`", "").lower().rpartition(".")
+    if spark.catalog.tableExists(target) and spark.catalog.getTable(target).tableType != "VIEW":
+        raise FileExistsError(f"{target} is taken by a table or a temporary view")
+    if location is None:
+        location = f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{name}_files"
+    refresh_rollup(spark.table(source), location, params).publish(target, rate_expressions(COUNTS) if rates else ())
+
+
 def catch_up(engagement: DataFrame, target: str, run_dates: Iterable[date], params: Params) -> StoredTable:
     """Do the refreshes due on ``run_dates`` in date order, each from the rows that existed then.
 
@@ -78,7 +99,10 @@ def apply_changes(engagement: DataFrame, changes: DataFrame, target: str, params
         raise FileNotFoundError(f"no stored rollup at {target}; refresh it first")
     titles = materialize(touched_titles(changes), "titles")
     corrected = corrected_rows(engagement, changes, titles, params)
-    replace_titles(table, titles, completion_rollup(corrected, params), params)
+    stored = table.read().where(F.col(PREMIERE_DATE) >= F.lit(params.cutoff))
+    outdated = stored.join(titles.toDF(*_PUBLISHED_TITLE), _PUBLISHED_TITLE, "left_semi")
+    premieres = partition_values(outdated.select(PREMIERE_DATE).union(corrected.select(PREMIERE)), PREMIERE_DATE)
+    replace_titles(table, titles, premieres, completion_rollup(corrected, params), params)
     return table
 
 
@@ -88,14 +112,20 @@ def corrected_rows(engagement: DataFrame, changes: DataFrame, titles: DataFrame,
     return materialize(lookback_scan(merged, params), "corrected")
 
 
-def replace_titles(table: StoredTable, titles: DataFrame, rollup: DataFrame, params: Params) -> None:
-    """Swap the stored rows of ``titles`` from the cutoff on for ``rollup``."""
-    keys = titles.toDF("season_label", "series_name")
-    table.replace(_stamped(table, rollup, params), where=_in_range(params), keys=keys)
+def corrected_lookback(engagement: DataFrame, changes: DataFrame, params: Params) -> DataFrame:
+    """The rollup's input after the changes. Only touched titles are merged and copied; the rest is read in place."""
+    titles = materialize(touched_titles(changes), "titles")
+    untouched = lookback_scan(engagement, params).join(titles, list(TITLE_KEY), "left_anti")
+    return untouched.unionByName(corrected_rows(engagement, changes, titles, params))
 
 
-def _in_range(params: Params) -> Column:
-    return F.col(PREMIERE_DATE) >= F.lit(params.cutoff)
+def replace_titles(
+    table: StoredTable, titles: DataFrame, premieres: Collection[str], rollup: DataFrame, params: Params
+) -> None:
+    """Swap the stored rows of ``titles`` for ``rollup``. Only the partitions of their ``premieres`` are rewritten."""
+    neighbours = table.read().where(F.col(PREMIERE_DATE).cast("string").isin(*premieres))
+    kept = neighbours.join(titles.toDF(*_PUBLISHED_TITLE), _PUBLISHED_TITLE, "left_anti")
+    table.replace(_stamped(table, rollup, params).unionByName(kept), lambda premiere: premiere in premieres)
 
 
 def _stamped(table: StoredTable, rollup: DataFrame, params: Params, stamp_new_table: bool = False) -> DataFrame:

@@ -5,48 +5,49 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from watchthrough.functions.relational import is_small_scan, spread
 from watchthrough.operators.changes import corrected_source
 from watchthrough.operators.cleaning import dedupe_engagement, split_by_faults
+from watchthrough.operators.reconciliation import AGREEING, compare_feeds, feed_summary
 from watchthrough.operators.snapshots import engagement_snapshots
 from watchthrough.schema import CHANGES, ENGAGEMENT, EXPORT_LINES, PREMIERE, WINDOW_END, conform
 from watchthrough.sources.exports import LOADED, parse_export_lines
-from watchthrough.sources.store import StoredTable, store
-from watchthrough.sources.workspace import cached
+from watchthrough.sources.parquet import GrowingTable, write_once
+from watchthrough.sources.store import StoredTable
+from watchthrough.sources.workspace import cached, materialize
 
+_LOADED_LINES = StructType([EXPORT_LINES["line_id"], *ENGAGEMENT])
+_REJECTED_LINES = StructType(list(EXPORT_LINES)).add("status", "string")
 
-class Screened(NamedTuple):
-    """The rows that passed a check and those that didn't, stored side by side."""
 
-    accepted: StoredTable
-    quarantine: StoredTable
+class Screened(NamedTuple):
+    """The rows that passed a check and those that didn't, as they are stored."""
 
+    accepted: DataFrame
+    quarantine: DataFrame
 
-def store_by_premiere(engagement: DataFrame, target: str) -> StoredTable:
-    """Store the source partitioned by premiere, so that a lookback scan opens no older file.
 
-    A large source is not shuffled: each of its splits is big enough to make files of its own.
-    """
-    rows = conform(engagement, ENGAGEMENT, "engagement")
-    return store(rows, target, partition_by=PREMIERE, rebalance=is_small_scan(rows))
+def store_by_premiere(engagement: DataFrame, target: str) -> DataFrame:
+    """Store the source partitioned by premiere, so that a lookback scan opens no older file."""
+    return write_once(conform(engagement, ENGAGEMENT, "engagement"), target, partition_by=PREMIERE)
 
 
-def store_merged(engagement: DataFrame, changes: DataFrame, target: str) -> StoredTable:
+def store_merged(engagement: DataFrame, changes: DataFrame, target: str) -> DataFrame:
     """Store the source with its late upserts and deletes applied."""
     merged = corrected_source(conform(engagement, ENGAGEMENT, "engagement"), conform(changes, CHANGES, "changes"))
-    return store(merged, target)
+    return write_once(merged, target)
 
 
-def store_deduped(engagement: DataFrame, target: str) -> StoredTable:
+def store_deduped(engagement: DataFrame, target: str) -> DataFrame:
     """Store one whole source row per grain, with counts of what it stands for."""
-    return store(dedupe_engagement(conform(engagement, ENGAGEMENT, "engagement")), target)
+    return write_once(dedupe_engagement(conform(engagement, ENGAGEMENT, "engagement")), target)
 
 
 def validate(engagement: DataFrame, folder: str) -> Screened:
     """Store every source row in either ``folder/clean`` or, with its faults, ``folder/quarantine``."""
     clean, faulty = split_by_faults(conform(engagement, ENGAGEMENT, "engagement"))
-    return Screened(store(clean, f"{folder}/clean"), store(faulty, f"{folder}/quarantine"))
+    return Screened(write_once(clean, f"{folder}/clean"), write_once(faulty, f"{folder}/quarantine"))
 
 
 def load_exports(lines: DataFrame, folder: str) -> Screened:
@@ -54,20 +55,14 @@ def load_exports(lines: DataFrame, folder: str) -> Screened:
 
     Lines that either table already has are skipped unparsed, so a repeated or interrupted load doubles nothing.
     """
-    spark = lines.sparkSession
-    tables = Screened(StoredTable(spark, f"{folder}/engagement"), StoredTable(spark, f"{folder}/quarantine"))
-    fresh = conform(lines, EXPORT_LINES, "export lines")
-    if is_small_scan(fresh):
-        # Parsing costs far more than reading, so even one small file should use every core.
-        fresh = spread(fresh, "line_id")
-    for table in tables:
-        if table.exists():
-            fresh = fresh.join(table.read().select("line_id"), "line_id", "left_anti")
-    with cached(parse_export_lines(fresh)) as parsed:
-        loaded = F.col("status") == LOADED
-        tables.accepted.append(parsed.where(loaded).select("line_id", *ENGAGEMENT.names))
-        tables.quarantine.append(parsed.where(~loaded).select(*EXPORT_LINES.names, "status"))
-    return tables
+    accepted = GrowingTable(lines.sparkSession, f"{folder}/engagement", _LOADED_LINES)
+    quarantine = GrowingTable(lines.sparkSession, f"{folder}/quarantine", _REJECTED_LINES)
+    known = accepted.read().select("line_id").union(quarantine.read().select("line_id"))
+    fresh = conform(lines, EXPORT_LINES, "export lines").join(known, "line_id", "left_anti")
+    parsed = materialize(parse_export_lines(fresh), "parsed")
+    accepted.append(parsed.where(F.col("status") == LOADED))
+    quarantine.append(parsed.where(F.col("status") != LOADED))
+    return Screened(accepted.read(), quarantine.read())
 
 
 def build_snapshots(
@@ -79,7 +74,16 @@ def build_snapshots(
     run_date: date,
 ) -> StoredTable:
     """Store engagement snapshots built from plays, replacing every window that ended before ``run_date``."""
-    table = StoredTable(plays.sparkSession, target, partition_by=PREMIERE, rebalance=False)
+    table = StoredTable(plays.sparkSession, target, partition_by=PREMIERE)
     snapshots = engagement_snapshots(plays, episodes, seasons, subscription_events, run_date)
-    table.replace(snapshots, where=F.col(WINDOW_END) < F.lit(run_date))
+    if table.exists():
+        snapshots = snapshots.unionByName(table.read().where(F.col(WINDOW_END) >= F.lit(run_date)))
+    table.replace(snapshots, rebalance=False)
     return table
+
+
+def reconcile_feeds(delivered: DataFrame, logged: DataFrame, target: str) -> DataFrame:
+    """Store every item on which two engagement tables disagree, and return the totals per season and window."""
+    with cached(compare_feeds(delivered, logged)) as items:
+        write_once(items.where(F.col("kind") != AGREEING), target)
+        return materialize(feed_summary(items), "feed-summary")

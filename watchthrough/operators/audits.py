@@ -103,15 +103,16 @@ def catalog_availability_gap(
     )
 
 
-def title_rule_audit(engagement: DataFrame, rules: DataFrame) -> DataFrame:
+def title_rule_audit(engagement: DataFrame, rules: DataFrame, params: Params) -> DataFrame:
     """Each hand-kept rule with the rows it can act on, since a misspelt or outdated one fails silently.
 
     An exemption from the binge cap applies to rows of a split binge release, and dating by air date
-    to rows that have one. ``similar_title`` is a watched title that differs only in case or outer spaces.
+    to rows that have one. ``lookback_rows`` are those of them that a refresh still reads; without any,
+    the rule is outdated. ``similar_title`` is a watched title that differs only in case or outer spaces.
     """
     title = "season_display_title"
     loose_title = F.lower(F.trim(title)).alias("loose_title")
-    watched = engagement.groupBy(title).agg(
+    watched = engagement.groupBy(title, (F.col(PREMIERE) >= F.lit(params.cutoff)).alias("is_recent")).agg(
         F.count("*").alias("rows"),
         F.count_if(is_split_binge()).alias(NO_BINGE_CAP),
         F.count("episode_air_dt").alias(USE_AIR_DATE),
@@ -126,6 +127,7 @@ def title_rule_audit(engagement: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(
             sum_if(exact, "rows").alias("source_rows"),
             sum_if(exact, "applicable").alias("applicable_rows"),
+            sum_if(exact & F.col("is_recent"), "applicable").alias("lookback_rows"),
             F.min(F.when(~exact, F.col("watched_title"))).alias("similar_title"),
         )
     )

@@ -20,8 +20,7 @@ FINAL = "batch_final_episode_number"
 PENULTIMATE = "batch_penultimate_episode_number"
 MEASURES = (TOTAL, AVAILABLE, AVAILABLE_RAW, FIRST, FINAL, PENULTIMATE)
 AVAILABILITY_KEY = (*SEASON, *WINDOW, *RELEASE)
-
-_EPISODE_DATES = (PREMIERE, WINDOW_END, "episode_number", "episode_air_dt", "episode_available_dt")
+EPISODE_DATES = (PREMIERE, WINDOW_END, "episode_number", "episode_air_dt", "episode_available_dt")
 
 
 def episode_bounds() -> list[Column]:
@@ -52,7 +51,7 @@ def episode_availability(engagement: DataFrame, params: Params) -> DataFrame:
 def availability_with_labels(engagement: DataFrame, params: Params, labels: tuple[str, ...]) -> DataFrame:
     """``episode_availability`` plus ``labels``, the distinct values of further season columns."""
     # The audience collapses first, so that texts are parsed and dated once per episode and window.
-    episodes = spread(engagement.select(*AVAILABILITY_KEY, *_EPISODE_DATES, *labels).distinct(), *SEASON, DAYS)
+    episodes = spread(engagement.select(*AVAILABILITY_KEY, *EPISODE_DATES, *labels).distinct(), *SEASON, DAYS)
     dated = episodes.withColumns({"episode": episode(), "released": F.col(WINDOW_END) >= release_date(params)})
     windows = dated.groupBy(*AVAILABILITY_KEY).agg(
         *episode_bounds(),

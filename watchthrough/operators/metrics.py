@@ -1,6 +1,6 @@
 """The completion flags of a viewer at a position, and the counts and rates built from them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -113,14 +113,16 @@ def completion_rates(counts: DataFrame) -> DataFrame:
     A zero denominator gives null. The episodic rate can exceed 1, because a very short episode can
     be finished without reaching the minutes threshold.
     """
-    present = set(counts.columns) - {STARTERS}
-    return counts.withColumns(
-        {
-            _RATE_NAMES.get(name, name.replace("cnt_users_", "rate_")): F.try_divide(name, count.among or STARTERS)
-            for name, count in COUNTS.items()
-            if name in present
-        }
-    )
+    return counts.selectExpr("*", *rate_expressions(counts.columns))
+
+
+def rate_expressions(columns: Collection[str]) -> list[str]:
+    """The SQL of ``completion_rates`` for the counts among ``columns``."""
+    return [
+        f"try_divide({name}, {count.among or STARTERS}) AS {_RATE_NAMES.get(name, name.replace('cnt_users_', 'rate_'))}"
+        for name, count in COUNTS.items()
+        if name in columns and name != STARTERS
+    ]
 
 
 def _with_targets(grid: DataFrame) -> DataFrame:

@@ -9,7 +9,13 @@ from watchthrough.functions.relational import merge_alike, sum_if
 from watchthrough.functions.release import release_date
 from watchthrough.functions.running import with_earlier
 from watchthrough.functions.times import DAY, HOUR, seconds_between
-from watchthrough.operators.plays import episode_viewing, numbered_episodes, season_starters
+from watchthrough.operators.plays import (
+    engagement_times,
+    episode_viewing,
+    listed_episodes,
+    numbered_episodes,
+    season_starters,
+)
 from watchthrough.params import Params
 
 
@@ -63,12 +69,21 @@ def completion_by_day(plays: DataFrame, episodes: DataFrame, params: Params) ->
 
     A plain rate counts those who started yesterday as having given up. This Kaplan-Meier estimate
     instead follows each starter only until the run date, where they leave as ``censored``. There is
-    a row for each day on which somebody completes or leaves.
+    a row for each day on which somebody completes or leaves. A season is completed with the play that
+    makes the user engaged with its last open episode.
     """
     run_start = F.lit(params.run_date).cast("timestamp_ntz")
+    past = plays.where(F.col("started_at") < run_start)
+    viewings = engagement_times(past, episodes.select("episode_id", "season_id"), params)
+    users = viewings.groupBy("user_id", "season_id").agg(
+        F.count("engaged_at").alias("depth"),
+        seconds_between(F.min("first_start"), F.max("engaged_at")).alias("duration"),
+        seconds_between(F.min("first_start"), run_start).alias("observed"),
+    )
     days = (
-        season_starters(plays.where(F.col("started_at") < run_start), episodes, params)
-        .withColumn("observed", seconds_between(F.col("first_play"), run_start))
+        users.where("depth > 0")
+        .join(listed_episodes(episodes), "season_id")
+        .withColumn("completed", F.col("depth") == F.col("listed"))
         .groupBy("season_id", F.expr(f"if(completed, duration, observed) DIV {DAY}").alias("days_after_start"))
         .agg(F.count_if("completed").alias("completers"), F.count_if(~F.col("completed")).alias("censored"))
     )
@@ -81,17 +96,18 @@ def completion_by_day(plays: DataFrame, episodes: DataFrame, params: Params) ->
 def release_lag_audience(
     plays: DataFrame, episodes: DataFrame, seasons: DataFrame, params: Params, lags: Sequence[int] = (0, 3, 7, 28)
 ) -> DataFrame:
-    """Each episode's engaged users, and those who had begun it by the day of its release and ``lags`` days later.
+    """Each episode's engaged users, and those who were so by the day of its release and ``lags`` days later.
 
-    A count is null until its last day is over. Episodes without a release date are left out.
+    A count is null until its last day is over, and no later play changes it. Episodes without a
+    release date are left out.
     """
     dated = episodes.join(seasons, "season_id").withColumn("released_on", release_date(params))
     released = dated.select("episode_id", "season_id", "released_on").dropna(subset="released_on")
-    lag = F.datediff(F.col("first_start").cast("date"), "released_on")
+    lag = F.datediff(F.col("engaged_at").cast("date"), "released_on")
     age = F.datediff(F.lit(params.run_date), "released_on")
     return (
-        episode_viewing(plays, released, params, "episode_id", "released_on")
-        .where("engaged")
+        engagement_times(plays, released, params)
+        .dropna(subset="engaged_at")
         .groupBy("episode_id", "season_id", "released_on")
         .agg(
             F.count("*").alias("users"),

@@ -1,6 +1,6 @@
 """Player reports: which ones are usable, and what they add up to per episode and season."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchthrough.functions.measures import RUNTIME, has_runtime
@@ -60,6 +60,26 @@ def episode_viewing(plays: DataFrame, episodes: DataFrame, params: Params, *epis
     )
 
 
+def engagement_times(plays: DataFrame, episodes: DataFrame, params: Params) -> DataFrame:
+    """Per user and episode, the ``first_start`` and ``engaged_at``, the start of the play that reaches the threshold.
+
+    The latter is null while it isn't reached, and no later play changes it. The columns of ``episodes`` are kept.
+    """
+    in_order = Window.partitionBy("user_id", "episode_id").orderBy("started_at", "play_id")
+    # A play lasts a second at least, so only the first few can matter. Spark drops the rest before it shuffles.
+    first_plays = (
+        distinct_plays(plays, episodes, "started_at", "watch_seconds")
+        .withColumn("place", F.row_number().over(in_order))
+        .where(F.col("place") <= max(seconds_to_engage(params), 1))
+    )
+    has_reached = F.sum("watch_seconds").over(in_order) >= seconds_to_engage(params)
+    return (
+        first_plays.withColumn("engaged_at", F.when(has_reached, F.col("started_at")))
+        .groupBy("user_id", *episodes.columns)
+        .agg(F.min("started_at").alias("first_start"), F.min("engaged_at").alias("engaged_at"))
+    )
+
+
 def season_starters(plays: DataFrame, episodes: DataFrame, params: Params) -> DataFrame:
     """Users engaged with a season, and whether they ``completed`` it by engaging with every listed episode.
 

@@ -33,6 +33,7 @@ from watchthrough.schema import PREMIERE, SEASON, VIEWER, WINDOW, WINDOW_END
 
 VIEWER_KEY = (*SEASON, PREMIERE, *WINDOW, WINDOW_END, *VIEWER)
 VIEWER_GROUP = tuple(name for name in VIEWER_KEY if name != "user_id")
+BLOCK_KEY = ("user_id", "audience", "start")
 
 ENGAGED_FIELDS = ("engaged_rows", "running_rows")
 FINISHED_FIELDS = ("finished_bits",)
@@ -65,14 +66,19 @@ _FIELDS = {
 
 def viewer_profiles(engagement: DataFrame, params: Params) -> DataFrame:
     """The full profile of every single viewer."""
-    return _combine(_episode_blocks(engagement, params, VIEWER_GROUP, ALL_FIELDS), ALL_FIELDS)
+    return _combine(_gather(episode_blocks(engagement, params)), ALL_FIELDS)
 
 
 def viewing_patterns(
     engagement: DataFrame, params: Params, group: Sequence[str] = VIEWER_GROUP, fields: Sequence[str] = ALL_FIELDS
 ) -> DataFrame:
     """How many users of each group have each profile. Fewer ``fields`` give fewer patterns."""
-    return _combine(merge_alike(_episode_blocks(engagement, params, group, fields)), fields)
+    return block_patterns(episode_blocks(engagement, params, group, fields), fields)
+
+
+def block_patterns(blocks: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """``viewing_patterns`` from the result of ``episode_blocks``."""
+    return _combine(merge_alike(_gather(blocks)), fields)
 
 
 def depth_patterns(engagement: DataFrame, params: Params, group: Sequence[str]) -> DataFrame:
@@ -130,12 +136,13 @@ def viewer_episode_arrays(engagement: DataFrame, params: Params) -> DataFrame:
     )
 
 
-def _episode_blocks(engagement: DataFrame, params: Params, group: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """One row per user and ``audience``, with their ``blocks`` in ascending order.
+def episode_blocks(
+    engagement: DataFrame, params: Params, group: Sequence[str] = VIEWER_GROUP, fields: Sequence[str] = ALL_FIELDS
+) -> DataFrame:
+    """One ``block`` of counters per user, ``audience`` and ``start``. This aggregate also runs on a stream.
 
     The audience is the group's columns as one struct, which Spark copies, hashes and compares in one piece.
     """
-    viewer = ["user_id", "audience"]
     judged = {
         "episode": episode(),
         "engaged": is_engaged(params.min_threshold_mins),
@@ -150,7 +157,12 @@ def _episode_blocks(engagement: DataFrame, params: Params, group: Sequence[str],
         f"if(finished, {_slot('episode')}, NULL) AS finished_slot",
     )
     block = ", ".join(f"{_FIELDS[field].per_block} AS {field}" for field in fields)
-    blocks = rows.groupBy(*viewer, "start").agg(F.expr(f"struct(start, {block}) AS block"))
+    return rows.groupBy(*BLOCK_KEY).agg(F.expr(f"struct(start, {block}) AS block"))
+
+
+def _gather(blocks: DataFrame) -> DataFrame:
+    """One row per user and audience, with their ``blocks`` in ascending order."""
+    viewer = ["user_id", "audience"]
     # A window needs one sort where a collecting aggregate needs two, and has nothing left to combine.
     gathered = blocks.withColumn("blocks", F.sort_array(F.collect_list("block").over(Window.partitionBy(*viewer))))
     return gathered.where("start = blocks[0].start").selectExpr(*viewer, "blocks")

@@ -65,9 +65,9 @@ _TYPES = {field.name: field.dataType for field in ENGAGEMENT} | {"episode_title"
 ROLLUP_SCHEMA = StructType([StructField(name, _TYPES.get(source, LongType())) for name, source in _COLUMNS.items()])
 
 
-def measured_positions(spine: DataFrame, engagement: DataFrame, params: Params) -> DataFrame:
+def measured_positions(spine: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The spine with its episodes. Viewers bring their own week, so rows that differ only in it are one."""
-    named = threshold_episode_lookup(spine, episode_catalogue(engagement, params))
+    named = threshold_episode_lookup(spine, catalogue)
     return spread(named.drop("cohort_week"), *SEASON, DAYS).distinct()
 
 
@@ -113,7 +113,12 @@ def movie_rollup(engagement: DataFrame, params: Params) -> DataFrame:
     return _rollup_along(spine, recent.join(spine.select(*TITLE_KEY), list(TITLE_KEY), "left_semi"), params)
 
 
-def _rollup_along(spine: DataFrame, engagement: DataFrame, params: Params) -> DataFrame:
-    counts = completion_counts(measured_positions(spine, engagement, params), viewing_patterns(engagement, params))
+def rollup_from_parts(spine: DataFrame, catalogue: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The published columns from the positions, the episode catalogue and the viewing patterns."""
+    counts = completion_counts(measured_positions(spine, catalogue), patterns)
     published = (f"{source} AS {name}" for name, source in _COLUMNS.items())
     return counts.withColumn("season_number", season_key()).selectExpr(*published)
+
+
+def _rollup_along(spine: DataFrame, engagement: DataFrame, params: Params) -> DataFrame:
+    return rollup_from_parts(spine, episode_catalogue(engagement, params), viewing_patterns(engagement, params))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchthrough.functions.measures import MINUTES, PLATFORM_FLAG, PLATFORM_FLAG_PERCENT, as_flag, known_minutes
-from watchthrough.functions.relational import aggregate_by, join_null_safe, sum_if
+from watchthrough.functions.relational import aggregate_by, join_null_safe
+from watchthrough.operators.engagement import lookback_scan
 from watchthrough.operators.plays import distinct_plays, seconds_to_finish
 from watchthrough.operators.subscriptions import attribute_plans
 from watchthrough.params import Params
@@ -117,23 +118,26 @@ def cumulative_snapshot_audit(engagement: DataFrame) -> DataFrame:
     ).dropna(subset="problem")
 
 
-def snapshot_delivery_audit(engagement: DataFrame, run_date: date) -> DataFrame:
-    """The ``status`` of every window that should have closed by ``run_date``, to be checked before a refresh.
+def snapshot_delivery_audit(engagement: DataFrame, seasons: DataFrame, params: Params) -> DataFrame:
+    """The ``status`` of every window that the refresh of the run date should find, to be checked before it.
 
-    A window is 'missing' without rows. It is 'short' with fewer rows than an earlier window, which a
-    cumulative snapshot cannot have, and otherwise 'delivered'. A season counts from its earliest premiere.
+    The catalogue says which windows are due, so a season with no delivery at all shows too. A window is
+    'missing' without rows in the lookback range. It is 'short' with fewer rows than an earlier window,
+    which a cumulative snapshot cannot have, and otherwise 'delivered'. Rows whose season the catalogue
+    doesn't list are reported per window as 'unknown_season', and are never due.
     """
-    season = Window.partitionBy(*SEASON)
-    seen = engagement.groupBy(*SEASON, F.col(DAYS).alias("seen_days")).agg(
-        F.count("*").alias("rows"), F.min(PREMIERE).alias(PREMIERE)
-    )
-    windows = (
-        seen.withColumn(PREMIERE, F.min(PREMIERE).over(season))
+    listed = seasons.groupBy(*SEASON).agg(F.min(PREMIERE).alias(PREMIERE))
+    due = (
+        lookback_scan(listed, params)
         .withColumn(DAYS, F.explode(F.lit(list(WINDOW_DAYS))))
-        .groupBy(*SEASON, F.col(DAYS).cast("long").alias(DAYS), F.date_add(PREMIERE, DAYS).alias("due_on"))
-        .agg(sum_if(F.col("seen_days") == F.col(DAYS), "rows").alias("source_rows"))
-        .where(F.col("due_on") <= F.lit(run_date))
+        .select(*SEASON, F.col(DAYS).cast("long"), F.date_add(PREMIERE, DAYS).alias("due_on"))
+        .where(F.col("due_on") <= F.lit(params.run_date))
     )
-    rows_short = F.max("source_rows").over(season.orderBy(DAYS)) - F.col("source_rows")
+    seen = lookback_scan(engagement, params).groupBy(*SEASON, DAYS).agg(F.count("*").alias("source_rows"))
+    seen = materialize(seen, "deliveries")
+
+    rows_short = F.max("source_rows").over(Window.partitionBy(*SEASON).orderBy(DAYS)) - F.col("source_rows")
     status = F.when(F.col("source_rows") == 0, "missing").when(F.col("rows_short") > 0, "short").otherwise("delivered")
-    return windows.withColumn("rows_short", rows_short).withColumn("status", status)
+    expected = join_null_safe(due, seen, [*SEASON, DAYS], "left").fillna(0, ["source_rows"])
+    strays = join_null_safe(seen, listed, SEASON, "left_anti").withColumn("status", F.lit("unknown_season"))
+    return expected.withColumn("rows_short", rows_short).withColumn("status", status).unionByName(strays, True)

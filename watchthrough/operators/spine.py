@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from watchthrough.functions.relational import each_number
 from watchthrough.functions.release import is_movie, is_series
-from watchthrough.operators.availability import AVAILABILITY_KEY, FIRST, MEASURES, TOTAL, availability_with_labels
+from watchthrough.operators.availability import (
+    AVAILABILITY_KEY,
+    EPISODE_DATES,
+    FIRST,
+    MEASURES,
+    TOTAL,
+    availability_with_labels,
+)
 from watchthrough.params import Params
 from watchthrough.schema import DAYS, POSITION, SEASON, WINDOW
 
@@ -18,6 +25,7 @@ _VARIANT = (
     "episodes_intended_total",
     *WINDOW,
 )
+SPINE_INPUTS = (*_VARIANT, *EPISODE_DATES)
 SPINE_COLUMNS = (*_VARIANT, *MEASURES, POSITION)
 SEASON_MATCH = ("season_display_title", "series_display_title", "season_key")
 

@@ -8,12 +8,13 @@ from watchthrough.functions.release import episode
 from watchthrough.params import Params
 from watchthrough.schema import SEASON
 
+SPELLING = (*SEASON, "episode_number", "episode_display_title")
+
 
 def episode_title_audience(engagement: DataFrame, params: Params) -> DataFrame:
     """Distinct users of each spelling of each episode's title on the title platform."""
-    spelling = [*SEASON, "episode_number", "episode_display_title"]
     users = F.count_distinct("user_id").alias("users_cnt")
-    return aggregate_by(_on_title_platform(engagement, params), spelling, users)
+    return aggregate_by(on_title_platform(engagement, params), SPELLING, users)
 
 
 def canonical_episode_title(audience: DataFrame) -> DataFrame:
@@ -36,14 +37,19 @@ def episode_sequence_rank(episodes: DataFrame) -> DataFrame:
 
 def episode_ranks(engagement: DataFrame, params: Params) -> DataFrame:
     """One row per season and episode number text on the title platform, with its rank."""
-    return episode_sequence_rank(_on_title_platform(engagement, params).select(*SEASON, "episode_number").distinct())
+    return episode_sequence_rank(on_title_platform(engagement, params).select(*SEASON, "episode_number").distinct())
 
 
 def episode_catalogue(engagement: DataFrame, params: Params) -> DataFrame:
     """One row per season and episode number text, with its canonical title and its rank."""
-    audience = episode_title_audience(engagement, params).repartition(*SEASON)
-    return episode_sequence_rank(canonical_episode_title(audience))
+    return ranked_titles(episode_title_audience(engagement, params))
+
+
+def ranked_titles(audience: DataFrame) -> DataFrame:
+    """``episode_catalogue`` from the audiences of the spellings."""
+    return episode_sequence_rank(canonical_episode_title(audience.repartition(*SEASON)))
 
 
-def _on_title_platform(engagement: DataFrame, params: Params) -> DataFrame:
+def on_title_platform(engagement: DataFrame, params: Params) -> DataFrame:
+    """The rows whose viewing names and ranks the episodes."""
     return engagement.where(F.col("platform_group") == params.title_platform)

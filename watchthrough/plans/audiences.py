@@ -6,7 +6,7 @@ from watchthrough.operators import audience, estimates
 from watchthrough.operators.engagement import lookback_scan
 from watchthrough.params import Params
 from watchthrough.plans.inputs import AS_OF, read, recent, source
-from watchthrough.sources.store import store
+from watchthrough.sources.parquet import write_once
 from watchthrough.sources.workspace import new_folder
 
 
@@ -38,7 +38,7 @@ def franchise_retention(spark: SparkSession, data_dir: str, params: Params = AS_
 def approx_segment_reach(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
     """Store an audience sketch per title and segment, and estimate reach by genre, platform and plan from them."""
     sketches = estimates.segment_sketches(recent(spark, data_dir, params), params)
-    return estimates.approx_segment_reach(store(sketches, new_folder(spark, "segment-sketches")).read())
+    return estimates.approx_segment_reach(write_once(sketches, new_folder(spark, "segment-sketches")))
 
 
 def approx_rolling_reach(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
@@ -49,10 +49,10 @@ def approx_rolling_reach(spark: SparkSession, data_dir: str, params: Params = AS
 def approx_audience_overlap(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
     """Store an audience sketch per title, and estimate the overlap of all title pairs from them."""
     sketches = estimates.title_sketches(source(spark, data_dir), params)
-    return estimates.approx_audience_overlap(store(sketches, new_folder(spark, "title-sketches")).read())
+    return estimates.approx_audience_overlap(write_once(sketches, new_folder(spark, "title-sketches")))
 
 
 def panel_survivorship(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
     """Store the rows of a stable tenth of the users, and estimate survivorship curves from them."""
-    panel = store(estimates.panel_rows(source(spark, data_dir)), new_folder(spark, "panel"))
-    return estimates.panel_survivorship(lookback_scan(panel.read(), params), params)
+    panel = write_once(estimates.panel_rows(source(spark, data_dir)), new_folder(spark, "panel"))
+    return estimates.panel_survivorship(lookback_scan(panel, params), params)

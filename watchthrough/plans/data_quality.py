@@ -15,14 +15,14 @@ from watchthrough.sources.workspace import new_folder
 def load_engagement_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered JSON lines, and return every line with its status and, if loaded, its values."""
     tables = source_tables.load_exports(*read(spark, data_dir, "engagement_exports"), new_folder(spark, "exports"))
-    loaded = tables.accepted.read().select("line_id", F.lit(LOADED).alias("status"), *ENGAGEMENT.names)
-    return loaded.unionByName(tables.quarantine.read().select("line_id", "status"), allowMissingColumns=True)
+    loaded = tables.accepted.select("line_id", F.lit(LOADED).alias("status"), *ENGAGEMENT.names)
+    return loaded.unionByName(tables.quarantine.select("line_id", "status"), allowMissingColumns=True)
 
 
 def merge_engagement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the engagement table with its late upserts and deletes applied, and return it."""
     engagement, corrections = read(spark, data_dir, "episode_engagement", "engagement_changes")
-    return source_tables.store_merged(engagement, corrections, new_folder(spark, "merged")).read()
+    return source_tables.store_merged(engagement, corrections, new_folder(spark, "merged"))
 
 
 def changes_beyond_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +36,13 @@ def build_engagement_snapshots(spark: SparkSession, data_dir: str, params: Param
     return source_tables.build_snapshots(*tables, new_folder(spark, "snapshots"), params.run_date).read()
 
 
+def reconcile_viewing_feeds(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
+    """Store the viewing on which delivered snapshots and the play log disagree, and count it per season and window."""
+    tables = read(spark, data_dir, "plays", "episodes", "seasons", "subscription_events")
+    logged = snapshots.engagement_snapshots(*tables, params.run_date)
+    return source_tables.reconcile_feeds(source(spark, data_dir), logged, new_folder(spark, "disagreements"))
+
+
 def window_increments(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
     """The viewing and the starters that each cumulative window adds."""
     return snapshots.window_increments(recent(spark, data_dir, params), params)
@@ -44,13 +51,13 @@ def window_increments(spark: SparkSession, data_dir: str, params: Params = AS_OF
 def validate_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the source into a clean table and a quarantine, and report the faults per season."""
     tables = source_tables.validate(source(spark, data_dir), new_folder(spark, "validated"))
-    return cleaning.fault_report(tables.accepted.read(), tables.quarantine.read())
+    return cleaning.fault_report(tables.accepted, tables.quarantine)
 
 
 def dedupe_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one source row per viewer, window and episode, and report what each stands for."""
     deduped = source_tables.store_deduped(source(spark, data_dir), new_folder(spark, "deduped"))
-    return cleaning.dedupe_report(deduped.read())
+    return cleaning.dedupe_report(deduped)
 
 
 def cumulative_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +67,12 @@ def cumulative_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_delivery_audit(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
     """Whether each window that should have closed by the run date is delivered, short of rows or missing."""
-    return snapshots.snapshot_delivery_audit(recent(spark, data_dir, params), params.run_date)
+    return snapshots.snapshot_delivery_audit(*read(spark, data_dir, "episode_engagement", "seasons"), params)
 
 
-def title_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_rule_audit(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
     """The rows that each hand-kept title rule can act on, to find misspelt and outdated rules."""
-    return audits.title_rule_audit(*read(spark, data_dir, "episode_engagement", "title_rules"))
+    return audits.title_rule_audit(*read(spark, data_dir, "episode_engagement", "title_rules"), params)
 
 
 def season_metadata_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """The completion rollup, its reports, and the jobs that keep a stored copy current."""
 
+import json
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from watchthrough import cli
 from watchthrough.jobs import refresh
 from watchthrough.operators import changes, metrics, report, rollup
-from watchthrough.operators.engagement import lookback_scan
 from watchthrough.params import Params
 from watchthrough.plans.inputs import AS_OF, read, ruled, source
 from watchthrough.sources.csv_files import read_csv, write_ordered_csv
@@ -53,12 +55,22 @@ def completion_rollup_custom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_rollup(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
     """The stored rollup after a refresh 60 days before the run date and one, with corrections, on it."""
-    engagement, corrections = read(spark, data_dir, "episode_engagement", "engagement_changes")
-    params, target = ruled(spark, data_dir, params), new_folder(spark, "rollup")
-    earlier = replace(params, run_date=params.run_date - timedelta(days=60))
-    refresh.refresh_rollup(refresh.closed_windows(engagement, earlier.run_date), target, earlier)
-    corrected = materialize(lookback_scan(changes.corrected_source(engagement, corrections), params), "corrected")
-    return refresh.refresh_rollup(corrected, target, params).read()
+    target = new_folder(spark, "rollup")
+    for rows, run in _two_refreshes(spark, data_dir, params):
+        refresh.refresh_rollup(rows, target, run)
+    return refresh.rollup_table(spark, target).read()
+
+
+def publish_named_rollup(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
+    """The same two refreshes between catalog names, with rates, as plain SQL on the target's name then shows them."""
+    database = f"completion_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {json.dumps(new_folder(spark, 'database'))}")
+    source_name = f"{database}_engagement"
+    for rows, run in _two_refreshes(spark, data_dir, params):
+        rows.createOrReplaceTempView(source_name)
+        refresh.publish_rollup(spark, source_name, f"{database}.rollup", run, rates=True)
+    spark.catalog.dropTempView(source_name)
+    return spark.sql(f"SELECT * FROM {database}.rollup")
 
 
 def refresh_schedule_catchup(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
@@ -89,3 +101,12 @@ def rollup_restatement_diff(spark: SparkSession, data_dir: str, params: Params =
 def rollup_cell_audit(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
     """The rollup cells of each season and window that would mislead a dashboard, such as those published twice."""
     return report.rollup_cell_audit(completion_rollup(spark, data_dir, params))
+
+
+def _two_refreshes(spark: SparkSession, data_dir: str, params: Params) -> Iterator[tuple[DataFrame, Params]]:
+    """The source rows and parameters of a run 60 days before the run date, and of the corrected run on it."""
+    engagement, corrections = read(spark, data_dir, "episode_engagement", "engagement_changes")
+    params = ruled(spark, data_dir, params)
+    earlier = replace(params, run_date=params.run_date - timedelta(days=60))
+    yield refresh.closed_windows(engagement, earlier.run_date), earlier
+    yield refresh.corrected_lookback(engagement, corrections, params), params

@@ -15,7 +15,7 @@ _GRID_KEY = (*profiles.VIEWER_KEY, POSITION, "episode_number")
 def lookback_scan(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
     """Store the source by premiere date and read back the lookback range, opening no older file."""
     stored = store_by_premiere(source(spark, data_dir), new_folder(spark, "engagement"))
-    return engagement.lookback_scan(stored.read(), params)
+    return engagement.lookback_scan(stored, params)
 
 
 def episode_title_audience(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
@@ -90,5 +90,5 @@ def viewer_flags(spark: SparkSession, data_dir: str, params: Params = AS_OF) ->
 
 def _grid(spark: SparkSession, data_dir: str, params: Params) -> DataFrame:
     rows, params = recent(spark, data_dir, params), ruled(spark, data_dir, params)
-    positions = materialize(rollup.measured_positions(spine.threshold_spine(rows, params), rows, params), "positions")
-    return rollup.viewer_threshold_grid(positions, profiles.viewer_profiles(rows, params))
+    positions = rollup.measured_positions(spine.threshold_spine(rows, params), titles.episode_catalogue(rows, params))
+    return rollup.viewer_threshold_grid(materialize(positions, "positions"), profiles.viewer_profiles(rows, params))

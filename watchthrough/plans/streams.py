@@ -23,8 +23,8 @@ def stream_play_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play once, accepted or quarantined, with its status, date and season."""
     job = ingest_plays(*_play_inputs(spark, data_dir))
     job.query.awaitTermination()
-    accepted, quarantine = (table.read() for table in job.tables)
-    return accepted.unionByName(quarantine).select("play_id", "status", "play_date", "season_id")
+    accepted, quarantine = (table.read().select("play_id", "status", "play_date", "season_id") for table in job.tables)
+    return accepted.union(quarantine)
 
 
 def stream_survivorship(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
@@ -39,12 +39,12 @@ def stream_hourly_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_episode_milestones(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
     """The plays with which users first became engaged with an episode and first finished it."""
-    return keep_episode_milestones(*_play_inputs(spark, data_dir), params).wait().drop("week")
+    return keep_episode_milestones(*_play_inputs(spark, data_dir), params).wait().drop("day")
 
 
 def stream_binge_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sittings with a season and the episodes taken in one go."""
-    return keep_binge_sessions(*_play_inputs(spark, data_dir)).wait().drop("episode_ids", "week")
+    return keep_binge_sessions(*_play_inputs(spark, data_dir)).wait().drop("episode_ids", "day")
 
 
 def stream_next_episode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchthrough.operators import households, journeys, pacing, playback, subscriptions
 from watchthrough.params import Params
 from watchthrough.plans.inputs import AS_OF, read, ruled
-from watchthrough.sources.store import store
+from watchthrough.sources.parquet import write_once
 from watchthrough.sources.workspace import new_folder
 
 
@@ -59,8 +59,8 @@ def unique_coverage_finish(spark: SparkSession, data_dir: str, params: Params =
 def household_survivorship(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
     """Store each user's household, as linked by shared devices, and measure survivorship per household."""
     reports, episodes = read(spark, data_dir, "plays", "episodes")
-    members = store(households.user_households(reports), new_folder(spark, "households"))
-    return households.household_survivorship(reports, episodes, members.read(), params)
+    members = write_once(households.user_households(reports), new_folder(spark, "households"))
+    return households.household_survivorship(reports, episodes, members, params)
 
 
 def season_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:

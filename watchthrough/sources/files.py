@@ -14,6 +14,10 @@ class Files:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsc.hadoopConfiguration()
 
+    def exists(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.exists(location)
+
     def is_file(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.isFile(location)

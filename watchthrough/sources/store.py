@@ -1,46 +1,35 @@
-"""Parquet tables that jobs can update safely.
+"""Outputs whose partitions a later run replaces: the rollup and the snapshots.
 
-Plain Parquet cannot replace a range of rows in one step: an overwrite that stops halfway leaves
-readers with a hole, and a dynamic partition overwrite leaves stale partitions behind. So every
-write goes to a new folder, and only then a small version file lists the folders that are current::
+Overwriting in place would leave a hole if a run stopped halfway. So Spark writes each run to a new
+folder, and a small marker then records the run as finished, with the folder that holds each partition::
 
-    <table>/data/write=w<id>/<partition column>=<value>/*.parquet
-    <table>/_versions/0000000001.json
+    <table>/data/run=<id>/<partition column>=<date>/*.parquet
+    <table>/_runs/0000000001.json
 
-Nothing is changed in place or deleted. A job that fails leaves the table as it was, and partitions
-that an update doesn't touch are neither read nor rewritten. A table has one writer at a time.
+Nothing is changed in place or deleted. A table has one writer at a time.
 """
 
 import json
 import logging
-from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from watchthrough.functions.relational import join_null_safe, no_rows
 from watchthrough.schema import SchemaError, conform
-from watchthrough.session import scoped_settings
 from watchthrough.sources.files import Files
+from watchthrough.sources.parquet import append, read_folders
 
 log = logging.getLogger(__name__)
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-# A small write spends its time opening a file per partition, so it shouldn't be merged into one task.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
-
 
 @dataclass(frozen=True)
-class _Version:
+class _Marker:
     number: int
     columns: dict
-    partition_by: str | None
     folders: list[str]
     progress: Any
 
@@ -50,30 +39,24 @@ class _Version:
 
 
 class StoredTable:
-    """A table at ``path``, created by its first write with the partition column ``partition_by``.
-
-    Every write takes an optional ``progress`` note (any JSON value) that becomes visible together
-    with its rows. Jobs use it to tell, after a stop, which of their steps are already in the table.
-
-    With ``rebalance``, rows are shuffled by partition before they are written. That gives each partition
-    few files and spreads a huge one over many tasks. Without it, each task writes the rows it has.
-    """
+    """A table at ``path``, created by its first write, with the date column ``partition_by`` if one is given."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, rebalance: bool = True):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._partition_by = partition_by
-        self._rebalance = rebalance
+        self._data = f"{self.path}/data"
         self._files = Files(spark)
+        self._marker: _Marker | None = None
 
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
-        return self._current() is not None
+        return self._latest() is not None
 
     def create(self, schema: StructType) -> "StoredTable":
         """Make the table readable, as an empty one, unless it exists."""
         if not self.exists():
-            self._publish(self._blank(schema))
+            self._mark(self._blank(schema))
         return self
 
     def columns(self) -> list[str]:
@@ -82,156 +65,80 @@ class StoredTable:
 
     def progress(self, default: Any = None) -> Any:
         """The latest progress note."""
-        version = self._current()
-        return default if version is None or version.progress is None else version.progress
+        marker = self._latest()
+        return default if marker is None or marker.progress is None else marker.progress
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change the returned frame."""
-        version = self._existing()
-        return self._rows(version, version.folders) if version.folders else no_rows(self.spark, version.schema)
-
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter for the non-null partitions that ``rows`` fall into. Its literals let a scan skip all others.
-
-        One value per partition is collected, which is no more than a listing of the table holds.
-        """
-        version = self._existing()
-        partition = F.col(version.partition_by)
-        return partition.isin(rows.agg(F.collect_set(partition.cast("string"))).first()[0] if version.folders else [])
-
-    def partitions_from(self, rows: DataFrame, value: Column) -> Column:
-        """A filter for the partitions from the smallest ``value`` among ``rows`` on."""
-        version = self._existing()
-        smallest = rows.agg(F.min(value).cast("string")).first()[0] if version.folders else None
-        return F.col(version.partition_by) >= F.lit(smallest)
-
-    def overwrite(self, rows: DataFrame, progress: Any = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(self._current(), rows, [], progress)
-
-    def append(self, rows: DataFrame, progress: Any = None) -> None:
-        """Add ``rows`` without reading the stored ones."""
-        version = self._current()
-        self._commit(version, rows, version.folders if version else [], progress)
+        marker = self._existing()
+        return read_folders(self.spark, self._data, marker.folders, marker.schema)
 
     def replace(
-        self, rows: DataFrame, where: Column | None = None, keys: DataFrame | None = None, progress: Any = None
+        self,
+        rows: DataFrame,
+        is_outdated: Callable[[str], bool] = lambda day: True,
+        progress: Any = None,
+        rebalance: bool = True,
     ) -> None:
-        """Put ``rows`` in and, in the same step, take out the stored rows that meet ``where`` and have one of ``keys``.
+        """Put ``rows`` in and, in the same step, take out the partitions whose date, as ISO text, ``is_outdated``.
 
-        Either test can be left out. ``keys`` holds values of some of the table's columns; null matches null.
-        A ``where`` on the partition column spares the other partitions from being searched.
+        The ``progress`` note, any JSON value, becomes visible together with the rows.
         """
-        version = self._current()
-        if version is None or not version.folders:
-            self._commit(version, rows, [], progress)
-            return
-        selected = F.lit(True) if where is None else where
-        outdated = self._scan(version, version.folders).where(selected)
-        if keys is not None:
-            outdated = join_null_safe(outdated, keys, keys.columns, "left_semi")
-        hit = self._folders_of(version, outdated)
-        if hit:
-            shared = self._rows(version, hit)
-            rows = self._checked(version, rows).unionByName(shared.where(~selected.eqNullSafe(True)))
-            if keys is not None:
-                rows = rows.unionByName(join_null_safe(shared.where(selected), keys, keys.columns, "left_anti"))
-        self._commit(version, rows, sorted(set(version.folders) - set(hit)), progress)
-
-    def compact(self) -> None:
-        """Rewrite the partitions that several writes have added to, so that each is one folder again."""
-        version = self._existing()
-        partitions = {folder: folder.partition("/")[2] for folder in version.folders}
-        writes = Counter(partitions.values())
-        scattered = [folder for folder, partition in partitions.items() if writes[partition] > 1]
-        if scattered:
-            self._commit(version, self._rows(version, scattered), sorted(set(version.folders) - set(scattered)), None)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current version doesn't use, for a retention policy to clear between runs."""
-        version = self._current()
-        if version is None:
-            return []
-        writes = self._files.names(self._data())
-        folders = {folder for write in writes for folder in self._folders_in(write, version.partition_by)}
-        return [self._data(folder) for folder in sorted(folders - set(version.folders))]
-
-    def _commit(self, version: _Version | None, rows: DataFrame, kept: list[str], progress: Any) -> None:
-        version = version or self._blank(rows.schema)
-        rows = self._checked(version, rows)
-        write = f"write=w{uuid4().hex}"
-        if version.partition_by and self._rebalance:
-            rows = rows.hint("rebalance", version.partition_by)
-        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
-            rows.write.parquet(self._data(write), partitionBy=version.partition_by)
-        successor = _Version(
-            version.number + 1,
-            version.columns,
-            version.partition_by,
-            kept + self._folders_in(write, version.partition_by),
-            version.progress if progress is None else progress,
-        )
-        self._publish(successor)
-        log.info("%s: version %d adds %s and keeps %d older folders", self.path, successor.number, write, len(kept))
-
-    def _publish(self, version: _Version) -> None:
-        self._files.publish_text(f"{self.path}/_versions/{version.number:010}.json", json.dumps(asdict(version)))
-
-    def _checked(self, version: _Version, rows: DataFrame) -> DataFrame:
-        unknown = sorted(set(rows.columns) - set(version.schema.names))
-        if unknown:
+        marker = self._latest() or self._blank(rows.schema)
+        if unknown := sorted(set(rows.columns) - set(marker.schema.names)):
             raise SchemaError(f"{self.path} has no column {', '.join(unknown)}")
-        return conform(rows, version.schema, f"rows for {self.path}")
+        run = f"run=r{uuid4().hex}"
+        rows = conform(rows, marker.schema, f"rows for {self.path}")
+        append(rows, f"{self._data}/{run}", self._partition_by, rebalance)
 
-    def _blank(self, schema: StructType) -> _Version:
-        """The version before the first write. A table would hide other files in its folder from readers."""
-        if set(self._files.names(self.path)) - {"data", "_versions"}:
-            raise FileExistsError(f"{self.path} holds files that are not a stored table")
-        return _Version(0, schema.jsonValue(), self._partition_by, [], None)
+        partitions = [f"{run}/{name}" for name in self._files.names(f"{self._data}/{run}") if "=" in name]
+        kept = [folder for folder in marker.folders if not is_outdated(folder.rpartition("=")[2])]
+        folders = kept + (partitions if self._partition_by else [run])
+        note = marker.progress if progress is None else progress
+        self._mark(_Marker(marker.number + 1, marker.columns, folders, note))
+        log.info("%s: added %s and kept %d older partitions", self.path, run, len(kept))
 
-    def _current(self) -> _Version | None:
-        names = [name for name in self._files.names(f"{self.path}/_versions") if name.endswith(".json")]
-        if not names:
-            return None
-        return _Version(**json.loads(self._files.read_text(f"{self.path}/_versions/{names[-1]}")))
+    def publish(self, name: str, derived: Sequence[str] = ()) -> None:
+        """Point the catalog view ``name`` at the current rows, with the SQL expressions ``derived`` after them.
 
-    def _existing(self) -> _Version:
-        version = self._current()
-        if version is None:
+        The view is plain SQL over the Parquet folders, so its readers need none of this library.
+        """
+        marker = self._existing()
+        if marker.folders:
+            folders = f"{self._data}/{{{','.join(marker.folders)}}}".replace("`", "``")
+            source = f"parquet.`{folders}` WITH ('basePath' = {json.dumps(self._data)})"
+        else:
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in marker.schema)
+            source = f"(SELECT {', '.join(nulls)}) WHERE false"
+        columns = ", ".join([*marker.schema.names, *derived])
+        self.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({json.dumps(name)}) AS SELECT {columns} FROM {source}")
+
+    def _blank(self, schema: StructType) -> _Marker:
+        """The state before the first write. A table would hide other files in its folder from readers."""
+        if set(self._files.names(self.path)) - {"data", "_runs"}:
+            raise FileExistsError(f"{self.path} holds files that are not a stored table")
+        return _Marker(0, schema.jsonValue(), [], None)
+
+    def _mark(self, marker: _Marker) -> None:
+        self._files.publish_text(self._marker_path(marker.number), json.dumps(asdict(marker)))
+
+    def _latest(self) -> _Marker | None:
+        """The markers are listed once. After that, only their successors are looked up."""
+        if self._marker is None:
+            numbers = [int(name[:-5]) for name in self._files.names(f"{self.path}/_runs") if name.endswith(".json")]
+            self._marker = self._load(max(numbers)) if numbers else None
+        while self._marker and self._files.is_file(self._marker_path(self._marker.number + 1)):
+            self._marker = self._load(self._marker.number + 1)
+        return self._marker
+
+    def _existing(self) -> _Marker:
+        marker = self._latest()
+        if marker is None:
             raise FileNotFoundError(f"no stored table at {self.path}")
-        return version
-
-    def _rows(self, version: _Version, folders: list[str]) -> DataFrame:
-        return self._scan(version, folders).select(*version.schema.names)
-
-    def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
-        """The folders' rows with ``write``, the name of the write that each came from."""
-        reader = self.spark.read.schema(version.schema).option("basePath", self._data())
-        # Spark would otherwise list each folder in a task of its own.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        with scoped_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            return reader.parquet(*map(self._data, folders))
-
-    def _folders_in(self, write: str, partition_by: str | None) -> list[str]:
-        if not partition_by:
-            return [write]
-        names = self._files.names(self._data(write))
-        return [f"{write}/{name}" for name in names if name.startswith(f"{partition_by}=")]
-
-    @staticmethod
-    def _folders_of(version: _Version, scanned: DataFrame) -> list[str]:
-        """The current folders that hold any of the scanned rows."""
-        levels = ["write", version.partition_by] if version.partition_by else ["write"]
-        places = scanned.select(*(F.col(level).cast("string") for level in levels)).distinct().collect()
-        names = {"/".join(f"{level}={place[level] or _NULL_PARTITION}" for level in levels) for place in places}
-        return [folder for folder in version.folders if unquote(folder) in names]
-
-    def _data(self, folder: str = "") -> str:
-        return f"{self.path}/data/{folder}"
-
-
-def store(rows: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = True) -> StoredTable:
-    """Make ``rows`` the whole table at ``path``."""
-    table = StoredTable(rows.sparkSession, path, partition_by, rebalance)
-    table.overwrite(rows)
-    return table
+        return marker
+
+    def _load(self, number: int) -> _Marker:
+        return _Marker(**json.loads(self._files.read_text(self._marker_path(number))))
+
+    def _marker_path(self, number: int) -> str:
+        return f"{self.path}/_runs/{number:010}.json"

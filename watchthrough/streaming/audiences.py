@@ -15,6 +15,7 @@ from watchthrough.params import Params
 from watchthrough.schema import POSITION
 from watchthrough.sources.store import StoredTable
 from watchthrough.sources.workspace import materialize
+from watchthrough.streaming.revisions import Revisions
 from watchthrough.streaming.runner import StreamJob, first_arrivals, start_job
 
 
@@ -34,12 +35,8 @@ def keep_hourly_audience(plays: DataFrame, episodes: DataFrame, folder: str, eve
         )
         .withColumn("week", week_start("hour_start"))
     )
-    table = StoredTable(plays.sparkSession, f"{folder}/hours", partition_by="week").create(hours.schema)
-
-    def publish(revised: DataFrame, _: int) -> None:
-        table.replace(revised, where=table.partitions_of(revised), keys=revised.select(hour))
-
-    return start_job(hours, folder, [table], publish, every)
+    table = Revisions(plays.sparkSession, f"{folder}/hours", hours.schema, hour, "week")
+    return start_job(hours, folder, [table], table.revise, every)
 
 
 def keep_survivorship(
@@ -62,7 +59,7 @@ def keep_survivorship(
     table = StoredTable(plays.sparkSession, f"{folder}/curves").create(_curves(unreached).schema)
 
     def publish(revised: DataFrame, _: int) -> None:
-        table.overwrite(_curves(revised.unionByName(table.read().select(revised.columns)).unionByName(unreached)))
+        table.replace(_curves(revised.unionByName(table.read().select(revised.columns)).unionByName(unreached)))
 
     return start_job(survivors, folder, [table], publish, every)
 
@@ -96,12 +93,8 @@ def keep_next_episode(plays: DataFrame, episodes: DataFrame, folder: str, every:
         .agg(F.expr("count_if(fact = 'played') AS users"), F.expr("count_if(fact = 'continued') AS continued_users"))
         .withColumn("continuation_rate", F.col("continued_users") / F.col("users"))
     )
-    table = StoredTable(plays.sparkSession, f"{folder}/continuation").create(counts.schema)
-
-    def publish(revised: DataFrame, _: int) -> None:
-        table.replace(revised, keys=revised.select("episode_id"))
-
-    return start_job(counts, folder, [table], publish, every)
+    table = Revisions(plays.sparkSession, f"{folder}/continuation", counts.schema, ["episode_id"])
+    return start_job(counts, folder, [table], table.revise, every)
 
 
 def _curves(readings: DataFrame) -> DataFrame:

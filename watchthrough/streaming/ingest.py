@@ -4,25 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchthrough.operators.plays import UNUSABLE_STATUSES, with_play_status
-from watchthrough.sources.store import StoredTable
+from watchthrough.sources.parquet import GrowingTable, partition_values
 from watchthrough.streaming.runner import StreamJob, start_job
 
 
 def ingest_plays(plays: DataFrame, episodes: DataFrame, folder: str, every: str | None = None) -> StreamJob:
-    """Store each play once, with its status: in ``folder/accepted`` by play date, or in ``folder/quarantine``.
+    """Store each play once, with its status: in ``folder/accepted`` or ``folder/quarantine``.
 
-    The tables themselves tell which plays are known. A repeat has the date of its original, so a
-    batch is checked only against the dates it holds, however long ago the original arrived.
+    Both are plain Parquet, the first by play date and the second by date of receipt. The tables
+    themselves tell which plays are known. A repeat has the status and dates of its original, so a play
+    is checked against one partition only, however long ago the original arrived.
     """
+    spark = plays.sparkSession
     classified = with_play_status(plays, episodes)
-    accepted = StoredTable(plays.sparkSession, f"{folder}/accepted", partition_by="play_date").create(classified.schema)
-    quarantine = StoredTable(plays.sparkSession, f"{folder}/quarantine").create(classified.schema)
+    dated = classified.withColumn("received_on", F.col("received_at").cast("date"))
+    accepted = GrowingTable(spark, f"{folder}/accepted", classified.schema, "play_date")
+    quarantine = GrowingTable(spark, f"{folder}/quarantine", dated.schema, "received_on")
 
     def land(batch: DataFrame, _: int) -> None:
         unusable = F.col("status").isin(*UNUSABLE_STATUSES)
-        known = accepted.read().where(accepted.partitions_of(batch)).union(quarantine.read())
-        fresh = batch.distinct().join(known.select("play_id"), "play_id", "left_anti")
-        accepted.append(fresh.where(~unusable))
-        quarantine.append(fresh.where(unusable))
+        _add_new(accepted, batch.where(~unusable), "play_date")
+        _add_new(quarantine, batch.where(unusable), "received_on")
 
-    return start_job(classified, folder, [accepted, quarantine], land, every, stateful=False)
+    return start_job(dated, folder, [accepted, quarantine], land, every, stateful=False)
+
+
+def _add_new(table: GrowingTable, plays: DataFrame, day: str) -> None:
+    known = table.read(partition_values(plays, day)).select("play_id")
+    table.append(plays.distinct().join(known, "play_id", "left_anti"))

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchthrough.functions.relational import no_rows
 from watchthrough.functions.running import with_earlier
-from watchthrough.functions.times import week_start
 from watchthrough.operators.plays import seconds_to_engage, seconds_to_finish, usable_plays
 from watchthrough.params import Params
-from watchthrough.sources.store import StoredTable
+from watchthrough.sources.parquet import partition_values
 from watchthrough.sources.workspace import cached
-from watchthrough.streaming.runner import StreamJob, first_arrivals, has_batch, start_job
+from watchthrough.streaming.revisions import Revisions
+from watchthrough.streaming.runner import StreamJob, first_arrivals, start_job
 
 _VIEWING = ["user_id", "episode_id"]
 _PLAY = [*_VIEWING, "play_id", "received_at"]
@@ -18,37 +19,44 @@ _PLAY = [*_VIEWING, "play_id", "received_at"]
 def keep_episode_milestones(
     plays: DataFrame, episodes: DataFrame, folder: str, params: Params, every: str | None = None
 ) -> StreamJob:
-    """Keep each milestone once in ``folder/milestones``, partitioned by the week of receipt.
+    """Keep each milestone once in ``folder/milestones``, partitioned by the day of receipt.
 
     Plays add up in order of receipt, which need not be the order in which files arrive, so a later
     batch can move a milestone to an earlier play. ``folder/decisive_plays`` keeps the plays up to a
-    viewing's last milestone for that purpose; rewatching beyond it is never stored. A batch reads no
-    week before that of its earliest play, because the stream's state holds each viewing's total.
+    viewing's last milestone for that purpose; rewatching beyond it is never stored. The stream's state
+    holds each viewing's total and its days, so a batch reads only the days on which its own viewings
+    have plays, from their earliest new one on.
     """
     spark = plays.sparkSession
+    day = F.col("received_at").cast("date")
     # A new play comes out twice: as itself, and in the total of its viewing, which has no play id.
     updates = (
         first_arrivals(usable_plays(plays, episodes).select(*_PLAY, "watch_seconds"))
+        .withColumn("day", day)
         .groupingSets([_PLAY, _VIEWING], *_PLAY)
-        .agg(F.sum("watch_seconds").alias("seconds"))
-        .withColumn("week", week_start("received_at"))
+        .agg(F.sum("watch_seconds").alias("seconds"), F.collect_set("day").alias("days"))
+        .withColumn("day", day)
     )
     goals = episodes.select("episode_id", _goals(params).alias("goals"))
-    decisive = StoredTable(spark, f"{folder}/decisive_plays", partition_by="week")
-    decisive.create(updates.selectExpr("*", "seconds AS seconds_before").schema)
-    milestones = StoredTable(spark, f"{folder}/milestones", partition_by="week")
-    milestones.create(_crossings(decisive.read().join(goals, "episode_id")).schema)
+    no_plays = no_rows(spark, updates.drop("days").selectExpr("*", "seconds AS seconds_before").schema)
+    decisive = Revisions(spark, f"{folder}/decisive_plays", no_plays.schema, _PLAY, "day")
+    layout = _crossings(no_plays.join(goals, "episode_id")).schema
+    milestones = Revisions(spark, f"{folder}/milestones", layout, [*_VIEWING, "milestone"], "day")
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(decisive, batch_id):
-            return
-        viewings = batch.where("play_id IS NULL").select(_VIEWING)
-        recent = decisive.partitions_from(batch, F.col("week"))
-        known = decisive.read().where(recent).join(viewings, _VIEWING, "left_semi")
-        recounted = _with_seconds_before(batch, known).join(goals, "episode_id")
+        viewings = batch.groupBy(_VIEWING).agg(F.min("day").alias("since"))
+        played = batch.select(*_VIEWING, F.explode("days").alias("day"))
+        days = partition_values(played.join(viewings, _VIEWING).where("day >= since"), "day")
+
+        def open_rows(table: Revisions) -> DataFrame:
+            stored = table.read_before(batch_id, days, viewings.select(_VIEWING))
+            return stored.join(viewings, _VIEWING).where("day >= since").drop("since")
+
+        known = open_rows(decisive)
+        recounted = _with_seconds_before(batch.drop("days"), known).join(goals, "episode_id")
         with cached(recounted.where(_starts_short_of("array_max(map_values(goals))"))) as needed:
-            milestones.replace(_crossings(needed), where=recent, keys=viewings)
-            decisive.replace(needed.drop("goals"), where=recent, keys=viewings, progress=batch_id)
+            milestones.revise(_crossings(needed), batch_id, replacing=open_rows(milestones))
+            decisive.revise(needed.drop("goals"), batch_id, replacing=known)
 
     return start_job(updates, folder, [milestones, decisive], advance, every)
 
@@ -62,7 +70,7 @@ def _goals(params: Params) -> Column:
 def _with_seconds_before(batch: DataFrame, known: DataFrame) -> DataFrame:
     """The batch's plays and the ``known`` recent plays of their viewings, with the seconds watched before each.
 
-    Older weeks are carried in as one row per viewing. They hold what came before its first known
+    Earlier days are carried in as one row per viewing. They hold what came before its first known
     play or, if there is none, its whole total as of the previous batch.
     """
     before_batch = batch.groupBy(_VIEWING).agg(F.expr("sum(if(play_id IS NULL, seconds, -seconds)) AS seconds_before"))
@@ -92,5 +100,5 @@ def _crossings(decisive: DataFrame) -> DataFrame:
     return (
         decisive.selectExpr("*", "explode(goals) AS (milestone, goal)", "seconds_before + seconds AS total_seconds")
         .where(_starts_short_of("goal") & (F.col("total_seconds") >= F.col("goal")))
-        .selectExpr(*_VIEWING, "milestone", "play_id", "received_at AS reached_at", "total_seconds", "week")
+        .selectExpr(*_VIEWING, "milestone", "play_id", "received_at AS reached_at", "total_seconds", "day")
     )

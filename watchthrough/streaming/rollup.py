@@ -1,37 +1,88 @@
-"""Keeping the stored rollup current as engagement snapshots arrive."""
+"""Keeping the stored rollup current as engagement snapshots arrive.
 
-from pyspark.sql import DataFrame
+One row can change a season's titles, ranks or availability, and with them all its rollup rows. Still
+no source row is read twice. The stream's state holds running aggregates, and a batch stores what
+it changed in them:
+
+* ``blocks``: each viewer's counters, by window end;
+* ``catalogue``: the users of each spelling of an episode title, and the distinct metadata and dates
+  that availability is inferred from.
+
+The viewers of the windows that a batch touches are then merged anew into ``patterns``. The rollup of
+its titles follows from their patterns and catalogue, which grow with the ways of watching, not the audience.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchthrough.functions.relational import no_rows
 from watchthrough.jobs.refresh import replace_titles, rollup_table
 from watchthrough.operators.engagement import lookback_scan
-from watchthrough.operators.rollup import ROLLUP_SCHEMA, TITLE_KEY, rollup_of_titles
+from watchthrough.operators.profiles import BLOCK_KEY, VIEWER_GROUP, block_patterns, episode_blocks
+from watchthrough.operators.rollup import ROLLUP_SCHEMA, TITLE_KEY, rollup_from_parts
+from watchthrough.operators.spine import SPINE_INPUTS, threshold_spine
+from watchthrough.operators.titles import SPELLING, on_title_platform, ranked_titles
 from watchthrough.params import Params
-from watchthrough.schema import ENGAGEMENT, conform
-from watchthrough.sources.store import StoredTable
-from watchthrough.sources.workspace import cached
-from watchthrough.streaming.runner import StreamJob, append_once, start_job
-
-TITLE_BUCKETS = 32
+from watchthrough.schema import ENGAGEMENT, PREMIERE, WINDOW_END, conform
+from watchthrough.sources.parquet import GrowingTable, partition_values
+from watchthrough.sources.workspace import materialize
+from watchthrough.streaming.revisions import Revisions
+from watchthrough.streaming.runner import StreamJob, first_arrivals, start_job
 
 
 def keep_rollup(engagement: DataFrame, folder: str, params: Params, every: str | None = None) -> StreamJob:
-    """Keep the rollup of all rows seen so far in ``folder/rollup``.
-
-    One row can change a season's titles, ranks or availability, and with them all its rollup rows.
-    So arrivals are first added to ``folder/engagement``, bucketed by title, and then the titles that
-    a batch touches are recomputed from their buckets alone.
-    """
+    """Keep the rollup of all rows seen so far in ``folder/rollup``, and the parts that it is made from beside it."""
     spark = engagement.sparkSession
-    bucket = F.pmod(F.xxhash64(*TITLE_KEY), F.lit(TITLE_BUCKETS))
-    recent = lookback_scan(conform(engagement, ENGAGEMENT, "engagement"), params).withColumn("title_bucket", bucket)
-    seen = StoredTable(spark, f"{folder}/engagement", partition_by="title_bucket").create(recent.schema)
+    recent = lookback_scan(conform(engagement, ENGAGEMENT, "engagement"), params)
+    counters, facts = episode_blocks(recent, params), _catalogue_facts(recent, params)
+    counters = counters.withColumn("window_end", F.col(f"audience.{WINDOW_END}"))
+
+    blocks = Revisions(spark, f"{folder}/blocks", counters.schema, BLOCK_KEY, "window_end")
+    catalogue = Revisions(spark, f"{folder}/catalogue", facts.schema, ["spelling", "episode"], "title_id")
+    pattern_layout = _stamped_patterns(no_rows(spark, counters.schema), 0).schema
+    patterns = GrowingTable(spark, f"{folder}/patterns", pattern_layout, "title_id")
     rollup = rollup_table(spark, f"{folder}/rollup").create(ROLLUP_SCHEMA)
 
     def restate(batch: DataFrame, batch_id: int) -> None:
-        append_once(seen, batch, batch_id)
-        with cached(batch.select(*TITLE_KEY).distinct()) as titles:
-            rows = seen.read().where(seen.partitions_of(titles.withColumn("title_bucket", bucket)))
-            replace_titles(rollup, titles, rollup_of_titles(rows, titles, params), params)
+        changed = batch.where("audience IS NOT NULL").select(counters.columns)
+        blocks.revise(changed, batch_id)
+        catalogue.revise(batch.where("audience IS NULL").select(facts.columns), batch_id)
+
+        audiences = materialize(changed.select("audience").distinct(), "audiences")
+        touched = audiences.select("audience.*").withColumn("title_id", _title_id())
+        viewers = blocks.read_before(batch_id + 1, partition_values(touched, WINDOW_END), audiences)
+        patterns.append(_stamped_patterns(viewers, batch_id))
+
+        title_ids = partition_values(touched, "title_id")
+        known = materialize(catalogue.read_before(batch_id + 1, title_ids, touched.select("title_id")), "catalogue")
+        episodes = known.where("episode IS NOT NULL").select("episode.*")
+        spellings = known.where("spelling IS NOT NULL").select("spelling.*", "users_cnt")
+        rows = rollup_from_parts(
+            threshold_spine(episodes, params), ranked_titles(spellings), _latest(patterns.read(title_ids))
+        )
+        replace_titles(rollup, touched.select(*TITLE_KEY), partition_values(episodes, PREMIERE), rows, params)
+
+    return start_job(counters.unionByName(facts, allowMissingColumns=True), folder, [rollup], restate, every)
+
+
+def _title_id() -> Column:
+    return F.xxhash64(*TITLE_KEY)
+
+
+def _catalogue_facts(recent: DataFrame, params: Params) -> DataFrame:
+    """A stream with a row per ``spelling``, with its distinct users, and a row per distinct ``episode``."""
+    title_id = _title_id().alias("title_id")
+    spellings = on_title_platform(recent, params).select(title_id, F.struct(*SPELLING).alias("spelling"), "user_id")
+    episodes = recent.select(title_id, F.struct(*SPINE_INPUTS).alias("episode"))
+    facts = first_arrivals(spellings.unionByName(episodes, allowMissingColumns=True))
+    return facts.groupBy("title_id", "spelling", "episode").agg(F.count("user_id").alias("users_cnt"))
+
+
+def _stamped_patterns(blocks: DataFrame, batch_id: int) -> DataFrame:
+    return block_patterns(blocks).withColumns({"title_id": _title_id(), "batch_id": F.lit(batch_id).cast("long")})
+
 
-    return start_job(recent, folder, [rollup, seen], restate, every, stateful=False)
+def _latest(patterns: DataFrame) -> DataFrame:
+    """Each audience's patterns from the last batch that touched it, once even if that batch was replayed."""
+    last_batch = F.max("batch_id").over(Window.partitionBy(*VIEWER_GROUP))
+    return patterns.withColumn("last_batch", last_batch).where("batch_id = last_batch").distinct()

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchthrough.session import is_single_machine, scoped_settings
+from watchthrough.sources.parquet import GrowingTable
 from watchthrough.sources.store import StoredTable
 from watchthrough.sources.workspace import working_space
+from watchthrough.streaming.revisions import Revisions
+
+Table = GrowingTable | Revisions | StoredTable
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,7 +41,7 @@ class StreamJob:
     """A started stream and the tables it maintains, the main one first."""
 
     query: StreamingQuery
-    tables: Sequence[StoredTable]
+    tables: Sequence[Table]
 
     def wait(self) -> DataFrame:
         """Block until the stream ends, raising its error if it failed, and return the main table."""
@@ -48,7 +52,7 @@ class StreamJob:
 def start_job(
     updates: DataFrame,
     folder: str,
-    tables: Sequence[StoredTable],
+    tables: Sequence[Table],
     apply_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
     stateful: bool = True,
@@ -86,17 +90,6 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return sightings.agg(F.expr("min(batch_time) = max(batch_time) AS is_new")).where("is_new").drop("is_new")
 
 
-def has_batch(table: StoredTable, batch_id: int) -> bool:
-    """Whether the table was already written with this batch id as its progress note."""
-    return table.progress(default=-1) >= batch_id
-
-
-def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows unless an earlier attempt did."""
-    if not has_batch(table, batch_id):
-        table.append(rows, progress=batch_id)
-
-
 def _state_partitions(spark: SparkSession) -> dict[str, str]:
     """Each partition opens its own state store, so one machine gets one per core unless a number was chosen."""
     setting = "spark.sql.shuffle.partitions"

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchthrough.functions.relational import no_rows
-from watchthrough.functions.times import MINUTE, period, seconds, week_start
+from watchthrough.functions.times import DAY, MINUTE, period, seconds
 from watchthrough.operators.plays import usable_plays
-from watchthrough.sources.store import StoredTable
-from watchthrough.streaming.runner import StreamJob, first_arrivals, has_batch, start_job
+from watchthrough.sources.parquet import NULL_PARTITION
+from watchthrough.sources.workspace import cached
+from watchthrough.streaming.revisions import Revisions
+from watchthrough.streaming.runner import StreamJob, first_arrivals, start_job
 
 SESSION_GAP = 30 * MINUTE
 
@@ -15,12 +17,12 @@ _OWNER = ["user_id", "season_id"]
 
 
 def keep_binge_sessions(plays: DataFrame, episodes: DataFrame, folder: str, every: str | None = None) -> StreamJob:
-    """Keep all sessions, open ones included, in ``folder/sessions``, partitioned by the week they end in.
+    """Keep all sessions, open ones included, in ``folder/sessions``, partitioned by the day they start on.
 
     Spark's session windows close for good at a watermark, but here a late play must still be able
-    to unite two sessions. So the stored sessions are the state: a batch takes out those that are
-    near its plays, merges them with the plays, and puts the result back. Weeks that ended before
-    the batch's earliest play are not read.
+    to unite two sessions. So the stored sessions are the state: a batch reads the days next to its
+    plays, merges its users' sessions of those days with the plays, and appends the result. The rare
+    sessions of over a day have a partition of their own, with a null day, that every batch reads.
     """
     reports = usable_plays(plays, episodes).select("play_id", *_OWNER, "episode_id", "started_at", "watch_seconds")
     fragments = first_arrivals(reports).select(
@@ -32,19 +34,17 @@ def keep_binge_sessions(plays: DataFrame, episodes: DataFrame, folder: str, ever
         F.array("episode_id").alias("episode_ids"),
     )
     layout = merge_fragments(no_rows(plays.sparkSession, fragments.schema)).schema
-    table = StoredTable(plays.sparkSession, f"{folder}/sessions", partition_by="week").create(layout)
+    table = Revisions(plays.sparkSession, f"{folder}/sessions", layout, [*_OWNER, "session_start"], "day")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(table, batch_id):
-            return
         reach = batch.groupBy(*_OWNER).agg(
             (F.min("session_start") - seconds(SESSION_GAP)).alias("after"),
             (F.max("session_end") + seconds(SESSION_GAP)).alias("before"),
         )
-        recent = table.partitions_from(reach, week_start("after"))
-        nearby = table.read().where(recent).join(reach, _OWNER).where("session_end > after AND session_start < before")
-        merged = merge_fragments(batch.unionByName(nearby.select(batch.columns)))
-        table.replace(merged, where=recent, keys=nearby.select(*_OWNER, "session_start"), progress=batch_id)
+        stored = table.read_before(batch_id, _days_near(batch, table.log.partitions()), reach.select(_OWNER))
+        nearby = stored.join(reach, _OWNER).where("session_end > after AND session_start < before")
+        with cached(merge_fragments(batch.unionByName(nearby.select(batch.columns)))) as merged:
+            table.revise(merged, batch_id, replacing=nearby)
 
     return start_job(fragments, folder, [table], merge, every)
 
@@ -71,6 +71,7 @@ def merge_fragments(fragments: DataFrame) -> DataFrame:
         .groupBy(*_OWNER, "session")
         .agg(*totals)
     )
+    is_short = F.col("session_end") <= F.col("session_start") + seconds(DAY)
     return sessions.select(
         *_OWNER,
         "session_start",
@@ -79,5 +80,13 @@ def merge_fragments(fragments: DataFrame) -> DataFrame:
         F.size("episode_ids").cast("long").alias("episode_count"),
         "total_seconds",
         "episode_ids",
-        week_start("session_end").alias("week"),
+        F.when(is_short, F.col("session_start").cast("date")).alias("day"),
     )
+
+
+def _days_near(fragments: DataFrame, days: list[str]) -> list[str]:
+    """Those of the partitions ``days`` that can hold a session within the gap of one of the fragments."""
+    first = (F.col("session_start") - seconds(DAY + SESSION_GAP)).cast("date").cast("string")
+    last = (F.col("session_end") + seconds(SESSION_GAP)).cast("date").cast("string")
+    spans = fragments.groupBy(first).agg(F.max(last)).collect() if days else []
+    return [day for day in days if day == NULL_PARTITION or any(start <= day <= end for start, end in spans)]
