@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from watchthrough.llm.batches import clean_text, share, slices
 from watchthrough.llm.byte_bpe import ByteBpe
+from watchthrough.session import scoped_settings
 from watchthrough.sources.workspace import materialize
 
 CAPACITY = 2_048
@@ -78,7 +79,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Repeated rows are packed once each, and no pieces give no rows. A length that is null or outside 1
     to ``capacity`` is an error. Other columns are kept, unless they have the name of an added one.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    # Token ids need an entropy coder to shrink well, which the default codec lacks.
+    with scoped_settings(pieces.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     histogram = dict(stored.groupBy("length").count().take(capacity + 1))
     if not all(length is not None and 1 <= length <= capacity for length in histogram):
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
