@@ -8,6 +8,7 @@ last return the columns that they were given, whatever their names, and an empty
 """
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,20 +25,19 @@ from watchthrough.sources.workspace import materialize, working_space
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a model of the folder's labelled documents finds toxic. Null and empty texts stay."""
-    return score_toxicity(_wrapped(docs), toxicity_model(spark, sf_dir)).where("predicted = 0").select("row.*")
+    model = toxicity_model(spark, sf_dir)
+    return _with_same_columns(docs, lambda rows: score_toxicity(rows, model).where("predicted = 0"))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that break a quality rule. Null and empty texts are too short."""
-    return apply_quality_rules(_wrapped(docs)).where("kept").select("row.*")
+    return _with_same_columns(docs, lambda rows: apply_quality_rules(rows).where("kept"))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that ten or more documents share, and recount ``n_chars``. All rows stay; null becomes empty."""
-    row = F.col("row").withField("text", F.col("kept_text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("kept_text").cast("long"))
-    return drop_common_lines(_wrapped(docs)).select(row.alias("row")).select("row.*")
+    cleaned = _with_same_columns(docs, lambda rows: drop_common_lines(rows).withColumn("text", F.col("kept_text")))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,9 +71,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """The columns that operators read, beside the whole ``row``, which none of their added columns can replace."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+def _with_same_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` with all columns but ``doc_id`` and ``text`` under other names, so that it replaces none."""
+    hidden = [name if name in ("doc_id", "text") else f"given_{place}" for place, name in enumerate(docs.columns)]
+    return step(docs.toDF(*hidden)).select(hidden).toDF(*docs.columns)
 
 
 def main() -> None:
