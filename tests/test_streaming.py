@@ -212,7 +212,7 @@ def test_a_very_late_play_neither_reads_later_days_nor_rewrites_other_users(spar
     feed = Feed(spark, tmp_path, PLAYS)
     start = partial(PLAY_JOBS[name], feed.stream, table(spark, "episodes", season_episodes(2)), feed.output)
     days = (0, 40, 50, 60)
-    history = [play(day * 100 + user, user or None, 1, minute=day * 1_440) for day in days for user in range(50)]
+    history = [play(day * 100 + user, user or None, 1, day * 1_440, seconds=100) for day in days for user in range(50)]
     feed.deliver(arrow_table("plays", history))
     start().wait()
 
