@@ -97,8 +97,12 @@ def close_signatures(signed: DataFrame, layout: SignatureLayout, block_documents
     slot, width = F.col("slot"), layout.width
     chunk = F.substring("signature", slot - slot % width + 1, F.lit(width))
     blanked = F.overlay(chunk, F.lit(b"\0"), slot % width + 1)
-    entries = signed.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(layout.slots - 1)))).select(
-        F.xxhash64(slot, blanked).alias("group"), "doc_id"
+    # A file split of signatures makes a hundred times as many entries, which is too much for one task.
+    tasks = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = (
+        signed.repartition(tasks, "doc_id")
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(layout.slots - 1))))
+        .select(F.xxhash64(slot, blanked).alias("group"), "doc_id")
     )
     # Near copies meet in dozens of buckets. Of the buckets with the same members, one is enough.
     roster = [F.min("doc_id").alias("first"), F.bit_xor(F.xxhash64("doc_id")).alias("roster")]
@@ -111,7 +115,7 @@ def close_signatures(signed: DataFrame, layout: SignatureLayout, block_documents
     )
     buckets = materialize(shared.select("group", "size"), "buckets")
     members = (
-        salted_join(entries, buckets, "group", "doc_id", size="size")
+        salted_join(entries, buckets, "group", "doc_id", size="size", hint="merge")
         .join(signed.select("doc_id", F.col("signature").alias("payload")), "doc_id")
         .withColumn("blocks", F.ceil(F.col("size") / block_documents))
     )
