@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, words
 from tests.support import values
 from watchthrough.llm.quality import COUNTS, STOP_WORDS, Rule, apply_quality_rules
+from watchthrough.llm.text import WORD
 
 
 def counted(text: str | None) -> tuple:
@@ -68,4 +69,4 @@ def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
 def test_filtering_needs_no_python_or_shuffle_and_splits_each_text_once(spark, small_dir, capsys):
     plan = plan_of(apply_quality_rules(spark.read.parquet(f"{small_dir}/documents.parquet")).where("kept"), capsys)
     assert not re.search("Python|Arrow|Exchange", plan)
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count(f"{WORD}, 0)") == 1
