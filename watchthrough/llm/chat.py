@@ -81,7 +81,8 @@ def prefix_examples(
     That of a longer conversation comes in several, to be joined in the order of ``part``; its loss lies in the last.
 
     A null role or text is empty. Turns are ordered by number, nulls last, and ties by role and text.
-    Repeated rows are repeated turns, and null ids form one conversation. Other columns are ignored.
+    Repeated rows are repeated turns, and null ids form one conversation. Long texts are never cut, no
+    rows give no rows, and other columns are ignored.
     """
     rows = turns.select(
         "conv_id",

@@ -20,7 +20,10 @@ SAMPLE_BYTES = 4
 
 
 def add_fingerprints(documents: DataFrame, samples: int = SAMPLES) -> DataFrame:
-    """Add the ``fingerprint`` of each ``text``, replacing a column of that name. Every row is handled alone."""
+    """Add the ``fingerprint`` of each ``text``, replacing a column of that name and keeping all others.
+
+    Every row is handled alone, so repeated rows stay repeated and no rows give no rows.
+    """
     return documents.withColumn("fingerprint", fingerprint("text", samples))
 
 

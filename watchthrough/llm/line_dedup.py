@@ -19,8 +19,9 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 10, min_chars:
     texts meet their list of dropped positions in one final join.
 
     A null or empty text is one empty line, and a text that loses every line becomes empty. Every input
-    row is returned. Rows that share an id count as one document and rows without an id as none, but
-    all of them are cleaned. Other columns are kept, unless they have the name of an added one.
+    row is returned, however long, and no rows give no rows. Rows that share an id count as one document
+    and rows without an id as none, but all of them are cleaned. Other columns are kept, unless they
+    have the name of an added one.
     """
     lines = F.split(or_empty("text"), "\n")
     version = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))

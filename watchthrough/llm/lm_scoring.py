@@ -56,8 +56,9 @@ def cross_entropy_difference(
     of that share. All others count as one unknown word. A bigram's estimate is pulled towards the add-one
     unigram estimate with the weight of ``smoothing`` observations. ``shard_tokens`` only sizes the tasks.
 
-    A null or blank text is just the end mark. Every row is a document of its own, also with a null or
-    repeated id. With no target both models are uniform and every score is 0. Other columns are ignored.
+    A null or blank text is just the end mark, and a long one is scored whole. Every row is a document of
+    its own, also with a null or repeated id, and no rows give no rows. With no target both models are
+    uniform and every score is 0. Other columns are ignored.
     """
     if not 1e-8 <= min_word_share <= 1 or smoothing <= 0:
         raise ValueError("min_word_share must be from 1e-8 to 1, and smoothing positive")

@@ -46,8 +46,9 @@ def near_duplicate_groups(
     chance of ``miss_rate`` right at the threshold and vanishes above it. ``block_documents`` bounds a
     task's work and has no effect on the result.
 
-    A null or blank text is linked with nothing. Rows that share an id are one document, with the text
-    that has the most shingles. Rows without an id are left out, and other columns are ignored.
+    A null or blank text is linked with nothing, and a long one is compared whole. Rows that share an id
+    are one document, with the text that has the most shingles; a hash settles ties. Rows without an id
+    are left out, no rows give no rows, and other columns are ignored.
     """
     if not 0.3 <= threshold <= 1 or shingle_words < 1 or not 0 < miss_rate < 1:
         raise ValueError("threshold must be from 0.3 to 1, shingle_words positive and miss_rate between 0 and 1")

@@ -67,7 +67,8 @@ def apply_quality_rules(
 
     Every row is judged alone, without a shuffle or Python, so repeated rows get equal results. A null
     text is empty: its counts are 0, and a ratio over 0 breaks no rule. Values on a threshold pass.
-    Other columns are kept, unless they have the name of an added one.
+    Long texts are counted whole, and no rows give no rows. Other columns are kept, unless they have the
+    name of an added one.
     """
     # A generator computes the counts once per row, whatever filters or projections follow.
     counts = F.inline_outer(F.array(_counts(or_empty("text"), stop_words)))

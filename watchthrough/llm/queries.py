@@ -54,7 +54,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page allowed or blocked: by ``URL_RULES``, or else by how many of its host's pages are of good quality."""
     pages = read(spark, data_dir, "pages")
-    return filter_urls(pages.select("page_id", "url"), label_by_quality(pages), URL_RULES).drop("url")
+    judged = filter_urls(pages.select("page_id", "url"), label_by_quality(pages), URL_RULES, spread_by="page_id")
+    return judged.drop("url")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,8 +100,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     The evidence follows: the weightiest ``evidence_terms`` (stems end in ``*``), and the ``neighbour_ids``
     and ``similarities`` of the nearest examples.
 
-    A score depends on the whole text and nothing else, so repeated rows score alike. A null or blank
-    text has no neighbours and the lowest score. Other columns are kept, unless they have the name of an added one.
+    A score depends on the whole text, however long, and on nothing else, so repeated rows score alike.
+    A null or blank text has no neighbours and the lowest score. Equally near examples are taken in the
+    index's fixed order. No rows give no rows. Other columns are kept, unless they have the name of an added one.
     """
     shared = share(documents.sparkSession, model)
     result = map_texts("text", lambda texts: shared.value.judge(texts), from_arrow_type(_RESULT).simpleString())

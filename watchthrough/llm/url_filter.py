@@ -61,16 +61,18 @@ def filter_urls(
     min_good_share: float = 0.5,
     confidence: float = 0.95,
     long_suffixes: Sequence[str] = LONG_SUFFIXES,
+    spread_by: str = "url",
 ) -> DataFrame:
     """Add each ``url``'s ``host``, ``path``, ``rule``, ``verdict``, ``reputation`` and ``upper_bound``.
 
     ``labelled`` holds pages with a ``url`` and the outcome ``good``. The longest fitting rule decides, and
     of two equally long ones the blocking one. Without a rule, a page is blocked if the upper credible
     bound of its host's share of good pages is below ``min_good_share``: doubt favours the page.
+    The pages of a large host are dealt over many tasks by the column ``spread_by``, best an id.
 
     A null url, or one without ``://``, has an empty host and path and is judged as that one host. Null
     outcomes are ignored, and with no labels at all only the rules block. Repeated rows count and are
-    returned each time. Other columns are kept, unless they have the name of an added one.
+    returned each time, and no pages give no rows. Other columns are kept, unless they have the name of an added one.
     """
     added = ("host", "path", "rule", "verdict", "reputation", "upper_bound")
     parsed = pages.drop(*added).select(
@@ -79,13 +81,10 @@ def filter_urls(
     outcomes = labelled.select(_host().alias("host"), F.col("good").cast("boolean"))
     hosts = host_reputation(outcomes.unionByName(parsed.select("host"), True), confidence, long_suffixes)
 
-    rule = F.lit(None).cast("struct<name: string, verdict: string>")
-    for each in sorted(rules, key=lambda each: (len(each.name), each.verdict, each.name)):
-        found = F.struct(F.lit(each.name).alias("name"), F.lit(each.verdict).alias("verdict"))
-        rule = F.when(each.fits(F.col("host"), F.col("path")), found).otherwise(rule)
+    rule = _deciding_rule(rules, F.col("host"), F.col("path"))
     by_reputation = F.when(F.col("upper_bound") < min_good_share, BLOCK).otherwise(ALLOW)
     return (
-        salted_join(parsed, materialize(hosts, "reputation"), "host", "given.url", size="rows")
+        salted_join(parsed, materialize(hosts, "reputation"), "host", f"given.{spread_by}", size="rows")
         .withColumns({"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], by_reputation)})
         .select("given.*", *added)
     )
@@ -127,6 +126,15 @@ def label_by_quality(pages: DataFrame) -> DataFrame:
     return apply_quality_rules(texts).select("url", F.col("kept").alias("good"))
 
 
+def _deciding_rule(rules: Sequence[UrlRule], host: Column, path: Column) -> Column:
+    """The ``name`` and ``verdict`` of the longest rule that fits, or null."""
+    deciding = F.when(F.lit(False), F.lit(None).cast("struct<name: string, verdict: string>"))
+    for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict == ALLOW, rule.name)):
+        outcome = F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))
+        deciding = deciding.when(rule.fits(host, path), outcome)
+    return deciding
+
+
 def _host() -> Column:
     return ascii_lower(F.regexp_extract(or_empty("url"), _URL, 1))
 
