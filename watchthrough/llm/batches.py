@@ -98,11 +98,13 @@ def clean_text(text: Column | str) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
-def map_texts(text: Column | str, function: Callable[[pa.StringArray], pa.Array], result_type: str) -> Column:
-    """Apply ``function``, which gives one value per text, to bounded slices of a text column."""
+def map_texts(
+    text: Column | str, function: Callable[[pa.StringArray], pa.Array], result_type: str, limit: int = SLICE_BYTES
+) -> Column:
+    """Apply ``function``, which gives one value per text, to slices of about ``limit`` bytes of a column."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in slices(pc.binary_length(texts))])
+        return pa.concat_arrays([function(texts[rows]) for rows in slices(pc.binary_length(texts), limit)])
 
     return F.arrow_udf(apply, result_type)(clean_text(text))
 

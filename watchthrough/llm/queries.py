@@ -11,8 +11,7 @@ from watchthrough.llm.lm_scoring import cross_entropy_difference
 from watchthrough.llm.near_dedup import near_duplicate_groups
 from watchthrough.llm.packing import cut_documents, pack_pieces
 from watchthrough.llm.quality import BASE_RULES, apply_quality_rules
-from watchthrough.llm.sentence_pieces import decode_pieces, encode_pieces
-from watchthrough.llm.text import or_empty
+from watchthrough.llm.sentence_pieces import encode_pieces
 from watchthrough.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from watchthrough.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls, label_by_quality
 from watchthrough.sources.tables import Tables
@@ -88,9 +87,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     model = tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)
-    decoded = decode_pieces(encode_pieces(read(spark, data_dir, "documents"), model), model)
-    n_tokens, is_restored = F.size("ids").cast("long"), F.col("decoded") == or_empty("text")
-    return decoded.select("doc_id", "ids", n_tokens.alias("n_tokens"), is_restored.alias("round_trip"))
+    encoded = encode_pieces(read(spark, data_dir, "documents"), model, verify=True)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """SentencePiece encoding and decoding with an Aho-Corasick automaton and a single Viterbi pass.
 
 The automaton reads a text once. At each position its output links list every piece that ends there,
-and each of those relaxes the best score of that position.
+and each of those relaxes the best score of that position. Everything up to a position depends only on
+the characters before it, so the distinct words of a batch are sorted and each resumes where it parts
+from the one before.
 
 A unigram model's scores are log probabilities, so the best path is its segmentation. A BPE model's
 scores only rank merges. Its segmentation is the one path on which every two neighbouring pieces would
@@ -9,10 +11,10 @@ also come out as those two when merged alone, so for such a model the pass allow
 Either way the ids are those of the ``sentencepiece`` library.
 """
 
+from collections.abc import Iterable, Iterator
 from math import inf
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,27 +23,42 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+from watchthrough.llm.automaton import build_automaton
 from watchthrough.llm.batches import joined_bytes, map_texts, offsets_of, share, slices, split_at
 
 SPACE = "▁"
 # How far below the rarest piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
-# Entries of each cache that a worker keeps, and the longest word worth keeping.
-CACHE_ENTRIES = 250_000
-CACHED_WORD_CHARS = 24
+# For how many pairs of pieces a worker remembers whether they may follow each other.
+CACHED_STEPS = 500_000
+# Bytes of text whose words are pooled. More of them share more work, and take more memory.
+ENCODED_AT_ONCE = 10 << 20
 
+_NO_PIECE = -1
 _Kind = ModelProto.SentencePiece.Type
 
 
-def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(documents: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
     """Add the ``ids`` of each whole ``text`` under a SentencePiece model, replacing a column of that name.
 
     Null and empty texts give no ids, and control strings such as ``</s>`` are ordinary text. Of equally
     good paths, the one with the longer last piece wins. Every row is handled alone. The model file is
     read where the job is submitted.
+
+    With ``verify``, the same task decodes the ids again, and ``round_trip`` tells whether that gave the text.
     """
     encoder = share(documents.sparkSession, load_encoder(model_path))
-    return documents.withColumn("ids", map_texts("text", lambda texts: encoder.value.encode(texts), "array<int>"))
+    if not verify:
+        ids = map_texts("text", lambda texts: encoder.value.encode(texts), "array<int>", ENCODED_AT_ONCE)
+        return documents.withColumn("ids", ids)
+    decoder = share(documents.sparkSession, load_decoder(model_path))
+
+    def encode_and_verify(texts: pa.StringArray) -> pa.StructArray:
+        ids = encoder.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, pc.equal(decoder.value.decode(ids), texts)], ["ids", "round_trip"])
+
+    result = map_texts("text", encode_and_verify, "struct<ids: array<int>, round_trip: boolean>", ENCODED_AT_ONCE)
+    return documents.withColumns({name: result[name] for name in ("ids", "round_trip")})
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -54,8 +71,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     decoder = share(encoded.sparkSession, load_decoder(model_path))
 
     def decode(ids: pa.Array) -> pa.Array:
-        parts = slices(pc.list_value_length(ids), limit=1 << 20)
-        return pa.concat_arrays([decoder.value.decode(ids[rows]) for rows in parts])
+        return decoder.value.decode(ids)
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "string")(F.coalesce("ids", F.array().cast("array<int>"))))
 
@@ -66,74 +82,82 @@ class PieceEncoder:
     def __init__(self, model: bytes, pieces: dict[str, tuple[int, float]], byte_ids: list[int], by_merges: bool):
         self._normalizer = SentencePieceProcessor(model_proto=model)
         self._byte_ids = byte_ids
+        self._texts = {number: piece for piece, (number, _) in pieces.items()}
         self._merge_scores = {piece: score for piece, (_, score) in pieces.items()} if by_merges else None
-        self._unknown_score = min(score for _, score in pieces.values()) - UNKNOWN_PENALTY
-        self._characters = {piece for piece in pieces if len(piece) == 1}
+        self._steps: dict[int, bool] = {}
+        usable = (piece for piece in pieces if not by_merges or self._merged(piece) == [piece])
+        automaton = build_automaton({piece: (len(piece), *pieces[piece]) for piece in usable})
+        unknown = (1, _NO_PIECE, min(score for _, score in pieces.values()) - UNKNOWN_PENALTY)
+        outputs = [found if found and found[-1][0] == 1 else (*found, unknown) for found in automaton.outputs]
+        self._automaton = automaton._replace(outputs=outputs)
+
         self._splits_at_words = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
-        self._automaton = ahocorasick.Automaton()
-        for piece, (number, score) in pieces.items():
-            if not by_merges or self._merged(piece) == [piece]:
-                self._automaton.add_word(piece, (len(piece), score, piece, number))
-        self._automaton.make_automaton()
-        self._words: dict[str, list[int]] = {}
-        self._steps: dict[tuple[str, str], bool] = {}
+        # Without byte pieces a run of unknown characters is one token, so such a model's words stay whole.
+        self._never_joined = np.full((256, 256), bool(byte_ids))
+        self._never_joined[:, 0x80:0xC0] = False
+        for content in map(str.encode, pieces):
+            self._never_joined[list(content[:-1]), list(content[1:])] = False
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        normalized = pa.array([self._normalizer.normalize(text) for text in texts.to_pylist()], pa.string())
-        words = split_at(normalized, _word_starts if self._splits_at_words else lambda _: [])
-        known = self._words.get
-        ids = [known(word) or self._encode_new(word) for word in words.distinct.to_numpy(zero_copy_only=False)]
-        return words.replaced(pa.array(ids, pa.list_(pa.int32())))
-
-    def _encode_new(self, word: str) -> list[int]:
-        ids = self._best_path(word)
-        # Frequent words come early, so a full cache is simply left as it is.
-        if len(self._words) < CACHE_ENTRIES and len(word) <= CACHED_WORD_CHARS:
-            self._words[word] = ids
-        return ids
-
-    def _best_path(self, word: str) -> list[int]:
-        matches = self._automaton.iter(word)
-        if not self._characters.issuperset(word):
-            step = (1, self._unknown_score, "", None)
-            unknown = [(at, step) for at, character in enumerate(word) if character not in self._characters]
-            matches = sorted([*matches, *unknown], key=lambda match: match[0])
-
-        # Index -1 stands for the start of the word.
-        scores = [-inf] * len(word) + [0.0]
-        last = [(0, 0.0, "", None)] * (len(word) + 1)
+        words = split_at(pa.array(map(self._normalizer.normalize, texts.to_pylist()), pa.string()), self._safe_cuts)
+        order = pc.sort_indices(words.distinct)
+        ids = self._best_paths(words.distinct.take(order).to_numpy(zero_copy_only=False))
+        return words.replaced(pa.array(ids, pa.list_(pa.int32())).take(pc.sort_indices(order)))
+
+    def _safe_cuts(self, content: np.ndarray) -> np.ndarray:
+        """Places in UTF-8 bytes that no piece reaches across."""
+        cuts = np.flatnonzero(self._never_joined[content[:-1], content[1:]]) + 1
+        return np.append(cuts, _word_starts(content)) if self._splits_at_words else cuts
+
+    def _best_paths(self, words: Iterable[str]) -> Iterator[tuple[int, ...]]:
+        edges, fallbacks, outputs = self._automaton
         by_merges, steps = self._merge_scores is not None, self._steps
-        for end, match in matches:
-            if by_merges and scores[end] > -inf:
-                continue
-            length, score, piece, _ = match
-            score += scores[end - length]
-            if score > scores[end]:
-                if by_merges:
-                    step = last[end - length][2], piece
-                    allowed = steps.get(step)
-                    if not (self._stays_apart(step) if allowed is None else allowed):
-                        continue
-                scores[end], last[end] = score, match
-
-        ids, end = [], len(word) - 1
-        while end >= 0:
-            length, _, _, number = last[end]
-            if number is not None:
-                ids.append(number)
+        # Per position read: the best path's score, its last piece and that piece's length, and the automaton's state.
+        trail, previous = [(0.0, _NO_PIECE, 0, 0)], ""
+        for word in words:
+            shared = 0
+            for character, other in zip(word, previous):
+                if character != other:
+                    break
+                shared += 1
+            del trail[shared + 1 :]
+            state, previous = trail[-1][3], word
+            for character in word[shared:]:
+                while state and character not in edges[state]:
+                    state = fallbacks[state]
+                state, best = edges[state].get(character, 0), None
+                for length, piece, score in outputs[state]:
+                    before = trail[-length]
+                    if by_merges:
+                        allowed = steps.get((before[1] << 32) + piece)
+                        if allowed or allowed is None and self._stays_apart(before[1], piece):
+                            best = 0.0, piece, length, state
+                            break
+                    elif best is None or before[0] + score > best[0]:
+                        best = before[0] + score, piece, length, state
+                trail.append(best)
+            yield self._trace_back(word, trail)
+
+    def _trace_back(self, word: str, trail: list[tuple]) -> tuple[int, ...]:
+        ids, end = [], len(word)
+        while end:
+            _, piece, length, _ = trail[end]
+            end -= length
+            if piece != _NO_PIECE:
+                ids.append(piece)
             elif self._byte_ids:
                 ids += [self._byte_ids[byte] for byte in reversed(word[end].encode())]
             elif ids[-1:] != [self._normalizer.unk_id()]:
                 ids.append(self._normalizer.unk_id())
-            end -= length
-        return ids[::-1]
+        return tuple(ids[::-1])
 
-    def _stays_apart(self, step: tuple[str, str]) -> bool:
+    def _stays_apart(self, left: int, right: int) -> bool:
         """Whether merging leaves two pieces as they are. The start and unknown characters merge with nothing."""
-        if len(self._steps) >= CACHE_ENTRIES:
+        if len(self._steps) >= CACHED_STEPS:
             self._steps.clear()
-        self._steps[step] = not all(step) or self._merged("".join(step)) == list(step)
-        return self._steps[step]
+        pair = [self._texts.get(left), self._texts.get(right)]
+        allowed = self._steps[(left << 32) + right] = None in pair or self._merged("".join(pair)) == pair
+        return allowed
 
     def _merged(self, text: str) -> list[str]:
         score, parts = self._merge_scores.get, list(text)
@@ -156,6 +180,10 @@ class PieceDecoder:
         self._unknown_id = unknown_id
 
     def decode(self, lists: pa.ListArray) -> pa.StringArray:
+        parts = slices(pc.list_value_length(lists), limit=1 << 19)
+        return pa.concat_arrays([self._decode_slice(lists[rows]) for rows in parts])
+
+    def _decode_slice(self, lists: pa.ListArray) -> pa.StringArray:
         ids = lists.flatten().fill_null(self._unknown_id).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
         content, bounds = joined_bytes(self._surfaces.take(ids))
