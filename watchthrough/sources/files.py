@@ -52,14 +52,24 @@ class Files:
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a folder with a random name inside ``parent``, and remove that folder when the block ends."""
-        path = f"{parent}/run-{uuid4().hex}"
-        system, created = self._locate(path)
-        system.mkdirs(created)
+        path, system, created = self._make_folder(parent)
         try:
             yield path
         finally:
             system.delete(created, True)
 
+    def folder_until_exit(self, parent: str) -> str:
+        """Make a folder with a random name inside ``parent``, which is removed when the application ends."""
+        path, system, created = self._make_folder(parent)
+        system.deleteOnExit(created)
+        return path
+
+    def _make_folder(self, parent: str):
+        path = f"{parent}/run-{uuid4().hex}"
+        system, created = self._locate(path)
+        system.mkdirs(created)
+        return path, system, created
+
     def _locate(self, path: str):
         location = self._new_path(path)
         return location.getFileSystem(self._configuration), location

@@ -15,11 +15,12 @@ from watchthrough.sources.files import Files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folder: ContextVar[str | None] = ContextVar("run_folder", default=None)
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the cluster's shared folder."""
-    return f"{_run_folder.get() or _shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    """An unused path in the cluster's shared folder. It lasts until the working space or the application ends."""
+    return f"{_run_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -60,6 +61,14 @@ def working_space(spark: SparkSession) -> Iterator[None]:
             _run_folder.reset(token)
 
 
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    key = spark.sparkContext.applicationId, shared
+    if key not in _application_folders:
+        _application_folders[key] = Files(spark).folder_until_exit(shared)
+    return _application_folders[key]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
