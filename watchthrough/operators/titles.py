@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchthrough.functions.relational import aggregate_by
 from watchthrough.functions.release import episode
 from watchthrough.params import Params
 from watchthrough.schema import SEASON
@@ -12,9 +11,21 @@ SPELLING = (*SEASON, "episode_number", "episode_display_title")
 
 
 def episode_title_audience(engagement: DataFrame, params: Params) -> DataFrame:
-    """Distinct users of each spelling of each episode's title on the title platform."""
-    users = F.count_distinct("user_id").alias("users_cnt")
-    return aggregate_by(on_title_platform(engagement, params), SPELLING, users)
+    """Distinct users of each spelling of each episode's title on the title platform.
+
+    Users cross the shuffle with a hash of the spelling. Its text, which can be long, leaves each task once.
+    """
+    # The hash skips nulls, so it is told where they are.
+    spelling_id = F.xxhash64(*SPELLING, *(F.isnull(name) for name in SPELLING)).alias("spelling_id")
+    return (
+        on_title_platform(engagement, params)
+        .select(spelling_id, F.struct(*SPELLING).alias("spelling"), "user_id")
+        .selectExpr("spelling_id", "stack(2, spelling, NULL, NULL, user_id) AS (spelling, user_id)")
+        .distinct()
+        .groupBy("spelling_id")
+        .agg(F.any_value("spelling", ignoreNulls=True).alias("spelling"), F.count("user_id").alias("users_cnt"))
+        .select("spelling.*", "users_cnt")
+    )
 
 
 def canonical_episode_title(audience: DataFrame) -> DataFrame:
