@@ -107,7 +107,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 def _meet_anchors(
     group: int, blocks: int, anchors: int, doc_ids: Sequence[int], payloads: Sequence[bytes], linked: LinkTest
 ) -> Iterator[tuple]:
-    """First round. If the group has more blocks than this tile, its members are passed on with their payloads."""
+    """First pass. If the group has more blocks than this tile, its members are passed on with their payloads."""
     roots = _roots(len(doc_ids), linked)
     is_partial = blocks > 2
     hub = roots[np.bincount(_roots(anchors, linked)).argmax()] if is_partial and anchors else None
@@ -121,7 +121,7 @@ def _meet_anchors(
 def _meet_settled(
     group: int, blocks: int, settled: int, doc_ids: Sequence[int], payloads: Sequence[bytes], linked: LinkTest
 ) -> Iterator[tuple]:
-    """Second round: only the loose members need new links."""
+    """Second pass: only the loose members need new links."""
     roots = _roots(len(doc_ids), linked, connected=settled)
     for member in range(settled, len(roots)):
         if member != roots[member]:
