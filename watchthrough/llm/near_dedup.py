@@ -83,14 +83,13 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFr
     """
     groups = near_duplicate_groups(documents, threshold)
     affected = materialize(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept"), "duplicates")
-    single = documents.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "left_anti")
-    repeated_ids = affected.where("kept").select("doc_id")
-    if repeated_ids.isEmpty():
-        return single.to(documents.schema)
-    repeated = documents.join(broadcast_if_small(repeated_ids), "doc_id", "left_semi")
-    row = F.struct("*")
-    one_each = repeated.groupBy("doc_id").agg(F.min_by(row, F.xxhash64("text")).alias("row")).select("row.*")
-    return single.union(one_each).to(documents.schema)
+    same_id = documents["doc_id"] == affected["doc_id"]
+    single = documents.join(broadcast_if_small(affected), same_id, "left_anti")
+    if affected.where("kept").isEmpty():
+        return single
+    repeated = documents.join(broadcast_if_small(affected.where("kept")), same_id, "left_semi")
+    one_each = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.xxhash64("text")).alias("row"))
+    return single.union(one_each.select("row.*"))
 
 
 def close_signatures(signed: DataFrame, layout: SignatureLayout, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
