@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         # Results must not depend on the session's zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
+        # Lets the many sessions of the tests share their compiled code.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.buffer.pageSize": "2m",
         "spark.driver.memory": "4g",
         # The inputs are so small that tasks end before the optimizing compiler pays off.
