@@ -68,6 +68,16 @@ def test_the_join_finds_every_signature_within_the_radius_however_its_errors_are
     assert values(links) == [(2 * pair, 2 * pair + 1) for pair in range(layout.chunks)]
 
 
+def test_buckets_that_overlap_and_are_merged_lose_no_close_pair(spark):
+    layout, rng = SignatureLayout(chunks=3, width=4), np.random.default_rng(3)
+    slots = rng.choice(np.array([0, 1, 127, 128, 255], np.uint8), (400, layout.slots))
+    close = np.argwhere((slots[:, None] != slots).sum(axis=2) <= layout.radius)
+    signed = frame(spark, enumerate(row.tobytes() for row in slots), doc_id="int64", signature="binary")
+    expected = components(range(400), close)
+    assert 50 < len(set(expected.values())) < 300
+    assert components(range(400), values(close_signatures(signed, layout, block_documents=2))) == expected
+
+
 def test_signature_distances_follow_the_binomial_law_that_sets_the_radius():
     layout = SignatureLayout.for_threshold(0.8, 1e-5)
     texts = [" ".join(f"{pair}w{n}" for n in range(size)) for pair in range(1_500) for size in (104, 84)]

@@ -52,7 +52,7 @@ def spanning_links(members: DataFrame, comparer: Comparer) -> DataFrame:
     if not unfinished.where(~F.col("settled")).isEmpty():
         rest = _search_tiles(_tiles_of_loose(unfinished), comparer, _meet_settled)
         found = found.union(materialize(rest, "tiles"))
-    return found.where("doc_id != root").selectExpr("root AS a", "doc_id AS b")
+    return found.where("doc_id != root").selectExpr("root AS a", "doc_id AS b").distinct()
 
 
 def _tiles_of_loose(members: DataFrame) -> DataFrame:

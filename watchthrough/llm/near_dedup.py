@@ -14,20 +14,22 @@ from functools import partial
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchthrough.functions.graphs import connected_components
 from watchthrough.functions.skew import broadcast_if_small, salted_join
 from watchthrough.llm.batches import map_texts
 from watchthrough.llm.linking import spanning_links
-from watchthrough.llm.minhash import SignatureLayout, jaccard_at_least, shingle_sets, signatures
+from watchthrough.llm.minhash import MAX_CHUNK_SLOTS, SignatureLayout, jaccard_at_least, shingle_sets, signatures
 from watchthrough.sources.workspace import materialize
 
 BLOCK_DOCUMENTS = 1_024
 # When blocks of full sets are sized, a long document counts as one more for each so many shingles.
 SHINGLES_PER_DOCUMENT = 256
 
+_CHUNK_BITS = 8 * MAX_CHUNK_SLOTS
+
 
 def near_duplicate_groups(
     documents: DataFrame,
@@ -94,32 +96,56 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFr
 
 def close_signatures(signed: DataFrame, layout: SignatureLayout, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
     """The Hamming join of rows (``doc_id``, ``signature``): links that connect every two within the radius."""
-    slot, width = F.col("slot"), layout.width
-    chunk = F.substring("signature", slot - slot % width + 1, F.lit(width))
-    blanked = F.overlay(chunk, F.lit(b"\0"), slot % width + 1)
     # A file split of signatures makes a hundred times as many entries, which is too much for one task.
     tasks = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries = (
-        signed.repartition(tasks, "doc_id")
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(layout.slots - 1))))
-        .select(F.xxhash64(slot, blanked).alias("group"), "doc_id")
+    entries = _index_entries(signed.repartition(tasks, "doc_id"), layout)
+    buckets = materialize(_shared_buckets(entries, signed, layout), "buckets")
+    members = (
+        salted_join(entries, buckets, "bucket", "doc_id", size="size", hint="merge")
+        .where("symbol IS DISTINCT FROM covered_symbol")
+        .join(signed.select("doc_id", F.col("signature").alias("payload")), "doc_id")
+        .withColumn("blocks", F.ceil(F.col("largest") / block_documents))
+    )
+    return spanning_links(members, layout.within_radius)
+
+
+def _index_entries(signed: DataFrame, layout: SignatureLayout) -> DataFrame:
+    """Per document and slot, the slot's ``symbol``, and as ``bucket`` the slot's number above the rest of its chunk."""
+    width = layout.width
+    chunks = signed.selectExpr("*", f"explode(sequence(0L, {layout.slots - 1}, {width})) AS start")
+    numbers = chunks.selectExpr("*", f"bigint(conv(hex(substring(signature, start + 1, {width})), 16, 10)) AS chunk")
+    slots = numbers.selectExpr("*", f"posexplode(sequence({8 * (width - 1)}, 0, -8)) AS (place, bit)")
+    return slots.selectExpr(
+        "doc_id",
+        f"shiftleft(start + place, {_CHUNK_BITS}) | (chunk & ~shiftleft(255L, bit)) AS bucket",
+        "shiftright(chunk, bit) & 255 AS symbol",
     )
-    # Near copies meet in dozens of buckets. Of the buckets with the same members, one is enough.
+
+
+def _shared_buckets(entries: DataFrame, signed: DataFrame, layout: SignatureLayout) -> DataFrame:
+    """The buckets with two or more members, and the ``group`` in which each one's members are compared.
+
+    Near copies meet in dozens of buckets, so repeats are removed twice. Of buckets with the same members
+    one is enough. And the buckets of one chunk with the same ``first`` member form one group: all of them
+    hold the documents that equal that member on the whole chunk, so only one needs to supply those.
+    The others name that member's symbol as ``covered_symbol``.
+    """
     roster = [F.min("doc_id").alias("first"), F.bit_xor(F.xxhash64("doc_id")).alias("roster")]
-    shared = (
-        entries.groupBy("group")
+    distinct = (
+        entries.groupBy("bucket")
         .agg(F.count("*").alias("size"), *roster)
         .where("size > 1")
         .groupBy("size", "first", "roster")
-        .agg(F.min("group").alias("group"))
+        .agg(F.min("bucket").alias("bucket"))
+        .withColumn("slot", F.shiftright("bucket", _CHUNK_BITS).cast("int"))
     )
-    buckets = materialize(shared.select("group", "size"), "buckets")
-    members = (
-        salted_join(entries, buckets, "group", "doc_id", size="size", hint="merge")
-        .join(signed.select("doc_id", F.col("signature").alias("payload")), "doc_id")
-        .withColumn("blocks", F.ceil(F.col("size") / block_documents))
+    siblings = Window.partitionBy("first", F.expr(f"slot DIV {layout.width}"))
+    first_symbol = "bigint(conv(hex(substring(signature, slot + 1, 1)), 16, 10))"
+    return (
+        distinct.join(signed.select(F.col("doc_id").alias("first"), "signature"), "first")
+        .withColumns({"group": F.min("bucket").over(siblings), "largest": F.max("size").over(siblings)})
+        .selectExpr("bucket", "size", "group", "largest", f"if(bucket = group, NULL, {first_symbol}) AS covered_symbol")
     )
-    return spanning_links(members, layout.within_radius)
 
 
 def _sketches(texts: DataFrame, shingle_words: int, layout: SignatureLayout) -> DataFrame:
