@@ -24,8 +24,8 @@ def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS)
     """
     steps = []
     while not steps or links.count() > max_task_links:
-        ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        neighbours = ends.select("node", F.explode(F.array("a", "b")).alias("neighbour"))
+        preferred = F.expr(f"if(xxhash64({len(steps)}, a) < xxhash64({len(steps)}, b), a, b)")
+        neighbours = links.select(F.explode(F.array("a", "b")).alias("node"), preferred.alias("neighbour"))
         choice = F.min_by("neighbour", F.xxhash64(F.lit(len(steps)), "neighbour"))
         steps.append(materialize(neighbours.groupBy("node").agg(choice.alias("label")), "merges"))
         named = links.withColumn("link", F.xxhash64("a", "b"))
