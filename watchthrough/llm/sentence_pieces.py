@@ -42,8 +42,9 @@ def encode_pieces(documents: DataFrame, model_path: str, verify: bool = False) -
     """Add the ``ids`` of each whole ``text`` under a SentencePiece model, replacing a column of that name.
 
     Null and empty texts give no ids, and control strings such as ``</s>`` are ordinary text. Of equally
-    good paths, the one with the longer last piece wins. Every row is handled alone. The model file is
-    read where the job is submitted.
+    good paths, the one with the longer last piece wins. Every row is handled alone and keeps its other
+    columns, so repeated rows stay repeated and no rows give no rows. The model file is read where the
+    job is submitted.
 
     With ``verify``, the same task decodes the ids again, and ``round_trip`` tells whether that gave the text.
     """
