@@ -32,7 +32,7 @@ UNKNOWN_PENALTY = 10.0
 # For how many pairs of pieces a worker remembers whether they may follow each other.
 CACHED_STEPS = 500_000
 # Bytes of text whose words are pooled. More of them share more work, and take more memory.
-ENCODED_AT_ONCE = 10 << 20
+ENCODED_AT_ONCE = 6 << 20
 
 _NO_PIECE = -1
 _Kind = ModelProto.SentencePiece.Type
