@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, frame
 from tests.support import values
-from watchthrough.llm.chat import ChatTemplate, prefix_examples, trained_text
+from watchthrough.llm.chat import LAST_PART, ChatTemplate, prefix_examples, trained_text
 
 
 def turns(spark, rows):
@@ -34,8 +34,8 @@ def test_each_reply_becomes_an_example_with_only_itself_under_the_loss(spark):
     first = "<|start|>user<|message|>Hi<|end|><|start|>assistant<|message|>\U0001f600<|end|>"
     second = first + "<|start|>user<|message|><\\|end|><|end|><|start|>assistant<|message|>No<|end|>"
     assert values(prefix_examples(turns(spark, rows))) == [
-        (1, 0, 0, first, first.index("\U0001f600"), 1),
-        (1, 1, 0, second, second.index("No"), 2),
+        (1, 0, 0, first, first.index("\U0001f600"), 1, 1),
+        (1, 1, 0, second, second.index("No"), 2, 1),
     ]
     assert values(prefix_examples(turns(spark, rows), train_end_marker=True), "loss_chars") == [8, 9]
 
@@ -61,6 +61,15 @@ def test_examples_read_back_as_the_prefixes_of_their_conversations(spark, part_t
     assert read_back == expanded(rows, keep_unanswered)
 
 
+def test_a_long_conversation_comes_in_parts_that_regroup_without_a_shuffle(spark):
+    rows = [(1, turn, "assistant", "a") for turn in (0, 1, 4, None)] + [(2, 0, "assistant", "b")]
+    examples = prefix_examples(turns(spark, rows), part_turns=2)
+    parts = examples.groupBy("conv_id", "part", "n_parts").count()
+    shuffles = [step._jdf.queryExecution().executedPlan().toString().count("Exchange") for step in (examples, parts)]
+    assert shuffles[0] == shuffles[1]
+    assert set(parts.collect()) == {(1, 0, 3, 4), (1, 2, 3, 2), (1, LAST_PART, 3, 1), (2, 0, 1, 1)}
+
+
 def test_escaping_hides_every_control_string_and_can_be_undone(spark):
     rng, template = random.Random(2), ChatTemplate()
     parts = ["<", "\\", "|end|>", "|start|>", "/s>", "[", "INST]", "/", "$1", "x"]

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from watchthrough.llm.text import let, or_empty
 
 PART_TURNS = 1_024
+# The part of the turns without a number, which follow all others.
+LAST_PART = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -73,35 +75,43 @@ def prefix_examples(
     """Give every assistant turn an example of its own: all turns up to it, with only its text under the loss.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. The result has ``conv_id``, ``example`` (from 0),
-    ``part``, ``text``, ``loss_start`` and ``loss_chars``, the span of the reply in code points from 0. With
-    ``train_end_marker`` the span includes the marker that closes the reply. With ``keep_unanswered``, a
-    conversation that doesn't end in a reply also gives its whole text as a last example without loss.
+    ``part``, ``text``, ``loss_start`` and ``loss_chars`` (the span of the reply in code points from 0), and
+    ``n_parts``. With ``train_end_marker`` the span includes the marker that closes the reply. With
+    ``keep_unanswered``, a conversation that doesn't end in a reply also gives its whole text as a last
+    example without loss.
 
-    No row or task holds more than ``part_turns`` turn numbers. An ordinary example is one row, part 0.
-    That of a longer conversation comes in several, to be joined in the order of ``part``; its loss lies in the last.
+    A conversation is cut into ``n_parts`` parts, where part ``p`` has the ``part_turns`` turn numbers from
+    ``p * part_turns`` on, and no row holds more than one. An ordinary example is thus one row. That of a longer
+    conversation comes in several, to be joined in the order of ``part``; its loss lies in the last. Texts are
+    shuffled once, and grouping the result by ``conv_id`` and ``part`` needs no further shuffle.
 
     A null role or text is empty. Turns are ordered by number, nulls last, and ties by role and text.
     Repeated rows are repeated turns, and null ids form one conversation. Long texts are never cut, no
     rows give no rows, and other columns are ignored.
     """
+    part = F.floor(F.col("turn").cast("decimal(20)") / part_turns).cast("long")
     rows = turns.select(
         "conv_id",
-        F.floor(F.col("turn").cast("decimal(20)") / part_turns).alias("stretch"),
+        F.coalesce(part, F.lit(LAST_PART)).alias("part"),
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     ).withColumn("is_reply", F.col("role") == "assistant")
-    key = F.struct("conv_id", "stretch").alias("key")
-    ordered = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text", "is_reply")))
-    parts = rows.groupBy(key).agg(ordered.alias("turns"))
-    parts = parts.select("key", F.inline_outer(F.array(_render(F.col("turns"), template, train_end_marker))))
+    said = rows.select("conv_id", "part", F.struct("unnumbered", "turn", "role", "text", "is_reply").alias("said"))
+    places = [F.max(name).alias(name) for name in ("n_parts", "earlier", "examples")]
+    # A part's place travels as one more row of its group. A join would have to match null ids by other keys.
+    parts = (
+        said.unionByName(_places_of_parts(rows, keep_unanswered), allowMissingColumns=True)
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_list("said")).alias("turns"), *places)
+        .select("*", F.inline_outer(F.array(_render(F.col("turns"), template, train_end_marker))))
+    )
 
     # A part ends the examples of its own replies, and is context in full for all later ones.
     reply = F.get("replies", (F.col("example") - F.col("earlier")).cast("int"))
     return (
-        parts.join(_numbered_parts(rows, keep_unanswered).withColumn("key", key), "key")
-        .where(F.col("earlier") < F.col("examples"))
+        parts.where(F.col("earlier") < F.col("examples"))
         .withColumn("example", F.explode(F.sequence("earlier", F.col("examples") - 1)))
         .select(
             "conv_id",
@@ -110,6 +120,7 @@ def prefix_examples(
             F.coalesce(F.left("text", reply["end"]), "text").alias("text"),
             F.coalesce(reply["loss_start"], F.lit(0)).cast("long").alias("loss_start"),
             F.coalesce(reply["loss_chars"], F.lit(0)).cast("long").alias("loss_chars"),
+            "n_parts",
         )
     )
 
@@ -143,17 +154,17 @@ def _render(turns: Column, template: ChatTemplate, train_end_marker: bool) -> Co
     return let(F.transform(turns, escaped), joined)
 
 
-def _numbered_parts(rows: DataFrame, keep_unanswered: bool) -> DataFrame:
-    """Per part, its number, the replies in ``earlier`` parts and the conversation's ``examples``. Reads no text."""
+def _places_of_parts(rows: DataFrame, keep_unanswered: bool) -> DataFrame:
+    """Per part, the replies in ``earlier`` ones, the conversation's ``n_parts`` and ``examples``. Reads no text."""
     last = F.max(F.struct("unnumbered", "turn", "role", "is_reply"))
-    parts = rows.groupBy("conv_id", "stretch").agg(F.count_if("is_reply").alias("replies"), last.alias("last"))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("stretch"))
+    parts = rows.groupBy("conv_id", "part").agg(F.count_if("is_reply").alias("replies"), last.alias("last"))
+    in_order = Window.partitionBy("conv_id").orderBy("part")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     has_tail = F.lit(keep_unanswered) & ~F.last("last.is_reply").over(whole)
     return parts.select(
         "conv_id",
-        "stretch",
-        (F.row_number().over(in_order) - 1).alias("part"),
+        "part",
+        F.count("*").over(whole).alias("n_parts"),
         (F.sum("replies").over(in_order) - F.col("replies")).alias("earlier"),
         (F.sum("replies").over(whole) + has_tail.cast("long")).alias("examples"),
     )
