@@ -3,9 +3,10 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchthrough.functions.codebook import Codebook
 from watchthrough.functions.measures import MINUTES, PLATFORM_FLAG, has_runtime, known_minutes
 from watchthrough.functions.release import episode, intended_total
 from watchthrough.functions.text import is_blank
@@ -46,23 +47,32 @@ def fault_report(clean: DataFrame, quarantined: DataFrame) -> DataFrame:
 def dedupe_engagement(engagement: DataFrame) -> DataFrame:
     """Keep the row with the most minutes at each grain, noting ``source_rows`` and ``distinct_minutes``.
 
-    Unknown minutes rank lowest. The other values break ties, so a retried task keeps the same row.
+    Unknown minutes rank lowest. A hash of the other values breaks ties, so a retried task keeps the same row.
 
-    Rows are reduced per grain and minutes, and then per grain. Both steps combine before they shuffle,
-    so the copies of one grain never gather in one task.
+    Rows are reduced per grain and minutes before they are shuffled, so the copies of one grain never
+    gather in one task; only its different readings do. A row travels as its user, its minutes and two
+    codes, and only the survivors get their texts back.
     """
-    values = F.struct(*(name for name in ENGAGEMENT.names if name not in GRAIN))
-    # The leading hash spares the sorts most comparisons of text.
-    grain = F.xxhash64(*GRAIN).alias("grain_hash"), F.struct(*GRAIN).alias("grain")
-    readings = engagement.groupBy(*grain, known_minutes().alias("minutes")).agg(
-        F.max(values).alias("values"), F.count("*").alias("rows")
+    # Grouping by known minutes would lose a NaN and the sign of a zero, so those travel among the details.
+    rows = engagement.withColumn("odd_minutes", F.expr(f"if(nanvl({MINUTES}, 0) = 0, string({MINUTES}), NULL)"))
+    described = [name for name in ENGAGEMENT.names if name not in (*GRAIN, MINUTES)]
+    cells = Codebook(rows, [name for name in GRAIN if name != "user_id"], "cell")
+    details = Codebook(rows, [*described, "odd_minutes"], "details")
+    readings = rows.groupBy("user_id", cells.code, known_minutes().alias("minutes")).agg(
+        F.max(details.code).alias("details"), F.count("*").alias("rows")
     )
-    grains = readings.groupBy("grain_hash", "grain").agg(
-        F.max(F.struct("minutes", "values")).alias("survivor"),
-        F.sum("rows").alias("source_rows"),
-        F.count("minutes").alias("distinct_minutes"),
-    )
-    whole_rows = grains.select("*", "grain.*", "survivor.values.*")
+    # Sorting by cell first leaves equal texts side by side, so the stored rows take far less room.
+    best_first = Window.partitionBy("cell", "user_id").orderBy(F.desc_nulls_last("minutes"))
+    grain = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    grains = readings.withColumns(
+        {
+            "place": F.row_number().over(best_first),
+            "source_rows": F.sum("rows").over(grain),
+            "distinct_minutes": F.count("minutes").over(grain),
+        }
+    ).where("place = 1")
+    survivors = details.decode(cells.decode(grains))
+    whole_rows = survivors.withColumn(MINUTES, F.coalesce(F.col("odd_minutes").cast("double"), "minutes"))
     return whole_rows.select(*ENGAGEMENT.names, "source_rows", "distinct_minutes")
 
 
