@@ -1,16 +1,23 @@
 """What a shuffle carries and how much of it one task gets, as the audience grows."""
 
 import re
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import engagement, values, viewing
+from tests.support import engagement, values, viewing, write_tables
+from watchthrough import session
 from watchthrough.functions.codebook import Codebook
 from watchthrough.operators.cleaning import dedupe_engagement
+from watchthrough.plans.catalog import QUERIES
 
 USERS = 2_000
 
+FITTED_QUERIES = [
+    "cumulative_snapshot_audit",
+]
+
 
 def crowd(spark, **others):
     """One engagement row for each of the users."""
@@ -30,6 +37,35 @@ def shuffled_bytes(capsys):
     return measure
 
 
+@pytest.fixture
+def own_session(spark, monkeypatch):
+    """A session whose settings reach no other test, and which splits even tiny inputs."""
+    monkeypatch.setattr("watchthrough.sources.parquet._WRITE_SETTINGS", {})
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", "2")
+    own.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    own.conf.set("spark.sql.files.openCostInBytes", "1")
+    return own
+
+
+@pytest.fixture
+def wanted_tasks(spark) -> int:
+    return 4 * spark.sparkContext.defaultParallelism
+
+
+def widest_stage(spark, build) -> int:
+    """Build and run a frame, and give the most tasks that one stage had."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        assert build().collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
 def test_codes_tell_all_values_apart_even_if_their_first_hashes_collide(spark, monkeypatch):
     rows = spark.createDataFrame([("a", None), (None, "a"), (None, None), ("a", None)], "x string, y string")
     real_hash = F.xxhash64
@@ -47,3 +83,26 @@ def test_deduplication_keeps_the_minutes_as_they_were_delivered(spark):
     delivered = [float("nan"), None, -0.0, 0.0, float("-inf"), 1.5]
     rows = engagement(spark, [viewing(user, 1, minutes) for user, minutes in enumerate(delivered)] * 2)
     assert repr(values(dedupe_engagement(rows), "user_id", "episode_watch_minutes")) == repr(list(enumerate(delivered)))
+
+
+@pytest.mark.parametrize("name", FITTED_QUERIES)
+def test_more_rows_make_more_tasks_and_not_larger_ones(own_session, wanted_tasks, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", USERS // wanted_tasks)
+    # The file stays whole, so only a stage that reads a shuffle can have many tasks.
+    own_session.conf.set("spark.sql.files.openCostInBytes", "4m")
+    rows = [viewing(user, 1, days_since_premiere=21 if user else 28) for user in range(USERS)]
+    folder = write_tables(tmp_path, episode_engagement=rows)
+    assert widest_stage(own_session, lambda: QUERIES[name](own_session, folder)) > wanted_tasks / 2
+
+
+def test_fitted_scans_shrink_again_and_give_way_to_a_chosen_number(own_session, wanted_tasks, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", USERS // wanted_tasks)
+    setting, path = "spark.sql.files.minPartitionNum", str(tmp_path / "rows")
+    own_session.range(USERS, numPartitions=1).write.parquet(path)
+    rows = own_session.read.parquet(path)
+    assert session.fit_tasks(rows).rdd.getNumPartitions() >= wanted_tasks
+    session.fit_tasks(rows.limit(1))
+    assert own_session.conf.get(setting, None) is None
+    own_session.conf.set(setting, "3")
+    session.fit_tasks(rows)
+    assert own_session.conf.get(setting) == "3"
