@@ -6,9 +6,10 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import engagement, values, viewing, write_tables
+from tests.support import PARAMS, engagement, values, viewing, write_tables
 from watchthrough import session
 from watchthrough.functions.codebook import Codebook
+from watchthrough.operators.audience import segment_reach_subtotals
 from watchthrough.operators.cleaning import dedupe_engagement
 from watchthrough.plans.catalog import QUERIES
 
@@ -106,3 +107,8 @@ def test_fitted_scans_shrink_again_and_give_way_to_a_chosen_number(own_session,
     own_session.conf.set(setting, "3")
     session.fit_tasks(rows)
     assert own_session.conf.get(setting) == "3"
+
+
+def test_subtotals_get_tasks_for_all_eight_levels(spark, wanted_tasks, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 8 * USERS // wanted_tasks)
+    assert widest_stage(spark, lambda: segment_reach_subtotals(crowd(spark), PARAMS)) >= wanted_tasks

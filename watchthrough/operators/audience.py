@@ -14,6 +14,7 @@ from watchthrough.functions.text import whole_number
 from watchthrough.operators.engagement import engaged_users
 from watchthrough.params import Params
 from watchthrough.schema import DAYS, SEASON, SEGMENT
+from watchthrough.session import tasks_for
 from watchthrough.sources.workspace import materialize
 
 TITLE = "season_display_title"
@@ -30,12 +31,15 @@ def segment_reach_subtotals(engagement: DataFrame, params: Params) -> DataFrame:
 
     ``subtotal_level`` adds 4, 2 and 1 for a rolled-up title, platform and plan. A user's rows are
     brought together before the eight levels are made, so the levels need no shuffle to drop repeats.
+    The tasks of that step are counted for the rows that it can make, not for those that it reads.
     """
     dimensions = {TITLE: 4, "platform_group": 2, "plan_tier": 1}
-    starts = engaged_users(engagement, params).select("user_id", DAYS, *dimensions).distinct()
+    engaged = engaged_users(engagement, params)
+    tasks = tasks_for(engagement.sparkSession, engaged.count() * 2 ** len(dimensions))
+    starts = engaged.select("user_id", DAYS, *dimensions).distinct()
     rolled_up = {name: F.expr(f"if(subtotal_level & {bit} = 0, {name}, NULL)") for name, bit in dimensions.items()}
     cells = (
-        starts.repartition("user_id", DAYS)
+        starts.repartition(tasks, "user_id", DAYS)
         .withColumn("subtotal_level", each_number(F.lit(7), first=0))
         .withColumns(rolled_up)
     )
