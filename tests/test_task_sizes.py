@@ -18,6 +18,7 @@ USERS = 2_000
 FITTED_QUERIES = [
     "cumulative_snapshot_audit",
     "split_viewer_impact",
+    "ordered_report",
 ]
 
 

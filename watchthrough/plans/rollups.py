@@ -12,7 +12,7 @@ from watchthrough import cli
 from watchthrough.jobs import refresh
 from watchthrough.operators import changes, metrics, report, rollup
 from watchthrough.params import Params
-from watchthrough.plans.inputs import AS_OF, read, ruled, source
+from watchthrough.plans.inputs import AS_OF, read, recent, ruled, source
 from watchthrough.sources.csv_files import read_csv, write_ordered_csv
 from watchthrough.sources.tables import Tables
 from watchthrough.sources.workspace import materialize, new_folder
@@ -20,7 +20,7 @@ from watchthrough.sources.workspace import materialize, new_folder
 
 def completion_rollup(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
     """Sixteen completion counts per season, window, platform, plan and episode position."""
-    return rollup.completion_rollup(source(spark, data_dir), ruled(spark, data_dir, params))
+    return rollup.completion_rollup(recent(spark, data_dir, params), ruled(spark, data_dir, params))
 
 
 def movie_rollup(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
