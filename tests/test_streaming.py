@@ -15,7 +15,7 @@ from tests.support import PARAMS, arrow_table, assert_same_rows, play, run_sql,
 from watchthrough.operators.rollup import completion_rollup
 from watchthrough.plans.sql import statement
 from watchthrough.schema import PLAYS, SchemaError
-from watchthrough.session import scoped_settings
+from watchthrough.session import ROWS_PER_TASK, scoped_settings
 from watchthrough.sources.store import StoredTable
 from watchthrough.sources.tables import SCHEMAS, Tables, stream_table, with_title_rules
 from watchthrough.streaming.audiences import keep_hourly_audience, keep_next_episode, keep_survivorship
@@ -193,6 +193,27 @@ def test_seconds_from_days_that_are_no_longer_read_count_towards_a_milestone(spa
     assert values(stored, "milestone", "play_id", "total_seconds") == [("engaged", 2, 130), ("finished", 3, 530)]
 
 
+def test_usual_viewings_are_added_up_without_a_sorted_copy(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("watchthrough.streaming.milestones.with_earlier")
+    feed = Feed(spark, tmp_path, PLAYS)
+    for play_id, day, seconds in [(2, 70, 400), (1, 1, 120)]:
+        feed.deliver(arrow_table("plays", [play(play_id, 7, 1, minute=day * 1_440, seconds=seconds)]))
+    stored = keep_episode_milestones(feed.stream, table(spark, "episodes", season_episodes(1)), feed.output, PARAMS)
+    assert values(stored.wait(), "milestone", "play_id", "total_seconds") == [("engaged", 1, 120), ("finished", 2, 520)]
+
+
+def test_overlong_viewings_reach_the_same_milestones(spark, rough_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("watchthrough.streaming.milestones.STRETCH_ROWS", 1)
+    tables, feed = Tables(spark, rough_dir), Feed(spark, tmp_path, PLAYS)
+    plays = pq.read_table(tables.path("plays"))
+    for start in (0, 1):
+        feed.deliver(plays.take(list(range(start, plays.num_rows, 2))))
+    job = keep_episode_milestones(feed.stream, tables.read("episodes"), feed.output, PARAMS, backlog=ROWS_PER_TASK)
+    job.wait()
+    assert_batch_result(job, tables, "stream_episode_milestones")
+    assert job.query.lastProgress.stateOperators[0].numShufflePartitions >= 3
+
+
 def run_without_opening(start, folder: str, is_unrelated) -> int:
     """Run the job while the unrelated stored files are unreadable, and count the rows that it writes."""
     before = {path: path.read_bytes() for path in Path(folder).rglob("*.parquet")}

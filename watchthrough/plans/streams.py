@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchthrough.params import Params
 from watchthrough.plans.inputs import AS_OF, ruled
+from watchthrough.schema import PLAYS
 from watchthrough.sources.tables import Tables
 from watchthrough.sources.workspace import new_folder
 from watchthrough.streaming.audiences import keep_hourly_audience, keep_next_episode, keep_survivorship
@@ -39,7 +40,8 @@ def stream_hourly_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_episode_milestones(spark: SparkSession, data_dir: str, params: Params = AS_OF) -> DataFrame:
     """The plays with which users first became engaged with an episode and first finished it."""
-    return keep_episode_milestones(*_play_inputs(spark, data_dir), params).wait().drop("day")
+    backlog = spark.read.schema(PLAYS).parquet(Tables(spark, data_dir).path("plays")).count()
+    return keep_episode_milestones(*_play_inputs(spark, data_dir), params, backlog=backlog).wait().drop("day")
 
 
 def stream_binge_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

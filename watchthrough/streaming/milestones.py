@@ -1,23 +1,27 @@
 """Milestones: the play with which a user becomes engaged with an episode, and the one that finishes it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchthrough.functions.relational import no_rows
-from watchthrough.functions.running import with_earlier
+from watchthrough.functions.running import STRETCH_ROWS, with_earlier
 from watchthrough.operators.plays import seconds_to_engage, seconds_to_finish, usable_plays
 from watchthrough.params import Params
 from watchthrough.sources.parquet import partition_values
-from watchthrough.sources.workspace import cached
+from watchthrough.sources.workspace import cached, materialize
 from watchthrough.streaming.revisions import Revisions
 from watchthrough.streaming.runner import StreamJob, first_arrivals, start_job
 
 _VIEWING = ["user_id", "episode_id"]
 _PLAY = [*_VIEWING, "play_id", "received_at"]
+_SUMMARY = ("plays", "last_day", "day_bits")
+_DAY_BIT = "shiftleft(1L, unix_date(day) & 63)"
+# Its first arrival, the play itself and, at most, its viewing.
+_STATE_ROWS_PER_PLAY = 3
 
 
 def keep_episode_milestones(
-    plays: DataFrame, episodes: DataFrame, folder: str, params: Params, every: str | None = None
+    plays: DataFrame, episodes: DataFrame, folder: str, params: Params, every: str | None = None, backlog: int = 0
 ) -> StreamJob:
     """Keep each milestone once in ``folder/milestones``, partitioned by the day of receipt.
 
@@ -25,7 +29,10 @@ def keep_episode_milestones(
     batch can move a milestone to an earlier play. ``folder/decisive_plays`` keeps the plays up to a
     viewing's last milestone for that purpose; rewatching beyond it is never stored. The stream's state
     holds each viewing's total and its days, so a batch reads only the days on which its own viewings
-    have plays, from their earliest new one on.
+    have plays, from their earliest new one on. The days are kept as the last one and a bit for each
+    day of a 64-day cycle: a fixed width, which Spark aggregates without sorting the plays.
+
+    ``backlog`` is the number of plays that are already waiting, for which a new stream sizes its state.
     """
     spark = plays.sparkSession
     day = F.col("received_at").cast("date")
@@ -34,31 +41,35 @@ def keep_episode_milestones(
         first_arrivals(usable_plays(plays, episodes).select(*_PLAY, "watch_seconds"))
         .withColumn("day", day)
         .groupingSets([_PLAY, _VIEWING], *_PLAY)
-        .agg(F.sum("watch_seconds").alias("seconds"), F.collect_set("day").alias("days"))
+        .agg(
+            F.sum("watch_seconds").alias("seconds"),
+            F.count("*").alias("plays"),
+            F.max("day").alias("last_day"),
+            F.bit_or(F.expr(_DAY_BIT)).alias("day_bits"),
+        )
         .withColumn("day", day)
     )
     goals = episodes.select("episode_id", _goals(params).alias("goals"))
-    no_plays = no_rows(spark, updates.drop("days").selectExpr("*", "seconds AS seconds_before").schema)
+    no_plays = no_rows(spark, updates.drop(*_SUMMARY).selectExpr("*", "seconds AS seconds_before").schema)
     decisive = Revisions(spark, f"{folder}/decisive_plays", no_plays.schema, _PLAY, "day")
     layout = _crossings(no_plays.join(goals, "episode_id")).schema
     milestones = Revisions(spark, f"{folder}/milestones", layout, [*_VIEWING, "milestone"], "day")
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         viewings = batch.groupBy(_VIEWING).agg(F.min("day").alias("since"))
-        played = batch.select(*_VIEWING, F.explode("days").alias("day"))
-        days = partition_values(played.join(viewings, _VIEWING).where("day >= since"), "day")
+        days = _days_to_read(batch) if decisive.log.partitions() else set()
 
         def open_rows(table: Revisions) -> DataFrame:
             stored = table.read_before(batch_id, days, viewings.select(_VIEWING))
             return stored.join(viewings, _VIEWING).where("day >= since").drop("since")
 
         known = open_rows(decisive)
-        recounted = _with_seconds_before(batch.drop("days"), known).join(goals, "episode_id")
+        recounted = _with_seconds_before(batch, known).join(goals, "episode_id")
         with cached(recounted.where(_starts_short_of("array_max(map_values(goals))"))) as needed:
             milestones.revise(_crossings(needed), batch_id, replacing=open_rows(milestones))
             decisive.revise(needed.drop("goals"), batch_id, replacing=known)
 
-    return start_job(updates, folder, [milestones, decisive], advance, every)
+    return start_job(updates, folder, [milestones, decisive], advance, every, state_rows=backlog * _STATE_ROWS_PER_PLAY)
 
 
 def _goals(params: Params) -> Column:
@@ -67,12 +78,43 @@ def _goals(params: Params) -> Column:
     return F.map_from_arrays(F.lit(["engaged", "finished"]), seconds)
 
 
+def _days_to_read(batch: DataFrame) -> set[str]:
+    """The days on which the batch's viewings may have plays, from their earliest new one on."""
+    spans = batch.groupBy(_VIEWING).agg(
+        F.min("day").alias("since"), F.max("last_day").alias("last_day"), F.bit_or("day_bits").alias("day_bits")
+    )
+    days = spans.select("day_bits", F.explode(F.sequence("since", "last_day")).alias("day"))
+    return partition_values(days.where(f"day_bits & {_DAY_BIT} != 0"), "day")
+
+
 def _with_seconds_before(batch: DataFrame, known: DataFrame) -> DataFrame:
     """The batch's plays and the ``known`` recent plays of their viewings, with the seconds watched before each.
 
-    Earlier days are carried in as one row per viewing. They hold what came before its first known
-    play or, if there is none, its whole total as of the previous batch.
+    Earlier days are carried in. They hold what came before the viewing's first known play or, if there
+    is none, its whole total as of the previous batch. Only overlong viewings are cut into stretches.
     """
+    rows, overlong = batch.drop(*_SUMMARY), batch.where(F.col("plays") > STRETCH_ROWS).select(_VIEWING)
+    if overlong.isEmpty():
+        return _add_up_whole(rows, known)
+    viewings = materialize(overlong, "overlong-viewings")
+    usual, busy = ([side.join(viewings, _VIEWING, how) for side in (rows, known)] for how in ("left_anti", "left_semi"))
+    return _add_up_whole(*usual).unionByName(_add_up_in_stretches(*busy))
+
+
+def _add_up_whole(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """``_with_seconds_before`` in one shuffle and one sort, with each viewing in a single task."""
+    in_order = Window.partitionBy(_VIEWING).orderBy("received_at", "play_id")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    before_batch = F.expr("sum(CASE WHEN play_id IS NULL THEN seconds WHEN seconds_before IS NULL THEN -seconds END)")
+    carried = F.least(before_batch.over(whole), F.min("seconds_before").over(whole))
+    played = F.zeroifnull(F.expr("sum(if(play_id IS NULL, 0, seconds))").over(earlier))
+    timeline = batch.unionByName(known, allowMissingColumns=True).withColumn("seconds_before", carried + played)
+    return timeline.where("play_id IS NOT NULL")
+
+
+def _add_up_in_stretches(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """``_with_seconds_before`` with each viewing spread over tasks, and its earlier days as an opening row."""
     before_batch = batch.groupBy(_VIEWING).agg(F.expr("sum(if(play_id IS NULL, seconds, -seconds)) AS seconds_before"))
     carried = (
         before_batch.unionByName(known.select(before_batch.columns))
