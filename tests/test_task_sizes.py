@@ -11,6 +11,7 @@ from watchthrough import session
 from watchthrough.functions.codebook import Codebook
 from watchthrough.operators.audience import segment_reach_subtotals
 from watchthrough.operators.cleaning import dedupe_engagement
+from watchthrough.operators.reconciliation import compare_feeds
 from watchthrough.plans.catalog import QUERIES
 
 USERS = 2_000
@@ -114,3 +115,8 @@ def test_fitted_scans_shrink_again_and_give_way_to_a_chosen_number(own_session,
 def test_subtotals_get_tasks_for_all_eight_levels(spark, wanted_tasks, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 8 * USERS // wanted_tasks)
     assert widest_stage(spark, lambda: segment_reach_subtotals(crowd(spark), PARAMS)) >= wanted_tasks
+
+
+def test_comparing_feeds_shuffles_no_long_text(spark, shuffled_bytes):
+    rows = crowd(spark, season_display_title="long " * 200, plan_tier="long " * 200)
+    assert shuffled_bytes(compare_feeds(rows, rows)) < 2 * 100 * USERS

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchthrough.functions.codebook import Codebook
 from watchthrough.functions.measures import known_minutes
-from watchthrough.functions.relational import aggregate_by
 from watchthrough.schema import DAYS, SEASON, SEGMENT
+from watchthrough.sources.workspace import materialize
 
 AGREEING, DIFFERING, DELIVERED_ONLY, LOGGED_ONLY = KINDS = ("agreeing", "differing", "delivered_only", "logged_only")
 
@@ -17,7 +18,8 @@ def compare_feeds(delivered: DataFrame, logged: DataFrame, tolerance_minutes: fl
     """Each user's minutes of an episode and window in both feeds, null where a feed lacks them, and their ``kind``.
 
     The feeds may name other plans and platforms, so minutes are summed over those. A delivered row may
-    be repeated, so only its largest reading counts, and unusable readings count as 0.
+    be repeated, so only its largest reading counts, and unusable readings count as 0. Episodes, plans
+    and platforms cross the shuffles as codes.
     """
 
     def readings(feed: DataFrame, side: str) -> DataFrame:
@@ -25,15 +27,27 @@ def compare_feeds(delivered: DataFrame, logged: DataFrame, tolerance_minutes: fl
         return feed.dropna(subset=["user_id", DAYS]).select(*_ITEM, *SEGMENT, minutes.alias(side))
 
     delivered_minutes, logged_minutes = map(F.col, _SIDES)
-    largest = aggregate_by(readings(delivered, _SIDES[0]), [*_ITEM, *SEGMENT], F.max(_SIDES[0]).alias(_SIDES[0]))
-    both = largest.unionByName(readings(logged, _SIDES[1]), allowMissingColumns=True)
+    # The logged feed is read twice, and may be costly to build.
+    delivered, logged = readings(delivered, _SIDES[0]), materialize(readings(logged, _SIDES[1]), "logged")
+    episode = [*SEASON, "episode_number"]
+    episodes = Codebook(delivered.select(episode).union(logged.select(episode)), episode, "episode")
+    segments = Codebook(delivered, SEGMENT, "segment")
+    item = ["user_id", episodes.code, DAYS]
+    largest = delivered.groupBy(*item, segments.code).agg(F.max(_SIDES[0]).alias(_SIDES[0])).drop("segment")
+    both = largest.unionByName(logged.select(*item, _SIDES[1]), allowMissingColumns=True)
+    # The windows of one user and episode are much alike, and compress well when they travel together.
+    totals = (
+        both.repartition("user_id", "episode")
+        .groupBy("user_id", "episode", DAYS)
+        .agg(*(F.sum(side).alias(side) for side in _SIDES))
+    )
     kind = (
         F.when(logged_minutes.isNull(), DELIVERED_ONLY)
         .when(delivered_minutes.isNull(), LOGGED_ONLY)
         .when(F.round(F.abs(delivered_minutes - logged_minutes), 6) > tolerance_minutes, DIFFERING)
         .otherwise(AGREEING)
     )
-    return aggregate_by(both, _ITEM, *(F.sum(side).alias(side) for side in _SIDES)).withColumn("kind", kind)
+    return episodes.decode(totals).select(*_ITEM, *_SIDES).withColumn("kind", kind)
 
 
 def feed_summary(items: DataFrame) -> DataFrame:
