@@ -20,6 +20,7 @@ FITTED_QUERIES = [
     "cumulative_snapshot_audit",
     "split_viewer_impact",
     "ordered_report",
+    "completion_rates",
 ]
 
 
