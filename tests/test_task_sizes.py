@@ -22,6 +22,7 @@ FITTED_QUERIES = [
     "ordered_report",
     "completion_rates",
     "completion_rollup",
+    "viewer_flags",
 ]
 
 
