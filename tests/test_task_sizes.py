@@ -23,6 +23,7 @@ FITTED_QUERIES = [
     "completion_rates",
     "completion_rollup",
     "viewer_flags",
+    "incremental_rollup_update",
 ]
 
 
