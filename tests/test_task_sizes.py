@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import PARAMS, engagement, values, viewing, write_tables
 from watchthrough import session
 from watchthrough.functions.codebook import Codebook
+from watchthrough.models.recommendations import NEIGHBOURS, recommend
 from watchthrough.operators.audience import segment_reach_subtotals
 from watchthrough.operators.cleaning import dedupe_engagement
 from watchthrough.operators.reconciliation import compare_feeds
@@ -124,3 +125,9 @@ def test_subtotals_get_tasks_for_all_eight_levels(spark, wanted_tasks, monkeypat
 def test_comparing_feeds_shuffles_no_long_text(spark, shuffled_bytes):
     rows = crowd(spark, season_display_title="long " * 200, plan_tier="long " * 200)
     assert shuffled_bytes(compare_feeds(rows, rows)) < 2 * 100 * USERS
+
+
+def test_recommendations_get_tasks_for_all_offers(spark, wanted_tasks, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2 * NEIGHBOURS * USERS // wanted_tasks)
+    histories = spark.range(USERS).selectExpr("id AS user_id", "array('Hit', string(id % 50)) AS titles")
+    assert widest_stage(spark, lambda: recommend(histories)) >= wanted_tasks

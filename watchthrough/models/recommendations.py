@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from watchthrough.functions.cooccurrence import co_occurrences
 from watchthrough.functions.skew import salted_join
+from watchthrough.session import tasks_for
 from watchthrough.sources.workspace import materialize
 
 NEIGHBOURS = 40
@@ -29,8 +30,10 @@ def recommend(histories: DataFrame, top: int = 10, neighbours: int = NEIGHBOURS)
     nearest = materialize(_nearest_titles(users, neighbours), "nearest")
     related = salted_join(started, nearest, "item", "user_id").select("user_id", "offers")
     offers = related.union(_fillers_and_vetoes(users, catalogue, top))
+    # Lists of offers compress so well that their shuffled size hides how many rows they unfold into.
+    offered = users.agg(F.sum(F.size("items").cast("long") * (neighbours + 2) + top)).first()[0] or 0
     scored = (
-        offers.repartition("user_id")
+        offers.repartition(tasks_for(users.sparkSession, offered), "user_id")
         .select("user_id", F.inline("offers"))
         .groupBy("user_id", "candidate")
         .agg(F.round(F.sum("share"), 12).alias("score"), F.min("popularity").alias("popularity"))
