@@ -8,7 +8,7 @@ from watchthrough.functions.bitsets import episode_words
 from watchthrough.functions.cooccurrence import co_occurrences
 from watchthrough.functions.graphs import chains_to_root
 from watchthrough.functions.measures import is_finished
-from watchthrough.functions.relational import each_number, join_null_safe
+from watchthrough.functions.relational import each_number, join_null_safe, no_rows
 from watchthrough.functions.release import episode
 from watchthrough.functions.text import whole_number
 from watchthrough.operators.engagement import engaged_users
@@ -76,7 +76,9 @@ def co_completed_seasons(engagement: DataFrame, params: Params, min_users: int =
     # Half a user below the bound keeps floating point from moving it.
     miner = FPGrowth(minSupport=min((needed - 0.5) / completers, 1.0))
     miner.setNumPartitions(engagement.sparkSession.sparkContext.defaultParallelism)
-    frequent = miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed)
+    itemsets = miner.fit(baskets).freqItemsets
+    # A model hands its frames to the active session; the union returns them to the caller's.
+    frequent = no_rows(engagement.sparkSession, itemsets.schema).union(itemsets).where(F.col("freq") >= needed)
     return frequent.select(
         F.array_join(F.sort_array("items"), " | ").alias("titles"),
         F.size("items").cast("long").alias("title_count"),
