@@ -12,6 +12,7 @@ from watchthrough.functions.codebook import Codebook
 from watchthrough.models.recommendations import NEIGHBOURS, recommend
 from watchthrough.operators.audience import segment_reach_subtotals
 from watchthrough.operators.cleaning import dedupe_engagement
+from watchthrough.operators.progress import split_viewer_impact
 from watchthrough.operators.reconciliation import compare_feeds
 from watchthrough.plans.catalog import QUERIES
 
@@ -132,3 +133,29 @@ def test_recommendations_get_tasks_for_all_offers(spark, wanted_tasks, monkeypat
     monkeypatch.setattr(session, "ROWS_PER_TASK", 2 * NEIGHBOURS * USERS // wanted_tasks)
     histories = spark.range(USERS).selectExpr("id AS user_id", "array('Hit', string(id % 50)) AS titles")
     assert widest_stage(spark, lambda: recommend(histories)) >= wanted_tasks
+
+
+def test_split_viewers_are_united_by_one_sort_and_no_hash_table_of_users(spark, capsys):
+    split_viewer_impact(crowd(spark), PARAMS).explain()
+    assert re.findall(r"(Sort|HashAggregate)(?: |\(keys=)\[user_id", capsys.readouterr().out) == ["Sort"]
+
+
+def test_split_viewers_are_united_over_distant_episodes_and_unknown_segments(spark):
+    last = 2**63 - 1
+    watched = [
+        (1, "basic", None, [1, 63, 64]),
+        (1, None, "basic", [63, last]),
+        (2, None, None, [1, 65, 129, last]),
+        (3, "basic", "TV", [1, 2, 64]),
+        (3, "premium", "TV", [1, 2, 64]),
+        (4, "basic", "TV", [1, 2, 3, 64]),
+        (4, None, "TV", [2]),
+    ]
+    rows = [
+        viewing(user, number, plan_tier=plan, platform_group=platform)
+        for user, plan, platform, numbers in watched
+        for number in numbers
+    ]
+    impact = split_viewer_impact(engagement(spark, rows * 2), PARAMS)
+    counts = ["users", "viewers", "split_users", "user_completers", "hidden_completers"]
+    assert values(impact, *counts) == [(4, 7, 3, 3, 1)]

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchthrough.functions.bitsets import episode_bit, episode_set_counts, episode_word, episode_words, word_members
+from watchthrough.functions.bitsets import (
+    episode_bit,
+    episode_set_counts,
+    episode_word,
+    episode_words,
+    united_depth,
+    word_members,
+)
 from watchthrough.functions.cooccurrence import co_occurrences
 from watchthrough.functions.measures import is_engaged, is_finished
 from watchthrough.functions.relational import join_null_safe, merge_alike, sum_if
@@ -77,20 +84,21 @@ def stalled_viewers(engagement: DataFrame, params: Params) -> DataFrame:
 def split_viewer_impact(engagement: DataFrame, params: Params) -> DataFrame:
     """How changing plan or platform within a season makes one user several viewers and hides their completion."""
     user = ["user_id", *SEASON, DAYS]
-    words = episode_words(engaged_episodes(engagement, params), [*user, *SEGMENT]).repartition(*user)
-    one_viewer = Window.partitionBy(*user, *SEGMENT)
-    united = (
-        words.withColumns(
-            {
-                "alone": F.sum(F.bit_count("bits")).over(one_viewer),
-                "opens_viewer": F.col("word") == F.min("word").over(one_viewer),
-            }
-        )
-        .groupBy(*user, "word")
-        .agg(F.bit_or("bits").alias("bits"), F.max("alone").alias("alone"), F.count_if("opens_viewer").alias("parts"))
-    )
-    users = united.groupBy(*user).agg(
-        F.sum(F.bit_count("bits")).alias("together"), F.max("alone").alias("alone"), F.sum("parts").alias("parts")
+    words = episode_words(engaged_episodes(engagement, params), [*user, *SEGMENT])
+    # One sort brings a user's few words together. Grouping them level by level would fill a hash table per level.
+    gathered = (
+        words.select(*user, F.struct(F.struct(*SEGMENT).alias("segment"), "word", "bits").alias("own"))
+        .withColumn("words", F.collect_list("own").over(Window.partitionBy(*user)))
+        .where("own <=> words[0]")
+    )
+    deepest_viewer = F.expr("""array_max(transform(array_distinct(words.segment), segment ->
+        aggregate(words, 0, (depth, item) -> depth + if(item.segment <=> segment, bit_count(item.bits), 0))))""")
+    single, own_depth = F.size("words") == 1, F.bit_count("own.bits")
+    users = gathered.select(
+        *user,
+        F.when(single, own_depth).otherwise(united_depth("words")).alias("together"),
+        F.when(single, own_depth).otherwise(deepest_viewer).alias("alone"),
+        F.when(single, 1).otherwise(F.size(F.array_distinct("words.segment"))).alias("parts"),
     )
     complete = F.col("together") >= F.col(TOTAL)
     return (
