@@ -1,17 +1,20 @@
 """What a shuffle carries and how much of it one task gets, as the audience grows."""
 
 import re
+from datetime import date
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import PARAMS, engagement, values, viewing, write_tables
+from tests.support import PARAMS, arrow_table, engagement, values, viewing, write_tables
 from watchthrough import session
 from watchthrough.functions.codebook import Codebook
 from watchthrough.models.recommendations import NEIGHBOURS, recommend
 from watchthrough.operators.audience import segment_reach_subtotals
 from watchthrough.operators.cleaning import dedupe_engagement
+from watchthrough.operators.engagement import lookback_scan
 from watchthrough.operators.progress import split_viewer_impact
 from watchthrough.operators.reconciliation import compare_feeds
 from watchthrough.plans.catalog import QUERIES
@@ -29,6 +32,11 @@ FITTED_QUERIES = [
     "threshold_sensitivity",
 ]
 
+LOOKBACK_QUERIES = [
+    "split_viewer_impact",
+    "completion_rates",
+]
+
 
 def crowd(spark, **others):
     """One engagement row for each of the users."""
@@ -64,6 +72,24 @@ def wanted_tasks(spark) -> int:
     return 4 * spark.sparkContext.defaultParallelism
 
 
+@pytest.fixture
+def long_history(tmp_path, monkeypatch) -> str:
+    """A folder whose recent engagement rows, enough for eight tasks, lie together after many older ones."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", USERS // 8)
+    monkeypatch.setattr(session, "COUNTED_PIECE", "8k")
+    older = [viewing(user, 1, series_premiere_dt=date(2020, 1, 1)) for user in range(USERS)]
+    rows = arrow_table("episode_engagement", older * 7 + [viewing(user, 1) for user in range(USERS)])
+    folder = write_tables(tmp_path)
+    pq.write_table(rows, f"{folder}/episode_engagement.parquet", row_group_size=USERS // 16)
+    return folder
+
+
+def fullest_scan_task(spark, folder: str) -> int:
+    """The most recent engagement rows that one task reads, with the session's settings as they are."""
+    rows = lookback_scan(spark.read.parquet(f"{folder}/episode_engagement.parquet"), PARAMS)
+    return max(values(rows.groupBy(F.spark_partition_id()).count(), "count"))
+
+
 def widest_stage(spark, build) -> int:
     """Build and run a frame, and give the most tasks that one stage had."""
     context, group = spark.sparkContext, uuid4().hex
@@ -159,3 +185,9 @@ def test_split_viewers_are_united_over_distant_episodes_and_unknown_segments(spa
     impact = split_viewer_impact(engagement(spark, rows * 2), PARAMS)
     counts = ["users", "viewers", "split_users", "user_completers", "hidden_completers"]
     assert values(impact, *counts) == [(4, 7, 3, 3, 1)]
+
+
+@pytest.mark.parametrize("name", LOOKBACK_QUERIES)
+def test_recent_rows_that_lie_together_are_read_by_many_tasks(own_session, long_history, name):
+    QUERIES[name](own_session, long_history)
+    assert fullest_scan_task(own_session, long_history) <= 2 * session.ROWS_PER_TASK
