@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import PARAMS, arrow_table, engagement, values, viewing, write_tables
 from watchthrough import session
 from watchthrough.functions.codebook import Codebook
+from watchthrough.jobs import refresh
 from watchthrough.models.recommendations import NEIGHBOURS, recommend
 from watchthrough.operators.audience import segment_reach_subtotals
 from watchthrough.operators.cleaning import dedupe_engagement
@@ -35,6 +36,7 @@ FITTED_QUERIES = [
 LOOKBACK_QUERIES = [
     "split_viewer_impact",
     "completion_rates",
+    "completion_rollup",
 ]
 
 
@@ -191,3 +193,9 @@ def test_split_viewers_are_united_over_distant_episodes_and_unknown_segments(spa
 def test_recent_rows_that_lie_together_are_read_by_many_tasks(own_session, long_history, name):
     QUERIES[name](own_session, long_history)
     assert fullest_scan_task(own_session, long_history) <= 2 * session.ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("job", [refresh.rebuild_rollup, refresh.refresh_rollup])
+def test_storing_the_rollup_fits_its_own_tasks(own_session, long_history, job):
+    job(own_session.read.parquet(f"{long_history}/episode_engagement.parquet"), f"{long_history}/rollup", PARAMS)
+    assert fullest_scan_task(own_session, long_history) <= 2 * session.ROWS_PER_TASK

@@ -14,6 +14,7 @@ from watchthrough.operators.metrics import COUNTS, rate_expressions
 from watchthrough.operators.rollup import PREMIERE_DATE, TITLE_KEY, completion_rollup
 from watchthrough.params import Params
 from watchthrough.schema import PREMIERE, WINDOW_END
+from watchthrough.session import fit_tasks
 from watchthrough.sources.parquet import partition_values
 from watchthrough.sources.store import StoredTable
 from watchthrough.sources.workspace import materialize
@@ -38,7 +39,7 @@ def closed_windows(engagement: DataFrame, run_date: date) -> DataFrame:
 def rebuild_rollup(engagement: DataFrame, target: str, params: Params) -> StoredTable:
     """Make the rollup of the lookback range the whole table, forgetting older premieres and earlier runs."""
     table = rollup_table(engagement.sparkSession, target)
-    rollup = _stamped(table, completion_rollup(engagement, params), params)
+    rollup = _stamped(table, _fitted_rollup(engagement, params), params)
     table.replace(rollup, progress=[params.run_date.isoformat()])
     return table
 
@@ -51,7 +52,7 @@ def refresh_rollup(engagement: DataFrame, target: str, params: Params, stamp: bo
     """
     table = rollup_table(engagement.sparkSession, target)
     log.info("run of %s: refreshing premieres from %s on", params.run_date, params.cutoff)
-    rollup = _stamped(table, completion_rollup(engagement, params), params, stamp)
+    rollup = _stamped(table, _fitted_rollup(engagement, params), params, stamp)
     runs = sorted({*table.progress(default=[]), params.run_date.isoformat()})
     table.replace(rollup, lambda premiere: premiere >= params.cutoff.isoformat(), runs)
     return table
@@ -128,6 +129,14 @@ def replace_titles(
     table.replace(_stamped(table, rollup, params).unionByName(kept), lambda premiere: premiere in premieres)
 
 
+def _fitted_rollup(engagement: DataFrame, params: Params) -> DataFrame:
+    """The rollup, with the session's tasks fitted to the rows that it will read."""
+    # Building it first reports a wrong schema before any row is counted.
+    rollup = completion_rollup(engagement, params)
+    fit_tasks(lookback_scan(engagement, params))
+    return rollup
+
+
 def _stamped(table: StoredTable, rollup: DataFrame, params: Params, stamp_new_table: bool = False) -> DataFrame:
     has_column = REFRESHED_ON in table.columns() if table.exists() else stamp_new_table
     return rollup.withColumn(REFRESHED_ON, F.lit(params.run_date)) if has_column else rollup
