@@ -37,6 +37,7 @@ LOOKBACK_QUERIES = [
     "split_viewer_impact",
     "completion_rates",
     "completion_rollup",
+    "viewer_flags",
 ]
 
 
@@ -199,3 +200,11 @@ def test_recent_rows_that_lie_together_are_read_by_many_tasks(own_session, long_
 def test_storing_the_rollup_fits_its_own_tasks(own_session, long_history, job):
     job(own_session.read.parquet(f"{long_history}/episode_engagement.parquet"), f"{long_history}/rollup", PARAMS)
     assert fullest_scan_task(own_session, long_history) <= 2 * session.ROWS_PER_TASK
+
+
+def test_viewer_flags_keep_their_tasks_after_a_smaller_read(own_session, wanted_tasks, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", USERS // wanted_tasks)
+    folder = write_tables(tmp_path, episode_engagement=[viewing(user, 1) for user in range(USERS)])
+    flags = QUERIES["viewer_flags"](own_session, folder)
+    session.fit_tasks(own_session.range(1))
+    assert flags.rdd.getNumPartitions() >= wanted_tasks

@@ -30,6 +30,7 @@ from watchthrough.functions.relational import aggregate_by, merge_alike
 from watchthrough.functions.release import episode
 from watchthrough.params import Params
 from watchthrough.schema import PREMIERE, SEASON, VIEWER, WINDOW, WINDOW_END
+from watchthrough.session import tasks_for
 
 VIEWER_KEY = (*SEASON, PREMIERE, *WINDOW, WINDOW_END, *VIEWER)
 VIEWER_GROUP = tuple(name for name in VIEWER_KEY if name != "user_id")
@@ -65,8 +66,15 @@ _FIELDS = {
 
 
 def viewer_profiles(engagement: DataFrame, params: Params) -> DataFrame:
-    """The full profile of every single viewer."""
-    return _combine(_gather(episode_blocks(engagement, params)), ALL_FIELDS)
+    """The full profile of every single viewer.
+
+    The rows are counted first, so that the tasks that sort a large audience are fixed in the plan.
+    """
+    spark = engagement.sparkSession
+    blocks, tasks = episode_blocks(engagement, params), tasks_for(spark, engagement.count())
+    if tasks > spark.sparkContext.defaultParallelism:
+        blocks = blocks.repartition(tasks, "user_id", "audience")
+    return _combine(_gather(blocks), ALL_FIELDS)
 
 
 def viewing_patterns(
