@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import PARAMS, arrow_table, engagement, values, viewing, write_tables
+from tests.support import NOON, PARAMS, arrow_table, engagement, table, values, viewing, write_tables
 from watchthrough import session
 from watchthrough.functions.codebook import Codebook
 from watchthrough.jobs import refresh
@@ -18,6 +18,7 @@ from watchthrough.operators.cleaning import dedupe_engagement
 from watchthrough.operators.engagement import lookback_scan
 from watchthrough.operators.progress import split_viewer_impact
 from watchthrough.operators.reconciliation import compare_feeds
+from watchthrough.operators.rollup import ROLLUP_SCHEMA
 from watchthrough.plans.catalog import QUERIES
 
 USERS = 2_000
@@ -208,3 +209,20 @@ def test_viewer_flags_keep_their_tasks_after_a_smaller_read(own_session, wanted_
     flags = QUERIES["viewer_flags"](own_session, folder)
     session.fit_tasks(own_session.range(1))
     assert flags.rdd.getNumPartitions() >= wanted_tasks
+
+
+def test_corrections_are_merged_in_tasks_of_bounded_size(own_session, long_history, monkeypatch):
+    target, copies, corrected_rows = f"{long_history}/rollup", [], refresh.corrected_rows
+
+    def keep_copy(*arguments):
+        copies.append(corrected_rows(*arguments))
+        return copies[-1]
+
+    monkeypatch.setattr(refresh, "corrected_rows", keep_copy)
+    refresh.rollup_table(own_session, target).create(ROLLUP_SCHEMA)
+    source = own_session.read.parquet(f"{long_history}/episode_engagement.parquet")
+    change = viewing(1, 1, change_id=1, change_type="delete", received_at=NOON)
+    stored = refresh.apply_changes(source, table(own_session, "engagement_changes", [change]), target, PARAMS)
+    assert set(values(stored.read(), "cnt_users_any_ep_time_threshold")) == {USERS - 1}
+    # Each merging task writes one file.
+    assert max(values(copies[0].groupBy(F.input_file_name()).count(), "count")) <= 2 * session.ROWS_PER_TASK

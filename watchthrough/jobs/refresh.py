@@ -103,13 +103,14 @@ def apply_changes(engagement: DataFrame, changes: DataFrame, target: str, params
     stored = table.read().where(F.col(PREMIERE_DATE) >= F.lit(params.cutoff))
     outdated = stored.join(titles.toDF(*_PUBLISHED_TITLE), _PUBLISHED_TITLE, "left_semi")
     premieres = partition_values(outdated.select(PREMIERE_DATE).union(corrected.select(PREMIERE)), PREMIERE_DATE)
-    replace_titles(table, titles, premieres, completion_rollup(corrected, params), params)
+    replace_titles(table, titles, premieres, _fitted_rollup(corrected, params), params)
     return table
 
 
 def corrected_rows(engagement: DataFrame, changes: DataFrame, titles: DataFrame, params: Params) -> DataFrame:
     """The recent rows of ``titles`` after the changes, merged once for the rollup's several scans."""
     merged = merge_changes(engagement.join(titles, list(TITLE_KEY), "left_semi"), changes)
+    fit_tasks(lookback_scan(engagement, params))
     return materialize(lookback_scan(merged, params), "corrected")
 
 
