@@ -19,6 +19,7 @@ from watchthrough.operators.engagement import lookback_scan
 from watchthrough.operators.progress import split_viewer_impact
 from watchthrough.operators.reconciliation import compare_feeds
 from watchthrough.operators.rollup import ROLLUP_SCHEMA
+from watchthrough.operators.tuning import threshold_sensitivity
 from watchthrough.plans.catalog import QUERIES
 
 USERS = 2_000
@@ -39,6 +40,7 @@ LOOKBACK_QUERIES = [
     "completion_rates",
     "completion_rollup",
     "viewer_flags",
+    "threshold_sensitivity",
 ]
 
 
@@ -226,3 +228,9 @@ def test_corrections_are_merged_in_tasks_of_bounded_size(own_session, long_histo
     assert set(values(stored.read(), "cnt_users_any_ep_time_threshold")) == {USERS - 1}
     # Each merging task writes one file.
     assert max(values(copies[0].groupBy(F.input_file_name()).count(), "count")) <= 2 * session.ROWS_PER_TASK
+
+
+def test_a_viewer_needs_no_counter_per_pair_of_thresholds(spark, shuffled_bytes):
+    minutes, percents = range(1, 9), range(20, 100, 10)
+    sensitivity = threshold_sensitivity(crowd(spark), PARAMS, minutes, percents)
+    assert shuffled_bytes(sensitivity) < 8 * len(minutes) * len(percents) * USERS

@@ -38,7 +38,8 @@ def threshold_sensitivity(
     Finishing completers are the completers whose engaged rows are all finished.
     """
     rows = engagement.withColumns(
-        {f"engaged_{least}": is_engaged(least) for least in minutes}
+        {"minutes": known_minutes()}
+        | {f"engaged_{least}": is_engaged(least) for least in minutes}
         | {f"finished_{percent}": is_finished(percent).eqNullSafe(True) for percent in percents}
     )
     outcomes = {f"depth_{least}": f"count_if(engaged_{least})" for least in minutes}
@@ -46,7 +47,9 @@ def threshold_sensitivity(
     scenarios = []
     for least in minutes:
         for percent in percents:
-            outcomes[f"gave_up_{least}_{percent}"] = f"count_if(engaged_{least} AND NOT finished_{percent}) > 0"
+            # The longest unfinished row answers all minutes thresholds, so a viewer needs no counter per pair.
+            longest_unfinished = f"max(if(finished_{percent}, NULL, minutes))"
+            outcomes[f"gave_up_{least}_{percent}"] = f"coalesce({longest_unfinished} >= {least:d}, false)"
             scenarios.append(f"{least}L, {percent}L, depth_{least}, finisher_{percent}, gave_up_{least}_{percent}")
     aggregates = (F.expr(f"{how} AS {name}") for name, how in outcomes.items())
     viewers = aggregate_by(rows, [*VIEWER, *SEASON, DAYS], *aggregates)
